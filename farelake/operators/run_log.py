@@ -25,8 +25,8 @@ def _with_run(log: DataFrame) -> DataFrame:
     return log.withColumn("run_base", F.regexp_replace("run_id", SHARD_SUFFIX, ""))
 
 
-def planned_shards(runs: DataFrame) -> DataFrame:
-    """The log key of every shard that a run planned, with that run's start delay."""
+def placeholders(runs: DataFrame) -> DataFrame:
+    """A log row that says 'not run' for every shard that a run planned, with that run's start delay."""
     index = F.explode(F.sequence(F.lit(0), F.col("shard_count") - 1))
     return (
         with_deadlines(runs)
@@ -35,6 +35,7 @@ def planned_shards(runs: DataFrame) -> DataFrame:
             F.col("run_date").cast("string"),
             F.concat_ws("-shard", "run_base", "index").alias("run_id"),
             F.concat_ws("/", "index", "shard_count").alias("shard"),
+            F.lit(NOT_RUN).alias("error_types"),
             F.col("start_delay_min").cast("string"),
         )
     )
@@ -49,12 +50,10 @@ def fold_summaries(log: DataFrame, summaries: DataFrame, runs: DataFrame) -> Dat
     values = [name for name in RUN_LOG.names if name not in LOG_KEY]
     rank = {origin: position for position, origin in enumerate(PRECEDENCE)}
     logged_rank = F.when(F.col("error_types") == NOT_RUN, rank["logged placeholder"]).otherwise(rank["logged"])
-    candidates = (
-        conform(log, RUN_LOG)
-        .withColumn("rank", logged_rank)
-        .unionByName(summaries.withColumn("rank", F.lit(rank["summary"])), allowMissingColumns=True)
-        .unionByName(planned_shards(runs).withColumn("rank", F.lit(rank["placeholder"])), allowMissingColumns=True)
-    )
+    candidates = conform(log, RUN_LOG).withColumn("rank", logged_rank)
+    for origin, rows in (("summary", summaries), ("placeholder", placeholders(runs))):
+        ranked = rows.withColumn("rank", F.lit(rank[origin]))
+        candidates = candidates.unionByName(ranked, allowMissingColumns=True)
     from_log = F.col("rank").isin(rank["logged"], rank["logged placeholder"])
     winners = (
         candidates.groupBy(*LOG_KEY)
