@@ -1,0 +1,342 @@
+"""The command line. A command prints a one-line JSON report that names no route, unless asked to show rows.
+
+The exit status is 0 on success, 1 if the job ran but its checks failed, and 2 if its input was refused.
+"""
+
+import argparse
+import json
+import sys
+from collections.abc import Callable
+from dataclasses import replace
+from datetime import UTC, date, datetime
+from zoneinfo import ZoneInfo
+
+from pyspark.sql import DataFrame, SparkSession
+
+from farelake.errors import InputError
+from farelake.functions.clock import SNAPSHOT_ZONE
+from farelake.jobs import intake, maintenance, operations, planning, publish
+from farelake.jobs.audit import audit
+from farelake.jobs.export import export_offers
+from farelake.jobs.result import JobResult, finished
+from farelake.jobs.track import track
+from farelake.operators.budget import DAILY_LIMIT, TARGET_HOURS
+from farelake.operators.coverage import AUDITED_DAYS
+from farelake.operators.load import LoadLimits
+from farelake.operators.run_log import TOLERATED_FAILURES
+from farelake.operators.schedule import Schedule
+from farelake.operators.shards import SHARD_SIZE
+from farelake.plans.catalog import QUERIES, run_query
+from farelake.schemas import RUNS, no_rows
+from farelake.session import build_session
+from farelake.sources.locations import check_paths
+from farelake.sources.route_spec import load_spec
+from farelake.sources.store import FORMAT_OPTIONS, save_table
+from farelake.sources.tables import read_schedule, table_path
+from farelake.sources.text_files import read_text_files
+from farelake.streaming import fares as fare_streams
+from farelake.streaming import operations as operation_streams
+from farelake.streaming.files import Pace
+
+Arguments = argparse.Namespace
+Handler = Callable[[SparkSession, Arguments], JobResult | None]
+Option = tuple[str, dict]
+
+COMMANDS: dict[str, tuple[Handler, tuple[Option, ...]]] = {}
+STREAMS = {
+    "track": fare_streams.track_searches,
+    "ingest": fare_streams.ingest_snapshots,
+    "prices": fare_streams.watch_trip_prices,
+    "records": operation_streams.publish_records,
+    "breakers": operation_streams.watch_breakers,
+    "cooldowns": operation_streams.watch_cooldowns,
+    "alerts": operation_streams.raise_alerts,
+}
+
+
+def option(name: str, text: str, **settings) -> Option:
+    """An argument of a command, as ``argparse`` takes it."""
+    return name, {"help": text, **settings}
+
+
+def command(name: str, *options: Option) -> Callable[[Handler], Handler]:
+    """Register a function as a command. Its docstring is the help text."""
+
+    def register(handler: Handler) -> Handler:
+        COMMANDS[name] = (handler, options)
+        return handler
+
+    return register
+
+
+def _names(text: str) -> tuple[str, ...]:
+    return tuple(name.strip() for name in text.split(","))
+
+
+def _shard(text: str) -> tuple[int, int]:
+    index, count = text.split("/")
+    return int(index), int(count)
+
+
+def _today() -> date:
+    return datetime.now(ZoneInfo(SNAPSHOT_ZONE)).date()
+
+
+CAPTURE = option("capture", "folder with the tables searches, responses, metro_airports and fx_rates")
+FARES = option("fares", "fare table or published folder")
+RECORDS = option("records", "search record table or published folder")
+STORE = option("store", "folder of the fare store")
+PUBLISHED = option("published", "published folder")
+OUTPUT = option("output", "folder to write to")
+SEED = option("--seed", "fare table that a new store starts from")
+DAY = option("--day", "day as yyyy-mm-dd", type=date.fromisoformat)
+SCHEDULE = (
+    option("--spec", "route spec as JSON"),
+    option("--tables", "folder with the tables routes and tiers, in place of --spec"),
+    option("--sites", "only the routes of these sites, comma-separated", type=_names),
+    option("--level", "ramp level whose tiers replace the schedule's own"),
+)
+
+
+def _schedule(spark: SparkSession, args: Arguments) -> tuple[Schedule, LoadLimits]:
+    if bool(args.spec) == bool(args.tables):
+        raise InputError("give either --spec or --tables")
+    if args.spec:
+        schedule, limits = load_spec(read_text_files(spark, args.spec, ".json"))
+    else:
+        check_paths(spark, [table_path(args.tables, name) for name in ("routes", "tiers")])
+        schedule, limits = read_schedule(spark, args.tables), LoadLimits()
+    return replace(schedule, sites=args.sites, level=args.level), limits
+
+
+def _runs(spark: SparkSession, path: str | None) -> DataFrame:
+    check_paths(spark, [path])
+    return no_rows(spark, RUNS) if path is None else spark.read.schema(RUNS).parquet(path)
+
+
+@command(
+    "plan",
+    OUTPUT,
+    *SCHEDULE,
+    DAY,
+    option("--shard-size", "most searches in a shard", type=int, default=SHARD_SIZE),
+    option("--shard", "only this shard, as index/count", type=_shard),
+    option("--limit", "only so many searches per shard, for a smoke test", type=int),
+)
+def _plan(spark: SparkSession, args: Arguments) -> JobResult:
+    """Write a day's due searches, dealt into shards."""
+    schedule, _ = _schedule(spark, args)
+    return planning.plan_day(schedule, args.day or _today(), args.output, args.shard_size, args.shard, args.limit)
+
+
+@command("resume", FARES, OUTPUT, *SCHEDULE, DAY)
+def _resume(spark: SparkSession, args: Arguments) -> JobResult:
+    """Write the due searches of the latest or a given day that have no fares yet."""
+    schedule, _ = _schedule(spark, args)
+    return planning.resume_day(schedule, args.fares, args.output, args.day)
+
+
+@command(
+    "budget",
+    OUTPUT,
+    *SCHEDULE,
+    DAY,
+    option("--days", "number of days to lay out", type=int, default=365),
+    option("--limit", "most searches that any day may have", type=int, default=DAILY_LIMIT),
+    option("--records", "search records to calibrate costs from"),
+    option("--target-hours", "hours that a day is paced to", type=float, default=TARGET_HOURS),
+)
+def _budget(spark: SparkSession, args: Arguments) -> JobResult:
+    """Check a schedule's daily load against a limit."""
+    schedule, limits = _schedule(spark, args)
+    start = args.day or _today()
+    return planning.budget(schedule, start, args.output, args.days, args.limit, args.records, limits, args.target_hours)
+
+
+@command("check-specs", option("specs", "a JSON route spec, or a folder of them"), OUTPUT)
+def _check_specs(spark: SparkSession, args: Arguments) -> JobResult:
+    """Validate draft route specs."""
+    return intake.check_specs(read_text_files(spark, args.specs, ".json"), args.output)
+
+
+@command("load-configs", option("configs", "a CSV search list, or a folder of them"), OUTPUT)
+def _load_configs(spark: SparkSession, args: Arguments) -> JobResult:
+    """Turn CSV search lists into a work list, setting bad lines aside."""
+    return intake.load_route_configs(read_text_files(spark, args.configs, ".csv"), args.output)
+
+
+@command(
+    "track",
+    CAPTURE,
+    STORE,
+    PUBLISHED,
+    SEED,
+    option("--tolerate-failures", "failed searches that a shard may have", type=int, default=TOLERATED_FAILURES),
+)
+def _track(spark: SparkSession, args: Arguments) -> JobResult:
+    """Turn raw responses into stored and published fares."""
+    return track(spark, args.capture, args.store, args.published, args.seed, args.tolerate_failures)
+
+
+@command("export", CAPTURE, OUTPUT, option("--format", "csv, json or csv,json", type=_names, default="csv"))
+def _export(spark: SparkSession, args: Arguments) -> JobResult:
+    """Export a capture's offers, cheapest first."""
+    return export_offers(spark, args.capture, args.output, args.format)
+
+
+@command("publish", FARES, RECORDS, PUBLISHED, DAY)
+def _publish(spark: SparkSession, args: Arguments) -> JobResult:
+    """Publish the fares and search records of all days, or of one."""
+    return publish.publish_days(spark, args.fares, args.records, args.published, args.day)
+
+
+@command("drain-queue", FARES, RECORDS, PUBLISHED)
+def _drain_queue(spark: SparkSession, args: Arguments) -> JobResult:
+    """Publish the searches that haven't gone out yet, in named parts."""
+    return publish.drain_queue(spark, args.fares, args.records, args.published)
+
+
+@command("pull", PUBLISHED, STORE)
+def _pull(spark: SparkSession, args: Arguments) -> JobResult:
+    """Add the published route-days that a store lacks."""
+    return maintenance.pull(spark, args.published, args.store)
+
+
+@command("replace", FARES, STORE, option("name", "name of the batch; a name is applied only once"), SEED)
+def _replace(spark: SparkSession, args: Arguments) -> JobResult:
+    """Put a batch of fares into a store in place of its route-days."""
+    return maintenance.replace_snapshots(spark, args.fares, args.store, args.name, args.seed)
+
+
+@command(
+    "backfill",
+    option("exports", "an old CSV export, or a folder of them"),
+    STORE,
+    option("rejects", "folder for the list of rejected files"),
+    SEED,
+)
+def _backfill(spark: SparkSession, args: Arguments) -> JobResult:
+    """Load old CSV exports as snapshots dated by their modification times."""
+    return maintenance.backfill(read_text_files(spark, args.exports, ".csv"), args.store, args.rejects, args.seed)
+
+
+@command("migrate", option("table", "fare table"), option("--to", "write a copy here instead of changing the table"))
+def _migrate(spark: SparkSession, args: Arguments) -> JobResult:
+    """Bring a fare table to the current schema."""
+    return maintenance.migrate(spark, args.table, args.to)
+
+
+@command("compact", FARES, OUTPUT)
+def _compact(spark: SparkSession, args: Arguments) -> JobResult:
+    """Copy the newest run of every route-day."""
+    return maintenance.compact(spark, args.fares, args.output)
+
+
+@command(
+    "audit",
+    FARES,
+    OUTPUT,
+    *SCHEDULE,
+    option("--coverage-days", "judge coverage on so many latest days; 0 for all", type=int, default=AUDITED_DAYS),
+    option("--coverage-since", "judge no day before this one", type=date.fromisoformat),
+)
+def _audit(spark: SparkSession, args: Arguments) -> JobResult:
+    """Check fares for gaps, emptied columns and implausible rows."""
+    schedule = _schedule(spark, args)[0] if args.spec or args.tables else None
+    return audit(spark, args.fares, args.output, schedule, args.coverage_days or None, args.coverage_since)
+
+
+@command(
+    "run-log",
+    option("summaries", "folder of shard summaries as JSON"),
+    option("log", "folder of the CSV log"),
+    option("rejects", "folder for the list of unreadable summaries"),
+    option("--runs", "table of runs, to mark planned shards that never reported"),
+)
+def _run_log(spark: SparkSession, args: Arguments) -> JobResult:
+    """Fold shard summaries into the run log."""
+    summaries = read_text_files(spark, args.summaries, ".json")
+    return operations.update_run_log(summaries, _runs(spark, args.runs), args.log, args.rejects)
+
+
+@command(
+    "load-status",
+    option("runs", "table of runs"),
+    OUTPUT,
+    *SCHEDULE,
+    option("--now", "current time as ISO text; UTC unless it has an offset", type=datetime.fromisoformat),
+)
+def _load_status(spark: SparkSession, args: Arguments) -> JobResult:
+    """Write each connection's ramp level and cooldown."""
+    schedule, limits = _schedule(spark, args)
+    now = args.now or datetime.now(UTC)
+    return operations.load_status(_runs(spark, args.runs), schedule.listed_tiers, args.output, now, limits)
+
+
+@command(
+    "stream",
+    option("kind", "which stream to run", choices=STREAMS),
+    option("source", "folder of arriving Parquet files; for track, the capture folder"),
+    OUTPUT,
+    option("state", "folder for the stream's progress"),
+    option("--every", "keep running, with a batch this often, such as '30 minutes'"),
+    option("--files-per-batch", "most files in a batch", type=int, default=Pace.files_per_batch),
+)
+def _stream(spark: SparkSession, args: Arguments) -> None:
+    """Run a stream until it has caught up, or for good."""
+    pace = Pace(args.files_per_batch, args.every)
+    STREAMS[args.kind](spark, args.source, args.output, args.state, pace).awaitTermination()
+
+
+@command("alerts", option("outbox", "output folder of the alerts stream"))
+def _alerts(spark: SparkSession, args: Arguments) -> None:
+    """Print each alert that hasn't been printed before, for a notifier to forward."""
+    operation_streams.deliver_alerts(spark, args.outbox, print)
+
+
+@command(
+    "query",
+    option("name", "one of: %(choices)s", choices=QUERIES, metavar="name"),
+    option("data", "folder with the input tables"),
+    option("--output", "folder to write the result to"),
+    option("--format", "format of the output", choices=FORMAT_OPTIONS, default="parquet"),
+    DAY,
+    option("--salt-file", "file with the secret salt for route labels", type=argparse.FileType()),
+)
+def _query(spark: SparkSession, args: Arguments) -> JobResult:
+    """Run a ready-made query."""
+    check_paths(spark, [args.data], [args.output])
+    salt = args.salt_file.read().strip() if args.salt_file else None
+    rows = run_query(spark, args.name, args.data, day=args.day, salt=salt)
+    if args.output:
+        rows = save_table(rows, args.output, args.format)
+    return finished(args.name, rows, rows=rows.count())
+
+
+def build_parser() -> argparse.ArgumentParser:
+    """The parser for all commands."""
+    parser = argparse.ArgumentParser(prog="farelake", description=__doc__)
+    commands = parser.add_subparsers(required=True, metavar="command")
+    for name, (handler, options) in COMMANDS.items():
+        subparser = commands.add_parser(name, help=handler.__doc__, description=handler.__doc__)
+        subparser.set_defaults(handler=handler)
+        for flag, settings in options:
+            subparser.add_argument(flag, **settings)
+        subparser.add_argument("--show", type=int, metavar="ROWS", help="also print rows, which may name routes")
+    return parser
+
+
+def main(argv: list[str] | None = None) -> int:
+    """Run one command and return its exit status."""
+    args = build_parser().parse_args(argv)
+    try:
+        result = args.handler(SparkSession.getActiveSession() or build_session(), args)
+    except InputError as error:
+        print(f"farelake: {error}", file=sys.stderr)
+        return 2
+    if result is None:
+        return 0
+    if args.show:
+        result.table.show(args.show, truncate=False)
+    print(json.dumps({"ok": result.ok, **result.report}, default=str))
+    return 0 if result.ok else 1

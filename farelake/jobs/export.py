@@ -1,6 +1,5 @@
 """The export job: a capture's offers as files for a person to look through, cheapest first."""
 
-from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import SparkSession
@@ -31,10 +30,9 @@ def export_offers(spark: SparkSession, capture_dir: str, output: str, forms: tup
     check_paths(spark, capture_paths(capture_dir), [output])
     with temporary_workspace(spark, "export") as workspace:
         normalised = normalise(read_capture(spark, capture_dir), workspace)
-        offers = materialise(normalised.offers)
         # Sorting by search as well lets a very common price spread over several files.
-        by_price = offers.where("kept").orderBy(F.asc_nulls_last("price"), "search_id")
-        failures = search_records(replace(normalised, offers=offers)).where(has_failed())
+        by_price = normalised.offers.where("kept").orderBy(F.asc_nulls_last("price"), "search_id")
+        failures = search_records(normalised).where(has_failed())
         ordered, exported, failed = side_by_side(spark, lambda: materialise(by_price), by_price.count, failures.count)
 
     table = ordered.select(*EXPORTED_OFFERS.names)

@@ -4,24 +4,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farelake.jobs.result import JobResult, finished
-from farelake.operators.snapshots import newest_runs, runs_to_pull, superseded_runs
-from farelake.schemas import FARES, ROUTE_DAY
+from farelake.operators.snapshots import compaction_totals, newest_runs, runs_to_pull
+from farelake.schemas import FARES
+from farelake.sources.fare_store import FareStore
 from farelake.sources.legacy_export import last_file_wins, parse_legacy_exports
 from farelake.sources.locations import Location, check_paths
 from farelake.sources.published import read_fares
-from farelake.sources.store import Store, set_aside
+from farelake.sources.store import set_aside
 from farelake.workspace import materialise, side_by_side
 
 
-def open_store(spark: SparkSession, path: str, seed: str | None = None) -> Store:
-    """The fare store at a path. If it is new, it starts as a copy of the fare table at ``seed``."""
-    store = Store(spark, path, FARES)
-    store.recover()
-    if seed is not None and store.is_empty():
-        store.append(read_fares(spark, seed))
-    return store
-
-
 def migrate(spark: SparkSession, table: str, target: str | None = None) -> JobResult:
     """Bring a fare table to the current schema and to one folder per day, in place or as a copy.
 
@@ -30,7 +22,8 @@ def migrate(spark: SparkSession, table: str, target: str | None = None) -> JobRe
     check_paths(spark, [table], [target])
     if target is None:
         check_paths(spark, [], [table])
-    store = open_store(spark, target or table)
+    store = FareStore(spark, target or table)
+    store.recover()
     old = spark.read.option("mergeSchema", True).parquet(table)
     old_types, new_types = ({field.name: field.dataType for field in schema} for schema in (old.schema, FARES))
     if target is not None:
@@ -48,9 +41,10 @@ def pull(spark: SparkSession, published: str, local: str, merged: str | None = N
     Local rows never change. The table is migrated first; with ``merged``, that copy receives the rows.
     """
     check_paths(spark, [published], [merged or local])
-    if Location(spark, local).is_file() or not Store(spark, local, FARES).is_empty():
+    if Location(spark, local).is_file() or not FareStore(spark, local).is_empty():
         migrate(spark, local, merged)
-    store = open_store(spark, merged or local)
+    store = FareStore(spark, merged or local)
+    store.recover()
     added = store.append(runs_to_pull(read_fares(spark, published), store.read()))
     return finished("pull", store.read(), rows_added=added)
 
@@ -62,9 +56,9 @@ def replace_snapshots(spark: SparkSession, batch: str, store: str, name: str, se
     from adding them twice.
     """
     check_paths(spark, [batch, seed], [store])
-    fares = open_store(spark, store, seed)
+    fares = FareStore(spark, store)
     repeated = fares.has_applied(name)
-    fares.upsert(read_fares(spark, batch), ROUTE_DAY, name)
+    fares.save(read_fares(spark, batch), name, read_fares(spark, seed) if seed else None)
     return finished("replace", fares.read(), applied=not repeated)
 
 
@@ -73,7 +67,7 @@ def compact(spark: SparkSession, published: str, target: str) -> JobResult:
     check_paths(spark, [published], [target])
     fares = read_fares(spark, published)
     kept = Store(spark, target, FARES).replace_days(newest_runs(fares))
-    return finished("compact", superseded_runs(fares), rows_kept=kept)
+    return finished("compact", compaction_totals(fares), rows_kept=kept)
 
 
 def backfill(exports: DataFrame, store: str, rejects: str, seed: str | None = None) -> JobResult:
@@ -84,9 +78,9 @@ def backfill(exports: DataFrame, store: str, rejects: str, seed: str | None = No
     """
     spark = exports.sparkSession
     check_paths(spark, [seed], [store, rejects])
-    fares, lines, fingerprint = side_by_side(
+    fares = FareStore(spark, store)
+    lines, fingerprint = side_by_side(
         spark,
-        lambda: open_store(spark, store, seed),
         lambda: materialise(parse_legacy_exports(exports)),
         lambda: exports.agg(F.bit_xor(F.xxhash64("path", "modified_at", "content"))).first()[0],
     )
@@ -95,6 +89,6 @@ def backfill(exports: DataFrame, store: str, rejects: str, seed: str | None = No
     rejected, _ = side_by_side(
         spark,
         lambda: set_aside(rejected_files, rejects),
-        lambda: fares.upsert(accepted, ROUTE_DAY, f"backfill-{fingerprint}"),
+        lambda: fares.save(accepted, f"backfill-{fingerprint}", read_fares(spark, seed) if seed else None),
     )
     return finished("backfill", fares.read(), files_rejected=rejected)

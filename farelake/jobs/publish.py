@@ -6,6 +6,7 @@ from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from farelake.jobs.result import JobResult, finished
+from farelake.operators.joins import wanted_rows, with_presence
 from farelake.operators.publish_queue import PART, PART_SIZE, QUEUE, assign_parts, describe_parts
 from farelake.schemas import RECORD_KEY, ROUTE_DAY, SEARCH_RUN
 from farelake.sources.locations import check_paths
@@ -47,11 +48,11 @@ def drain_queue(spark: SparkSession, fares: str, records: str, published: str, p
     safe = parts.where(~F.col("unsafe"))
     waiting = materialise(safe.join(listed.read(), parts.columns, "left_anti").select(*PART))
     outgoing = assigned.join(waiting, PART, "left_semi")
-    outgoing_fares = fare_rows.join(outgoing.select(*ROUTE_DAY).distinct(), ROUTE_DAY, "left_semi")
-    outgoing_records = queue.distinct().join(outgoing, "seq", "left_semi")
+    route_days = with_presence(fare_rows.select(*ROUTE_DAY).distinct(), outgoing.select(*ROUTE_DAY), "wanted")
+    outgoing_records = queue.join(outgoing, "seq", "left_semi").distinct()
     fare_count, record_count, sent, refused = side_by_side(
         spark,
-        lambda: published_fares(spark, published).add_missing(outgoing_fares, SEARCH_RUN),
+        lambda: published_fares(spark, published).add_missing(wanted_rows(fare_rows, route_days), SEARCH_RUN),
         lambda: published_records(spark, published).add_missing(outgoing_records, RECORD_KEY),
         waiting.count,
         parts.where("unsafe").count,

@@ -1,19 +1,17 @@
 """The daily tracking job: from raw responses to stored and published fares."""
 
-from dataclasses import replace
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from farelake.jobs.maintenance import open_store
 from farelake.jobs.result import JobResult, finished
 from farelake.operators.offers.diagnostics import search_records
 from farelake.operators.offers.normalise import Capture, fares_of, normalise, winning_searches
 from farelake.operators.records import run_summaries
 from farelake.operators.run_log import OUTCOME_COUNTS, TOLERATED_FAILURES
-from farelake.schemas import RECORD_KEY, ROUTE_DAY, SEARCH_RUN, SHARD_RUN
+from farelake.schemas import RECORD_KEY, SEARCH_RUN, SHARD_RUN
+from farelake.sources.fare_store import FareStore
 from farelake.sources.locations import check_paths
-from farelake.sources.published import published_fares, published_records
+from farelake.sources.published import published_fares, published_records, read_fares
 from farelake.sources.store import Store
 from farelake.sources.tables import capture_paths, read_capture
 from farelake.workspace import materialise, side_by_side, temporary_workspace
@@ -24,13 +22,12 @@ def _digest(capture: Capture) -> tuple[DataFrame, DataFrame, DataFrame]:
     spark = capture.searches.sparkSession
     with temporary_workspace(spark, "track") as workspace:
         normalised = normalise(capture, workspace)
-        offers = materialise(normalised.offers)
         winners, records = side_by_side(
             spark,
-            lambda: materialise(winning_searches(normalised.searches, offers)),
-            lambda: materialise(search_records(replace(normalised, offers=offers))),
+            lambda: materialise(winning_searches(normalised.searches, normalised.offers)),
+            lambda: materialise(search_records(normalised)),
         )
-    return fares_of(offers, winners), winners, records
+    return fares_of(normalised.offers, winners), winners, records
 
 
 def track(
@@ -51,9 +48,7 @@ def track(
     was blocked or had more than ``tolerated_failures`` failed searches.
     """
     check_paths(spark, [*capture_paths(capture_dir), seed], [store, published])
-    fare_store, (fares, winners, records) = side_by_side(
-        spark, lambda: open_store(spark, store, seed), lambda: _digest(read_capture(spark, capture_dir))
-    )
+    fares, winners, records = _digest(read_capture(spark, capture_dir))
     summaries = run_summaries(records)
     summary_store = Store(spark, f"{published}/summaries", summaries.schema, by_day=False, form="json")
     troubled = (F.col("bot_blocked") > 0) | (F.col("failed") > tolerated_failures)
@@ -64,7 +59,7 @@ def track(
     counts, *_ = side_by_side(
         spark,
         totals.first,
-        lambda: fare_store.exchange(winners.select(*ROUTE_DAY), fares),
+        lambda: FareStore(spark, store).save(fares, seed=read_fares(spark, seed) if seed else None),
         lambda: published_fares(spark, published).add_missing(fares, SEARCH_RUN),
         lambda: published_records(spark, published).upsert(records, RECORD_KEY),
         lambda: summary_store.upsert(summaries, SHARD_RUN),

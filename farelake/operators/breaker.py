@@ -24,36 +24,35 @@ def _is_judged() -> Column:
 
 
 def _stretches(records: DataFrame, breaker_after: int) -> DataFrame:
-    """Each shard run cut after every success, so that a stretch holds one streak of failures at most."""
-    judged, seq = _is_judged(), F.col("seq")
-    flags = once_per_seq(
-        records,
+    """Per shard run, one row for each streak of failures, and one without failures for all other records."""
+    seq, failure, judged = F.col("seq"), F.col("failure"), F.col("judged")
+    flags = records.select(
+        "seq",
         *SHARD_RUN,
-        (judged & has_failed()).alias("failure"),
-        (judged & ~has_failed()).alias("success"),
-        (judged & (F.col("error_type") == CAPTCHA_ERROR)).alias("captcha"),
+        _is_judged().alias("judged"),
+        (_is_judged() & has_failed()).alias("failure"),
+        (F.col("error_type") == CAPTCHA_ERROR).alias("captcha"),
         was_blocked().alias("blocked"),
     )
-    marked = with_preceding(
-        in_sequence_blocks(flags, "seq"), SHARD_RUN, ["seq"], maxima={"after_seq": F.when(F.col("success"), seq)}
-    )
-    failed_seq = F.when(F.col("failure"), seq)
+    blocks = in_sequence_blocks(flags, "seq").repartition(*SHARD_RUN, BLOCK).distinct()
+    marked = with_preceding(blocks, SHARD_RUN, ["seq"], maxima={"last_success": F.when(judged & ~failure, seq)})
+    streak = F.when(failure, F.col("last_success")).alias("streak")
     # A block passes on no more than the first few failures of a streak, however long that is.
-    pieces = marked.groupBy(*SHARD_RUN, BLOCK, "after_seq").agg(
-        F.slice(F.sort_array(F.collect_list(failed_seq)), 1, breaker_after).alias("head"),
-        F.max(failed_seq).alias("last_seq"),
-        F.min(F.when(F.col("captcha"), seq)).alias("captcha_seq"),
-        F.count_if("failure").alias("failures"),
-        F.count_if("success").alias("successes"),
+    pieces = marked.groupBy(*SHARD_RUN, BLOCK, failure, streak).agg(
+        F.slice(F.sort_array(F.collect_list(F.when(failure, seq))), 1, breaker_after).alias("head"),
+        F.max(F.when(judged, seq)).alias("last_seq"),
+        F.min(F.when(judged & F.col("captcha"), seq)).alias("captcha_seq"),
+        F.count_if(failure).alias("failures"),
+        F.count_if(judged).alias("judged"),
         F.count_if("blocked").alias("bot_blocked"),
     )
     head = F.sort_array(F.flatten(F.collect_list("head")))
-    return pieces.groupBy(*SHARD_RUN, "after_seq").agg(
+    return pieces.groupBy(*SHARD_RUN, "failure", "streak").agg(
         F.get(head, 0).alias("first_seq"),
         F.get(head, breaker_after - 1).alias("trip_seq"),
         F.max("last_seq").alias("last_seq"),
         F.min("captcha_seq").alias("captcha_seq"),
-        *(F.sum(name).alias(name) for name in ("failures", "successes", "bot_blocked")),
+        *(F.sum(name).alias(name) for name in ("failures", "judged", "bot_blocked")),
     )
 
 
@@ -74,8 +73,8 @@ def breaker_states(records: DataFrame, breaker_after: int = BREAKER_AFTER) -> Da
         _stretches(records, breaker_after)
         .groupBy(*SHARD_RUN)
         .agg(
-            F.sum(F.col("failures") + F.col("successes")).alias("judged"),
-            F.sum(F.when(F.col("successes") == 0, F.col("failures")).otherwise(0)).alias("failures_in_row"),
+            F.sum("judged").alias("judged"),
+            F.coalesce(F.max_by("failures", "last_seq"), F.lit(0)).alias("failures_in_row"),
             F.max("failures").alias("longest_streak"),
             opened.alias("opened_seq"),
             first_match({"captcha": opened == captcha, "breaker": opened == tripped}).alias("reason"),
@@ -105,12 +104,16 @@ def stop_points(
         .agg(first.alias("stop_seq"), reason.alias("reason"))
         .where(stop.isNotNull())
     )
+    # Under a new key the counts can't reuse the join's partitions, which leaves those free to be split.
+    stop_key = F.struct(*SHARD_RUN, "stop_seq", "reason").alias("stop")
+    from_stop_on = records.join(stops, SHARD_RUN).where(seq >= stop)
+    after = seq > F.col("stop.stop_seq")
     return (
-        once_per_seq(records, *SHARD_RUN, (F.col("outcome") != "skipped").alias("attempted"))
-        .join(stops, SHARD_RUN)
-        .groupBy(*SHARD_RUN, "stop_seq", "reason")
+        once_per_seq(from_stop_on, stop_key, (F.col("outcome") != "skipped").alias("attempted"))
+        .groupBy("stop")
         .agg(
-            F.count_if(seq > stop).alias("records_after"),
-            F.count_if((seq > stop) & F.col("attempted")).alias("attempted_after"),
+            F.count_if(after).alias("records_after"),
+            F.count_if(after & F.col("attempted")).alias("attempted_after"),
         )
+        .select("stop.*", "records_after", "attempted_after")
     )

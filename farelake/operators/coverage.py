@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from farelake.functions.redaction import route_label
 from farelake.functions.text import first_match
 from farelake.operators.days import latest_day
+from farelake.operators.joins import with_presence
 from farelake.operators.records import once_per_seq
 from farelake.operators.schedule import Schedule, due_searches
 from farelake.schemas import ROUTE, ROUTE_DAY, TRAVEL_DATES
@@ -80,8 +81,7 @@ def missing_sample(missing: DataFrame, salt: str, count: int = 5) -> DataFrame:
 
 def due_with_progress(schedule: Schedule, fares: DataFrame, days: DataFrame) -> DataFrame:
     """The searches due on ``days``, each with ``recorded``: whether it has fares of that day already."""
-    recorded = fares.select(*ROUTE_DAY, F.lit(True).alias("recorded")).distinct()
-    return _due_on(schedule, days).join(recorded, ROUTE_DAY, "left").fillna({"recorded": False})
+    return with_presence(_due_on(schedule, days), fares.select(*ROUTE_DAY), "recorded")
 
 
 def reconcile(records: DataFrame, fares: DataFrame) -> DataFrame:

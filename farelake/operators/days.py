@@ -1,9 +1,16 @@
 """Selecting and relating snapshot days."""
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 
+def days_of(rows: DataFrame) -> list[date]:
+    """The snapshot dates that occur in some rows. The calendar bounds their number."""
+    return [row.snapshot_date for row in rows.select("snapshot_date").distinct().collect()]
+
+
 def latest_day(rows: DataFrame) -> Column:
     """A table's greatest snapshot date, as a scalar subquery that Spark also uses to prune days."""
     return rows.select(F.max("snapshot_date")).scalar()

@@ -1,4 +1,4 @@
-"""Keeping costly expressions from being evaluated more than once."""
+"""Steering where and how often Spark does costly work."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,3 +10,11 @@ def computed_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
     Spark pushes filters through projections by copying the expression, but not through a generator.
     """
     return rows.withColumn(name, F.explode(F.array(value)))
+
+
+def spread(rows: DataFrame, *key: str) -> DataFrame:
+    """Deal rows over all cores before a step that multiplies them.
+
+    Spark sizes tasks by the bytes that go in, and would leave a small table's whole expansion to one task.
+    """
+    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *key)

@@ -1,7 +1,8 @@
 """All sites at once: from a capture of searches and responses to filtered offers and dated fares."""
 
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,7 +15,7 @@ from farelake.operators.offers.formats import FORMATS, KNOWN_SITES
 from farelake.operators.offers.replies import classify
 from farelake.operators.prices import least_price_where
 from farelake.schemas import OFFERS, ROUTE_DAY, SEARCH_RUN, conform
-from farelake.workspace import materialise
+from farelake.workspace import materialise, side_by_side
 
 
 @dataclass(frozen=True)
@@ -54,21 +55,29 @@ def normalise(capture: Capture, workspace: str) -> Normalised:
     """Run every site's normaliser and check the offers against their searches' filters.
 
     The responses are scanned and classified once, into a table in ``workspace`` with a folder per site.
-    Each normaliser then reads only its own sites' bodies. The result is valid while that table exists.
+    Each normaliser then reads only its own sites' bodies. They run side by side as separate queries, since
+    adaptive execution would plan their union anew after every stage. The searches and offers are
+    checkpointed; the replies can be read for as long as the workspace exists.
     """
     spark = capture.searches.sparkSession
-    searches = materialise(prepare_searches(capture))
-    classified = classify(capture.searches, capture.responses).where(F.col("site").isNotNull())
-    classified.write.partitionBy("site").parquet(f"{workspace}/replies")
-    replies = spark.read.schema(classified.schema).parquet(f"{workspace}/replies")
 
-    per_format = []
-    for site_format in FORMATS:
+    def staged_replies() -> DataFrame:
+        classified = classify(capture.searches, capture.responses).where(F.col("site").isNotNull())
+        classified.write.partitionBy("site").parquet(f"{workspace}/replies")
+        return spark.read.schema(classified.schema).parquet(f"{workspace}/replies")
+
+    searches, replies = side_by_side(spark, lambda: materialise(prepare_searches(capture)), staged_replies)
+    filters = ["outbound_filter", "return_filter"]
+    passes = offer_passes()
+
+    def checked_offers(site_format: ModuleType) -> DataFrame:
         own = F.col("site").isin(*site_format.SITES)
-        per_format.append(conform(site_format.offers(searches.where(own), replies.where(own)), OFFERS))
-    context = searches.select("search_id", *SEARCH_RUN, "outbound_filter", "return_filter")
-    offers = reduce(DataFrame.union, per_format).join(context, "search_id").withColumn("kept", offer_passes())
-    return Normalised(searches, replies, offers.drop("outbound_filter", "return_filter"))
+        offers = conform(site_format.offers(searches.where(own), replies.where(own)), OFFERS)
+        context = searches.where(own).select("search_id", *SEARCH_RUN, *filters)
+        return materialise(offers.join(context, "search_id").withColumn("kept", passes).drop(*filters))
+
+    per_format = side_by_side(spark, *(partial(checked_offers, site_format) for site_format in FORMATS))
+    return Normalised(searches, replies, reduce(DataFrame.union, per_format))
 
 
 def unknown_site_searches(searches: DataFrame) -> DataFrame:

@@ -4,6 +4,8 @@ Pages come cheapest first and are capped. Where the cap cuts off a search that a
 nonstop flights may lie beyond it, so a second, nonstop-only *pass* follows the main one.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -85,16 +87,31 @@ def poll(document: Column) -> Column:
     return bind(first_match(kinds, "ignored"), described)
 
 
-def _tally(name: str) -> Column:
-    """An aggregate over a search's replies: what arrived for one pass. The page cap bounds its size."""
-    in_pass = F.col("request_kind") == name
-    page = F.when(in_pass & F.col("poll.complete"), F.col("poll.page_number"))
-    within_cap = F.when(page.between(1, F.greatest("cap", F.lit(1))), page)
+def _pages(searches: DataFrame, replies: DataFrame) -> DataFrame:
+    """Each polled search with the last complete poll of each of its pages, however often that was polled.
+
+    A row without a ``page`` stands for the other replies of a pass, or for a search without any.
+    """
+    cap = F.coalesce("max_pages", F.lit(DEFAULT_PAGE_CAP)).alias("cap")
+    polled = searches.where(F.col("site").isin(*SITES)).select("search_id", "nonstop_only", cap)
+    page = F.when(F.col("poll.complete"), F.col("poll.page_number")).alias("page")
+    latest = replies.groupBy("search_id", F.col("request_kind").alias("pass_name"), page).agg(
+        F.bool_or(F.col("kind") == "captcha").alias("challenged"),
+        of_answer("poll").alias("poll"),
+        of_answer("body").alias("body"),
+    )
+    return polled.join(latest, "search_id", "left")
+
+
+def _tally(name: str, per_search: Callable[[Column], Column]) -> Column:
+    """What arrived for one pass. The page cap bounds the list of pages."""
+    in_pass, page = F.col("pass_name") == name, F.col("page")
+    within_cap = in_pass & page.between(1, F.greatest("cap", F.lit(1)))
     return record(
         pass_name=F.lit(name),
-        challenged=F.count_if(in_pass & (F.col("kind") == "captcha")) > 0,
-        first_page=F.max_by("poll", F.when(page == 1, F.col("response_id"))),
-        pages=F.sort_array(F.collect_set(within_cap)),
+        challenged=per_search(F.count_if(in_pass & F.col("challenged"))) > 0,
+        first_page=per_search(F.max(F.when(in_pass & (page == 1), F.col("poll")))),
+        pages=F.sort_array(per_search(F.collect_list(F.when(within_cap, page)))),
     )
 
 
@@ -116,21 +133,21 @@ def _judged(tally: Column) -> Column:
     )
 
 
-def passes(searches: DataFrame, replies: DataFrame) -> DataFrame:
-    """Each polled search with the list ``passes``: the main one and, if it was needed, the nonstop one."""
-    cap = F.coalesce("max_pages", F.lit(DEFAULT_PAGE_CAP)).alias("cap")
-    polled = searches.where(F.col("site").isin(*SITES)).select("search_id", "nonstop_only", cap)
+def _needed_passes() -> Column:
+    """A search's ``tallies`` judged: the main pass and, if the cap cut that off, the nonstop pass."""
 
     def needed(judged: Column) -> Column:
         cut_off = ~F.col("nonstop_only") & (judged[0]["pages_available"] > F.col("cap"))
         return F.when(cut_off, judged).otherwise(F.slice(judged, 1, 1))
 
-    return (
-        polled.join(replies.select("search_id", "response_id", "request_kind", "kind", "poll"), "search_id", "left")
-        .groupBy(*polled.columns)
-        .agg(F.array(*map(_tally, PASSES)).alias("tallies"))
-        .select("search_id", bind(F.transform("tallies", _judged), needed).alias("passes"))
-    )
+    return bind(F.transform("tallies", _judged), needed)
+
+
+def passes(searches: DataFrame, replies: DataFrame) -> DataFrame:
+    """Each polled search with the list of its ``passes``."""
+    tallies = F.array(*(_tally(name, lambda aggregate: aggregate) for name in PASSES))
+    per_search = _pages(searches, replies).groupBy("search_id", "nonstop_only", "cap").agg(tallies.alias("tallies"))
+    return per_search.select("search_id", _needed_passes().alias("passes"))
 
 
 def page_plan(searches: DataFrame, replies: DataFrame) -> DataFrame:
@@ -258,18 +275,13 @@ def skipped_options(replies: DataFrame) -> DataFrame:
 
 def _fetched_pages(searches: DataFrame, replies: DataFrame) -> DataFrame:
     """The pages that count, of searches whose every pass loaded, each with its search's price prediction."""
-    loaded = passes(searches, replies).where(F.forall("passes.pages_fetched", F.isnotnull))
-    pages = (
-        replies.where("poll.complete")
-        .groupBy("search_id", F.col("request_kind").alias("pass_name"), F.col("poll.page_number").alias("page"))
-        .agg(of_answer("body").alias("body"), of_answer("poll.prediction").alias("prediction"))
-    )
-    headline = F.when((F.col("pass_name") == "main") & (F.col("page") == 1), F.col("prediction"))
-    return (
-        pages.join(loaded.select("search_id", F.inline("passes")), ["search_id", "pass_name"])
-        .where(F.col("page").between(1, F.col("pages_fetched")))
-        .select("search_id", "pass_name", "page", "body", F.max(headline).over(Window.partitionBy("search_id")).alias("prediction"))
-    )
+    search = Window.partitionBy("search_id")
+    tallies = F.array(*(_tally(name, lambda aggregate: aggregate.over(search)) for name in PASSES))
+    judged = computed_once(_pages(searches, replies).withColumn("tallies", tallies), "passes", _needed_passes())
+    fetched = F.map_from_arrays("passes.pass_name", "passes.pages_fetched")[F.col("pass_name")]
+    counts = F.forall("passes.pages_fetched", F.isnotnull) & F.col("page").between(1, fetched)
+    prediction = F.get("tallies", 0)["first_page"]["prediction"]
+    return judged.where(counts).select("search_id", "pass_name", "page", "body", prediction.alias("prediction"))
 
 
 def offers(searches: DataFrame, replies: DataFrame) -> DataFrame:

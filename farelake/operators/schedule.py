@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from farelake.functions.arrays import first_item, record
 from farelake.functions.clock import day_ordinal
+from farelake.operators.evaluation import spread
 from farelake.operators.routes import valid_routes
 from farelake.schemas import SEARCH_KEY, WINDOWS
 
@@ -165,7 +166,7 @@ def due_dates(schedule: Schedule, days: DataFrame, tiers: DataFrame | None = Non
 def due_searches(schedule: Schedule, days: DataFrame) -> DataFrame:
     """The searches due on each ``search_date`` of ``days``. A route listed twice is searched twice."""
     return (
-        due_dates(schedule, days)
-        .join(schedule.routes, SHAPE)
+        spread(due_dates(schedule, days), "search_date", "depart_date", "return_date")
+        .join(spread(schedule.routes, "route_id"), SHAPE)
         .select("search_date", "route_id", "base_date", "tier_id", *SEARCH_KEY, "nonstop_only", *WINDOWS)
     )

@@ -3,36 +3,52 @@
 A *route-day* is one site's search for one trip on one snapshot date. Searching it again that day makes
 another *run*, told apart by ``snapshot_datetime``. Equal rows within a run are real listings and all stay.
 
-Runs are chosen on a table of one row per route-day and joined back, not by a window over the fares, so
-that adaptive execution can split a route-day that holds a large share of the rows.
+Runs are chosen on a table of one row per run and joined back, not by a window over the fares. Few runs are
+ever superseded, so the wide fare rows usually need no shuffle, and a very large route-day never meets in one
+task.
 """
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from farelake.operators.days import days_of
+from farelake.operators.joins import wanted_rows, with_presence, without
 from farelake.operators.prices import least_price_where
-from farelake.schemas import ROUTE_DAY, SEARCH_RUN
+from farelake.schemas import ROUTE_DAY, SEARCH_RUN, conform
+from farelake.workspace import materialise
 
 
-def newest_times(fares: DataFrame) -> DataFrame:
-    """Each route-day with the ``snapshot_datetime`` of its newest run."""
-    return fares.groupBy(*ROUTE_DAY).agg(F.max("snapshot_datetime").alias("snapshot_datetime"))
+def _runs(fares: DataFrame) -> DataFrame:
+    """The distinct runs of some fares, with whether each ``is_newest`` of its route-day."""
+    newest = F.max("snapshot_datetime").over(Window.partitionBy(*ROUTE_DAY))
+    return fares.select(*SEARCH_RUN).distinct().withColumn("is_newest", F.col("snapshot_datetime") == newest)
 
 
-def rows_of_runs(fares: DataFrame, runs: DataFrame) -> DataFrame:
-    """The fares that belong to the given runs."""
-    return fares.join(runs.select(*SEARCH_RUN), SEARCH_RUN, "left_semi").select(*fares.columns)
+def superseded(fares: DataFrame) -> DataFrame:
+    """The keys of the runs that a newer run of their route-day replaces."""
+    return _runs(fares).where(~F.col("is_newest")).drop("is_newest")
 
 
 def newest_runs(fares: DataFrame) -> DataFrame:
     """The fares of each route-day's newest run."""
-    return rows_of_runs(fares, newest_times(fares))
+    return without(fares, superseded(fares))
+
+
+def replace_route_days(fares: DataFrame, incoming: DataFrame) -> DataFrame:
+    """A fare table after ``incoming`` has replaced the route-days it has, whatever their times."""
+    kept = without(fares, incoming.select(*ROUTE_DAY).distinct())
+    return kept.unionByName(conform(incoming, fares.schema))
 
 
 def runs_to_pull(published: DataFrame, local: DataFrame) -> DataFrame:
-    """The newest published run of each route-day that the local table lacks."""
-    lacking = newest_times(published).join(local.select(*ROUTE_DAY).distinct(), ROUTE_DAY, "left_anti")
-    return rows_of_runs(published, lacking)
+    """The newest published run of each route-day that the local table lacks.
+
+    Of the days that the local table already has in full, only the key columns are read.
+    """
+    runs = with_presence(_runs(published), local.select(*ROUTE_DAY), "known")
+    verdicts = materialise(runs.select(*SEARCH_RUN, (F.col("is_newest") & ~F.col("known")).alias("wanted")))
+    on_lacking_day = F.col("snapshot_date").isin(days_of(verdicts.where("wanted")))
+    return wanted_rows(published.where(on_lacking_day), verdicts.where(on_lacking_day))
 
 
 def route_day_totals(fares: DataFrame, *more: Column, by: tuple[str, ...] = ()) -> DataFrame:
@@ -45,7 +61,7 @@ def route_day_totals(fares: DataFrame, *more: Column, by: tuple[str, ...] = ())
     )
 
 
-def superseded_runs(fares: DataFrame) -> DataFrame:
+def compaction_totals(fares: DataFrame) -> DataFrame:
     """Per route-day, the rows and least price of its newest run beside those of the runs before it."""
     runs = fares.groupBy(*SEARCH_RUN).agg(F.count("*").alias("rows"), F.min("price").alias("price"))
     newest = F.max("snapshot_datetime")

@@ -5,6 +5,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
+from farelake.errors import InputError
 from farelake.plans import inputs, offers, operations, prices, quality, schedule, storage, streams
 
 QUERIES: dict[str, Callable[[SparkSession, str], DataFrame]] = {
@@ -13,3 +14,12 @@ QUERIES: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     for name, function in vars(module).items()
     if inspect.isfunction(function) and function.__module__ == module.__name__ and not name.startswith("_")
 }
+
+
+def run_query(spark: SparkSession, name: str, data_dir: str, **settings: object) -> DataFrame:
+    """Run a query by name. Settings that are None keep their defaults; one it doesn't have is refused."""
+    query = QUERIES[name]
+    given = {setting: value for setting, value in settings.items() if value is not None}
+    if unknown := given.keys() - inspect.signature(query).parameters:
+        raise InputError(f"{name} takes no {' or '.join(sorted(unknown))}")
+    return query(spark, data_dir, **given)

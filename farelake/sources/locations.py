@@ -1,6 +1,7 @@
 """Paths on whichever file system Spark is set up for: local disk, HDFS or an object store."""
 
 from collections.abc import Iterable
+from urllib.parse import unquote
 
 from pyspark.sql import SparkSession
 
@@ -35,6 +36,14 @@ class Location:
         """Whether the other location is this one or lies below it."""
         return f"{other.url}/".startswith(f"{self.url}/")
 
+    def encoded(self, relative: str) -> str:
+        """A file's URL as Spark reports it in ``_metadata.file_path``."""
+        return self._at(relative).toUri().toString()
+
+    def relative(self, encoded: str) -> str:
+        """The reverse of ``encoded``."""
+        return unquote(encoded).removeprefix(f"{self.url}/")
+
     def pattern(self, relative: str = "") -> str:
         """A glob pattern below the location, in which the location's own name is taken literally."""
         literal = "".join(f"\\{char}" if char in GLOB_CHARACTERS else char for char in self.url)

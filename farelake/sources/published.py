@@ -4,7 +4,8 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from farelake.schemas import FARES, FARES_OF_ANY_VERSION, SEARCH_RECORDS
+from farelake.schemas import FARES_OF_ANY_VERSION, SEARCH_RECORDS
+from farelake.sources.fare_store import FareStore
 from farelake.sources.locations import Location, check_paths
 from farelake.sources.store import Store
 
@@ -12,9 +13,9 @@ SNAPSHOTS = "snapshots"
 DIAGNOSTICS = "diagnostics"
 
 
-def published_fares(spark: SparkSession, folder: str) -> Store:
+def published_fares(spark: SparkSession, folder: str) -> FareStore:
     """The fares of a published folder."""
-    return Store(spark, f"{folder}/{SNAPSHOTS}", FARES)
+    return FareStore(spark, f"{folder}/{SNAPSHOTS}")
 
 
 def published_records(spark: SparkSession, folder: str) -> Store:
@@ -30,7 +31,7 @@ def _part_or_table(spark: SparkSession, path: str, part: str) -> str:
 
 def read_fares(spark: SparkSession, path: str) -> DataFrame:
     """The fares of a table or a published folder, by column name. Columns that a file lacks are null."""
-    return Store(spark, _part_or_table(spark, path, SNAPSHOTS), FARES).read()
+    return FareStore(spark, _part_or_table(spark, path, SNAPSHOTS)).read()
 
 
 def read_records(spark: SparkSession, path: str) -> DataFrame:
@@ -40,7 +41,7 @@ def read_records(spark: SparkSession, path: str) -> DataFrame:
 
 def archive_snapshots(fares: DataFrame, folder: str, name: str) -> int:
     """Publish a fare table once under ``name``, in the schema version it has, retired columns included."""
-    return Store(fares.sparkSession, f"{folder}/{SNAPSHOTS}", fares.schema).append(fares, name)
+    return FareStore(fares.sparkSession, f"{folder}/{SNAPSHOTS}", fares.schema).append(fares, name)
 
 
 def read_all_versions(spark: SparkSession, folder: str, day: date | None = None) -> DataFrame:
@@ -48,4 +49,4 @@ def read_all_versions(spark: SparkSession, folder: str, day: date | None = None)
 
     Declaring the columns saves opening every file's footer. With ``day``, only that day's folder is read.
     """
-    return Store(spark, f"{folder}/{SNAPSHOTS}", FARES_OF_ANY_VERSION).read(None if day is None else [day])
+    return FareStore(spark, f"{folder}/{SNAPSHOTS}", FARES_OF_ANY_VERSION).read(None if day is None else [day])

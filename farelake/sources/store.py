@@ -15,11 +15,13 @@ from collections.abc import Callable, Iterable
 from datetime import date
 from urllib.parse import quote
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from farelake.errors import InputError
+from farelake.operators.days import days_of
+from farelake.operators.joins import broadcast_if_small, without
 from farelake.schemas import conform, no_rows
 from farelake.sources.locations import Location
 
@@ -40,11 +42,6 @@ FORMAT_OPTIONS = {
 }
 
 
-def days_of(rows: DataFrame) -> list[date]:
-    """The snapshot dates that occur in some rows. The calendar bounds their number."""
-    return [row[DAY] for row in rows.select(DAY).distinct().collect()]
-
-
 class Store:
     """A table in a folder. With ``by_day`` it has one ``snapshot_date=D`` sub-folder per day.
 
@@ -88,7 +85,9 @@ class Store:
         """Add the rows whose key isn't stored yet. Stored files are never touched."""
         self.recover()
         if not self.is_empty():
-            rows = rows.join(self.read_days_of(rows).select(*key).distinct(), key, "left_anti")
+            stored_keys = self.read_days_of(rows).select(*key).distinct()
+            repeated = stored_keys.join(rows.select(*key).distinct(), key, "left_semi")
+            rows = without(rows, repeated)
         return self.append(rows)
 
     def upsert(self, rows: DataFrame, key: list[str], name: str | None = None) -> int:
@@ -104,14 +103,14 @@ class Store:
         self.recover()
         if self.is_empty() or self.has_applied(name):
             return self.append(rows, name)
-        key = outgoing_keys.columns
-        stored = self._scan_days_of(outgoing_keys)
-        touched = stored.select(FILE, *key).distinct().join(outgoing_keys, key, "left_semi")
-        files = [row[FILE] for row in touched.select(FILE).distinct().collect()]
-        if files:
-            survivors = stored.where(_is_one_of(files)).join(outgoing_keys, key, "left_anti")
-            rows = conform(rows, self.schema).unionByName(survivors.drop(FILE))
-        return self._commit(rows, lambda staged: files, name)
+        outgoing, key = broadcast_if_small(outgoing_keys), outgoing_keys.columns
+        stored = self._scan_days_of(outgoing)
+        touched = stored.select(FILE, *key).distinct().join(outgoing, key, "left_semi")
+        urls = [row[FILE] for row in touched.select(FILE).distinct().collect()]
+        if urls:
+            survivors = stored.where(F.col(FILE).isin(urls)).drop(FILE).join(outgoing, key, "left_anti")
+            rows = conform(rows, self.schema).unionByName(survivors)
+        return self._commit(rows, lambda staged: [self.location.relative(url) for url in urls], name)
 
     def replace_days(self, rows: DataFrame) -> int:
         """Make ``rows`` the whole content of the days that occur in them. Other days stay."""
@@ -151,13 +150,16 @@ class Store:
     def _write(self, rows: DataFrame, url: str) -> int:
         rows = conform(rows, self.schema)
         if self.by_day:
-            # Rebalancing gives a small day one file and spreads a large day over many tasks.
-            rows = rows.hint("rebalance", DAY)
+            rows = self._arranged_by_day(rows)
         counted = Observation()
         writer = rows.observe(counted, F.count("*").alias("rows")).write
         writer.save(url, self.form, partitionBy=DAY if self.by_day else None, **FORMAT_OPTIONS[self.form])
         return counted.get["rows"]
 
+    def _arranged_by_day(self, rows: DataFrame) -> DataFrame:
+        """Each task writes a file per day it holds. Rebalancing gathers a small day and splits a large one."""
+        return rows.hint("rebalance", DAY)
+
     def _move_in(self, stage: str, folder: str) -> None:
         for entry in self.location.glob(f"{stage}{folder}[^_.]*"):
             target = entry.removeprefix(stage)
@@ -180,7 +182,8 @@ class Store:
         rows = self._load("", folders)
         for change in self._pending().values():
             staged = self._load(f"_staged/{change['id']}/", folders)
-            rows = rows.where(~_is_one_of(change["replaces"])).unionByName(staged)
+            replaced = F.col(FILE).isin([self.location.encoded(file) for file in change["replaces"]])
+            rows = rows.where(~replaced).unionByName(staged)
         return rows
 
     def _load(self, base: str, folders: list[str]) -> DataFrame:
@@ -189,19 +192,13 @@ class Store:
             return no_rows(self.spark, self.schema).withColumn(FILE, F.lit(""))
         options = {} if folders == [""] else {"basePath": f"{self.location.url}/{base}"}
         rows = self.spark.read.load(paths, self.form, self.schema, **FORMAT_OPTIONS[self.form], **options)
-        encoded = F.regexp_extract("_metadata.file_path", rf"((?:{DAY}=[^/]*/)?[^/]*)$", 1)
-        file = F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B")))
-        return rows.select(*self.schema.names, file.alias(FILE))
+        return rows.selectExpr(*(f"`{name}`" for name in self.schema.names), f"_metadata.file_path AS {FILE}")
 
 
 def _note_name(name: str) -> str:
     return f"change-{quote(name, safe='')}.json"
 
 
-def _is_one_of(files: list[str]) -> Column:
-    return F.col(FILE).isin(files)
-
-
 def save_table(rows: DataFrame, path: str, form: str = "parquet") -> DataFrame:
     """Make ``rows`` the content of a folder, and return them as read back from it."""
     store = Store(rows.sparkSession, path, rows.schema, by_day=False, form=form)

@@ -6,10 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from farelake.operators.joins import without
 from farelake.operators.offers.normalise import Capture, fares_of, latest_searches, normalise, winning_searches
 from farelake.operators.prices import trip_price_board
-from farelake.operators.snapshots import newest_times, rows_of_runs
-from farelake.schemas import CLOCK, FARES, LONG, ROUTE_DAY, SEARCHES, TRIP, table
+from farelake.operators.snapshots import superseded
+from farelake.schemas import CLOCK, FARES, LONG, ROUTE_DAY, SEARCH_RUN, SEARCHES, TRIP, table
+from farelake.sources.fare_store import FareStore
 from farelake.sources.locations import check_paths
 from farelake.sources.store import Store
 from farelake.sources.tables import capture_paths, read_capture, table_path
@@ -38,19 +40,18 @@ def track_searches(spark: SparkSession, capture_dir: str, store: str, state: str
     search that had any; an earlier search that arrives later changes nothing.
     """
     check_paths(spark, capture_paths(capture_dir), [store, state])
-    fares, holders = Store(spark, store, FARES), winners_store(spark, state)
+    fares, holders = FareStore(spark, store), winners_store(spark, state)
 
     def save(searches: DataFrame, name: str) -> None:
         with temporary_workspace(spark, "track-batch") as workspace:
             normalised = normalise(_capture_of(searches, read_capture(spark, capture_dir)), workspace)
-            offers = materialise(normalised.offers)
-        challengers = winning_searches(normalised.searches, offers)
+        challengers = winning_searches(normalised.searches, normalised.offers)
         holders.recover()
         contest = challengers.unionByName(holders.read_days_of(normalised.searches))
         winners = materialise(latest_searches(contest).join(challengers, "search_id", "left_semi"))
         side_by_side(
             spark,
-            lambda: fares.exchange(winners.select(*ROUTE_DAY), fares_of(offers, winners), name),
+            lambda: fares.exchange(winners.select(*ROUTE_DAY), fares_of(normalised.offers, winners), name),
             lambda: holders.upsert(winners, ROUTE_DAY, name),
         )
 
@@ -64,15 +65,13 @@ def ingest_snapshots(spark: SparkSession, source: str, store: str, state: str, p
     ignored. Equal rows are real listings, so only a batch's name tells a replay from new rows.
     """
     check_paths(spark, [source], [store, state])
-    fares = Store(spark, store, FARES)
+    fares = FareStore(spark, store)
 
     def save(batch: DataFrame, name: str) -> None:
         fares.recover()
-        stored = newest_times(fares.read_days_of(batch)).withColumnRenamed("snapshot_datetime", "stored_at")
-        arrived_at, stored_at = F.col("snapshot_datetime"), F.col("stored_at")
-        compared = newest_times(batch).join(stored, ROUTE_DAY, "left")
-        current = materialise(compared.where(stored_at.isNull() | (arrived_at >= stored_at)))
-        fares.exchange(current.where(arrived_at > stored_at).select(*ROUTE_DAY), rows_of_runs(batch, current), name)
+        runs = batch.select(*SEARCH_RUN).union(fares.read_days_of(batch).select(*SEARCH_RUN))
+        outdated = materialise(superseded(runs))
+        fares.exchange(outdated, without(batch, outdated), name)
 
     return start(arriving(spark, source, FARES, pace), save, state, pace)
 
