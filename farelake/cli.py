@@ -32,6 +32,7 @@ from farelake.session import build_session
 from farelake.sources.locations import check_paths
 from farelake.sources.route_spec import load_spec
 from farelake.sources.store import FORMAT_OPTIONS, save_table
+from farelake.sources.summaries import read_summaries
 from farelake.sources.tables import read_schedule, table_path
 from farelake.sources.text_files import read_text_files
 from farelake.streaming import fares as fare_streams
@@ -255,7 +256,7 @@ def _audit(spark: SparkSession, args: Arguments) -> JobResult:
 )
 def _run_log(spark: SparkSession, args: Arguments) -> JobResult:
     """Fold shard summaries into the run log."""
-    summaries = read_text_files(spark, args.summaries, ".json")
+    summaries = read_summaries(spark, args.summaries)
     return operations.update_run_log(summaries, _runs(spark, args.runs), args.log, args.rejects)
 
 

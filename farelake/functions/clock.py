@@ -11,7 +11,7 @@ EPOCH_ORDINAL = 719163
 
 ISO_TIME = r"^(\d{4}-\d\d-\d\d(?:[T ]\d\d:\d\d(?::\d\d(?:\.\d+)?)?)?)(?:Z|[+-]\d\d(?::?\d\d)?)?\z"
 DISPLAY_TIME = r"(?i)^ *(\d{4}-\d\d?-\d\d?) +(\d\d?):([0-5]\d)(?: +([AP]M))? *\z"
-PROSE_TIME = r"(?i)(\d\d?):(\d\d)\h*([AP]M)\h+on\h+[a-z]{3},\h+([a-z]{3})\h+(\d\d?)"
+PROSE_TIME = r"(?i)(\d\d?):([0-5]\d)\h*([AP]M)\h+on\h+[a-z]{3},\h+([a-z]{3})\h+(\d\d?)"
 PROSE_DURATION = r"(?i)^ *(?=\d)(?:(\d{1,6}) *h(?:rs?)?)? *(?:(\d{1,6}) *min)? *\z"
 MONTHS = "jan,feb,mar,apr,may,jun,jul,aug,sep,oct,nov,dec"
 

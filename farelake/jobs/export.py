@@ -12,7 +12,7 @@ from farelake.operators.offers.normalise import normalise
 from farelake.operators.records import has_failed
 from farelake.schemas import EXPORTED_OFFERS
 from farelake.sources.locations import check_paths
-from farelake.sources.store import Store
+from farelake.sources.store import save_table
 from farelake.sources.tables import capture_paths, read_capture
 from farelake.workspace import materialise, side_by_side, temporary_workspace
 
@@ -37,7 +37,6 @@ def export_offers(spark: SparkSession, capture_dir: str, output: str, forms: tup
 
     table = ordered.select(*EXPORTED_OFFERS.names)
     if exported:
-        exports = [Store(spark, f"{output}/{form}", EXPORTED_OFFERS, by_day=False, form=form) for form in dict.fromkeys(forms)]
-        side_by_side(spark, *(partial(export.replace_all, table) for export in exports))
-        table = exports[0].read()
+        exports = [partial(save_table, table, f"{output}/{form}", form) for form in dict.fromkeys(forms)]
+        table, *_ = side_by_side(spark, *exports)
     return finished("export", table, ok=failed == 0, offers=exported, searches_failed=failed)

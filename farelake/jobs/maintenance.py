@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farelake.jobs.result import JobResult, finished
-from farelake.operators.snapshots import compaction_totals, newest_runs, runs_to_pull
-from farelake.schemas import FARES
+from farelake.operators.snapshots import compaction_totals, newest_runs, runs_to_pull, without_stored_keyless_rows
+from farelake.schemas import FARES, conform
 from farelake.sources.fare_store import FareStore
 from farelake.sources.legacy_export import last_file_wins, parse_legacy_exports
 from farelake.sources.locations import Location, check_paths
@@ -66,7 +66,7 @@ def compact(spark: SparkSession, published: str, target: str) -> JobResult:
     """Write the newest run of each route-day to ``target``. The table shows what re-runs superseded."""
     check_paths(spark, [published], [target])
     fares = read_fares(spark, published)
-    kept = Store(spark, target, FARES).replace_days(newest_runs(fares))
+    kept = FareStore(spark, target).replace_days(newest_runs(fares))
     return finished("compact", compaction_totals(fares), rows_kept=kept)
 
 
@@ -74,21 +74,20 @@ def backfill(exports: DataFrame, store: str, rejects: str, seed: str | None = No
     """Load old CSV exports (see ``sources.text_files``) into a store, each dated by its modification time.
 
     A file with a value that doesn't fit is listed in ``rejects`` and not loaded at all. The others go in
-    as one change, which is named after their content so that loading the same files again adds nothing.
+    as one change. Loading a file again adds nothing, so a folder can be reloaded once its rejects are mended.
     """
     spark = exports.sparkSession
     check_paths(spark, [seed], [store, rejects])
     fares = FareStore(spark, store)
-    lines, fingerprint = side_by_side(
-        spark,
-        lambda: materialise(parse_legacy_exports(exports)),
-        lambda: exports.agg(F.bit_xor(F.xxhash64("path", "modified_at", "content"))).first()[0],
-    )
-    accepted = materialise(last_file_wins(lines.where(F.col("error").isNull())))
+    fares.recover()
+    lines = materialise(parse_legacy_exports(exports))
+    accepted = conform(last_file_wins(lines.where(F.col("error").isNull())), FARES)
+    if not fares.is_empty():
+        accepted = without_stored_keyless_rows(accepted, fares.read_days_of(lines))
     rejected_files = lines.where(F.col("error").isNotNull()).select("file_id", "path", "error").distinct()
     rejected, _ = side_by_side(
         spark,
         lambda: set_aside(rejected_files, rejects),
-        lambda: fares.save(accepted, f"backfill-{fingerprint}", read_fares(spark, seed) if seed else None),
+        lambda: fares.save(materialise(accepted), seed=read_fares(spark, seed) if seed else None),
     )
     return finished("backfill", fares.read(), files_rejected=rejected)

@@ -2,6 +2,7 @@
 
 from datetime import date
 
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from farelake.errors import InputError
@@ -45,10 +46,12 @@ def plan_day(
     check_paths(spark, [], [output])
     _check_level(schedule)
     index, count = shard or (None, None)
+    if shard_size < 1:
+        raise InputError("a shard must hold at least 1 search")
     if shard is not None and not 0 <= index < count:
         raise InputError(f"there is no shard {index} among {count}; indexes count from 0")
 
-    def write_work_list():
+    def write_work_list() -> DataFrame:
         work = with_shard_label(deal_shards(due_searches(schedule, calendar(spark, day)), shard_size, count))
         if index is not None:
             work = work.where(F.col("shard_index") == index)

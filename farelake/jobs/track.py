@@ -7,8 +7,8 @@ from farelake.jobs.result import JobResult, finished
 from farelake.operators.offers.diagnostics import search_records
 from farelake.operators.offers.normalise import Capture, fares_of, normalise, winning_searches
 from farelake.operators.records import run_summaries
-from farelake.operators.run_log import OUTCOME_COUNTS, TOLERATED_FAILURES
-from farelake.schemas import RECORD_KEY, SEARCH_RUN, SHARD_RUN
+from farelake.operators.run_log import OUTCOME_COUNTS, TOLERATED_FAILURES, in_log_terms
+from farelake.schemas import LOG_KEY, RECORD_KEY, SEARCH_RUN
 from farelake.sources.fare_store import FareStore
 from farelake.sources.locations import check_paths
 from farelake.sources.published import published_fares, published_records, read_fares
@@ -49,11 +49,11 @@ def track(
     """
     check_paths(spark, [*capture_paths(capture_dir), seed], [store, published])
     fares, winners, records = _digest(read_capture(spark, capture_dir))
-    summaries = run_summaries(records)
+    summaries = in_log_terms(run_summaries(records))
     summary_store = Store(spark, f"{published}/summaries", summaries.schema, by_day=False, form="json")
     troubled = (F.col("bot_blocked") > 0) | (F.col("failed") > tolerated_failures)
     totals = summaries.agg(
-        *(F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in (*OUTCOME_COUNTS, "rows_kept")),
+        *(F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in (*OUTCOME_COUNTS, "rows")),
         F.count_if(troubled).alias("troubled_shards"),
     )
     counts, *_ = side_by_side(
@@ -62,6 +62,6 @@ def track(
         lambda: FareStore(spark, store).save(fares, seed=read_fares(spark, seed) if seed else None),
         lambda: published_fares(spark, published).add_missing(fares, SEARCH_RUN),
         lambda: published_records(spark, published).upsert(records, RECORD_KEY),
-        lambda: summary_store.upsert(summaries, SHARD_RUN),
+        lambda: summary_store.upsert(summaries, LOG_KEY),
     )
     return finished("track", winners, ok=counts.troubled_shards == 0, **counts.asDict())

@@ -29,6 +29,13 @@ def _hinted(rows: DataFrame, size: int | None, max_bytes: int) -> DataFrame:
     return F.broadcast(rows) if size <= max_bytes else rows.hint("merge")
 
 
+def _join_on_all(rows: DataFrame, keys: DataFrame, how: str, but: str | None = None) -> DataFrame:
+    """Join on the columns of ``keys``, with nulls matching each other."""
+    listed = {name: f"listed_{name}" for name in keys.columns if name != but}
+    same = reduce(and_, (F.col(name).eqNullSafe(F.col(other)) for name, other in listed.items()))
+    return rows.join(keys.withColumnsRenamed(listed), same, how)
+
+
 def broadcast_if_small(rows: DataFrame, max_bytes: int = BROADCAST_BYTES) -> DataFrame:
     """One side of a join, computed once and marked for the kind of join that its size allows."""
     rows = materialise(rows)
@@ -49,13 +56,11 @@ def wanted_rows(rows: DataFrame, verdicts: DataFrame, max_bytes: int = BROADCAST
     key = [name for name in verdicts.columns if name != "wanted"]
     sizes = dict(verdicts.groupBy("wanted").agg(F.sum(_row_bytes(key))).collect())
     by_wanted = sizes.get(True, 0) <= sizes.get(False, 0)
-    listed = verdicts.where(F.col("wanted") == by_wanted).select(*(F.col(name).alias(f"listed_{name}") for name in key))
-    same_key = reduce(and_, (F.col(name).eqNullSafe(F.col(f"listed_{name}")) for name in key))
-    how = "left_semi" if by_wanted else "left_anti"
-    return rows.join(_hinted(listed, sizes.get(by_wanted), max_bytes), same_key, how)
+    listed = verdicts.where(F.col("wanted") == by_wanted).select(*key)
+    return _join_on_all(rows, _hinted(listed, sizes.get(by_wanted), max_bytes), "semi" if by_wanted else "anti")
 
 
-def with_presence(keys: DataFrame, others: DataFrame, name: str) -> DataFrame:
-    """Add whether each row matches one of ``others`` in all of their columns."""
-    marked = others.distinct().withColumn(name, F.lit(True))
-    return keys.join(marked, others.columns, "left").fillna({name: False})
+def with_presence(rows: DataFrame, keys: DataFrame, name: str) -> DataFrame:
+    """Add whether each row matches one of ``keys``. Nulls match each other."""
+    matched = _join_on_all(rows, keys.distinct().withColumn(name, F.lit(True)), "left", but=name)
+    return matched.select(*rows.columns, F.isnotnull(name).alias(name))

@@ -25,6 +25,12 @@ def _with_run(log: DataFrame) -> DataFrame:
     return log.withColumn("run_base", F.regexp_replace("run_id", SHARD_SUFFIX, ""))
 
 
+def in_log_terms(summaries: DataFrame) -> DataFrame:
+    """``records.run_summaries`` under the log's column names, with whole seconds."""
+    renamed = summaries.withColumnsRenamed({"snapshot_date": "run_date", "rows_kept": "rows"})
+    return renamed.withColumn("seconds", F.bround("seconds").cast("bigint"))
+
+
 def placeholders(runs: DataFrame) -> DataFrame:
     """A log row that says 'not run' for every shard that a run planned, with that run's start delay."""
     index = F.explode(F.sequence(F.lit(0), F.col("shard_count") - 1))

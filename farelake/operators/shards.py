@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from farelake.errors import InputError
 from farelake.operators.ordering import in_value_blocks, with_position, with_preceding
 from farelake.schemas import ROUTE, SEARCH_KEY, TRAVEL_DATES, WINDOWS
 
@@ -20,8 +19,6 @@ def deal_shards(due: DataFrame, shard_size: int = SHARD_SIZE, shard_count: int |
     Searches are dealt like cards, route after route. Every shard thus gets an even share of every route,
     and none ends up with all the heavy long-haul searches.
     """
-    if shard_size < 1 or (shard_count is not None and shard_count < 1):
-        raise InputError("the size and the number of shards must be at least 1")
     shards = F.ceil(F.col("due") / shard_size) if shard_count is None else F.lit(shard_count)
     dealt = with_position(due.select(*WORK_COLUMNS), [*SEARCH_KEY, "route_id"], "card", total="due").withColumns(
         {"shard_count": shards.cast("int"), "shard_index": ((F.col("card") - 1) % shards).cast("int")}

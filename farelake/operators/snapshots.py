@@ -40,6 +40,15 @@ def replace_route_days(fares: DataFrame, incoming: DataFrame) -> DataFrame:
     return kept.unionByName(conform(incoming, fares.schema))
 
 
+def without_stored_keyless_rows(incoming: DataFrame, stored: DataFrame) -> DataFrame:
+    """Leave out incoming rows that have a null in their route-day and are stored already, equal in all columns.
+
+    Such rows replace nothing, so loading them again would double them.
+    """
+    keyless = F.concat(*ROUTE_DAY).isNull()
+    return incoming.where(~keyless).unionByName(incoming.where(keyless).exceptAll(stored.where(keyless)))
+
+
 def runs_to_pull(published: DataFrame, local: DataFrame) -> DataFrame:
     """The newest published run of each route-day that the local table lacks.
 

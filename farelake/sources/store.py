@@ -41,6 +41,9 @@ FORMAT_OPTIONS = {
     },
 }
 
+# Given the top-level entries that a change has staged, the stored files that it replaces.
+ReplacedFiles = Callable[[list[str]], list[str]]
+
 
 class Store:
     """A table in a folder. With ``by_day`` it has one ``snapshot_date=D`` sub-folder per day.
@@ -79,7 +82,7 @@ class Store:
 
     def append(self, rows: DataFrame, name: str | None = None) -> int:
         """Add rows."""
-        return self._commit(rows, lambda staged: [], name)
+        return self._change(rows, lambda staged: [], name)
 
     def add_missing(self, rows: DataFrame, key: list[str]) -> int:
         """Add the rows whose key isn't stored yet. Stored files are never touched."""
@@ -110,11 +113,11 @@ class Store:
         if urls:
             survivors = stored.where(F.col(FILE).isin(urls)).drop(FILE).join(outgoing, key, "left_anti")
             rows = conform(rows, self.schema).unionByName(survivors)
-        return self._commit(rows, lambda staged: [self.location.relative(url) for url in urls], name)
+        return self._change(rows, lambda staged: [self.location.relative(url) for url in urls], name)
 
     def replace_days(self, rows: DataFrame) -> int:
         """Make ``rows`` the whole content of the days that occur in them. Other days stay."""
-        return self._commit(rows, lambda staged: [file for day in staged for file in self._files(f"{day}/")])
+        return self._change(rows, lambda staged: [file for day in staged for file in self._files(f"{day}/")])
 
     def replace_all(self, rows: DataFrame, name: str | None = None) -> int:
         """Make ``rows``, which may be computed from the store itself, its whole content."""
@@ -129,9 +132,12 @@ class Store:
             self._move_in(f"_staged/{change['id']}/", "")
             self.location.move(note, note.replace("_pending", "_applied", 1))
 
-    def _commit(
-        self, rows: DataFrame, replaced_files: Callable[[list[str]], list[str]], name: str | None = None
-    ) -> int:
+    def _change(self, rows: DataFrame, replaced_files: ReplacedFiles, name: str | None = None) -> int:
+        if self.has_undated_files():
+            raise InputError(f"{self.location.url} isn't laid out by day; migrate it first")
+        return self._commit(rows, replaced_files, name)
+
+    def _commit(self, rows: DataFrame, replaced_files: ReplacedFiles, name: str | None) -> int:
         self.recover()
         if self.has_applied(name):
             return 0
@@ -139,10 +145,7 @@ class Store:
         stage = f"_staged/{change_id}"
         written = self._write(rows, f"{self.location.url}/{stage}")
         staged = [entry.removeprefix(f"{stage}/") for entry in self.location.glob(f"{stage}/[^_.]*")]
-        replaces = replaced_files(staged)
-        if self.by_day and not set(self._files("")) <= set(replaces):
-            raise InputError(f"{self.location.url} isn't laid out by day; migrate it first")
-        self.location.write_text(f"{stage}/_note", json.dumps({"id": change_id, "replaces": replaces}))
+        self.location.write_text(f"{stage}/_note", json.dumps({"id": change_id, "replaces": replaced_files(staged)}))
         self.location.move(f"{stage}/_note", f"_pending/{_note_name(name or change_id)}")
         self.recover()
         return written
@@ -199,13 +202,22 @@ def _note_name(name: str) -> str:
     return f"change-{quote(name, safe='')}.json"
 
 
+def _output(rows: DataFrame, path: str, form: str) -> Store:
+    """A store for a result, in a folder that is new or holds an earlier result and nothing else."""
+    store = Store(rows.sparkSession, path, rows.schema, by_day=False, form=form)
+    for entry in store.location.glob("[^_.]*"):
+        if not (entry.startswith("part-") and entry.endswith(f".{form}")):
+            raise InputError(f"{store.location.url} holds other content, such as {entry}")
+    return store
+
+
 def save_table(rows: DataFrame, path: str, form: str = "parquet") -> DataFrame:
     """Make ``rows`` the content of a folder, and return them as read back from it."""
-    store = Store(rows.sparkSession, path, rows.schema, by_day=False, form=form)
+    store = _output(rows, path, form)
     store.replace_all(rows)
     return store.read()
 
 
 def set_aside(rows: DataFrame, path: str) -> int:
     """Save rejected input for someone to look at, and return how many rows that is."""
-    return Store(rows.sparkSession, path, rows.schema, by_day=False).replace_all(rows)
+    return _output(rows, path, "parquet").replace_all(rows)

@@ -1,12 +1,22 @@
 """The JSON summary that each shard leaves when it finishes."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farelake.functions.documents import parse_document
-from farelake.functions.text import first_match
+from farelake.functions.text import first_match, lines
 from farelake.operators.evaluation import computed_once
 from farelake.schemas import LOG_KEY, RUN_LOG
+from farelake.sources.text_files import read_text_files
+
+SPARK_OUTPUT_FILE = r"(^|/)part-\d+-[^/]*$"
+
+
+def read_summaries(spark: SparkSession, folder: str) -> DataFrame:
+    """The summaries at any depth below a folder: one a file, or one a line where the tracking job wrote them."""
+    content = F.col("content")
+    summaries = F.when(F.col("path").rlike(SPARK_OUTPUT_FILE), lines(content)).otherwise(F.array(content))
+    return read_text_files(spark, folder, ".json").withColumn("content", F.explode(summaries))
 
 
 def parse_summaries(files: DataFrame) -> DataFrame:

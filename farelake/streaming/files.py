@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from farelake.sources.locations import Location
-from farelake.sources.store import Store
+from farelake.sources.store import DAY, Store
 from farelake.workspace import materialise
 
 
@@ -30,9 +30,11 @@ def arriving(spark: SparkSession, source: str, schema: StructType, pace: Pace) -
     # A file source wants a folder or a pattern, so a single file is named by a pattern that only it matches.
     folder, name = location.pattern().rsplit("/", 1)
     path = f"{folder}/{{{name}}}" if location.is_file() else location.url
-    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", pace.files_per_batch)
+    # Spark puts a folder's date last and matches batches by position, even if dated folders appear only later.
+    day_last = StructType(sorted(schema, key=lambda field: field.name == DAY))
+    reader = spark.readStream.schema(day_last).option("maxFilesPerTrigger", pace.files_per_batch)
     # By default, files a week older than the newest are ignored. Copied-in history must not be.
-    return reader.option("maxFileAge", "36500d").parquet(path)
+    return reader.option("maxFileAge", "36500d").parquet(path).select(*schema.names)
 
 
 def start(
