@@ -16,7 +16,9 @@ from farelake.workspace import materialise, side_by_side, temporary_workspace
 def triage_responses(searches: DataFrame, responses: DataFrame, output: str) -> JobResult:
     """Classify every response, keeping those that no rule explains in ``output/unexplained``."""
     replies = classify(searches, responses)
-    return finished("triage", response_kinds(replies), unexplained=set_aside(unexplained(replies), f"{output}/unexplained"))
+    return finished(
+        "triage", response_kinds(replies), unexplained=set_aside(unexplained(replies), f"{output}/unexplained")
+    )
 
 
 def list_booking_options(searches: DataFrame, responses: DataFrame) -> JobResult:

@@ -74,7 +74,8 @@ def resume_day(schedule: Schedule, fares: str, output: str, day: date | None = N
     _check_level(schedule)
     rows = read_fares(spark, fares)
     day = day or rows.agg(F.max("snapshot_date")).first()[0]
-    due = materialise(due_with_progress(schedule, rows.where(F.col("snapshot_date") == F.lit(day)), calendar(spark, day)))
+    collected = rows.where(F.col("snapshot_date") == F.lit(day))
+    due = materialise(due_with_progress(schedule, collected, calendar(spark, day)))
     remaining, counts = side_by_side(
         spark,
         lambda: save_table(in_run_order(due.where(~F.col("recorded"))), f"{output}/work_list"),

@@ -76,10 +76,11 @@ def price_outlook(fares: DataFrame, days: int = HELD_OUT_DAYS) -> DataFrame:
     baseline = predicted = F.col("price_now") * (median_ratio or 1.0)
     if count >= FEWEST_EXAMPLES:
         inputs = [*calls, *signals]
-        training = VectorAssembler(inputCols=inputs, outputCol="features").transform(past)
-        model = LinearRegression(solver="normal", regParam=RIDGE_PENALTY).fit(training.withColumn("label", _clipped(F.log(ratio))))
-        move = sum((F.col(name) * float(weight) for name, weight in zip(inputs, model.coefficients)), F.lit(model.intercept))
-        predicted = F.col("price_now") * F.exp(_clipped(move))
+        labelled = past.withColumn("label", _clipped(F.log(ratio)))
+        training = VectorAssembler(inputCols=inputs, outputCol="features").transform(labelled)
+        model = LinearRegression(solver="normal", regParam=RIDGE_PENALTY).fit(training)
+        terms = (F.col(name) * float(weight) for name, weight in zip(inputs, model.coefficients))
+        predicted = F.col("price_now") * F.exp(_clipped(sum(terms, F.lit(model.intercept))))
     return examples.where("held_out").select(
         *ROUTE_DAY,
         "price_now",
@@ -125,7 +126,12 @@ def search_seconds(records: DataFrame, days: int = HELD_OUT_DAYS) -> DataFrame:
         .join(by_site, kind, "left")
         .join(any_site, "nonstop_only", "left")
         .join(by_route, ROUTE, "left")
-        .select("seq", "seconds", default.alias("default_seconds"), F.greatest(estimate, F.lit(0.0)).alias("predicted_seconds"))
+        .select(
+            "seq",
+            "seconds",
+            default.alias("default_seconds"),
+            F.greatest(estimate, F.lit(0.0)).alias("predicted_seconds"),
+        )
     )
 
 

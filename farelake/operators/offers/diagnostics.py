@@ -19,7 +19,9 @@ def _evidence(replies: DataFrame) -> DataFrame:
     """Per search with responses: their kinds, and whether every main request got a good answer."""
     kind = F.col("kind")
     requests = (
-        replies.select("response_id", "search_id", "request_kind", "request_key", "received_at", "kind", "readable", "error_answer")
+        replies.select(
+            "response_id", "search_id", "request_kind", "request_key", "received_at", "kind", "readable", "error_answer"
+        )
         .distinct()
         .groupBy("search_id", "request_kind", "request_key")
         .agg(

@@ -134,7 +134,13 @@ def _with_partners(options: DataFrame, lookups: int) -> DataFrame:
 def options(searches: DataFrame, replies: DataFrame) -> DataFrame:
     """The usable flights of each search and direction, at their lowest prices in dollars."""
     return _options(searches, replies).select(
-        "search_id", "direction", "flight_key", "position", _dollars("one_way"), _dollars("round_trip"), *leg_fields("leg")
+        "search_id",
+        "direction",
+        "flight_key",
+        "position",
+        _dollars("one_way"),
+        _dollars("round_trip"),
+        *leg_fields("leg"),
     )
 
 

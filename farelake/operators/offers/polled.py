@@ -9,7 +9,17 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from farelake.functions.arrays import bind, comma_joined, first_item, is_empty, last_item, neighbours, or_empty, record, total
+from farelake.functions.arrays import (
+    bind,
+    comma_joined,
+    first_item,
+    is_empty,
+    last_item,
+    neighbours,
+    or_empty,
+    record,
+    total,
+)
 from farelake.functions.clock import iso_time
 from farelake.functions.documents import field, is_present, items, json_integer, json_number
 from farelake.functions.text import first_match

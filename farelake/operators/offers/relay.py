@@ -81,5 +81,7 @@ def offers(searches: DataFrame, replies: DataFrame, outbounds: int = 1) -> DataF
         .select(*cheapest.columns, F.posexplode("items").alias("return_pos", "item"))
         .withColumns({"price": F.coalesce(price, "outbound_price"), "return": leg, "currency": F.lit("USD")})
         .where(F.col("price").isNotNull())
-        .select("search_id", "return_pos", "price", "currency", no_seller(), *both_legs(), cabin_class(), "price_prediction")
+        .select(
+            "search_id", "return_pos", "price", "currency", no_seller(), *both_legs(), cabin_class(), "price_prediction"
+        )
     )

@@ -130,7 +130,9 @@ def refusal_alerts(log: DataFrame) -> DataFrame:
         "bot_blocked",
     )
     return (
-        log.select(*LOG_KEY, first_match(reasons).alias("reason"), *(_count(name).alias(name) for name in OUTCOME_COUNTS))
+        log.select(
+            *LOG_KEY, first_match(reasons).alias("reason"), *(_count(name).alias(name) for name in OUTCOME_COUNTS)
+        )
         .where(F.col("reason").isNotNull())
         .withColumn("message", message)
     )

@@ -13,7 +13,7 @@ from importlib.resources import files
 INCLUDE = re.compile(r"\{\{(\w+)\}\}")
 
 
-def reference_sql(name: str) -> str:
+def plain_sql(name: str) -> str:
     """The statement ``sql/NAME.sql``, with each ``{{other}}`` replaced by that statement as a subquery."""
     text = files(__name__).joinpath("sql", f"{name}.sql").read_text(encoding="utf-8")
-    return INCLUDE.sub(lambda other: f"(\n{reference_sql(other.group(1))})", text)
+    return INCLUDE.sub(lambda other: f"(\n{plain_sql(other.group(1))})", text)

@@ -45,7 +45,8 @@ def routes_validated(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def route_airport_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The airport pairs behind each valid route."""
-    return airport_pairs(valid_routes(read_table(spark, data_dir, "routes")), read_table(spark, data_dir, "metro_airports"))
+    routes = valid_routes(read_table(spark, data_dir, "routes"))
+    return airport_pairs(routes, read_table(spark, data_dir, "metro_airports"))
 
 
 def search_time_windows(spark: SparkSession, data_dir: str) -> DataFrame:

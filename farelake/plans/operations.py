@@ -43,7 +43,8 @@ def redacted_failure_log(spark: SparkSession, data_dir: str, salt: str = DEMO_SA
 
 def run_summaries(spark: SparkSession, data_dir: str) -> DataFrame:
     """The counts-only summary of each shard run, written as JSON."""
-    return operations.summarise_runs(read_table(spark, data_dir, "search_records"), new_workspace(spark, "summaries")).table
+    search_records = read_table(spark, data_dir, "search_records")
+    return operations.summarise_runs(search_records, new_workspace(spark, "summaries")).table
 
 
 def failure_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -101,7 +102,8 @@ def cooldown_violations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ramp_levels(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ramp level that each finished run used and left."""
-    return load.ramp_levels(read_table(spark, data_dir, "runs"), read_table(spark, data_dir, "tiers")).drop("started_at")
+    runs, tiers = read_table(spark, data_dir, "runs"), read_table(spark, data_dir, "tiers")
+    return load.ramp_levels(runs, tiers).drop("started_at")
 
 
 def load_status(spark: SparkSession, data_dir: str) -> DataFrame:

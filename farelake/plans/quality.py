@@ -59,7 +59,9 @@ def schedule_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 def missing_searches_report(spark: SparkSession, data_dir: str, salt: str = DEMO_SALT) -> DataFrame:
     """The first five missing searches of each day of the last week, under salted labels."""
     fares = read_table(spark, data_dir, "fares")
-    compared = coverage.due_and_found(read_schedule(spark, data_dir), fares.where(coverage.is_audited(latest_day(fares))))
+    compared = coverage.due_and_found(
+        read_schedule(spark, data_dir), fares.where(coverage.is_audited(latest_day(fares)))
+    )
     return coverage.missing_sample(coverage.missing_searches(compared), salt)
 
 
@@ -70,4 +72,5 @@ def records_fares_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def audit_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The audit job's checks and its verdict on the fare history."""
-    return audit(spark, table_path(data_dir, "fares"), new_workspace(spark, "audit"), read_schedule(spark, data_dir)).table
+    fares = table_path(data_dir, "fares")
+    return audit(spark, fares, new_workspace(spark, "audit"), read_schedule(spark, data_dir)).table

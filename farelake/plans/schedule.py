@@ -47,8 +47,8 @@ def plan_route_counts(spark: SparkSession, data_dir: str, day: date = PLANNING_D
 
 def resume_remaining_searches(spark: SparkSession, data_dir: str) -> DataFrame:
     """The searches due on the latest day of the fares that have none yet, in the order to run them."""
-    fares = table_path(data_dir, "fares")
-    return planning.resume_day(read_schedule(spark, data_dir), fares, new_workspace(spark, "resume")).table.drop(*WINDOWS)
+    fares, output = table_path(data_dir, "fares"), new_workspace(spark, "resume")
+    return planning.resume_day(read_schedule(spark, data_dir), fares, output).table.drop(*WINDOWS)
 
 
 def route_search_costs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,13 +58,14 @@ def route_search_costs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def budget_daily_load(spark: SparkSession, data_dir: str, day: date = PLANNING_DAY) -> DataFrame:
     """The searches, requests, runtime and paced gap of each day of the coming year."""
-    return budget.daily_load(read_schedule(spark, data_dir), calendar(spark, day, YEAR), route_search_costs(spark, data_dir))
+    costs = route_search_costs(spark, data_dir)
+    return budget.daily_load(read_schedule(spark, data_dir), calendar(spark, day, YEAR), costs)
 
 
 def budget_report(spark: SparkSession, data_dir: str, day: date = PLANNING_DAY) -> DataFrame:
     """The budget job's summary of the coming year, checked against the daily limit."""
-    records = table_path(data_dir, "search_records")
-    return planning.budget(read_schedule(spark, data_dir), day, new_workspace(spark, "budget"), YEAR, records=records).table
+    records, output = table_path(data_dir, "search_records"), new_workspace(spark, "budget")
+    return planning.budget(read_schedule(spark, data_dir), day, output, YEAR, records=records).table
 
 
 def budget_worst_day_split(spark: SparkSession, data_dir: str, day: date = PLANNING_DAY) -> DataFrame:

@@ -80,8 +80,8 @@ def _folder_totals(rows: DataFrame, part: str, clock: str) -> DataFrame:
 def publish_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish all fares and search records by day. Shows what each dated folder holds."""
     folder = new_workspace(spark, "publish")
-    fares = publish.publish_days(spark, table_path(data_dir, "fares"), table_path(data_dir, "search_records"), folder).table
-    records = published.published_records(spark, folder).read()
+    publish.publish_days(spark, table_path(data_dir, "fares"), table_path(data_dir, "search_records"), folder)
+    fares, records = published.published_fares(spark, folder).read(), published.published_records(spark, folder).read()
     snapshots = _folder_totals(fares, published.SNAPSHOTS, "snapshot_datetime")
     return snapshots.unionByName(_folder_totals(records, published.DIAGNOSTICS, "started_at"))
 

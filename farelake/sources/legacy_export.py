@@ -5,7 +5,16 @@ from pyspark.sql import functions as F
 
 from farelake.functions.arrays import first_item
 from farelake.functions.clock import iso_time, snapshot_clock
-from farelake.functions.text import csv_field, csv_fields, lines, non_empty, strict_date, strict_flag, strict_integer, strict_number
+from farelake.functions.text import (
+    csv_field,
+    csv_fields,
+    lines,
+    non_empty,
+    strict_date,
+    strict_flag,
+    strict_integer,
+    strict_number,
+)
 from farelake.operators.evaluation import computed_once
 from farelake.schemas import CLOCK, DATE, DOUBLE, FARES, FLAG, INT, ROUTE_DAY
 
@@ -31,14 +40,18 @@ def parse_legacy_exports(files: DataFrame) -> DataFrame:
     texts |= {name: F.when(single_airline, csv_field("airline")).otherwise(texts[name]) for name in AIRLINE_COLUMNS}
     cells = computed_once(numbered, "fields", F.transform(csv_fields(F.col("text")), non_empty)).withColumns(texts)
 
-    typed = {field.name: READERS[field.dataType](F.col(field.name)) for field in EXPORTED_FIELDS if field.dataType in READERS}
+    typed = {
+        field.name: READERS[field.dataType](F.col(field.name)) for field in EXPORTED_FIELDS if field.dataType in READERS
+    }
     misfit = F.coalesce(*(F.when(F.isnotnull(name) & value.isNull(), name) for name, value in typed.items()))
     fault = F.when(F.col("misfit").isNotNull(), F.struct((F.col("index") + 1).alias("line"), "misfit"))
     # A file was one row to begin with, so its lines fit one task.
     first_fault = F.min(fault).over(Window.partitionBy("file_id"))
     taken_at = snapshot_clock(F.col("modified_at"))
     return (
-        cells.withColumns({**typed, "misfit": misfit, "snapshot_datetime": taken_at, "snapshot_date": taken_at.cast("date")})
+        cells.withColumns(
+            {**typed, "misfit": misfit, "snapshot_datetime": taken_at, "snapshot_date": taken_at.cast("date")}
+        )
         .withColumn("fault", first_fault)
         .withColumn("error", F.concat(F.lit("line "), "fault.line", F.lit(": unreadable "), "fault.misfit"))
         .select("file_id", "path", "error", *FARES.names)

@@ -43,7 +43,12 @@ def parse_route_configs(files: DataFrame) -> DataFrame:
         .withColumns({"depart_date": strict_date(F.col("depart")), "return_date": strict_date(F.col("return_date"))})
     )
     depart, back = F.col("depart_date"), F.col("return_date")
-    errors = {"date": depart.isNull() | back.isNull(), **filter_errors(), "place": lacks_place(), "order": back < depart}
+    errors = {
+        "date": depart.isNull() | back.isNull(),
+        **filter_errors(),
+        "place": lacks_place(),
+        "order": back < depart,
+    }
     search = {**cleaned_places(), "depart_date": depart, "return_date": back, **cleaned_filters()}
     return typed.withColumn("error", F.coalesce("header_error", first_match(errors))).select(
         "file_id", "path", F.coalesce(F.col("index") + 2, F.lit(1)).alias("line"), "error", *unless_rejected(search)

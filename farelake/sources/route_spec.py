@@ -5,7 +5,17 @@ from pyspark.sql import functions as F
 
 from farelake.errors import InputError
 from farelake.functions.arrays import is_empty, or_empty, record
-from farelake.functions.documents import field, has_only_keys, is_object, is_present, items, json_integer, json_number, json_text, parse_document
+from farelake.functions.documents import (
+    field,
+    has_only_keys,
+    is_object,
+    is_present,
+    items,
+    json_integer,
+    json_number,
+    json_text,
+    parse_document,
+)
 from farelake.functions.text import first_match, strict_flag, weekday_from_name
 from farelake.operators.evaluation import computed_once
 from farelake.operators.load import LoadLimits
@@ -128,13 +138,12 @@ def spec_tiers(files: DataFrame) -> DataFrame:
             day_offsets=F.coalesce(field(tier, "day_offsets", "array<int>"), F.lit([0])),
         )
 
-    place = F.struct("max_days_out", "position")
-    up_to_here = F.filter(
-        "tiers",
-        lambda tier: tier["error"].isNull() & (record(max_days_out=tier["max_days_out"], position=tier["position"]) <= place),
-    )
+    def ranks_no_later(tier: Column) -> Column:
+        place = record(max_days_out=tier["max_days_out"], position=tier["position"])
+        return tier["error"].isNull() & (place <= F.struct("max_days_out", "position"))
+
     values = {
-        "tier_rank": F.size(up_to_here),
+        "tier_rank": F.size(F.filter("tiers", ranks_no_later)),
         **{name: F.col(name) for name in ("max_days_out", "every_days", "day_offsets", "combos_per_visit")},
     }
     return (

@@ -33,7 +33,9 @@ def _capture_of(searches: DataFrame, at_rest: Capture) -> Capture:
     return replace(at_rest, searches=searches, responses=nearby)
 
 
-def track_searches(spark: SparkSession, capture_dir: str, store: str, state: str, pace: Pace = Pace()) -> StreamingQuery:
+def track_searches(
+    spark: SparkSession, capture_dir: str, store: str, state: str, pace: Pace = Pace()
+) -> StreamingQuery:
     """Normalise and store each search as it finishes, so that a run cut short keeps its work.
 
     A search must arrive after its responses. Each route-day ends up with the kept offers of its last

@@ -19,7 +19,9 @@ OUTCOMES = table(**{name: SEARCH_RECORDS[name].dataType for name in ("seq", *SHA
 ALERTS = table(**dict.fromkeys([*LOG_KEY, "reason"], TEXT), **dict.fromkeys(OUTCOME_COUNTS, LONG), message=TEXT)
 
 
-def publish_records(spark: SparkSession, source: str, published: str, state: str, pace: Pace = Pace()) -> StreamingQuery:
+def publish_records(
+    spark: SparkSession, source: str, published: str, state: str, pace: Pace = Pace()
+) -> StreamingQuery:
     """Publish each search record exactly once, under ``diagnostics/`` by its snapshot date.
 
     A copy has the same date as its original however late it comes, so the published day itself tells what

@@ -8,7 +8,7 @@ from pathlib import Path
 import duckdb
 import pyarrow.parquet as pq
 
-from farelake.plans import reference_sql
+from farelake.plans import plain_sql
 from farelake.plans.catalog import QUERIES
 from tests.models import files as file_models
 from tests.models import offers as offer_models
@@ -63,7 +63,9 @@ def assert_same_rows(frame, expected: list[tuple]) -> None:
     """Compare as multisets, allowing only for the rounding of floating-point sums."""
     actual = rows_of(frame)
     for got, wanted in zip(sorted(actual, key=_sort_key), sorted(expected, key=_sort_key)):
-        differences = {name: pair for name, *pair in zip(frame.columns, got, wanted, strict=True) if not _same_value(*pair)}
+        differences = {
+            name: pair for name, *pair in zip(frame.columns, got, wanted, strict=True) if not _same_value(*pair)
+        }
         assert not differences, f"(actual, expected) {differences} in {got}"
     assert len(actual) == len(expected)
 
@@ -74,6 +76,6 @@ def assert_query_is_right(spark, name: str, folder: Path) -> None:
         columns = result.columns
         expected = [tuple(map(row.get, columns)) for row in MODELS[name](tables_in(folder))]
     else:
-        columns, expected = run_sql(folder, reference_sql(name))
+        columns, expected = run_sql(folder, plain_sql(name))
         assert result.columns == columns
     assert_same_rows(result, expected)

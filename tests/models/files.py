@@ -39,7 +39,9 @@ def files_of(tables, kind):
 
 
 def per_file(kind, rows_of):
-    return lambda tables: [{"file_id": file["file_id"], **row} for file in files_of(tables, kind) for row in rows_of(file)]
+    return lambda tables: [
+        {"file_id": file["file_id"], **row} for file in files_of(tables, kind) for row in rows_of(file)
+    ]
 
 
 def first_true(**conditions):
@@ -66,8 +68,15 @@ def config_lines(file):
         )
         row = {"line": number, "error": error}
         if not error:
-            row |= {name: cell(name) for name in WINDOWS} | {name: cell(name).upper() for name in ("origin", "destination")}
-            row |= {"site": cell("site") or "polled", "depart_date": depart, "return_date": back, "nonstop_only": nonstop == "true"}
+            row |= {name: cell(name) for name in WINDOWS} | {
+                name: cell(name).upper() for name in ("origin", "destination")
+            }
+            row |= {
+                "site": cell("site") or "polled",
+                "depart_date": depart,
+                "return_date": back,
+                "nonstop_only": nonstop == "true",
+            }
         yield row
 
 
@@ -118,7 +127,9 @@ def tier_rows(tiers):
             offsets=offsets is not None and not listed(offsets),
             max_days_out=type(at(tier, "max_days_out")) is not int,
         )
-        values = {} if error else {**tier, "day_offsets": ",".join(str(each) for each in offsets or [0] if each is not None)}
+        values = {} if error else {
+            **tier, "day_offsets": ",".join(str(each) for each in offsets or [0] if each is not None)
+        }
         rows.append({**values, "position": position, "error": error})
     for rank, row in enumerate(sorted((row for row in rows if not row["error"]), key=lambda row: row["max_days_out"])):
         row["tier_rank"] = rank + 1
@@ -128,7 +139,9 @@ def tier_rows(tiers):
 def spec_tiers(file):
     spec = parse(file["content"])
     own = {"name": "own", "tiers": either(at(spec, "tiers"), USUAL_TIERS)}
-    for number, level in enumerate([own, *listed(spec, "load", "ramp", "levels")] if isinstance(spec, dict) else (), start=-1):
+    for number, level in enumerate(
+        [own, *listed(spec, "load", "ramp", "levels")] if isinstance(spec, dict) else (), start=-1
+    ):
         for row in tier_rows(at(level, "tiers")):
             yield {**row, "level_no": number, "level_name": either(at(level, "name"), str(number))}
 
@@ -160,7 +173,10 @@ def spec_verdict(file):
     if not error:
         row |= {"route_count": len(spec["routes"]), "level_count": len(levels)}
         row |= {name: either(at(section, name), default) for name, (section, default, _) in limits.items()}
-        row |= {name: either(spec.get(name), default) for name, default in (("horizon_days", 365), ("min_days_out", 1), ("min_nights", 1))}
+        row |= {
+            name: either(spec.get(name), default)
+            for name, default in (("horizon_days", 365), ("min_days_out", 1), ("min_nights", 1))
+        }
     yield row
 
 
@@ -173,7 +189,9 @@ def allowance(file):
         yield {"fallback": True, "allowance": 150}
     else:
         days = max(1, ceil((end - file["modified_at"]) / timedelta(1)))
-        yield {"fallback": False, "days_left": days, "allowance": max(0, floor((cap - used - Fraction(1, 4)) * 500 / days))}
+        yield {
+            "fallback": False, "days_left": days, "allowance": max(0, floor((cap - used - Fraction(1, 4)) * 500 / days))
+        }
 
 
 def exported_fares(file):
@@ -190,7 +208,11 @@ def exported_fares(file):
     for line in csv.DictReader(file["content"].splitlines()):
         if "airline" in line and "booking_provider" not in line:
             line |= dict.fromkeys(("booking_provider", "outbound_airline", "return_airline"), line["airline"])
-        fare = {field.name: readers[field.dataType.simpleString()](line[field.name]) for field in FARES if line.get(field.name)}
+        fare = {
+            field.name: readers[field.dataType.simpleString()](line[field.name])
+            for field in FARES
+            if line.get(field.name)
+        }
         yield {**fare, "snapshot_datetime": taken_at, "snapshot_date": taken_at.date()}
 
 
@@ -204,7 +226,11 @@ def backfill_legacy_exports(tables):
         for key, rows in grouped(fares, *ROUTE_DAY).items():
             store[key] = store[key] + rows if None in key else rows
     return [
-        {**totals(key, rows), "outbound_airline": airline, "sellers": len({row.get("booking_provider") for row in rows} - {None})}
+        {
+            **totals(key, rows),
+            "outbound_airline": airline,
+            "sellers": len({row.get("booking_provider") for row in rows} - {None}),
+        }
         for key, stored in store.items()
         for (airline,), rows in grouped(stored, "outbound_airline").items()
     ]
@@ -228,7 +254,9 @@ def run_log_upsert(tables):
     }
     log = {key: {"error_types": "NotRun", "start_delay_min": delay} for key, delay in delays.items()}
     log |= {key_of(row): row for row in tables["run_log"]}
-    summaries = [parse(file["content"]) for file in sorted(files_of(tables, "run_summary"), key=lambda file: file["path"])]
+    summaries = [
+        parse(file["content"]) for file in sorted(files_of(tables, "run_summary"), key=lambda file: file["path"])
+    ]
     for key, summary in {key_of(each): each for each in reversed(summaries)}.items():
         if None not in key and (key not in log or log[key]["error_types"] == "NotRun"):
             log[key] = {**summary, "start_delay_min": delays.get(key)}

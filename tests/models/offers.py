@@ -93,7 +93,9 @@ def leg_of(flights, layovers=(), **stated):
     """Derive a leg from its flights, then lay the stated values over it. Layovers are (airport, minutes)."""
     leg = {"cabins": [each.get("cabin") for each in flights]}
     if flights:
-        leg |= {name: flights[0].get(name) for name in ("airline", "operated_by", "equipment", "depart", "from_airport")}
+        leg |= {
+            name: flights[0].get(name) for name in ("airline", "operated_by", "equipment", "depart", "from_airport")
+        }
         leg |= {"arrive": flights[-1]["arrive"], "to_airport": flights[-1]["to_airport"], "stops": len(flights) - 1}
     if len(flights) > 1:
         landed, left = flights[:-1], flights[1:]
@@ -243,7 +245,11 @@ def polled_legs(search):
 
 
 def polled_booking_options(search):
-    return [{"response_id": each["response_id"], **option} for each in search.readable for option in page_options(each["json"])]
+    return [
+        {"response_id": each["response_id"], **option}
+        for each in search.readable
+        for option in page_options(each["json"])
+    ]
 
 
 def polled_offers(search):
@@ -278,7 +284,9 @@ def combo_leg(given):
     flights = [
         {
             "airline": at(each, "airline"),
-            "operated_by": None if at(each, "operating_airline") == at(each, "airline") else at(each, "operating_airline"),
+            "operated_by": None if at(each, "operating_airline") == at(each, "airline") else at(
+                each, "operating_airline"
+            ),
             "from_airport": at(each, "departure_airport"),
             "to_airport": at(each, "arrival_airport"),
             "depart": local_time(at(each, "departure_datetime")),
@@ -301,7 +309,9 @@ def combo_legs(search):
 def combo_offers(search):
     for combo_pos, combo in enumerate(listed(search.answer("main"))):
         if len(listed(combo)) == 2 and (price := either(at(combo[1], "price"), at(combo[0], "price"))) is not None:
-            yield as_offer(*map(combo_leg, combo), combo_pos=combo_pos, price=price, currency=at(combo[0], "currency") or "USD")
+            yield as_offer(
+                *map(combo_leg, combo), combo_pos=combo_pos, price=price, currency=at(combo[0], "currency") or "USD"
+            )
 
 
 def relay_offers(search):
@@ -343,7 +353,9 @@ def relay_offers(search):
 
 def oneway_leg(search, answer, key, direction):
     main = search.answer("main")
-    ends = [listed(main, "info", "from", "airports") or search.home, listed(main, "info", "to", "airports") or search.away]
+    ends = [
+        listed(main, "info", "from", "airports") or search.home, listed(main, "info", "to", "airports") or search.away
+    ]
     starts, stops_at = ends if direction == "outbound" else reversed(ends)
     flights = [
         {
@@ -385,7 +397,13 @@ def dollars(cents):
 def oneway_options(search):
     for direction in ("outbound", "inbound"):
         for each in oneway_flights(search, direction):
-            yield {**each, **each["leg"], "direction": direction, "one_way": dollars(each["single"]), "round_trip": dollars(each["ticket"])}
+            yield {
+                **each,
+                **each["leg"],
+                "direction": direction,
+                "one_way": dollars(each["single"]),
+                "round_trip": dollars(each["ticket"]),
+            }
 
 
 def oneway_candidates(search):
@@ -401,7 +419,10 @@ def oneway_candidates(search):
 
 def oneway_offers(search):
     outs, backs = (
-        sorted((each for each in oneway_flights(search, way) if each["single"] is not None), key=lambda each: each["single"])
+        sorted(
+            (each for each in oneway_flights(search, way) if each["single"] is not None),
+            key=lambda each: each["single"],
+        )
         for way in ("outbound", "inbound")
     )
     pairings = [
@@ -428,7 +449,9 @@ def entity_offers(search):
     cabins = {"TOURIST": "Economy", "PREMIUM_ECONOMY": "Premium Economy", "BUSINESS": "Business", "FIRST": "First"}
 
     def find(kind, wanted):
-        matches = [at(each, kind) for each in listed(result, f"{kind}s") if wanted is not None and at(each, "id") == wanted]
+        matches = [
+            at(each, kind) for each in listed(result, f"{kind}s") if wanted is not None and at(each, "id") == wanted
+        ]
         return matches[0] if matches and isinstance(matches[0], dict) else None
 
     def carrier(code):
@@ -439,7 +462,9 @@ def entity_offers(search):
         flights = [
             {
                 "airline": carrier(at(each, "carrierId")),
-                "operated_by": carrier(at(each, "operatingCarrierId")) if at(each, "operatingCarrierId") != at(each, "carrierId") else None,
+                "operated_by": carrier(
+                    at(each, "operatingCarrierId")
+                ) if at(each, "operatingCarrierId") != at(each, "carrierId") else None,
                 "from_airport": at(find("location", at(each, "departureId")), "iata"),
                 "to_airport": at(find("location", at(each, "destinationId")), "iata"),
                 "depart": local_time(at(each, "departureDate")),
@@ -466,7 +491,9 @@ def entity_offers(search):
             continue
         segments = [find("segment", key) for key in keys]
         legs = leg(segments[0], search.home, search.away), leg(segments[1], search.away, search.home)
-        sale = {"price": fees[0]["amount"], "currency": either(at(fees[0], "currency"), "EUR"), "carry_on_status": "UNKNOWN"}
+        sale = {
+            "price": fees[0]["amount"], "currency": either(at(fees[0], "currency"), "EUR"), "carry_on_status": "UNKNOWN"
+        }
         if sale["currency"] == "EUR" and search.rate:
             exact = Decimal(str(sale["price"])) * Decimal(str(search.rate))
             sale |= {"price": float(exact.quantize(Decimal("0.01"), ROUND_HALF_UP)), "currency": "USD"}
@@ -474,11 +501,17 @@ def entity_offers(search):
             sale |= {"carry_on_status": "INCLUDED", "carry_on_fee": 0.0}
         if all(legs):
             offers.append(as_offer(*legs, outbound_key=keys[0], return_key=keys[1], booking_provider="Entity", **sale))
-    return [min(same, key=lambda offer: offer["price"]) for same in grouped(offers, "outbound_key", "return_key").values()]
+    return [
+        min(same, key=lambda offer: offer["price"]) for same in grouped(offers, "outbound_key", "return_key").values()
+    ]
 
 
 def flight_rows(answer):
-    return [row for row in listed(answer) if isinstance(row, dict) and row.get("type") not in ("search", "notice", "calendar_day", "error")]
+    return [
+        row
+        for row in listed(answer)
+        if isinstance(row, dict) and row.get("type") not in ("search", "notice", "calendar_day", "error")
+    ]
 
 
 def rowset_offers(search):
@@ -525,9 +558,17 @@ def rowset_offers(search):
     for row in rows:
         returns = [(each, pick(each, "totalPrice|price|roundTripPrice")) for each in objects(row, "returnOptions")]
         for back, price in returns or [(None, row.get("price"))]:
-            offer = as_offer(leg(row), leg(back), price=price, currency=either(row.get("currency"), "USD"), price_prediction=row.get("priceLevel"))
+            offer = as_offer(
+                leg(row),
+                leg(back),
+                price=price,
+                currency=either(row.get("currency"), "USD"),
+                price_prediction=row.get("priceLevel"),
+            )
             at_home = {offer.get("outbound_from"), offer.get("return_to")} <= {None, *search.home}
-            if is_number(price) and at_home and {offer.get("outbound_to"), offer.get("return_from")} <= {None, *search.away}:
+            if is_number(price) and at_home and {
+                offer.get("outbound_to"), offer.get("return_from")
+            } <= {None, *search.away}:
                 yield offer
 
 
@@ -603,7 +644,10 @@ OFFERS = {
 def kept_and_dropped(search):
     kept, dropped = [], []
     for offer in OFFERS[search.site](search) if search.site in OFFERS else ():
-        legs = [(side, *(offer.get(f"{side}_{name}") for name in ("stops", "depart", "arrive"))) for side in ("outbound", "return")]
+        legs = [
+            (side, *(offer.get(f"{side}_{name}") for name in ("stops", "depart", "arrive")))
+            for side in ("outbound", "return")
+        ]
         stamped = {**offer, **dict(zip(ROUTE_DAY, search.route_day)), "snapshot_datetime": search.snapshot_datetime}
         (kept if all(search.allows(*leg) for leg in legs) else dropped).append(stamped)
     return kept, dropped
@@ -644,7 +688,11 @@ def search_record(search):
     elif states & {"captcha", "timeout"} or not (is_polled or is_answered(search)):
         yield {**row, "outcome": "failed", "rows_kept": 0, "error_type": next(filter(causes.get, causes))}
     else:
-        yield {**row, "outcome": "partial" if "truncated" in states else "ok", "rows_kept": len(kept_and_dropped(search)[0])}
+        yield {
+            **row,
+            "outcome": "partial" if "truncated" in states else "ok",
+            "rows_kept": len(kept_and_dropped(search)[0]),
+        }
 
 
 def batch_export_offers(tables):
@@ -653,7 +701,10 @@ def batch_export_offers(tables):
     for rank, price in enumerate(sorted(either(offer["price"], float("inf")) for offer in offers), start=1):
         ranks.setdefault(price, rank)
     return [
-        {"price_rank": ranks[either(offer["price"], float("inf"))], **{name: value for name, value in offer.items() if value != ""}}
+        {
+            "price_rank": ranks[either(offer["price"], float("inf"))],
+            **{name: value for name, value in offer.items() if value != ""},
+        }
         for offer in offers
     ]
 

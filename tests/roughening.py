@@ -17,7 +17,9 @@ from farelake.sources.tables import TABLES
 from tests.models.values import NOT_JSON, parse
 
 TABLE_NAMES = [*TABLES, "local_fares"]
-WINDOW_TEXTS = [" ", "0600,0600", "0000,2359\n", "+1@0100,0200", "+00@0000,+0@2359", "2400,2401", "0000,+99@0000", "0000,"]
+WINDOW_TEXTS = [
+    " ", "0600,0600", "0000,2359\n", "+1@0100,0200", "+00@0000,+0@2359", "2400,2401", "0000,+99@0000", "0000,"
+]
 LOG_NUMBERS = [None, "", "3.9", " 4 ", "-0.5", "-2.5", "+7", ".5", "n/a"]
 STOPS = [None, "", " ", "captcha", "breaker", "upstream-breaker", "deadline", "Captcha"]
 ODD_VALUES = {
@@ -96,7 +98,9 @@ def _damaged_csv(text: str, chance: random.Random) -> str:
 
 
 def _roughened(name: str, row: dict, first: dict, chance: random.Random) -> dict:
-    row = row | {column: chance.choice(odd) for column, odd in ODD_VALUES.get(name, {}).items() if chance.random() < 0.2}
+    row = row | {
+        column: chance.choice(odd) for column, odd in ODD_VALUES.get(name, {}).items() if chance.random() < 0.2
+    }
     is_hot = chance.random() < 1 / 3
     if name == "fares" and is_hot:
         row |= {column: first[column] for column in ROUTE_DAY}
@@ -104,7 +108,11 @@ def _roughened(name: str, row: dict, first: dict, chance: random.Random) -> dict
         row |= {column: first[column] for column in SHARD_RUN} | {"outcome": chance.choice(["failed"] * 3 + ["ok"])}
     elif name == "runs" and is_hot:
         started = row["started_at"].replace(hour=12, minute=0, second=0)
-        row |= {"connection_id": 0, "started_at": started, "finished_at": started + timedelta(hours=chance.choice([0, 12, 24]))}
+        row |= {
+            "connection_id": 0,
+            "started_at": started,
+            "finished_at": started + timedelta(hours=chance.choice([0, 12, 24])),
+        }
     elif name == "responses":
         row["body"] = _damaged_json(row["body"], chance)
     elif name == "input_files":

@@ -40,7 +40,9 @@ def test_planning_from_the_examples(farelake, spark, tmp_path):
     assert (status, plan["searches"]) == (0, work.count())
     assert work.where("destination = 'BBB'").first().outbound_takeoff == "1600,2300"
 
-    status, load = farelake("budget", tmp_path / "budget", "--spec", SPEC, "--day", "2027-03-01", "--days", 1, "--limit", 5)
+    status, load = farelake(
+        "budget", tmp_path / "budget", "--spec", SPEC, "--day", "2027-03-01", "--days", 1, "--limit", 5
+    )
     assert (status, load["worst_searches"], load["cap_hours"]) == (1, plan["searches"], plan["searches"] / 20)
 
 
@@ -69,7 +71,17 @@ def test_the_salt_changes_labels_and_is_not_written(farelake, tmp_path):
     # Both salts are made up for the test.
     for salt in ("first-secret", "other-secret"):
         (tmp_path / "salt").write_text(salt)
-        farelake("query", "redacted_failure_log", data, "--salt-file", tmp_path / "salt", "--output", tmp_path / "out", "--format", "csv")
+        farelake(
+            "query",
+            "redacted_failure_log",
+            data,
+            "--salt-file",
+            tmp_path / "salt",
+            "--output",
+            tmp_path / "out",
+            "--format",
+            "csv",
+        )
         outputs.add("".join(path.read_text() for path in (tmp_path / "out").glob("*.csv")))
     assert len(outputs) == 2 and not any("secret" in text or "AAA" in text for text in outputs)
 

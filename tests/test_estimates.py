@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from farelake.jobs.forecasts import forecast_prices, forecast_search_seconds
 from farelake.operators.forecasts import price_outlook, search_seconds
 from farelake.operators.inventory import approximate_counts
-from farelake.plans import reference_sql
+from farelake.plans import plain_sql
 from farelake.plans.operations import approx_latency
 from farelake.plans.quality import approx_snapshot_counts
 from farelake.schemas import FARES, ROUTE_DAY, SEARCH_RECORDS
@@ -58,7 +58,7 @@ def test_latency_quantiles_are_within_one_percent_of_their_rank(spark, large):
     _, groups = run_sql(
         large,
         f"""SELECT site, snapshot_date, list(first_page_seconds ORDER BY first_page_seconds)
-            FROM ({reference_sql("distinct_records")}) WHERE first_page_seconds IS NOT NULL GROUP BY ALL""",
+            FROM ({plain_sql("distinct_records")}) WHERE first_page_seconds IS NOT NULL GROUP BY ALL""",
     )
     found = {(site, day): figures for site, day, *figures in approx_latency(spark, str(large)).collect()}
     assert len(found) == len(groups)
@@ -66,14 +66,16 @@ def test_latency_quantiles_are_within_one_percent_of_their_rank(spark, large):
         timed, *quantiles = found[site, day]
         assert timed == len(waits)
         for share, value in zip((0.5, 0.95, 0.99), quantiles):
-            assert value in waits[max(math.floor((share - 0.01) * timed) - 1, 0) : math.ceil((share + 0.01) * timed) + 1]
+            assert value in waits[
+                max(math.floor((share - 0.01) * timed) - 1, 0) : math.ceil((share + 0.01) * timed) + 1
+            ]
 
 
 def test_the_price_outlook_beats_the_median_ratio(spark, large):
     result = forecast_prices(read_table(spark, str(large), "fares"))
     _, examples = run_sql(
         large,
-        f"""WITH prices AS ({reference_sql("dollar_prices")})
+        f"""WITH prices AS ({plain_sql("dollar_prices")})
             SELECT earlier.*, later.price
             FROM prices AS earlier JOIN prices AS later USING (site, origin, destination, depart_date, return_date)
             WHERE later.snapshot_date = earlier.snapshot_date + 7
@@ -109,7 +111,11 @@ def test_learned_seconds_beat_the_defaults_without_seeing_the_last_week(spark, d
 
 def test_new_routes_and_sites_fall_back_on_what_is_known(spark):
     later = {"snapshot_date": DAY + timedelta(7)}
-    new = [search_record(2, origin="NEW", **later), search_record(3, site="new", **later), search_record(4, nonstop_only=True, **later)]
+    new = [
+        search_record(2, origin="NEW", **later),
+        search_record(3, site="new", **later),
+        search_record(4, nonstop_only=True, **later),
+    ]
     estimates = search_seconds(frame(spark, [search_record(1, seconds=12.0), *new], SEARCH_RECORDS))
     assert dict(estimates.select("seq", "predicted_seconds").collect()) == {2: 12, 3: 12, 4: 30}
 

@@ -13,21 +13,49 @@ from farelake.jobs.audit import audit
 from farelake.jobs.export import export_offers
 from farelake.jobs.operations import update_run_log
 from farelake.jobs.track import track
-from farelake.schemas import EXPORTED_OFFERS, FARES, FARES_OF_ANY_VERSION, ROUTE_DAY, RUN_LOG, RUNS, SEARCH_RECORDS, table
+from farelake.schemas import (
+    EXPORTED_OFFERS,
+    FARES,
+    FARES_OF_ANY_VERSION,
+    ROUTE_DAY,
+    RUN_LOG,
+    RUNS,
+    SEARCH_RECORDS,
+    table,
+)
 from farelake.sources.published import archive_snapshots, read_all_versions, read_fares, read_records
 from farelake.sources.tables import read_capture
 from farelake.sources.text_files import read_text_files
-from tests.builders import DAY, NEXT_DAY, NOON, column, combo_body, fare, files_below, frame, response, run, search, search_record, write_rows, write_tables
+from tests.builders import (
+    DAY,
+    NEXT_DAY,
+    NOON,
+    column,
+    combo_body,
+    fare,
+    files_below,
+    frame,
+    response,
+    run,
+    search,
+    search_record,
+    write_rows,
+    write_tables,
+)
 from tests.faults import Stopped, stopping_after
 
-OLD_SCHEMA = table(**{name: FARES_OF_ANY_VERSION[name].dataType for name in ("price", "booking_url", "snapshot_datetime", *ROUTE_DAY)})
+OLD_SCHEMA = table(
+    **{name: FARES_OF_ANY_VERSION[name].dataType for name in ("price", "booking_url", "snapshot_datetime", *ROUTE_DAY)}
+)
 AWKWARD_NAME = ' Fly "Ö", Ltd '
 
 
 @pytest.fixture
 def capture(tmp_path) -> str:
     """Two searches of one route-day, one that was blocked, one of an unknown site and one never run."""
-    one_leg = {"pageNumber": 1, "status": "complete", "results": [{"type": "core", "bookingOptions": [{"legFarings": [{}]}]}]}
+    one_leg = {
+        "pageNumber": 1, "status": "complete", "results": [{"type": "core", "bookingOptions": [{"legFarings": [{}]}]}]
+    }
     return write_tables(
         tmp_path / "capture",
         fares=[fare(price=1), fare(price=2, site="flat"), fare(price=3, origin="CCC")],
@@ -103,14 +131,20 @@ def test_nothing_is_exported_without_offers_or_in_an_unknown_form(spark, tmp_pat
 def test_inspections_set_aside_and_report_what_they_cannot_use(spark, tmp_path, capture):
     given = read_capture(spark, capture)
     assert inspection.triage_responses(given.searches, given.responses, str(tmp_path)).report == {"unexplained": 2}
-    assert column(spark.read.parquet(str(tmp_path / "unexplained")).dropna(subset="body"), "kind") == ["orphan", "unknown_site"]
+    assert column(
+        spark.read.parquet(str(tmp_path / "unexplained")).dropna(subset="body"), "kind"
+    ) == ["orphan", "unknown_site"]
     assert inspection.list_booking_options(given.searches, given.responses).report == {"skipped": 1}
     assert inspection.count_offers(given, str(tmp_path)).report == {"searches_of_unknown_sites": 1}
 
 
 def test_pulling_migrates_in_place_and_adds_only_what_is_lacking(spark, tmp_path):
     later = NOON + timedelta(hours=1)
-    rows = [fare(price=1, snapshot_datetime=later), fare(price=2, site="flat"), fare(price=3, site="flat", snapshot_datetime=later)]
+    rows = [
+        fare(price=1, snapshot_datetime=later),
+        fare(price=2, site="flat"),
+        fare(price=3, site="flat", snapshot_datetime=later),
+    ]
     published = write_rows(tmp_path / "published.parquet", [*rows, fare(price=4, site=None, origin="CCC")], FARES)
     write_rows(tmp_path / "local" / "old.parquet", [fare(price=9, booking_url="link")], OLD_SCHEMA)
     local = str(tmp_path / "local")
@@ -204,7 +238,9 @@ def test_the_queue_sends_each_safe_part_once_across_stops(spark, tmp_path):
     target = str(tmp_path / "published")
 
     def drain(rows: list[dict]):
-        return publish.drain_queue(spark, fares, write_rows(tmp_path / "queue.parquet", rows, SEARCH_RECORDS), target, 2)
+        return publish.drain_queue(
+            spark, fares, write_rows(tmp_path / "queue.parquet", rows, SEARCH_RECORDS), target, 2
+        )
 
     with stopping_after(4), pytest.raises(Stopped):
         drain(queue)
@@ -251,7 +287,10 @@ def test_a_late_summary_replaces_a_placeholder_but_never_a_real_row(spark, tmp_p
         return report["appended"], report["replaced"], report["summaries_unreadable"]
 
     def logged() -> dict:
-        return {row["shard"]: (row["searches"], row["error_types"], row["start_delay_min"]) for row in csv_rows(tmp_path / "log")}
+        return {
+            row["shard"]: (row["searches"], row["error_types"], row["start_delay_min"])
+            for row in csv_rows(tmp_path / "log")
+        }
 
     summarise("b/deep/first.json", 0, 5)
     (tmp_path / "summaries" / "cut.json").write_text('{"run_date": ')
@@ -269,7 +308,10 @@ def test_a_late_summary_replaces_a_placeholder_but_never_a_real_row(spark, tmp_p
 
 def test_search_lists_are_split_into_searches_and_rejects(spark, tmp_path):
     lists = {
-        "good.csv": "# weekend\norigin,destination,depart,return_date\n aaa,BBB,2026-04-03,2026-04-05 # soon\nAAA,BBB,2026-04-03\n",
+        "good.csv": (
+            "# weekend\norigin,destination,depart,return_date\n"
+            " aaa,BBB,2026-04-03,2026-04-05 # soon\nAAA,BBB,2026-04-03\n"
+        ),
         "misspelt.csv": "origin,destination,depart,return_date,non_stop\n",
     }
     (tmp_path / "lists").mkdir()

@@ -32,7 +32,9 @@ def replayed(runs: list[dict], top: int, limits: LoadLimits) -> list[tuple]:
 def test_ramp_equals_a_run_by_run_replay(spark, top, per_step, down):
     chance = random.Random(top)
     stops = [None] * 6 + ["captcha"] * 2 + ["deadline"]
-    runs = [run(number, chance.choice(stops), run_date=NOON.date() + timedelta(number * 3 // 4)) for number in range(600)]
+    runs = [
+        run(number, chance.choice(stops), run_date=NOON.date() + timedelta(number * 3 // 4)) for number in range(600)
+    ]
     limits = LoadLimits(clean_days_per_step=per_step, steps_down_on_block=down)
 
     levels = ramp_levels(frame(spark, runs, RUNS), frame(spark, [tier(1, 9, 1, level_no=top)], TIERS), limits)
@@ -43,7 +45,9 @@ def test_ramp_equals_a_run_by_run_replay(spark, top, per_step, down):
 
 def test_a_run_refused_at_its_start_breaks_the_cooldown_before_and_not_its_own(spark):
     instant = run(1, "breaker")
-    runs = [run(0, "captcha"), {**instant, "finished_at": instant["started_at"]}, run(2), run(3), run(1, connection_id=2)]
+    runs = [
+        run(0, "captcha"), {**instant, "finished_at": instant["started_at"]}, run(2), run(3), run(1, connection_id=2)
+    ]
     runs[-1]["run_base"] = "elsewhere"
     found = cooldown_violations(frame(spark, runs, RUNS)).select("run_base", "refused_run").collect()
     assert dict(found) == {"r0001": "r0000", "r0002": "r0001"}

@@ -43,7 +43,9 @@ def test_positions_follow_the_sort_order(numbered):
     rows, given = numbered
     placed = with_position(given, ["key", F.desc("seq")], "place").orderBy("place").collect()
     assert [row.place for row in placed] == list(range(1, 601))
-    assert [row.seq for row in placed] == [row["seq"] for row in sorted(rows, key=lambda row: (row["key"], -row["seq"]))]
+    assert [row.seq for row in placed] == [
+        row["seq"] for row in sorted(rows, key=lambda row: (row["key"], -row["seq"]))
+    ]
 
 
 def test_quantiles_and_ranks_are_exact_at_any_magnitude(spark):

@@ -29,7 +29,9 @@ def test_the_core_series_reads_six_columns_and_shuffles_once(plan_of):
     assert steps(plan, "Exchange") == 1
 
 
-@pytest.mark.parametrize("name", ["anomaly_counts", "prediction_score", "search_weekday_effect", "airline_source_coverage"])
+@pytest.mark.parametrize(
+    "name", ["anomaly_counts", "prediction_score", "search_weekday_effect", "airline_source_coverage"]
+)
 def test_fares_are_scanned_once(plan_of, name):
     assert steps(plan_of(name), "Scan parquet") == 1
 
@@ -44,7 +46,9 @@ def test_top_rows_per_group_are_cut_before_the_shuffle(plan_of, name):
     assert re.search(r"row_number\(\), \d+, Partial", plan_of(name))
 
 
-@pytest.mark.parametrize("name", ["due_searches", "budget_by_level", "current_cheapest_usd", "cooldown_violations", "offers_oneway"])
+@pytest.mark.parametrize(
+    "name", ["due_searches", "budget_by_level", "current_cheapest_usd", "cooldown_violations", "offers_oneway"]
+)
 def test_joins_have_keys_and_no_row_passes_through_python(plan_of, name):
     assert not re.search("CartesianProduct|NestedLoopJoin|Python", plan_of(name))
 

@@ -42,7 +42,9 @@ def test_rotation_always_prices_the_base_trip_and_covers_the_grid(spark):
 
 
 def test_the_spec_bounds_lead_time_stay_and_horizon(spark):
-    schedule = schedule_of(spark, [route(1)], [tier(1, 90, 1, [-1, 0, 1])], min_days_out=4, min_nights=2, horizon_days=10)
+    schedule = schedule_of(
+        spark, [route(1)], [tier(1, 90, 1, [-1, 0, 1])], min_days_out=4, min_nights=2, horizon_days=10
+    )
     due = due_searches(schedule, calendar(spark, DAY)).collect()
     assert sorted((row.depart_date.day, row.return_date.day) for row in due) == [(6, 8), (6, 9), (7, 9)]
 

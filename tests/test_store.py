@@ -103,7 +103,9 @@ def test_a_table_without_day_folders_is_not_written_into(spark, tmp_path):
 @pytest.mark.parametrize("form", ["csv", "json", "parquet"])
 def test_awkward_values_survive_every_form(spark, tmp_path, form):
     names = [' "Quoted", Air ', "back\\slash", "two\nlines", "#1 Ünïcode ✈", "null"]
-    rows = frame(spark, [fare(outbound_airline=name, outbound_depart=NOON.replace(microsecond=7)) for name in names], FARES)
+    rows = frame(
+        spark, [fare(outbound_airline=name, outbound_depart=NOON.replace(microsecond=7)) for name in names], FARES
+    )
     assert sorted(save_table(rows, str(tmp_path), form).collect()) == sorted(rows.collect())
 
 

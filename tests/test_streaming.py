@@ -9,7 +9,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from farelake.plans import reference_sql
+from farelake.plans import plain_sql
 from farelake.schemas import FARES, RUN_LOG, RUNS, SEARCHES
 from farelake.sources.published import read_fares, read_records
 from farelake.streaming import fares, operations
@@ -32,7 +32,9 @@ def read_alerts(spark, path):
 def without_last_commit(state: Path, copy: Path) -> Path:
     """A copy of a stream's state as if it had died after saving its last batch but before noting that."""
     last = max(int(path.name) for path in (state / "progress" / "commits").glob("[0-9]*"))
-    shutil.copytree(state, copy, ignore=lambda folder, _: [str(last), f".{last}.crc"] if folder.endswith("commits") else [])
+    shutil.copytree(
+        state, copy, ignore=lambda folder, _: [str(last), f".{last}.crc"] if folder.endswith("commits") else []
+    )
     return copy
 
 
@@ -68,7 +70,7 @@ def test_shuffled_batches_with_a_failure_and_a_replay(spark, tmp_path, data_root
     catch_up(state)
     catch_up(without_last_commit(state, tmp_path / "replayed"))
 
-    assert_same_rows(read(spark, output), run_sql(data_root / "sf0.001", reference_sql(statement))[1])
+    assert_same_rows(read(spark, output), run_sql(data_root / "sf0.001", plain_sql(statement))[1])
 
 
 def test_the_last_search_with_offers_wins_whenever_it_arrives(spark, tmp_path):
@@ -77,7 +79,9 @@ def test_the_last_search_with_offers_wins_whenever_it_arrives(spark, tmp_path):
     arrivals = [search(1, finished_at=earlier), search(2, finished_at=last), search(3, finished_at=earlier), search(4)]
     bodies = [combo_body(10), combo_body(20, 20), combo_body(30), []]
     capture = tmp_path / "capture"
-    write_tables(capture, searches=None, responses=[response(number, number, body) for number, body in enumerate(bodies, 1)])
+    write_tables(
+        capture, searches=None, responses=[response(number, number, body) for number, body in enumerate(bodies, 1)]
+    )
     store, state = str(tmp_path / "store"), tmp_path / "state"
 
     for batch in (arrivals[:1], arrivals[1:2], arrivals[2:]):
@@ -107,12 +111,21 @@ def test_a_running_stream_follows_a_folder_of_dated_folders(spark, tmp_path):
 def test_a_late_older_refusal_never_shortens_the_cooldown(spark, tmp_path):
     for number, stopped in ((5, "breaker"), (1, "captcha")):
         write_rows(tmp_path / "runs" / f"{number}.parquet", [run(number, stopped)], RUNS)
-        operations.watch_cooldowns(spark, f"{tmp_path}/runs", f"{tmp_path}/board", f"{tmp_path}/state").awaitTermination()
+        operations.watch_cooldowns(
+            spark, f"{tmp_path}/runs", f"{tmp_path}/board", f"{tmp_path}/state"
+        ).awaitTermination()
     assert read_board(spark, f"{tmp_path}/board").select("refusals", "refusal").collect() == [(2, "breaker")]
 
 
 def test_an_alert_is_delivered_once_however_often_its_row_arrives(spark, tmp_path):
-    row = {"run_date": "2026-03-02", "run_id": "7-shard0", "shard": "0/1", "searches": "9", "succeeded": "4.0", "stopped": "captcha"}
+    row = {
+        "run_date": "2026-03-02",
+        "run_id": "7-shard0",
+        "shard": "0/1",
+        "searches": "9",
+        "succeeded": "4.0",
+        "stopped": "captcha",
+    }
     messages = []
     for name in ("first", "again"):
         write_rows(tmp_path / "log" / f"{name}.parquet", [row], RUN_LOG)
