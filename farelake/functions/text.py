@@ -7,6 +7,8 @@ reader checks the shape first. Patterns end in ``\\z`` because ``$`` also matche
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from farelake.functions.arrays import bind
+
 NUMBER = r"^ *[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d{1,2})? *\z"
 DATE = r"^ *\d{4}-\d\d-\d\d *\z"
 # One CSV field and the comma after it. Possessive repeats keep long quoted fields off the regex stack.
@@ -91,6 +93,11 @@ def csv_fields(line: Column) -> Column:
     return F.transform(F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(CSV_FIELD)), unquoted)
 
 
-def csv_field(name: str) -> Column:
-    """In rows with the lists ``header`` and ``fields``, the field under a column name; null if absent."""
-    return F.expr(f"get(fields, CAST(array_position(header, '{name}') AS INT) - 1)")
+def column_positions(header: Column, names: list[str]) -> Column:
+    """Where a CSV header has each of the named columns, counted from 0; -1 where it lacks one."""
+    return F.transform(F.lit(names), lambda name: F.array_position(header, name).cast("int") - 1)
+
+
+def csv_cells(line: Column, positions: Column) -> Column:
+    """A CSV line's fields at some ``column_positions``, with null for absent and empty ones."""
+    return bind(csv_fields(line), lambda fields: F.transform(positions, lambda at: non_empty(F.get(fields, at))))

@@ -5,7 +5,8 @@ from datetime import date
 from pyspark.sql import SparkSession
 
 from farelake.jobs.result import JobResult, finished
-from farelake.operators.coverage import AUDITED_DAYS, daily_coverage, due_and_found, missing_searches
+from farelake.operators.coverage import AUDITED_DAYS, audited_days, daily_coverage, due_and_found, missing_searches
+from farelake.operators.days import days_of
 from farelake.operators.quality import audit_checks
 from farelake.operators.schedule import Schedule
 from farelake.sources.locations import check_paths
@@ -30,7 +31,8 @@ def audit(
     rows = read_fares(spark, fares)
     coverage = None
     if schedule is not None:
-        coverage = daily_coverage(materialise(due_and_found(schedule, rows)), coverage_days, coverage_since)
+        audited = audited_days(days_of(rows), coverage_days, coverage_since)
+        coverage = daily_coverage(due_and_found(schedule, rows, audited), audited)
     checks = save_table(audit_checks(rows, coverage), report, "json")
     values = {check.check_name: check.value for check in checks.collect()}
     return finished("audit", checks, ok=values["verdict"] == 0, **values)
@@ -39,5 +41,8 @@ def audit(
 def check_coverage(spark: SparkSession, fares: str, schedule: Schedule, missing: str) -> JobResult:
     """Compare every snapshot with the schedule, and write all missing searches, routes named, to ``missing``."""
     check_paths(spark, [fares], [missing])
-    compared = materialise(due_and_found(schedule, read_fares(spark, fares)))
-    return finished("coverage", daily_coverage(compared), missing=set_aside(missing_searches(compared), missing))
+    rows = read_fares(spark, fares)
+    days = days_of(rows)
+    compared = materialise(due_and_found(schedule, rows, days))
+    missing_count = set_aside(missing_searches(compared), missing)
+    return finished("coverage", daily_coverage(compared, audited_days(days)), missing=missing_count)

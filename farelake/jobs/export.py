@@ -14,7 +14,7 @@ from farelake.schemas import EXPORTED_OFFERS
 from farelake.sources.locations import check_paths
 from farelake.sources.store import save_table
 from farelake.sources.tables import capture_paths, read_capture
-from farelake.workspace import materialise, side_by_side, temporary_workspace
+from farelake.workspace import measured, side_by_side, temporary_workspace
 
 EXPORT_FORMS = ("csv", "json")
 
@@ -33,10 +33,10 @@ def export_offers(spark: SparkSession, capture_dir: str, output: str, forms: tup
         # Sorting by search as well lets a very common price spread over several files.
         by_price = normalised.offers.where("kept").orderBy(F.asc_nulls_last("price"), "search_id")
         failures = search_records(normalised).where(has_failed())
-        ordered, exported, failed = side_by_side(spark, lambda: materialise(by_price), by_price.count, failures.count)
+        (ordered, counts), failed = side_by_side(spark, lambda: measured(by_price, offers=F.count("*")), failures.count)
 
     table = ordered.select(*EXPORTED_OFFERS.names)
-    if exported:
+    if counts["offers"]:
         exports = [partial(save_table, table, f"{output}/{form}", form) for form in dict.fromkeys(forms)]
         table, *_ = side_by_side(spark, *exports)
-    return finished("export", table, ok=failed == 0, offers=exported, searches_failed=failed)
+    return finished("export", table, ok=failed == 0, **counts, searches_failed=failed)

@@ -1,49 +1,61 @@
 """Looking into a capture without storing its fares: what came back, and what became of it."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from farelake.jobs.result import JobResult, finished
 from farelake.operators.offers import polled
 from farelake.operators.offers.diagnostics import search_records
-from farelake.operators.offers.normalise import Capture, filter_stats, normalise, unknown_site_searches
-from farelake.operators.offers.replies import classify, response_kinds, unexplained
+from farelake.operators.offers.follow_ups import open_requests
+from farelake.operators.offers.normalise import (
+    COUNTED_COLUMNS,
+    Capture,
+    filter_stats,
+    normalise,
+    stage,
+    unknown_site_searches,
+)
+from farelake.operators.offers.replies import classify, response_kinds, unexplained, without_explained_bodies
 from farelake.schemas import RECORD_KEY
 from farelake.sources.published import published_records
-from farelake.sources.store import set_aside
-from farelake.workspace import materialise, side_by_side, temporary_workspace
+from farelake.sources.store import save_table, set_aside
+from farelake.workspace import materialise, measured, temporary_workspace
 
 
 def triage_responses(searches: DataFrame, responses: DataFrame, output: str) -> JobResult:
     """Classify every response, keeping those that no rule explains in ``output/unexplained``."""
-    replies = classify(searches, responses)
-    return finished(
-        "triage", response_kinds(replies), unexplained=set_aside(unexplained(replies), f"{output}/unexplained")
-    )
+    replies = materialise(without_explained_bodies(classify(searches, responses)))
+    kept_aside = set_aside(unexplained(replies), f"{output}/unexplained")
+    return finished("triage", response_kinds(replies), unexplained=kept_aside)
 
 
 def list_booking_options(searches: DataFrame, responses: DataFrame) -> JobResult:
-    """Flatten the polled site's pages, reporting how many options were skipped for not having two legs."""
-    replies = classify(searches, responses, polled.SITES)
-    return finished("booking options", polled.booking_options(replies), skipped=polled.skipped_options(replies).count())
+    """Flatten the polled site's pages. Many options skipped for not having two legs suggest a new format."""
+    listed = polled.booking_options(classify(searches, responses, polled.SITES))
+    options, counts = measured(listed, skipped=F.count_if(~F.col("round_trip")))
+    return finished("booking options", options.where("round_trip").drop("round_trip"), **counts)
 
 
 def count_offers(capture: Capture, output: str) -> JobResult:
     """Count each search's kept and dropped offers. Searches of unknown sites go to ``output/unknown_sites``."""
-    spark = capture.searches.sparkSession
-    with temporary_workspace(spark, "count-offers") as workspace:
-        stats, unknown = side_by_side(
-            spark,
-            lambda: materialise(filter_stats(capture.searches, normalise(capture, workspace).offers)),
-            lambda: set_aside(unknown_site_searches(capture.searches), f"{output}/unknown_sites"),
-        )
+    with temporary_workspace(capture.searches.sparkSession, "count-offers") as workspace:
+        stats = filter_stats(capture.searches, normalise(capture, workspace, COUNTED_COLUMNS).offers)
+    unknown = set_aside(unknown_site_searches(capture.searches), f"{output}/unknown_sites")
     return finished("count offers", stats, ok=unknown == 0, searches_of_unknown_sites=unknown)
 
 
+def list_follow_ups(capture: Capture, output: str) -> JobResult:
+    """Write the requests that the captured searches still lack an answer to, for the collectors to fetch."""
+    with temporary_workspace(capture.searches.sparkSession, "follow-ups") as workspace:
+        requests = save_table(open_requests(*stage(capture, workspace)), output)
+    return finished("follow-ups", requests, requests=requests.count())
+
+
 def record_searches(capture: Capture, published: str) -> JobResult:
     """Publish one record per search, failed and skipped ones included, under its snapshot date."""
     spark = capture.searches.sparkSession
     with temporary_workspace(spark, "record-searches") as workspace:
-        records = materialise(search_records(normalise(capture, workspace)))
+        records = materialise(search_records(normalise(capture, workspace, COUNTED_COLUMNS)))
     store = published_records(spark, published)
     store.upsert(records, RECORD_KEY)
     return finished("record searches", store.read())

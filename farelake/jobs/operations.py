@@ -13,7 +13,7 @@ from farelake.schemas import RUN_LOG
 from farelake.sources.locations import check_paths
 from farelake.sources.store import Store, save_table, set_aside
 from farelake.sources.summaries import parse_summaries
-from farelake.workspace import materialise, side_by_side
+from farelake.workspace import measured, side_by_side
 
 
 def summarise_runs(records: DataFrame, output: str) -> JobResult:
@@ -35,14 +35,15 @@ def update_run_log(
     logged = seed if seed is not None and store.is_empty() else store.read()
     summaries = parse_summaries(summary_files)
     readable = F.col("error").isNull()
-    folded, unreadable = side_by_side(
+    changes = {kind: F.count_if(F.col("change") == kind) for kind in ("appended", "replaced")}
+    (folded, counts), unreadable = side_by_side(
         spark,
-        lambda: materialise(fold_summaries(logged, summaries.where(readable).drop("error"), runs)),
+        lambda: measured(fold_summaries(logged, summaries.where(readable).drop("error"), runs), **changes),
         lambda: set_aside(summaries.where(~readable).select("path", "error"), rejects),
     )
-    changes = folded.agg(*(F.count_if(F.col("change") == kind).alias(kind) for kind in ("appended", "replaced")))
-    counts, _ = side_by_side(spark, changes.first, lambda: store.replace_all(folded))
-    return finished("run log", store.read(), summaries_unreadable=unreadable, **counts.asDict())
+    if store.is_empty() or any(counts.values()):
+        store.replace_all(folded)
+    return finished("run log", store.read(), summaries_unreadable=unreadable, **counts)
 
 
 def load_status(

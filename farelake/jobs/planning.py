@@ -9,6 +9,7 @@ from farelake.errors import InputError
 from farelake.jobs.result import JobResult, finished
 from farelake.operators import budget as budgeting
 from farelake.operators.coverage import due_with_progress
+from farelake.operators.days import days_of
 from farelake.operators.load import LoadLimits
 from farelake.operators.routes import rejected_routes
 from farelake.operators.schedule import Schedule, calendar, due_searches
@@ -17,7 +18,7 @@ from farelake.schemas import SEARCH_RECORDS, no_rows
 from farelake.sources.locations import check_paths
 from farelake.sources.published import read_fares, read_records
 from farelake.sources.store import save_table, set_aside
-from farelake.workspace import materialise, side_by_side
+from farelake.workspace import measured, side_by_side
 
 
 def _check_level(schedule: Schedule) -> None:
@@ -73,15 +74,10 @@ def resume_day(schedule: Schedule, fares: str, output: str, day: date | None = N
     check_paths(spark, [fares], [output])
     _check_level(schedule)
     rows = read_fares(spark, fares)
-    day = day or rows.agg(F.max("snapshot_date")).first()[0]
-    collected = rows.where(F.col("snapshot_date") == F.lit(day))
-    due = materialise(due_with_progress(schedule, collected, calendar(spark, day)))
-    remaining, counts = side_by_side(
-        spark,
-        lambda: save_table(in_run_order(due.where(~F.col("recorded"))), f"{output}/work_list"),
-        due.agg(F.count("*").alias("due"), F.count_if("recorded").alias("already_recorded")).first,
-    )
-    return finished("resume", remaining, **counts.asDict())
+    progress = due_with_progress(schedule, rows, [day] if day else days_of(rows)[-1:])
+    due, counts = measured(progress, due=F.count("*"), already_recorded=F.count_if("recorded"))
+    remaining = save_table(in_run_order(due.where(~F.col("recorded"))), f"{output}/work_list")
+    return finished("resume", remaining, **counts)
 
 
 def budget(

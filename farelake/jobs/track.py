@@ -4,17 +4,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farelake.jobs.result import JobResult, finished
+from farelake.operators.breaker import BREAKER_AFTER, breaker_states
 from farelake.operators.offers.diagnostics import search_records
 from farelake.operators.offers.normalise import Capture, fares_of, normalise, winning_searches
 from farelake.operators.records import run_summaries
-from farelake.operators.run_log import OUTCOME_COUNTS, TOLERATED_FAILURES, in_log_terms
-from farelake.schemas import LOG_KEY, RECORD_KEY, SEARCH_RUN
+from farelake.operators.run_log import OUTCOME_COUNTS, TOLERATED_FAILURES, in_log_terms, shard_verdict
+from farelake.schemas import LOG_KEY, RECORD_KEY, SEARCH_RUN, SHARD_RUN
 from farelake.sources.fare_store import FareStore
 from farelake.sources.locations import check_paths
 from farelake.sources.published import published_fares, published_records, read_fares
 from farelake.sources.store import Store
 from farelake.sources.tables import capture_paths, read_capture
-from farelake.workspace import materialise, side_by_side, temporary_workspace
+from farelake.workspace import materialise, measured, side_by_side, temporary_workspace
 
 
 def _digest(capture: Capture) -> tuple[DataFrame, DataFrame, DataFrame]:
@@ -30,6 +31,26 @@ def _digest(capture: Capture) -> tuple[DataFrame, DataFrame, DataFrame]:
     return fares_of(normalised.offers, winners), winners, records
 
 
+def _publish_records(records: DataFrame, published: str) -> DataFrame:
+    """Publish search records. Returns all records of their shard runs, those of earlier captures included."""
+    store = published_records(records.sparkSession, published)
+    store.upsert(records, RECORD_KEY)
+    return store.read_days_of(records).join(records.select(*SHARD_RUN).distinct(), SHARD_RUN, "left_semi")
+
+
+def _publish_summaries(records: DataFrame, published: str, tolerated_failures: int, breaker_after: int) -> dict:
+    """Publish a counts-only summary of each shard run in the run log's terms, and return their totals."""
+    stops = breaker_states(records, breaker_after).select(*SHARD_RUN, F.col("reason").alias("stopped"))
+    summaries, totals = measured(
+        in_log_terms(run_summaries(records).join(stops, SHARD_RUN)),
+        **{name: F.coalesce(F.sum(name), F.lit(0)) for name in (*OUTCOME_COUNTS, "rows")},
+        troubled_shards=F.count_if(shard_verdict(tolerated_failures) != "ok"),
+    )
+    store = Store(records.sparkSession, f"{published}/summaries", summaries.schema, by_day=False, form="json")
+    store.upsert(summaries, LOG_KEY)
+    return totals
+
+
 def track(
     spark: SparkSession,
     capture_dir: str,
@@ -37,6 +58,7 @@ def track(
     published: str,
     seed: str | None = None,
     tolerated_failures: int = TOLERATED_FAILURES,
+    breaker_after: int = BREAKER_AFTER,
 ) -> JobResult:
     """Normalise a capture, put its fares into the store, and publish fares, records and summaries.
 
@@ -45,23 +67,14 @@ def track(
     the job can be stopped anywhere and run again.
 
     The table lists the search that now holds each replaced route-day. The result is not ok if a shard
-    was blocked or had more than ``tolerated_failures`` failed searches.
+    was blocked, had more than ``tolerated_failures`` failed searches, or ``breaker_after`` in a row.
     """
     check_paths(spark, [*capture_paths(capture_dir), seed], [store, published])
     fares, winners, records = _digest(read_capture(spark, capture_dir))
-    summaries = in_log_terms(run_summaries(records))
-    summary_store = Store(spark, f"{published}/summaries", summaries.schema, by_day=False, form="json")
-    troubled = (F.col("bot_blocked") > 0) | (F.col("failed") > tolerated_failures)
-    totals = summaries.agg(
-        *(F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in (*OUTCOME_COUNTS, "rows")),
-        F.count_if(troubled).alias("troubled_shards"),
-    )
-    counts, *_ = side_by_side(
+    totals, *_ = side_by_side(
         spark,
-        totals.first,
+        lambda: _publish_summaries(_publish_records(records, published), published, tolerated_failures, breaker_after),
         lambda: FareStore(spark, store).save(fares, seed=read_fares(spark, seed) if seed else None),
         lambda: published_fares(spark, published).add_missing(fares, SEARCH_RUN),
-        lambda: published_records(spark, published).upsert(records, RECORD_KEY),
-        lambda: summary_store.upsert(summaries, LOG_KEY),
     )
-    return finished("track", winners, ok=counts.troubled_shards == 0, **counts.asDict())
+    return finished("track", winners, ok=totals["troubled_shards"] == 0, **totals)

@@ -6,8 +6,7 @@ The worst day is the figure that matters: sites tolerate a steady load and block
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from farelake.operators.evaluation import spread
-from farelake.operators.joins import broadcast_if_small
+from farelake.operators.joins import fan_out
 from farelake.operators.records import once_per_seq
 from farelake.operators.schedule import OWN_TIERS, SHAPE, Schedule, due_dates, due_searches, with_tier
 from farelake.schemas import ROUTE, TRAVEL_DATES, TRIP
@@ -129,9 +128,9 @@ def _trip_checks(schedule: Schedule, dates: DataFrame) -> DataFrame:
         F.count("*").alias("checks"), F.expr("bit_or(shiftleft(1, weekday(search_date)))").alias("weekday_bits")
     )
     # With the calendar broadcast, a route's trips are made and counted in the task that holds its shapes.
-    shapes = spread(schedule.routes.groupBy(*ROUTE, *SHAPE).agg(F.count("*").alias("listings")), *ROUTE)
+    shapes = schedule.routes.groupBy(*ROUTE, *SHAPE).agg(F.count("*").alias("listings"))
     return (
-        shapes.join(broadcast_if_small(per_shape), SHAPE)
+        fan_out(shapes, per_shape, SHAPE, spread_by=ROUTE)
         .groupBy("level_no", *TRIP)
         .agg(
             F.sum(F.col("checks") * F.col("listings")).alias("checks"),

@@ -2,15 +2,15 @@
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from farelake.functions.redaction import route_label
 from farelake.functions.text import first_match
-from farelake.operators.days import latest_day
+from farelake.operators.days import on_days
 from farelake.operators.joins import with_presence
 from farelake.operators.records import once_per_seq
-from farelake.operators.schedule import Schedule, due_searches
+from farelake.operators.schedule import Schedule, calendar_of, due_searches
 from farelake.schemas import ROUTE, ROUTE_DAY, TRAVEL_DATES
 
 # A short day stays short forever, so a weekly audit judges only the last week and thus each day once.
@@ -20,23 +20,23 @@ TOLERATED_MISSING = 2
 TOLERATED_ONE_IN = 20
 
 
-def _due_on(schedule: Schedule, days: DataFrame) -> DataFrame:
-    return due_searches(schedule, days).withColumnRenamed("search_date", "snapshot_date")
+def due_on(schedule: Schedule, days: list[date]) -> DataFrame:
+    """The searches due on some days, each under the ``snapshot_date`` that its fares get."""
+    search_dates = calendar_of(schedule.listed_routes.sparkSession, days)
+    return due_searches(schedule, search_dates).withColumnRenamed("search_date", "snapshot_date")
 
 
-def is_audited(latest: Column, days: int | None = AUDITED_DAYS, since: date | None = None) -> Column:
-    """Whether a row lies in the last ``days`` days up to ``latest``, and not before ``since``."""
-    day = F.col("snapshot_date")
-    recent = F.lit(True) if days is None else F.datediff(latest, day) < days
-    return recent if since is None else recent & (day >= F.lit(since))
+def audited_days(days: list[date], last: int | None = AUDITED_DAYS, since: date | None = None) -> list[date]:
+    """Those of some days that lie in the ``last`` calendar days up to the latest, and not before ``since``."""
+    latest = max(days, default=None)
+    return [day for day in days if (last is None or (latest - day).days < last) and (since is None or day >= since)]
 
 
-def due_and_found(schedule: Schedule, fares: DataFrame) -> DataFrame:
-    """For the days that have fares: each route-day that was ``due`` or was ``found``, or both."""
-    days = fares.select(F.col("snapshot_date").alias("search_date")).distinct()
-    expected = _due_on(schedule, days).select(*ROUTE_DAY, F.lit(True).alias("due"))
+def due_and_found(schedule: Schedule, fares: DataFrame, days: list[date]) -> DataFrame:
+    """Each route-day of some days that was ``due`` or was ``found``, or both. Other days aren't read."""
+    expected = due_on(schedule, days).select(*ROUTE_DAY, F.lit(True).alias("due"))
     return (
-        expected.unionByName(fares.select(*ROUTE_DAY, F.lit(False).alias("due")))
+        expected.unionByName(on_days(fares, days).select(*ROUTE_DAY, F.lit(False).alias("due")))
         .groupBy(*ROUTE_DAY)
         .agg(F.bool_or("due").alias("due"), (~F.bool_and("due")).alias("found"))
     )
@@ -47,7 +47,7 @@ def missing_searches(compared: DataFrame) -> DataFrame:
     return compared.where(~F.col("found")).select(*ROUTE_DAY)
 
 
-def daily_coverage(compared: DataFrame, days: int | None = AUDITED_DAYS, since: date | None = None) -> DataFrame:
+def daily_coverage(compared: DataFrame, audited: list[date]) -> DataFrame:
     """Per day of ``due_and_found``: the counts, whether the shortfall is serious, and whether it is audited."""
     due, found = F.col("due"), F.col("found")
     share = F.bround(F.count_if(due) / TOLERATED_ONE_IN).cast("bigint")
@@ -59,7 +59,7 @@ def daily_coverage(compared: DataFrame, days: int | None = AUDITED_DAYS, since:
         F.greatest(share, F.lit(TOLERATED_MISSING)).alias("allowed"),
     )
     return per_day.withColumns(
-        {"serious": F.col("missing") > F.col("allowed"), "audited": is_audited(latest_day(compared), days, since)}
+        {"serious": F.col("missing") > F.col("allowed"), "audited": F.col("snapshot_date").isin(audited)}
     )
 
 
@@ -79,9 +79,9 @@ def missing_sample(missing: DataFrame, salt: str, count: int = 5) -> DataFrame:
     )
 
 
-def due_with_progress(schedule: Schedule, fares: DataFrame, days: DataFrame) -> DataFrame:
-    """The searches due on ``days``, each with ``recorded``: whether it has fares of that day already."""
-    return with_presence(_due_on(schedule, days), fares.select(*ROUTE_DAY), "recorded")
+def due_with_progress(schedule: Schedule, fares: DataFrame, days: list[date]) -> DataFrame:
+    """The searches due on some days, each with ``recorded``: whether it has fares of that day already."""
+    return with_presence(due_on(schedule, days), on_days(fares, days).select(*ROUTE_DAY), "recorded")
 
 
 def reconcile(records: DataFrame, fares: DataFrame) -> DataFrame:

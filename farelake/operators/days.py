@@ -7,8 +7,13 @@ from pyspark.sql import functions as F
 
 
 def days_of(rows: DataFrame) -> list[date]:
-    """The snapshot dates that occur in some rows. The calendar bounds their number."""
-    return [row.snapshot_date for row in rows.select("snapshot_date").distinct().collect()]
+    """The snapshot dates that occur in some rows, in order. The calendar bounds their number."""
+    return sorted(row.snapshot_date for row in rows.select("snapshot_date").dropna().distinct().collect())
+
+
+def on_days(rows: DataFrame, days: list[date]) -> DataFrame:
+    """The rows of some snapshots. The filter reaches the scan, which skips all other days."""
+    return rows.where(F.col("snapshot_date").isin(days))
 
 
 def latest_day(rows: DataFrame) -> Column:

@@ -13,8 +13,8 @@ def computed_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
 
 
 def spread(rows: DataFrame, *key: str) -> DataFrame:
-    """Deal rows over all cores before a step that multiplies them.
+    """Deal rows over the session's full number of shuffle partitions before a step that multiplies them.
 
     Spark sizes tasks by the bytes that go in, and would leave a small table's whole expansion to one task.
     """
-    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *key)
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *key)

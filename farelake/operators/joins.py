@@ -1,8 +1,8 @@
-"""Filtering wide tables by lists of keys without shuffling them, where the keys are few enough.
+"""Joins that choose their strategy by measuring one side first.
 
-Adaptive execution also turns a join into a broadcast, but only after it has shuffled the wide side. So
-the keys are computed and measured first. Up to ``max_bytes`` they are broadcast; beyond it the join is a
-sort-merge join, whose skewed keys adaptive execution splits.
+Adaptive execution also turns a join into a broadcast, but only after it has shuffled the wide side. Here
+the narrow side is computed and measured before the join is planned. Up to ``max_bytes`` it is broadcast;
+beyond that the join is a sort-merge join in which no key has to fit one task.
 """
 
 from functools import reduce
@@ -11,11 +11,14 @@ from operator import and_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from farelake.workspace import materialise
+from farelake.operators.evaluation import spread
+from farelake.workspace import measured
 
 BROADCAST_BYTES = 64 * 1024**2
 # What a value takes up in a hash table beyond its text.
 BYTES_PER_VALUE = 16
+# The most tasks that share one key of a salted join.
+SALTS = 256
 
 
 def _row_bytes(columns: list[str]) -> Column:
@@ -23,8 +26,13 @@ def _row_bytes(columns: list[str]) -> Column:
     return F.octet_length(text) + BYTES_PER_VALUE * len(columns)
 
 
-def _hinted(rows: DataFrame, size: int | None, max_bytes: int) -> DataFrame:
-    if not size:
+def _with_size(rows: DataFrame) -> tuple[DataFrame, int]:
+    rows, figures = measured(rows, size=F.sum(_row_bytes(rows.columns)))
+    return rows, figures["size"] or 0
+
+
+def _hinted(rows: DataFrame, size: int, max_bytes: int) -> DataFrame:
+    if size == 0:
         return rows.limit(0)
     return F.broadcast(rows) if size <= max_bytes else rows.hint("merge")
 
@@ -38,8 +46,7 @@ def _join_on_all(rows: DataFrame, keys: DataFrame, how: str, but: str | None = N
 
 def broadcast_if_small(rows: DataFrame, max_bytes: int = BROADCAST_BYTES) -> DataFrame:
     """One side of a join, computed once and marked for the kind of join that its size allows."""
-    rows = materialise(rows)
-    return _hinted(rows, rows.agg(F.sum(_row_bytes(rows.columns))).first()[0], max_bytes)
+    return _hinted(*_with_size(rows), max_bytes)
 
 
 def without(rows: DataFrame, keys: DataFrame, max_bytes: int = BROADCAST_BYTES) -> DataFrame:
@@ -52,15 +59,33 @@ def wanted_rows(rows: DataFrame, verdicts: DataFrame, max_bytes: int = BROADCAST
 
     A first load wants nearly all keys and a daily one nearly none, so the shorter list is used.
     """
-    verdicts = materialise(verdicts)
     key = [name for name in verdicts.columns if name != "wanted"]
-    sizes = dict(verdicts.groupBy("wanted").agg(F.sum(_row_bytes(key))).collect())
-    by_wanted = sizes.get(True, 0) <= sizes.get(False, 0)
-    listed = verdicts.where(F.col("wanted") == by_wanted).select(*key)
-    return _join_on_all(rows, _hinted(listed, sizes.get(by_wanted), max_bytes), "semi" if by_wanted else "anti")
+    wanted, size = F.col("wanted"), _row_bytes(key)
+    verdicts, sizes = measured(verdicts, wanted=F.sum(F.when(wanted, size)), others=F.sum(F.when(~wanted, size)))
+    wanted_bytes, other_bytes = sizes["wanted"] or 0, sizes["others"] or 0
+    if wanted_bytes <= other_bytes:
+        return _join_on_all(rows, _hinted(verdicts.where(wanted).select(*key), wanted_bytes, max_bytes), "semi")
+    return _join_on_all(rows, _hinted(verdicts.where(~wanted).select(*key), other_bytes, max_bytes), "anti")
 
 
 def with_presence(rows: DataFrame, keys: DataFrame, name: str) -> DataFrame:
     """Add whether each row matches one of ``keys``. Nulls match each other."""
     matched = _join_on_all(rows, keys.distinct().withColumn(name, F.lit(True)), "left", but=name)
     return matched.select(*rows.columns, F.isnotnull(name).alias(name))
+
+
+def fan_out(
+    rows: DataFrame, matches: DataFrame, key: list[str], spread_by: list[str], max_bytes: int = BROADCAST_BYTES
+) -> DataFrame:
+    """An inner join on a key with few values, in which every row has many matches.
+
+    Adaptive execution sees no skew in such a join, as little data goes in. The rows are therefore dealt
+    over the tasks by ``spread_by``, and ``matches`` is broadcast to them or else copied once per salt.
+    """
+    matches, size = _with_size(matches)
+    if size <= max_bytes:
+        return spread(rows, *spread_by).join(F.broadcast(matches), key)
+    salted_key = [*key, "salt"]
+    salted = rows.withColumn("salt", F.pmod(F.hash(*spread_by), F.lit(SALTS)))
+    copies = matches.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
+    return spread(salted, *salted_key).join(spread(copies, *salted_key).hint("merge"), salted_key).drop("salt")

@@ -1,10 +1,17 @@
-"""Choosing the response that counts for a request, and opening it."""
+"""Requests, the response that counts for each, and opening it."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from farelake.functions.documents import read_as
 
+REQUEST = ["search_id", "request_kind", "request_key"]
+
+
+def as_requests(rows: DataFrame, kind: str | Column, key: Column | None = None) -> DataFrame:
+    """One request of the row's search for each row."""
+    return rows.select("search_id", F.lit(kind), F.lit(key).cast("string")).toDF(*REQUEST)
+
 
 def of_answer(value: str | Column, request_kind: str | None = None) -> Column:
     """An aggregate over a request's replies: a value of its *answer*, the last readable one, else null."""
@@ -20,6 +27,15 @@ def answers(replies: DataFrame, request_kind: str, *by: str) -> DataFrame:
     return readable.groupBy("search_id", *by).agg(of_answer("body").alias("body"))
 
 
+def with_search(rows: DataFrame, searches: DataFrame, *columns: str) -> DataFrame:
+    """Add some columns of each row's search.
+
+    Bodies compress so well that Spark would take them for the small side and broadcast them. They are
+    already grouped by search, so a merge join has to move only the searches.
+    """
+    return rows.join(searches.select("search_id", *columns).hint("merge"), "search_id")
+
+
 def opened(rows: DataFrame, schema: str) -> DataFrame:
     """Replace ``body`` by its top-level fields, parsed once to the given struct type."""
     return rows.select("*", F.inline(F.array(read_as(F.col("body"), schema)))).drop("body")

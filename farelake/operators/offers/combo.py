@@ -7,7 +7,7 @@ from farelake.functions.arrays import is_empty, record
 from farelake.functions.clock import iso_time
 from farelake.functions.documents import items, read_as
 from farelake.functions.text import non_empty
-from farelake.operators.offers.answers import answers
+from farelake.operators.offers.answers import answers, as_requests
 from farelake.operators.offers.legs import both_legs, flight, leg_fields, no_seller, summarise_leg
 
 SITES = ("combo",)
@@ -60,6 +60,11 @@ def legs(replies: DataFrame) -> DataFrame:
     return listed.select("search_id", "combo_pos", "leg_pos", *leg_fields("leg"))
 
 
+def requests(searches: DataFrame, replies: DataFrame) -> DataFrame:
+    """One request answers a whole search."""
+    return as_requests(searches, "main")
+
+
 def offers(searches: DataFrame, replies: DataFrame) -> DataFrame:
     """The priced two-leg combinations. The return's price is the whole trip's, so prices are never added."""
     outbound, back = F.get("legs", 0), F.get("legs", 1)

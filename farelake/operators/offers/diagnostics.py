@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from farelake.functions.clock import seconds_between
 from farelake.functions.text import first_match, is_blank
 from farelake.operators.offers import polled
-from farelake.operators.offers.answers import of_answer
+from farelake.operators.offers.answers import REQUEST, of_answer
 from farelake.operators.offers.formats import KNOWN_SITES
 from farelake.operators.offers.normalise import Normalised, filter_stats
 from farelake.schemas import SEARCH_RECORDS, conform
@@ -19,11 +19,9 @@ def _evidence(replies: DataFrame) -> DataFrame:
     """Per search with responses: their kinds, and whether every main request got a good answer."""
     kind = F.col("kind")
     requests = (
-        replies.select(
-            "response_id", "search_id", "request_kind", "request_key", "received_at", "kind", "readable", "error_answer"
-        )
+        replies.select("response_id", *REQUEST, "received_at", "kind", "readable", "error_answer")
         .distinct()
-        .groupBy("search_id", "request_kind", "request_key")
+        .groupBy(*REQUEST)
         .agg(
             of_answer("error_answer").eqNullSafe(False).alias("answered"),
             F.min("received_at").alias("started_at"),

@@ -9,6 +9,7 @@ from farelake.functions.documents import field, is_object
 from farelake.functions.money import converted
 from farelake.operators.airports import stays_on_route
 from farelake.operators.evaluation import computed_once
+from farelake.operators.offers.answers import as_requests, with_search
 from farelake.operators.offers.legs import both_legs, cabin_class, flight, summarise_leg
 
 SITES = ("entity",)
@@ -85,6 +86,11 @@ def _itinerary(listed: Column, position: Column) -> Column:
     )
 
 
+def requests(searches: DataFrame, replies: DataFrame) -> DataFrame:
+    """One request answers a whole search."""
+    return as_requests(searches, "main")
+
+
 def offers(searches: DataFrame, replies: DataFrame) -> DataFrame:
     """The regular price in dollars of each pair of legs that keeps to the search's own airports.
 
@@ -94,8 +100,8 @@ def offers(searches: DataFrame, replies: DataFrame) -> DataFrame:
     results = computed_once(replies.where("readable"), "result", field(F.try_parse_json("body"), RESULT_PATH, RESULT))
     fullness = F.struct(F.size(or_empty(F.col("result.itineraries"))), -F.col("response_id"))
     fullest = results.groupBy("search_id").agg(F.max_by("result", fullness).alias("result"))
-    context = ["search_id", "origin_airports", "destination_airports", "usd_per_eur"]
-    listed = fullest.join(searches.select(*context), "search_id").select(*context, "result.*")
+    context = ["origin_airports", "destination_airports", "usd_per_eur"]
+    listed = with_search(fullest, searches, *context).select("search_id", *context, "result.*")
 
     amount, rate = F.col("fee.amount"), F.col("usd_per_eur")
     currency = F.coalesce("fee.currency", F.lit("EUR"))
@@ -103,10 +109,11 @@ def offers(searches: DataFrame, replies: DataFrame) -> DataFrame:
     with_bag = F.col("legs.bags") == F.lit([CABIN_BAG_INCLUDED] * 2)
     itineraries = (
         computed_once(listed, "segments", F.transform("segments", _resolved_segment))
-        .select(*context, F.inline(F.transform("itineraries", _itinerary)))
+        .select("search_id", *context, F.inline(F.transform("itineraries", _itinerary)))
         .where((F.size("keys") == 2) & amount.isNotNull())
         .withColumns({"outbound": F.get("legs.leg", 0), "return": F.get("legs.leg", 1)})
         .select(
+            "search_id",
             *context,
             "position",
             F.get("keys", 0).alias("outbound_key"),
@@ -123,4 +130,4 @@ def offers(searches: DataFrame, replies: DataFrame) -> DataFrame:
     )
     by_price = Window.partitionBy("search_id", "outbound_key", "return_key").orderBy("price", "position")
     cheapest = itineraries.withColumn("position", F.row_number().over(by_price)).where("position = 1")
-    return cheapest.drop("position", *context[1:])
+    return cheapest.drop("position", *context)

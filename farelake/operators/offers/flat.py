@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from farelake.functions.clock import prose_minutes, prose_time
 from farelake.functions.documents import field, is_present, read_as
 from farelake.functions.text import non_empty
-from farelake.operators.offers.answers import of_answer
+from farelake.operators.offers.answers import as_requests, of_answer, with_search
 from farelake.operators.offers.legs import no_seller
 from farelake.schemas import TRAVEL_DATES
 
@@ -37,23 +37,30 @@ def _leg_columns(leg: str, prefix: str, day: Column, start: Column, end: Column)
     return [value.alias(f"{leg}_{name}") for name, value in values.items()]
 
 
+def requests(searches: DataFrame, replies: DataFrame) -> DataFrame:
+    """One request, keyed ``FROM-TO``, for each pair of the search's own airports."""
+    starts = searches.withColumn("start", F.explode("origin_airports"))
+    pairs = starts.withColumn("end", F.explode("destination_airports"))
+    return as_requests(pairs, "main", F.concat_ws("-", "start", "end"))
+
+
 def offers(searches: DataFrame, replies: DataFrame) -> DataFrame:
     """The priced items of searches whose every airport pair was answered.
 
     With a pair missing, the cheapest fare might be missing too, so such a search gives nothing.
     """
-    requests = (
+    pairs = (
         replies.where(F.col("request_kind") == "main")
         .groupBy("search_id", "request_key")
         .agg(of_answer("body").alias("body"), of_answer("error_answer").eqNullSafe(False).alias("answered"))
     )
     # The window holds one row per airport pair of the search.
-    whole = requests.withColumn("whole", F.bool_and("answered").over(Window.partitionBy("search_id"))).where("whole")
+    whole = pairs.withColumn("whole", F.bool_and("answered").over(Window.partitionBy("search_id"))).where("whole")
     asked = F.split("request_key", "-", 2)
     start = F.coalesce(non_empty(F.col("from_airport")), F.get(asked, 0))
     end = F.coalesce(non_empty(F.col("to_airport")), F.get(asked, 1))
     return (
-        whole.join(searches.select("search_id", *TRAVEL_DATES), "search_id")
+        with_search(whole, searches, *TRAVEL_DATES)
         .select("search_id", "request_key", *TRAVEL_DATES, F.inline(read_as(F.col("body"), BODY)))
         .where(F.col("total_price_as_number").isNotNull())
         .select(

@@ -1,11 +1,13 @@
 """The response formats that the library can read.
 
-A format is a module with three names:
+A format is a module with four names:
 
 * ``SITES``, the sites that answer in it;
 * ``is_error(document)``, whether a readable response reports a failure instead of results;
-* ``offers(searches, replies)``, which takes the prepared searches and its own sites' replies and returns
-  any columns of ``schemas.OFFERS``.
+* ``requests(searches, replies)``, the requests that each search needs, as far as its answers tell;
+* ``offers(searches, replies)``, its offers in any columns of ``schemas.OFFERS``.
+
+The last two take the prepared searches and the classified replies of the format's own sites.
 """
 
 from farelake.operators.offers import combo, entity, flat, oneway, polled, relay, rowset

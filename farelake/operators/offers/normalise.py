@@ -1,5 +1,6 @@
 """All sites at once: from a capture of searches and responses to filtered offers and dated fares."""
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial, reduce
 from types import ModuleType
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 from farelake.functions.clock import snapshot_clock
 from farelake.operators.airports import with_own_airports
 from farelake.operators.currency import with_euro_rate
+from farelake.operators.offers.answers import with_search
 from farelake.operators.offers.filters import offer_passes, with_leg_filters
 from farelake.operators.offers.formats import FORMATS, KNOWN_SITES
 from farelake.operators.offers.replies import classify
@@ -17,6 +19,9 @@ from farelake.operators.prices import least_price_where
 from farelake.schemas import OFFERS, ROUTE_DAY, SEARCH_RUN, conform
 from farelake.workspace import materialise, side_by_side
 
+# All that it takes of an offer to count it.
+COUNTED_COLUMNS = ("search_id", "price", "kept")
+
 
 @dataclass(frozen=True)
 class Capture:
@@ -51,33 +56,57 @@ def prepare_searches(capture: Capture) -> DataFrame:
     return with_leg_filters(with_euro_rate(located, capture.fx_rates))
 
 
-def normalise(capture: Capture, workspace: str) -> Normalised:
-    """Run every site's normaliser and check the offers against their searches' filters.
+def stage(capture: Capture, workspace: str) -> tuple[DataFrame, DataFrame]:
+    """A capture's prepared searches and classified replies, ready to be read once per format.
 
-    The responses are scanned and classified once, into a table in ``workspace`` with a folder per site.
-    Each normaliser then reads only its own sites' bodies. They run side by side as separate queries, since
-    adaptive execution would plan their union anew after every stage. The searches and offers are
-    checkpointed; the replies can be read for as long as the workspace exists.
+    The responses are scanned and classified once, into a table in ``workspace`` with a folder per site,
+    so that a format reads only its own sites' bodies. They can be read for as long as the workspace exists.
     """
     spark = capture.searches.sparkSession
 
     def staged_replies() -> DataFrame:
         classified = classify(capture.searches, capture.responses).where(F.col("site").isNotNull())
-        classified.write.partitionBy("site").parquet(f"{workspace}/replies")
+        # Sites that no format covers share one folder, however many there are and whatever their names.
+        known_site = F.when(F.col("site").isin(*KNOWN_SITES), F.col("site"))
+        classified.withColumn("site", known_site).write.partitionBy("site").parquet(f"{workspace}/replies")
         return spark.read.schema(classified.schema).parquet(f"{workspace}/replies")
 
     searches, replies = side_by_side(spark, lambda: materialise(prepare_searches(capture)), staged_replies)
+    return searches, replies
+
+
+def for_each_format(
+    searches: DataFrame, replies: DataFrame, step: Callable[[ModuleType, DataFrame, DataFrame], DataFrame]
+) -> DataFrame:
+    """The checkpointed rows that ``step`` gives for each format with its own searches and replies.
+
+    The formats run side by side as separate queries, since adaptive execution would plan their union anew
+    after every stage.
+    """
+
+    def rows_of(site_format: ModuleType) -> DataFrame:
+        own = F.col("site").isin(*site_format.SITES)
+        return materialise(step(site_format, searches.where(own), replies.where(own)))
+
+    per_format = side_by_side(searches.sparkSession, *(partial(rows_of, site_format) for site_format in FORMATS))
+    return reduce(DataFrame.union, per_format)
+
+
+def normalise(capture: Capture, workspace: str, columns: tuple[str, ...] = ("*",)) -> Normalised:
+    """Run every site's normaliser and check the offers against their searches' filters.
+
+    Only the given ``columns`` of the offers are worked out and kept. See ``stage`` for the workspace.
+    """
     filters = ["outbound_filter", "return_filter"]
     passes = offer_passes()
 
-    def checked_offers(site_format: ModuleType) -> DataFrame:
-        own = F.col("site").isin(*site_format.SITES)
-        offers = conform(site_format.offers(searches.where(own), replies.where(own)), OFFERS)
-        context = searches.where(own).select("search_id", *SEARCH_RUN, *filters)
-        return materialise(offers.join(context, "search_id").withColumn("kept", passes).drop(*filters))
+    def checked_offers(site_format: ModuleType, searches: DataFrame, replies: DataFrame) -> DataFrame:
+        offers = conform(site_format.offers(searches, replies), OFFERS)
+        checked = with_search(offers, searches, *SEARCH_RUN, *filters).withColumn("kept", passes)
+        return checked.drop(*filters).select(*columns)
 
-    per_format = side_by_side(spark, *(partial(checked_offers, site_format) for site_format in FORMATS))
-    return Normalised(searches, replies, reduce(DataFrame.union, per_format))
+    searches, replies = stage(capture, workspace)
+    return Normalised(searches, replies, for_each_format(searches, replies, checked_offers))
 
 
 def unknown_site_searches(searches: DataFrame) -> DataFrame:

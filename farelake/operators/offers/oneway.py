@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from farelake.functions.arrays import bind, is_empty, or_empty, record
 from farelake.functions.clock import iso_time
 from farelake.functions.documents import field, is_object
-from farelake.operators.offers.answers import answers, opened
+from farelake.operators.offers.answers import answers, as_requests, opened, with_search
 from farelake.operators.offers.filters import leg_passes
 from farelake.operators.offers.legs import both_legs, flight, leg_fields, no_seller, summarise_leg
 
@@ -96,9 +96,9 @@ def _options(searches: DataFrame, replies: DataFrame) -> DataFrame:
         record(direction=F.lit("outbound"), way=way_out, entries=F.col("itineraries.outbound")),
         record(direction=F.lit("inbound"), way=F.col("way_back"), entries=F.col("itineraries.inbound")),
     )
-    context = ["search_id", "origin_airports", "destination_airports", "outbound_filter", "return_filter"]
+    context = ["origin_airports", "destination_airports", "outbound_filter", "return_filter"]
     return (
-        opened(answers(replies, "main").join(searches.select(*context), "search_id"), MAIN_BODY)
+        opened(with_search(answers(replies, "main"), searches, *context), MAIN_BODY)
         .withColumn("way_back", record(starts=away, ends=home, filter=F.col("return_filter")))
         .select("search_id", "way_back", "flights", "airlines", F.inline(directions))
         .select("search_id", "way_back", "direction", F.inline(F.transform("entries", option)))
@@ -150,6 +150,12 @@ def ticket_candidates(searches: DataFrame, replies: DataFrame, lookups: int = TI
     return ranked.select("search_id", "candidate_rank", "flight_key", _dollars("round_trip"), _dollars("two_one_ways"))
 
 
+def requests(searches: DataFrame, replies: DataFrame) -> DataFrame:
+    """The one-way flights first, then the returns of each ticket candidate."""
+    tickets = as_requests(ticket_candidates(searches, replies), "returns", F.col("flight_key"))
+    return as_requests(searches, "main").union(tickets)
+
+
 def offers(searches: DataFrame, replies: DataFrame, lookups: int = TICKET_LOOKUPS) -> DataFrame:
     """Round trips at the cheaper of two one-ways and a looked-up ticket.
 

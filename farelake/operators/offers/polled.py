@@ -24,7 +24,7 @@ from farelake.functions.clock import iso_time
 from farelake.functions.documents import field, is_present, items, json_integer, json_number
 from farelake.functions.text import first_match
 from farelake.operators.evaluation import computed_once
-from farelake.operators.offers.answers import of_answer, opened
+from farelake.operators.offers.answers import as_requests, of_answer, opened
 from farelake.operators.offers.legs import both_legs, leg_fields
 
 SITES = ("polled",)
@@ -108,20 +108,23 @@ def _pages(searches: DataFrame, replies: DataFrame) -> DataFrame:
     latest = replies.groupBy("search_id", F.col("request_kind").alias("pass_name"), page).agg(
         F.bool_or(F.col("kind") == "captcha").alias("challenged"),
         of_answer("poll").alias("poll"),
-        of_answer("body").alias("body"),
+        of_answer(F.when(F.col("poll.complete"), F.col("body"))).alias("body"),
     )
-    return polled.join(latest, "search_id", "left")
+    return polled.join(latest.hint("merge"), "search_id", "left")
+
+
+def _is_within_cap() -> Column:
+    return F.col("page").between(1, F.greatest("cap", F.lit(1)))
 
 
 def _tally(name: str, per_search: Callable[[Column], Column]) -> Column:
     """What arrived for one pass. The page cap bounds the list of pages."""
     in_pass, page = F.col("pass_name") == name, F.col("page")
-    within_cap = in_pass & page.between(1, F.greatest("cap", F.lit(1)))
     return record(
         pass_name=F.lit(name),
         challenged=per_search(F.count_if(in_pass & F.col("challenged"))) > 0,
         first_page=per_search(F.max(F.when(in_pass & (page == 1), F.col("poll")))),
-        pages=F.sort_array(per_search(F.collect_list(F.when(within_cap, page)))),
+        pages=F.sort_array(per_search(F.collect_list(F.when(in_pass & _is_within_cap(), page)))),
     )
 
 
@@ -165,6 +168,13 @@ def page_plan(searches: DataFrame, replies: DataFrame) -> DataFrame:
     return passes(searches, replies).select("search_id", F.inline("passes"))
 
 
+def requests(searches: DataFrame, replies: DataFrame) -> DataFrame:
+    """The wanted pages of each pass, keyed by their number. Until page 1 is there, only that is known."""
+    numbers = F.sequence(F.lit(1), F.coalesce("pages_wanted", F.lit(1)))
+    wanted = page_plan(searches, replies).withColumn("page", F.explode(numbers))
+    return as_requests(wanted, F.col("pass_name"), F.col("page"))
+
+
 def _resolved_legs() -> Column:
     """A page's ``legs`` map with each leg looked up through its segments and airlines."""
 
@@ -222,8 +232,8 @@ def _is_round_trip() -> Column:
     return F.size("option.legFarings").eqNullSafe(2)
 
 
-def _round_trip_options(options: DataFrame) -> DataFrame:
-    """The two-leg ones of ``_core_options``, with their values in columns."""
+def _flattened(options: DataFrame) -> DataFrame:
+    """Rows of ``_core_options`` with their values in columns."""
     carry_on, checked = F.col("option.fees.carryOnBagData"), F.col("option.fees.checkedBagData")
     code, url = F.coalesce("option.providerCode", F.lit("")), F.col("option.bookingUrl.url")
     cabins = F.flatten(F.array_compact("option.legFarings.segmentFarings"))["cabinDisplay"]
@@ -251,7 +261,7 @@ def _round_trip_options(options: DataFrame) -> DataFrame:
         "self_transfer_protection": flag("isSelfTransferProtection"),
         "booking_url": F.when(url.startswith("/"), F.concat(F.lit(HOST), url)).otherwise(url),
     }
-    return options.where(_is_round_trip()).withColumns(values).drop("option", "seller")
+    return options.withColumns(values).drop("option", "seller")
 
 
 def _each_response(replies: DataFrame, fields: str) -> DataFrame:
@@ -266,28 +276,21 @@ def legs(replies: DataFrame) -> DataFrame:
     return resolved.select("response_id", "leg_id", "search_id", *leg_fields("leg"))
 
 
-def _options_by_response(replies: DataFrame) -> DataFrame:
-    return _each_response(replies, RESULTS).select("response_id", "search_id", F.inline(_core_options()))
-
-
 def booking_options(replies: DataFrame) -> DataFrame:
-    """The round-trip booking options of every readable response."""
+    """The booking options of every readable response. Only those that are a ``round_trip`` make offers."""
     place = ["response_id", "result_pos", "option_pos", "search_id"]
-    return _round_trip_options(_options_by_response(replies)).select(
-        *place, "booking_id", *LISTING, "booking_provider", "price", "currency", *TERMS, "booking_url"
+    options = _each_response(replies, RESULTS).select("response_id", "search_id", F.inline(_core_options()))
+    return _flattened(options.withColumn("round_trip", _is_round_trip())).select(
+        *place, "booking_id", *LISTING, "booking_provider", "price", "currency", *TERMS, "booking_url", "round_trip"
     )
 
 
-def skipped_options(replies: DataFrame) -> DataFrame:
-    """The booking options that don't have two legs. Many of them suggest that the format has changed."""
-    return _options_by_response(replies).where(~_is_round_trip()).select("response_id", "result_pos", "option_pos")
-
-
 def _fetched_pages(searches: DataFrame, replies: DataFrame) -> DataFrame:
     """The pages that count, of searches whose every pass loaded, each with its search's price prediction."""
     search = Window.partitionBy("search_id")
     tallies = F.array(*(_tally(name, lambda aggregate: aggregate.over(search)) for name in PASSES))
-    judged = computed_once(_pages(searches, replies).withColumn("tallies", tallies), "passes", _needed_passes())
+    pages = _pages(searches, replies).where(F.col("page").isNull() | _is_within_cap())
+    judged = computed_once(pages.withColumn("tallies", tallies), "passes", _needed_passes())
     fetched = F.map_from_arrays("passes.pass_name", "passes.pages_fetched")[F.col("pass_name")]
     counts = F.forall("passes.pages_fetched", F.isnotnull) & F.col("page").between(1, fetched)
     prediction = F.get("tallies", 0)["first_page"]["prediction"]
@@ -312,7 +315,7 @@ def offers(searches: DataFrame, replies: DataFrame) -> DataFrame:
     all_copies = same_offer.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     in_main = F.col("pass_name") == "main"
     return (
-        _round_trip_options(listed)
+        _flattened(listed.where(_is_round_trip()))
         .withColumn("sighting", F.row_number().over(same_booking))
         .where(F.col("booking_id").isNull() | (F.col("sighting") == 1))
         .withColumn("surplus", F.count_if(~in_main).over(same_offer) > F.count_if(in_main).over(all_copies))

@@ -7,10 +7,12 @@ from farelake.functions.arrays import or_empty, record
 from farelake.functions.clock import display_time
 from farelake.functions.documents import field, json_number
 from farelake.functions.text import non_empty
-from farelake.operators.offers.answers import answers, opened
+from farelake.operators.offers.answers import answers, as_requests, opened
 from farelake.operators.offers.legs import both_legs, cabin_class, flight, no_seller, summarise_leg
 
 SITES = ("relay1", "relay2")
+# An outbound is priced with its cheapest return, so following one finds the cheapest round trip.
+FOLLOWED_OUTBOUNDS = 1
 END = "struct<id: string, date: string, time: string>"
 ITEMS = f"""array<struct<
     price: variant, departure_token: string, total_duration: int,
@@ -48,38 +50,49 @@ def _with_items(bodies: DataFrame) -> DataFrame:
     return opened(bodies, BODY).withColumn("items", listed)
 
 
-def offers(searches: DataFrame, replies: DataFrame, outbounds: int = 1) -> DataFrame:
-    """Each search's cheapest ``outbounds``, unpriced ones last, paired with the returns fetched for them.
-
-    An outbound is priced with its cheapest return, so one is enough to find the cheapest round trip.
-    """
-    item = F.col("item")
-    price = json_number(item["price"])
-    leg = summarise_leg(
+def _leg(item: Column) -> Column:
+    return summarise_leg(
         F.transform(item["flights"], _flight),
         minutes=item["total_duration"],
         layover_airports=item["layovers"]["id"],
         layover_minutes=item["layovers"]["duration"],
     )
+
+
+def _cheapest_outbounds(replies: DataFrame, count: int) -> DataFrame:
+    """Each search's cheapest outbounds, unpriced ones last, with the ``request_key`` of their returns."""
     prices = F.transform("items.price", json_number)
     ranking = F.sort_array(F.transform(prices, lambda each, at: record(unpriced=each.isNull(), price=each, at=at)))
-    chosen = F.transform(F.slice(ranking, 1, outbounds), lambda ranked: F.get("items", ranked["at"]))
-    cheapest = (
+    chosen = F.transform(F.slice(ranking, 1, count), lambda ranked: F.get("items", ranked["at"]))
+    item = F.col("item")
+    return (
         _with_items(answers(replies, "main"))
         .select("search_id", "price_insights.price_level", F.explode(chosen).alias("item"))
         .select(
             "search_id",
             item["departure_token"].alias("request_key"),
-            price.alias("outbound_price"),
-            leg.alias("outbound"),
+            json_number(item["price"]).alias("outbound_price"),
+            _leg(item).alias("outbound"),
             F.col("price_level").alias("price_prediction"),
         )
     )
-    returns = cheapest.join(answers(replies, "returns", "request_key"), ["search_id", "request_key"])
+
+
+def requests(searches: DataFrame, replies: DataFrame, outbounds: int = FOLLOWED_OUTBOUNDS) -> DataFrame:
+    """The outbounds first, then the returns for the tokens of the cheapest."""
+    with_token = _cheapest_outbounds(replies, outbounds).dropna(subset="request_key")
+    return as_requests(searches, "main").union(as_requests(with_token, "returns", F.col("request_key")))
+
+
+def offers(searches: DataFrame, replies: DataFrame, outbounds: int = FOLLOWED_OUTBOUNDS) -> DataFrame:
+    """Each search's cheapest ``outbounds`` paired with the returns fetched for them, at the return's price."""
+    cheapest = _cheapest_outbounds(replies, outbounds)
+    returns = answers(replies, "returns", "request_key").join(cheapest.hint("merge"), ["search_id", "request_key"])
+    price = F.coalesce(json_number(F.col("item.price")), "outbound_price")
     return (
         _with_items(returns)
         .select(*cheapest.columns, F.posexplode("items").alias("return_pos", "item"))
-        .withColumns({"price": F.coalesce(price, "outbound_price"), "return": leg, "currency": F.lit("USD")})
+        .withColumns({"price": price, "return": _leg(F.col("item")), "currency": F.lit("USD")})
         .where(F.col("price").isNotNull())
         .select(
             "search_id", "return_pos", "price", "currency", no_seller(), *both_legs(), cabin_class(), "price_prediction"

@@ -58,6 +58,11 @@ def classify(searches: DataFrame, responses: DataFrame, sites: tuple[str, ...] |
     return wanted.select("*", F.inline(F.array(bind(document, first_look)))).withColumn("kind", _kind())
 
 
+def without_explained_bodies(replies: DataFrame) -> DataFrame:
+    """The replies with only the bodies that ``unexplained`` shows, which makes them cheap to keep."""
+    return replies.withColumn("body", F.when(F.col("kind").isin(*UNEXPLAINED_KINDS), F.col("body")))
+
+
 def response_kinds(replies: DataFrame) -> DataFrame:
     """One row per response with its kind and, for result pages, their number and whether they are complete."""
     return replies.select("response_id", "search_id", "site", "kind", "poll.page_number", "poll.complete").distinct()

@@ -7,7 +7,7 @@ from farelake.functions.arrays import bind, first_item, is_empty, or_empty, reco
 from farelake.functions.clock import iso_time
 from farelake.functions.documents import field, is_object, items, json_number, json_text
 from farelake.operators.airports import stays_on_route
-from farelake.operators.offers.answers import of_answer
+from farelake.operators.offers.answers import answers, as_requests, of_answer, with_search
 from farelake.operators.offers.legs import both_legs, flight, no_seller, summarise_leg
 
 SITES = ("rowset",)
@@ -88,6 +88,19 @@ def _leg(entry: Column) -> Column:
     )
 
 
+def _lacks_nonstop(rows: Column) -> Column:
+    """Whether a search that allows connections listed nothing else, so its nonstop flights may be cut off."""
+    all_connect = (F.size(rows) > 0) & F.forall(rows, lambda row: field(row, "stops", "int") != 0)
+    return ~F.col("nonstop_only") & all_connect
+
+
+def requests(searches: DataFrame, replies: DataFrame) -> DataFrame:
+    """The main request and, where all its outbounds have stops, a nonstop-only one."""
+    answered = with_search(answers(replies, "main"), searches, "nonstop_only")
+    lacking = answered.where(bind(_flight_rows(F.try_parse_json("body")), _lacks_nonstop))
+    return as_requests(searches, "main").union(as_requests(lacking, "nonstop"))
+
+
 def offers(searches: DataFrame, replies: DataFrame) -> DataFrame:
     """Each outbound with each of its returns at their total price, between the search's own airports.
 
@@ -97,8 +110,7 @@ def offers(searches: DataFrame, replies: DataFrame) -> DataFrame:
     bodies = replies.groupBy("search_id").agg(*(of_answer("body", kind).alias(kind) for kind in ("main", "nonstop")))
 
     def with_nonstop_rows(main: Column) -> Column:
-        all_connect = (F.size(main) > 0) & F.forall(main, lambda row: field(row, "stops", "int") != 0)
-        added = F.when(~F.col("nonstop_only") & all_connect, F.try_parse_json("nonstop"))
+        added = F.when(_lacks_nonstop(main), F.try_parse_json("nonstop"))
         return F.concat(main, _flight_rows(added))
 
     def pairings(row: Column) -> Column:
@@ -116,7 +128,7 @@ def offers(searches: DataFrame, replies: DataFrame) -> DataFrame:
     rows = bind(_flight_rows(F.try_parse_json("main")), with_nonstop_rows)
     priced_returns = F.transform("prices", lambda price, at: record(price=price, back=F.get("legs", at + 1)))
     return (
-        bodies.join(searches.select("search_id", "nonstop_only", *airports), "search_id")
+        with_search(bodies, searches, "nonstop_only", *airports)
         .select("search_id", *airports, F.inline(F.transform(rows, pairings)))
         .withColumn("outbound", F.get("legs", 0))
         .select("search_id", *airports, "currency", "price_prediction", "outbound", F.inline(priced_returns))

@@ -18,12 +18,13 @@ from pyspark.sql import functions as F
 
 from farelake.functions.arrays import first_item, record
 from farelake.functions.clock import day_ordinal
-from farelake.operators.evaluation import spread
+from farelake.operators.joins import fan_out
 from farelake.operators.routes import valid_routes
 from farelake.schemas import SEARCH_KEY, WINDOWS
 
 OWN_TIERS = -1
 SHAPE = ["weekday", "nights"]
+SHIFTS = ["depart_shift", "return_shift"]
 
 
 @dataclass(frozen=True)
@@ -56,6 +57,11 @@ def calendar(spark: SparkSession, start: date, days: int = 1) -> DataFrame:
     return offsets.select(F.date_add(F.lit(start), F.col("id").cast("int")).alias("search_date"))
 
 
+def calendar_of(spark: SparkSession, days: list[date]) -> DataFrame:
+    """Any days, as the column ``search_date``."""
+    return spark.range(1, numPartitions=1).select(F.explode(F.lit(days).cast("array<date>")).alias("search_date"))
+
+
 def with_tier(rows: DataFrame, tiers: DataFrame) -> DataFrame:
     """Add the struct ``tier``: the nearest tier of the row's ``level_no`` that reaches its ``days_out``.
 
@@ -158,6 +164,8 @@ def due_dates(schedule: Schedule, days: DataFrame, tiers: DataFrame | None = Non
         *SHAPE,
         "base_date",
         "tier_id",
+        F.col("shift.out").alias("depart_shift"),
+        F.col("shift.back").alias("return_shift"),
         F.date_add("base_date", "shift.out").alias("depart_date"),
         F.date_add("base_date", F.col("nights") + F.col("shift.back")).alias("return_date"),
     )
@@ -165,8 +173,5 @@ def due_dates(schedule: Schedule, days: DataFrame, tiers: DataFrame | None = Non
 
 def due_searches(schedule: Schedule, days: DataFrame) -> DataFrame:
     """The searches due on each ``search_date`` of ``days``. A route listed twice is searched twice."""
-    return (
-        spread(due_dates(schedule, days), "search_date", "depart_date", "return_date")
-        .join(spread(schedule.routes, "route_id"), SHAPE)
-        .select("search_date", "route_id", "base_date", "tier_id", *SEARCH_KEY, "nonstop_only", *WINDOWS)
-    )
+    due = fan_out(schedule.routes, due_dates(schedule, days), SHAPE, spread_by=["route_id"])
+    return due.select("search_date", "route_id", "base_date", "tier_id", *SEARCH_KEY, "nonstop_only", *SHIFTS, *WINDOWS)

@@ -11,11 +11,11 @@ task.
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from farelake.operators.days import days_of
+from farelake.operators.days import on_days
 from farelake.operators.joins import wanted_rows, with_presence, without
 from farelake.operators.prices import least_price_where
 from farelake.schemas import ROUTE_DAY, SEARCH_RUN, conform
-from farelake.workspace import materialise
+from farelake.workspace import measured
 
 
 def _runs(fares: DataFrame) -> DataFrame:
@@ -55,9 +55,11 @@ def runs_to_pull(published: DataFrame, local: DataFrame) -> DataFrame:
     Of the days that the local table already has in full, only the key columns are read.
     """
     runs = with_presence(_runs(published), local.select(*ROUTE_DAY), "known")
-    verdicts = materialise(runs.select(*SEARCH_RUN, (F.col("is_newest") & ~F.col("known")).alias("wanted")))
-    on_lacking_day = F.col("snapshot_date").isin(days_of(verdicts.where("wanted")))
-    return wanted_rows(published.where(on_lacking_day), verdicts.where(on_lacking_day))
+    verdicts, lacking = measured(
+        runs.select(*SEARCH_RUN, (F.col("is_newest") & ~F.col("known")).alias("wanted")),
+        days=F.collect_set(F.when(F.col("wanted"), F.col("snapshot_date"))),
+    )
+    return wanted_rows(on_days(published, lacking["days"]), on_days(verdicts, lacking["days"]))
 
 
 def route_day_totals(fares: DataFrame, *more: Column, by: tuple[str, ...] = ()) -> DataFrame:

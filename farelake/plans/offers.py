@@ -111,6 +111,11 @@ def offer_filter_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     return inspection.count_offers(read_capture(spark, data_dir), new_workspace(spark, "offers")).table
 
 
+def follow_up_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The pages, passes, returns and airport pairs that the captured searches still lack an answer to."""
+    return inspection.list_follow_ups(read_capture(spark, data_dir), new_workspace(spark, "follow-ups")).table
+
+
 def build_search_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each search went, from the records that are published for it."""
     records = inspection.record_searches(read_capture(spark, data_dir), new_workspace(spark, "records")).table

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from farelake.functions.redaction import DEMO_SALT
 from farelake.jobs.audit import audit, check_coverage
 from farelake.operators import airports, coverage, inventory, quality
-from farelake.operators.days import latest_day
+from farelake.operators.days import days_of
 from farelake.sources.tables import read_schedule, read_table, table_path
 from farelake.workspace import new_workspace
 
@@ -59,9 +59,7 @@ def schedule_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 def missing_searches_report(spark: SparkSession, data_dir: str, salt: str = DEMO_SALT) -> DataFrame:
     """The first five missing searches of each day of the last week, under salted labels."""
     fares = read_table(spark, data_dir, "fares")
-    compared = coverage.due_and_found(
-        read_schedule(spark, data_dir), fares.where(coverage.is_audited(latest_day(fares)))
-    )
+    compared = coverage.due_and_found(read_schedule(spark, data_dir), fares, coverage.audited_days(days_of(fares)))
     return coverage.missing_sample(coverage.missing_searches(compared), salt)
 
 

@@ -24,7 +24,8 @@ def due_base_dates(spark: SparkSession, data_dir: str, day: date = PLANNING_DAY)
 
 def due_searches(spark: SparkSession, data_dir: str, day: date = PLANNING_DAY) -> DataFrame:
     """The searches due on each day of the next four weeks."""
-    return schedule.due_searches(read_schedule(spark, data_dir), calendar(spark, day, FOUR_WEEKS)).drop(*WINDOWS)
+    due = schedule.due_searches(read_schedule(spark, data_dir), calendar(spark, day, FOUR_WEEKS))
+    return due.drop(*schedule.SHIFTS, *WINDOWS)
 
 
 def plan_day_shards(spark: SparkSession, data_dir: str, day: date = PLANNING_DAY) -> DataFrame:

@@ -1,57 +1,64 @@
 """CSV exports from before snapshots were kept. Their columns changed over time, and they carry no date."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from farelake.functions.arrays import first_item
 from farelake.functions.clock import iso_time, snapshot_clock
 from farelake.functions.text import (
-    csv_field,
+    column_positions,
+    csv_cells,
     csv_fields,
     lines,
-    non_empty,
     strict_date,
     strict_flag,
     strict_integer,
     strict_number,
 )
-from farelake.operators.evaluation import computed_once
+from farelake.operators.evaluation import computed_once, spread
 from farelake.schemas import CLOCK, DATE, DOUBLE, FARES, FLAG, INT, ROUTE_DAY
 
-EXPORTED_FIELDS = [field for field in FARES if not field.name.startswith("snapshot_")]
+COLUMNS = [name for name in FARES.names if not name.startswith("snapshot_")]
 READERS = {INT: strict_integer, DOUBLE: strict_number, DATE: strict_date, CLOCK: iso_time, FLAG: strict_flag}
+TYPED_COLUMNS = {name: READERS[FARES[name].dataType] for name in COLUMNS if FARES[name].dataType in READERS}
 # The oldest exports list only fares sold by the airline itself, and have one column for these three.
 AIRLINE_COLUMNS = ("booking_provider", "outbound_airline", "return_airline")
 
 
-def parse_legacy_exports(files: DataFrame) -> DataFrame:
-    """Every data line as a fare dated by its file's modification time, with ``file_id`` and ``path``.
+def _positions(header: Column) -> Column:
+    single_airline = F.array_contains(header, "airline") & ~F.array_contains(header, "booking_provider")
+    oldest_names = ["airline" if name in AIRLINE_COLUMNS else name for name in COLUMNS]
+    return F.when(single_airline, column_positions(header, oldest_names)).otherwise(column_positions(header, COLUMNS))
 
-    If any value of a file doesn't fit its type, ``error`` names the first such value in all its rows.
-    """
+
+def _data_lines(files: DataFrame) -> DataFrame:
+    """Every data line with its ``index`` in the file and its ``cells``, the texts of ``COLUMNS``."""
     numbered = (
-        files.withColumn("lines", lines(F.col("content")))
+        spread(files, "file_id")
+        .withColumns({"lines": lines(F.col("content")), "snapshot_datetime": snapshot_clock(F.col("modified_at"))})
         .withColumn("header", csv_fields(first_item(F.col("lines"))))
-        .select("file_id", "path", "modified_at", "header", F.posexplode("lines").alias("index", "text"))
+        .withColumn("positions", _positions(F.col("header")))
+        .select("file_id", "path", "snapshot_datetime", "positions", F.posexplode("lines").alias("index", "text"))
         .where("index > 0")
     )
-    texts = {field.name: csv_field(field.name) for field in EXPORTED_FIELDS}
-    single_airline = F.array_contains("header", "airline") & ~F.array_contains("header", "booking_provider")
-    texts |= {name: F.when(single_airline, csv_field("airline")).otherwise(texts[name]) for name in AIRLINE_COLUMNS}
-    cells = computed_once(numbered, "fields", F.transform(csv_fields(F.col("text")), non_empty)).withColumns(texts)
+    return computed_once(numbered, "cells", csv_cells(F.col("text"), F.col("positions")))
+
 
-    typed = {
-        field.name: READERS[field.dataType](F.col(field.name)) for field in EXPORTED_FIELDS if field.dataType in READERS
-    }
-    misfit = F.coalesce(*(F.when(F.isnotnull(name) & value.isNull(), name) for name, value in typed.items()))
+def parse_legacy_exports(files: DataFrame) -> DataFrame:
+    """Every data line as a fare dated by its file's modification time, with ``file_id`` and ``path``.
+
+    If any value of a file doesn't fit its type, ``error`` names the first such value in all its rows.
+    """
+    texts = {name: F.col("cells")[at] for at, name in enumerate(COLUMNS)}
+    typed = {name: read(texts[name]) for name, read in TYPED_COLUMNS.items()}
+    misfit = F.coalesce(*(F.when(texts[name].isNotNull() & F.isnull(name), name) for name in typed))
     fault = F.when(F.col("misfit").isNotNull(), F.struct((F.col("index") + 1).alias("line"), "misfit"))
-    # A file was one row to begin with, so its lines fit one task.
+    # A file was one row to begin with, so its lines fit one task and are already together.
     first_fault = F.min(fault).over(Window.partitionBy("file_id"))
-    taken_at = snapshot_clock(F.col("modified_at"))
     return (
-        cells.withColumns(
-            {**typed, "misfit": misfit, "snapshot_datetime": taken_at, "snapshot_date": taken_at.cast("date")}
-        )
+        _data_lines(files)
+        .withColumns({**texts, **typed, "snapshot_date": F.col("snapshot_datetime").cast("date")})
+        .withColumn("misfit", misfit)
         .withColumn("fault", first_fault)
         .withColumn("error", F.concat(F.lit("line "), "fault.line", F.lit(": unreadable "), "fault.misfit"))
         .select("file_id", "path", "error", *FARES.names)

@@ -1,6 +1,7 @@
 """Paths on whichever file system Spark is set up for: local disk, HDFS or an object store."""
 
 from collections.abc import Iterable
+from concurrent.futures import ThreadPoolExecutor
 from urllib.parse import unquote
 
 from pyspark.sql import SparkSession
@@ -8,6 +9,7 @@ from pyspark.sql import SparkSession
 from farelake.errors import InputError
 
 GLOB_CHARACTERS = "\\*?[]{}"
+PARALLEL_MOVES = 32
 
 
 class Location:
@@ -61,6 +63,11 @@ class Location:
         if not self._system.rename(self._at(source), destination):
             raise OSError(f"could not move {source} to {target} in {self.url}")
 
+    def move_all(self, moves: dict[str, str]) -> None:
+        """``move`` each source to its target, many at a time, since an object store takes long over each."""
+        with ThreadPoolExecutor(PARALLEL_MOVES) as pool:
+            list(pool.map(self.move, moves, moves.values()))
+
     def write_text(self, relative: str, text: str) -> None:
         """Create a small text file. It is an error if it exists."""
         stream = self._system.create(self._at(relative), False)

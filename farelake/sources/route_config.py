@@ -4,20 +4,21 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from farelake.functions.arrays import first_item, or_empty
-from farelake.functions.text import csv_field, csv_fields, first_match, lines, strict_date
-from farelake.operators.evaluation import computed_once
+from farelake.functions.text import column_positions, csv_cells, csv_fields, first_match, lines, strict_date
+from farelake.operators.evaluation import computed_once, spread
 from farelake.operators.routes import cleaned_filters, cleaned_places, filter_errors, lacks_place, unless_rejected
 from farelake.schemas import WINDOWS
 
 REQUIRED_COLUMNS = ["origin", "destination", "depart", "return_date"]
 OPTIONAL_COLUMNS = ["nonstop", *WINDOWS, "site"]
+COLUMNS = REQUIRED_COLUMNS + OPTIONAL_COLUMNS
 COMMENT = r"#[^\r\n]*"
 
 
 def _header_error(header: Column) -> Column:
     """A misspelt column would silently drop a filter, so it refuses the whole file."""
     errors = {
-        "unknown_column": F.size(F.array_except(header, F.lit(REQUIRED_COLUMNS + OPTIONAL_COLUMNS))) > 0,
+        "unknown_column": F.size(F.array_except(header, F.lit(COLUMNS))) > 0,
         "missing_column": F.size(F.array_except(F.lit(REQUIRED_COLUMNS), header)) > 0,
     }
     return first_match(errors)
@@ -31,15 +32,17 @@ def parse_route_configs(files: DataFrame) -> DataFrame:
     header = or_empty(F.transform(csv_fields(first_item(F.col("lines"))), lambda name: F.trim(name)))
     data_lines = F.when(F.col("header_error").isNull(), F.slice("lines", 2, F.size("lines")))
     numbered = (
-        files.withColumn("lines", lines(F.regexp_replace("content", COMMENT, "")))
+        spread(files, "file_id")
+        .withColumn("lines", lines(F.regexp_replace("content", COMMENT, "")))
         .withColumn("header", header)
         .withColumn("header_error", _header_error(F.col("header")))
-        .select("file_id", "path", "header", "header_error", F.posexplode_outer(data_lines).alias("index", "text"))
+        .withColumn("positions", column_positions(F.col("header"), COLUMNS))
+        .select("file_id", "path", "positions", "header_error", F.posexplode_outer(data_lines).alias("index", "text"))
         .where(F.col("header_error").isNotNull() | F.col("text").isNotNull())
     )
     typed = (
-        computed_once(numbered, "fields", csv_fields(F.col("text")))
-        .withColumns({name: csv_field(name) for name in REQUIRED_COLUMNS + OPTIONAL_COLUMNS})
+        computed_once(numbered, "cells", csv_cells(F.col("text"), F.col("positions")))
+        .withColumns({name: F.col("cells")[at] for at, name in enumerate(COLUMNS)})
         .withColumns({"depart_date": strict_date(F.col("depart")), "return_date": strict_date(F.col("return_date"))})
     )
     depart, back = F.col("depart_date"), F.col("return_date")

@@ -66,6 +66,10 @@ class Store:
         """The stored rows of the days that occur in ``rows``."""
         return self._scan_days_of(rows).drop(FILE)
 
+    def read_files(self, urls: list[str]) -> DataFrame:
+        """The rows of some stored files, given as Spark names them in ``_metadata.file_path``."""
+        return self._scan(None).where(F.col(FILE).isin(urls)).drop(FILE)
+
     def is_empty(self) -> bool:
         """Whether nothing has been stored yet."""
         return not (self.location.glob("[^_.]*") or self._pending())
@@ -126,10 +130,9 @@ class Store:
     def recover(self) -> None:
         """Complete the swap of a committed change. Call it before reading rows in order to change them."""
         for note, change in self._pending().items():
-            for file in change["replaces"]:
-                if self.location.exists(file):
-                    self.location.move(file, f"_superseded/{change['id']}/{file}")
-            self._move_in(f"_staged/{change['id']}/", "")
+            in_place = filter(self.location.exists, change["replaces"])
+            self.location.move_all({file: f"_superseded/{change['id']}/{file}" for file in in_place})
+            self.location.move_all(self._arrivals(f"_staged/{change['id']}/"))
             self.location.move(note, note.replace("_pending", "_applied", 1))
 
     def _change(self, rows: DataFrame, replaced_files: ReplacedFiles, name: str | None = None) -> int:
@@ -163,13 +166,16 @@ class Store:
         """Each task writes a file per day it holds. Rebalancing gathers a small day and splits a large one."""
         return rows.hint("rebalance", DAY)
 
-    def _move_in(self, stage: str, folder: str) -> None:
+    def _arrivals(self, stage: str, folder: str = "") -> dict[str, str]:
+        """Where each staged entry goes. A new day moves in as a folder, and a stored one file by file."""
+        moves = {}
         for entry in self.location.glob(f"{stage}{folder}[^_.]*"):
             target = entry.removeprefix(stage)
-            if not folder and self.by_day and self.location.exists(target):
-                self._move_in(stage, f"{target}/")
-            elif not self.location.exists(target):
-                self.location.move(entry, target)
+            if not self.location.exists(target):
+                moves[entry] = target
+            elif self.by_day and not folder:
+                moves |= self._arrivals(stage, f"{target}/")
+        return moves
 
     def _pending(self) -> dict[str, dict]:
         return {note: json.loads(self.location.read_text(note)) for note in self.location.glob("_pending/*")}

@@ -15,8 +15,8 @@ from farelake.sources.fare_store import FareStore
 from farelake.sources.locations import check_paths
 from farelake.sources.store import Store
 from farelake.sources.tables import capture_paths, read_capture, table_path
-from farelake.streaming.files import Pace, arriving, keep_board, start
-from farelake.workspace import materialise, side_by_side, temporary_workspace
+from farelake.streaming.files import Pace, arriving, arriving_keys, keep_board, start
+from farelake.workspace import materialise, measured, side_by_side, temporary_workspace
 
 WINNERS = table(**{name: FARES[name].dataType for name in ROUTE_DAY}, finished_at=CLOCK, search_id=LONG)
 
@@ -69,13 +69,14 @@ def ingest_snapshots(spark: SparkSession, source: str, store: str, state: str, p
     check_paths(spark, [source], [store, state])
     fares = FareStore(spark, store)
 
-    def save(batch: DataFrame, name: str) -> None:
+    def save(keys: DataFrame, name: str) -> None:
         fares.recover()
-        runs = batch.select(*SEARCH_RUN).union(fares.read_days_of(batch).select(*SEARCH_RUN))
-        outdated = materialise(superseded(runs))
-        fares.exchange(outdated, without(batch, outdated), name)
+        runs, seen = measured(keys.distinct(), files=F.collect_set("file"), days=F.collect_set("snapshot_date"))
+        outdated = materialise(superseded(runs.drop("file").union(fares.read(seen["days"]).select(*SEARCH_RUN))))
+        arrived = FareStore(spark, source).read_files(seen["files"])
+        fares.exchange(outdated, without(arrived, outdated), name)
 
-    return start(arriving(spark, source, FARES, pace), save, state, pace)
+    return start(arriving_keys(spark, source, FARES, SEARCH_RUN, pace), save, state, pace)
 
 
 def watch_trip_prices(spark: SparkSession, source: str, board: str, state: str, pace: Pace = Pace()) -> StreamingQuery:

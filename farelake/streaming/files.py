@@ -4,6 +4,7 @@ from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
@@ -24,8 +25,7 @@ class Pace:
     every: str | None = None
 
 
-def arriving(spark: SparkSession, source: str, schema: StructType, pace: Pace) -> DataFrame:
-    """A stream of the rows in a folder of Parquet files, or in a single file."""
+def _file_stream(spark: SparkSession, source: str, schema: StructType, pace: Pace) -> DataFrame:
     location = Location(spark, source)
     # A file source wants a folder or a pattern, so a single file is named by a pattern that only it matches.
     folder, name = location.pattern().rsplit("/", 1)
@@ -34,7 +34,21 @@ def arriving(spark: SparkSession, source: str, schema: StructType, pace: Pace) -
     day_last = StructType(sorted(schema, key=lambda field: field.name == DAY))
     reader = spark.readStream.schema(day_last).option("maxFilesPerTrigger", pace.files_per_batch)
     # By default, files a week older than the newest are ignored. Copied-in history must not be.
-    return reader.option("maxFileAge", "36500d").parquet(path).select(*schema.names)
+    return reader.option("maxFileAge", "36500d").parquet(path)
+
+
+def arriving(spark: SparkSession, source: str, schema: StructType, pace: Pace) -> DataFrame:
+    """A stream of the rows in a folder of Parquet files, or in a single file."""
+    return _file_stream(spark, source, schema, pace).select(*schema.names)
+
+
+def arriving_keys(spark: SparkSession, source: str, schema: StructType, key: list[str], pace: Pace) -> DataFrame:
+    """Like ``arriving``, but only each row's ``key`` and the ``file`` that it came in.
+
+    Every pass over a micro-batch decodes all the stream's columns, whichever it uses. A writer of wide
+    rows therefore decides on this narrow stream, and then reads the batch's files once.
+    """
+    return _file_stream(spark, source, schema, pace).select(*key, F.col("_metadata.file_path").alias("file"))
 
 
 def start(

@@ -76,10 +76,19 @@ def raise_alerts(spark: SparkSession, source: str, outbox: str, state: str, pace
 
 
 def deliver_alerts(spark: SparkSession, outbox: str, send: Callable[[str], object]) -> int:
-    """Pass the message of each alert that hasn't been sent to a notifier, and return how many that was."""
+    """Pass the message of each alert that hasn't been sent to a notifier, and return how many that was.
+
+    If the notifier fails, the alerts before that one count as sent and the others wait for the next call.
+    """
     sent = alert_store(spark, outbox, "sent")
     sent.recover()
     unsent = materialise(alert_store(spark, outbox).read().join(sent.read(), LOG_KEY, "left_anti").orderBy(*LOG_KEY))
-    for alert in unsent.select("message").toLocalIterator():
-        send(alert.message)
-    return sent.append(unsent)
+    delivered = 0
+    try:
+        for alert in unsent.select("message").toLocalIterator():
+            send(alert.message)
+            delivered += 1
+    finally:
+        if delivered:
+            sent.append(unsent.orderBy(*LOG_KEY).limit(delivered))
+    return delivered

@@ -7,7 +7,7 @@ from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from farelake.errors import InputError
 
@@ -49,6 +49,13 @@ def materialise(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def measured(rows: DataFrame, /, **aggregates: Column) -> tuple[DataFrame, dict]:
+    """``materialise`` rows, and take some aggregates over them in the same pass."""
+    figures = Observation()
+    rows = materialise(rows.observe(figures, *(value.alias(name) for name, value in aggregates.items())))
+    return rows, figures.get
+
+
 def side_by_side(spark: SparkSession, *actions: Callable[[], object]) -> list:
     """Run independent Spark actions at once, so one's stragglers don't idle the cluster.
 

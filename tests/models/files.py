@@ -68,9 +68,8 @@ def config_lines(file):
         )
         row = {"line": number, "error": error}
         if not error:
-            row |= {name: cell(name) for name in WINDOWS} | {
-                name: cell(name).upper() for name in ("origin", "destination")
-            }
+            row |= {name: cell(name) for name in WINDOWS}
+            row |= {name: cell(name).upper() for name in ("origin", "destination")}
             row |= {
                 "site": cell("site") or "polled",
                 "depart_date": depart,
@@ -127,9 +126,9 @@ def tier_rows(tiers):
             offsets=offsets is not None and not listed(offsets),
             max_days_out=type(at(tier, "max_days_out")) is not int,
         )
-        values = {} if error else {
-            **tier, "day_offsets": ",".join(str(each) for each in offsets or [0] if each is not None)
-        }
+        values = {}
+        if not error:
+            values = {**tier, "day_offsets": ",".join(str(each) for each in offsets or [0] if each is not None)}
         rows.append({**values, "position": position, "error": error})
     for rank, row in enumerate(sorted((row for row in rows if not row["error"]), key=lambda row: row["max_days_out"])):
         row["tier_rank"] = rank + 1
@@ -139,9 +138,8 @@ def tier_rows(tiers):
 def spec_tiers(file):
     spec = parse(file["content"])
     own = {"name": "own", "tiers": either(at(spec, "tiers"), USUAL_TIERS)}
-    for number, level in enumerate(
-        [own, *listed(spec, "load", "ramp", "levels")] if isinstance(spec, dict) else (), start=-1
-    ):
+    levels = [own, *listed(spec, "load", "ramp", "levels")] if isinstance(spec, dict) else ()
+    for number, level in enumerate(levels, start=-1):
         for row in tier_rows(at(level, "tiers")):
             yield {**row, "level_no": number, "level_name": either(at(level, "name"), str(number))}
 

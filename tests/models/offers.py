@@ -280,13 +280,15 @@ def polled_offers(search):
                     )
 
 
+def unless_same(value, other):
+    return None if value == other else value
+
+
 def combo_leg(given):
     flights = [
         {
             "airline": at(each, "airline"),
-            "operated_by": None if at(each, "operating_airline") == at(each, "airline") else at(
-                each, "operating_airline"
-            ),
+            "operated_by": unless_same(at(each, "operating_airline"), at(each, "airline")),
             "from_airport": at(each, "departure_airport"),
             "to_airport": at(each, "arrival_airport"),
             "depart": local_time(at(each, "departure_datetime")),
@@ -314,6 +316,20 @@ def combo_offers(search):
             )
 
 
+def relay_items(answer):
+    return listed(answer, "best_flights") + listed(answer, "other_flights")
+
+
+def relay_price(item):
+    return at(item, "price") if is_number(at(item, "price")) else None
+
+
+def relay_outbound(search):
+    return min(
+        relay_items(search.answer("main")), key=lambda item: either(relay_price(item), float("inf")), default=None
+    )
+
+
 def relay_offers(search):
     def clock(end):
         text = " ".join(part for part in (at(end, "date"), at(end, "time")) if part)
@@ -336,17 +352,10 @@ def relay_offers(search):
         layovers = [(at(each, "id"), at(each, "duration")) for each in listed(item, "layovers")]
         return leg_of(flights, layovers, duration_min=at(item, "total_duration"))
 
-    def items(answer):
-        return listed(answer, "best_flights") + listed(answer, "other_flights")
-
-    def price(item):
-        return at(item, "price") if is_number(at(item, "price")) else None
-
-    main = search.answer("main")
-    outbound = min(items(main), key=lambda item: either(price(item), float("inf")), default=None)
+    main, outbound = search.answer("main"), relay_outbound(search)
     token = at(outbound, "departure_token")
-    for position, back in enumerate(items(search.answer("returns", token)) if token is not None else ()):
-        if (total := either(price(back), price(outbound))) is not None:
+    for position, back in enumerate(relay_items(search.answer("returns", token)) if token is not None else ()):
+        if (total := either(relay_price(back), relay_price(outbound))) is not None:
             level = at(main, "price_insights", "price_level")
             yield as_offer(leg(outbound), leg(back), return_pos=position, price=total, price_prediction=level)
 
@@ -462,9 +471,7 @@ def entity_offers(search):
         flights = [
             {
                 "airline": carrier(at(each, "carrierId")),
-                "operated_by": carrier(
-                    at(each, "operatingCarrierId")
-                ) if at(each, "operatingCarrierId") != at(each, "carrierId") else None,
+                "operated_by": carrier(unless_same(at(each, "operatingCarrierId"), at(each, "carrierId"))),
                 "from_airport": at(find("location", at(each, "departureId")), "iata"),
                 "to_airport": at(find("location", at(each, "destinationId")), "iata"),
                 "depart": local_time(at(each, "departureDate")),
@@ -566,9 +573,8 @@ def rowset_offers(search):
                 price_prediction=row.get("priceLevel"),
             )
             at_home = {offer.get("outbound_from"), offer.get("return_to")} <= {None, *search.home}
-            if is_number(price) and at_home and {
-                offer.get("outbound_to"), offer.get("return_from")
-            } <= {None, *search.away}:
+            abroad = {offer.get("outbound_to"), offer.get("return_from")} <= {None, *search.away}
+            if is_number(price) and at_home and abroad:
                 yield offer
 
 
@@ -611,7 +617,7 @@ def flat_offers(search):
                 )
 
 
-def is_answered(search):
+def is_good_answer(site, answer):
     def relay_failed(answer):
         return at(answer, "error") is not None and not str(answer["error"]).startswith("no results")
 
@@ -623,9 +629,13 @@ def is_answered(search):
         "rowset": lambda answer: not flight_rows(answer) and any(at(row, "type") == "error" for row in listed(answer)),
         "flat": lambda answer: at(answer, "error") is not None,
         "combo": lambda answer: not listed(answer),
-    }.get(search.site)
+    }.get(site)
+    return failed is not None and answer is not NOT_JSON and not failed(answer)
+
+
+def is_answered(search):
     answers = search.main_answers().values()
-    return bool(failed and answers) and not any(answer is NOT_JSON or failed(answer) for answer in answers)
+    return bool(answers) and all(is_good_answer(search.site, answer) for answer in answers)
 
 
 OFFERS = {
@@ -717,6 +727,33 @@ def tracked(tables, history):
     return list(store.values())
 
 
+def needed_requests(search):
+    if search.site == "flat":
+        return [("main", f"{start}-{end}") for start in search.home for end in search.away]
+    needed, rows = [("main", None)], flight_rows(search.answer("main"))
+    if search.site == "oneway":
+        needed += [("returns", each["flight_key"]) for each in oneway_candidates(search)]
+    if search.site.startswith("relay") and (token := at(relay_outbound(search), "departure_token")) is not None:
+        needed.append(("returns", token))
+    if search.site == "rowset" and rows and not search.nonstop_only and all(row.get("stops") for row in rows):
+        needed.append(("nonstop", None))
+    return needed
+
+
+def follow_ups(search):
+    replies = list(classified(search))
+    if any(reply["kind"] in ("captcha", "key_rejected", "quota") for reply in replies):
+        return []
+    if search.site == "polled":
+        loaded = {(reply["request_kind"], str(reply["page_number"])) for reply in replies if reply.get("complete")}
+        wanted = [(each["pass_name"], each.get("pages_wanted", 1)) for each in polled_passes(search)]
+        lacking = {(name, str(page + 1)) for name, pages in wanted for page in range(pages)} - loaded
+    else:
+        lacking = [each for each in needed_requests(search) if not is_good_answer(search.site, search.answer(*each))]
+    trip = dict(zip(ROUTE_DAY, search.route_day))
+    return [{**trip, "request_kind": kind, "request_key": key} for kind, key in lacking]
+
+
 MODELS = {
     "classify_responses": classify_responses,
     "polled_page_plan": per_search(polled_passes, "polled"),
@@ -733,6 +770,7 @@ MODELS = {
     "offers_rowset": per_search(rowset_offers, "rowset"),
     "offers_flat": per_search(flat_offers, "flat"),
     "offer_filter_stats": per_search(filter_stats),
+    "follow_up_requests": per_search(follow_ups, *DIRECT, *METERED),
     "build_search_records": per_search(search_record),
     "batch_export_offers": batch_export_offers,
     "track_snapshots": lambda tables: tracked(tables, tables["fares"]),
