@@ -9,9 +9,9 @@ from farelake.functions.arrays import record
 from farelake.functions.clock import minute_number
 from farelake.functions.money import HIGHEST_PLAUSIBLE_PRICE, LOWEST_PLAUSIBLE_PRICE
 from farelake.functions.text import first_match
-from farelake.operators.days import on_latest_day
+from farelake.operators.days import latest_day, on_latest_day
 from farelake.operators.prices import is_nonstop
-from farelake.schemas import LEGS
+from farelake.schemas import LEGS, SEARCH_RUN
 
 
 def _both_legs(*names: str) -> list[str]:
@@ -34,6 +34,9 @@ CONDITIONAL_COLUMNS = [
 ]
 EMPTY_FROM_RATE = 0.999
 FAULTY_VERDICTS = ("over_threshold", "empty")
+DRIFT_BASELINE_DAYS = 7
+# A column has drifted once it is filled less than this share as often as it used to be.
+DRIFT_BELOW_SHARE = 0.5
 
 SHORTEST_LEG_MIN = 30
 LONGEST_LEG_MIN = 3000
@@ -42,19 +45,23 @@ ZONE_STEP_MIN = 15
 WIDEST_ZONE_GAP_MIN = 26 * 60
 
 
+def _null_counts(rows: DataFrame, columns: list[str], *by: str) -> DataFrame:
+    """The ``row_count`` and ``null_count`` per group and ``column_name``, all from one pass."""
+    nulls = ", ".join(f"'{name}', count(*) - count(`{name}`)" for name in columns)
+    groups = rows.groupBy(*by).agg(F.count("*").alias("row_count"), F.expr(f"map({nulls})").alias("nulls"))
+    return groups.where("row_count > 0").select(*by, "row_count", F.explode("nulls").alias("column_name", "null_count"))
+
+
 def column_completeness(fares: DataFrame) -> DataFrame:
-    """Each column's null rate on the latest snapshot, with a verdict. One pass counts all columns."""
-    nulls = [f"count(*) - count(`{name}`) AS `{name}`" for name in fares.columns]
-    counts = on_latest_day(fares).selectExpr("count(*) AS day_rows", *nulls).where("day_rows > 0")
-    name, rate = F.col("column_name"), F.col("null_count") / F.col("day_rows")
+    """Each column's null rate on the latest snapshot, with a verdict."""
+    name, rate = F.col("column_name"), F.col("null_count") / F.col("row_count")
     threshold = F.coalesce(*(F.when(name.isin(columns), share) for share, columns in NULL_THRESHOLDS.items()))
     verdicts = {
         "over_threshold": rate > threshold,
         "empty": (rate >= EMPTY_FROM_RATE) & ~name.isin(CONDITIONAL_COLUMNS),
         "some_null": rate > 0,
     }
-    pairs = ", ".join(f"'{column}', `{column}`" for column in fares.columns)
-    return counts.selectExpr("day_rows", f"explode(map({pairs})) AS (column_name, null_count)").select(
+    return _null_counts(on_latest_day(fares), fares.columns).select(
         name,
         "null_count",
         rate.alias("null_rate"),
@@ -63,6 +70,29 @@ def column_completeness(fares: DataFrame) -> DataFrame:
     )
 
 
+def column_drift(fares: DataFrame, baseline_days: int = DRIFT_BASELINE_DAYS) -> DataFrame:
+    """Per site of the latest snapshot and column, how often it is filled against that site's days before.
+
+    Sites fill different columns, so one site's broken parser can hide in the rates of the whole table.
+    """
+    columns = [name for name in fares.columns if name not in SEARCH_RUN]
+    age = F.datediff(latest_day(fares), "snapshot_date")
+    recent = fares.where(age <= baseline_days).withColumn("is_latest", age == 0)
+    is_latest, rows = F.col("is_latest"), F.col("row_count")
+    filled = (rows - F.col("null_count")) / rows
+    return (
+        _null_counts(recent, columns, "site", "is_latest")
+        .groupBy("site", "column_name")
+        .agg(
+            F.max(F.when(is_latest, rows)).alias("row_count"),
+            F.max(F.when(is_latest, filled)).alias("fill_rate"),
+            F.max(F.when(~is_latest, filled)).alias("base_fill_rate"),
+        )
+        .dropna(subset="row_count")
+        .withColumn("drifted", (F.col("fill_rate") < F.col("base_fill_rate") * DRIFT_BELOW_SHARE).eqNullSafe(True))
+    )
+
+
 def _clocks_disagree(leg: Callable[[str], Column]) -> Column:
     """Both times are local, so they differ from the duration by the gap between two time zones."""
     zone_gap = leg("duration_min") - (minute_number(leg("arrive")) - minute_number(leg("depart")))
@@ -93,10 +123,10 @@ def anomalies() -> dict[str, Column]:
     }
 
 
-def _count_each(fares: DataFrame, conditions: dict[str, Column], label: str, count: str) -> DataFrame:
-    """One row per named condition with the number of fares that meet it, all from a single scan."""
+def _count_each(fares: DataFrame, conditions: dict[str, Column], label: str, count: str, *by: str) -> DataFrame:
+    """One row per group and named condition with the number of fares that meet it, all from a single scan."""
     counts = [record(**{label: F.lit(name), count: F.count_if(met)}) for name, met in conditions.items()]
-    return fares.agg(F.array(*counts).alias("counts")).select(F.inline("counts"))
+    return fares.groupBy(*by).agg(F.array(*counts).alias("counts")).select(*by, F.inline("counts"))
 
 
 def anomaly_counts(fares: DataFrame) -> DataFrame:
@@ -104,6 +134,18 @@ def anomaly_counts(fares: DataFrame) -> DataFrame:
     return _count_each(fares, anomalies(), "anomaly", "row_count")
 
 
+def anomalies_by_site(fares: DataFrame) -> DataFrame:
+    """Where an audit's anomalies come from: per site and anomaly that it shows, how often and since when."""
+    daily = _count_each(fares, anomalies(), "anomaly", "row_count", "site", "snapshot_date").where("row_count > 0")
+    return daily.groupBy("site", "anomaly").agg(
+        F.sum("row_count").alias("row_count"),
+        F.count("*").alias("days_seen"),
+        F.min("snapshot_date").alias("first_seen"),
+        F.max("snapshot_date").alias("last_seen"),
+        F.min_by("snapshot_date", F.struct(-F.col("row_count"), "snapshot_date")).alias("worst_day"),
+    )
+
+
 def audit_checks(fares: DataFrame, coverage: DataFrame | None) -> DataFrame:
     """One row per check, and a ``verdict`` row that counts the failed ones. No row names a route.
 

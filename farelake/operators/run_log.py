@@ -94,6 +94,24 @@ def run_totals(log: DataFrame) -> DataFrame:
     )
 
 
+def daily_throughput(log: DataFrame) -> DataFrame:
+    """What each day's collection yielded and how fast. Fewer rows per search hint at pages being cut short."""
+    days = log.groupBy("run_date").agg(
+        F.count("*").alias("shards"),
+        F.sum(_count("succeeded") + _count("failed")).alias("attempted"),
+        F.sum(_count("succeeded")).alias("succeeded"),
+        F.sum(_count("rows")).alias("row_count"),
+        F.sum(_count("seconds")).alias("seconds"),
+    )
+    return days.withColumns(
+        {
+            "success_rate": F.try_divide("succeeded", "attempted"),
+            "rows_per_search": F.try_divide("row_count", "succeeded"),
+            "seconds_per_search": F.try_divide("seconds", "attempted"),
+        }
+    )
+
+
 def shard_verdict(tolerated_failures: int = TOLERATED_FAILURES) -> Column:
     """A log row's verdict: 'ok', or the first thing that went wrong. Any block counts, however few."""
     faults = {

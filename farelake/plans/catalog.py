@@ -6,11 +6,11 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from farelake.errors import InputError
-from farelake.plans import inputs, offers, operations, prices, quality, schedule, storage, streams
+from farelake.plans import inputs, offers, operations, prices, quality, schedule, storage, streams, tuning
 
 QUERIES: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     name: function
-    for module in (inputs, schedule, offers, storage, prices, quality, operations, streams)
+    for module in (inputs, schedule, offers, storage, prices, quality, operations, tuning, streams)
     for name, function in vars(module).items()
     if inspect.isfunction(function) and function.__module__ == module.__name__ and not name.startswith("_")
 }

@@ -84,6 +84,11 @@ def run_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_log.run_totals(read_table(spark, data_dir, "run_log"))
 
 
+def daily_throughput(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each logged day's searches, fares and seconds, with its success rate and yield per search."""
+    return run_log.daily_throughput(read_table(spark, data_dir, "run_log"))
+
+
 def shard_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each logged shard's verdict, and whether an earlier shard's refusal should have held it back."""
     return run_log.shard_verdicts(read_table(spark, data_dir, "run_log"))

@@ -40,6 +40,16 @@ def anomaly_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.anomaly_counts(read_table(spark, data_dir, "fares"))
 
 
+def site_column_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per site and column, the latest snapshot's fill rate against that of the week before."""
+    return quality.column_drift(read_table(spark, data_dir, "fares"))
+
+
+def anomalies_by_site(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which site each kind of implausible fare comes from, and since when."""
+    return quality.anomalies_by_site(read_table(spark, data_dir, "fares"))
+
+
 def off_route_fares(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per site and route, the fares from or to airports that weren't searched for."""
     return airports.off_route_fares(read_table(spark, data_dir, "fares"), read_table(spark, data_dir, "metro_airports"))

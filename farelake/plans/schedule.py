@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from farelake.jobs import planning
-from farelake.operators import budget, schedule, shards
+from farelake.operators import budget, pacing, schedule, shards
 from farelake.operators.schedule import calendar
 from farelake.schemas import WINDOWS
 from farelake.sources.tables import read_schedule, read_table, table_path
@@ -40,6 +40,12 @@ def plan_shard_matrix(spark: SparkSession, data_dir: str, day: date = PLANNING_D
     return shards.shard_matrix(shards.deal_shards(due))
 
 
+def plan_shard_pacing(spark: SparkSession, data_dir: str, day: date = PLANNING_DAY) -> DataFrame:
+    """When each of the day's shards starts and ends, and the pause that stretches the run to 14 hours."""
+    due = schedule.due_searches(read_schedule(spark, data_dir), calendar(spark, day))
+    return pacing.pace_shards(shards.deal_shards(due), route_search_costs(spark, data_dir))
+
+
 def plan_route_counts(spark: SparkSession, data_dir: str, day: date = PLANNING_DAY) -> DataFrame:
     """The day's searches per unnamed route, for a run of the metered sites at the ramp level 'full'."""
     metered = read_schedule(spark, data_dir, sites=METERED_SITES, level="full")

@@ -1,21 +1,4 @@
-WITH gaps AS (
-    SELECT *, outbound_duration_min - date_diff('minute', outbound_depart, outbound_arrive) AS out_gap,
-              return_duration_min - date_diff('minute', return_depart, return_arrive) AS back_gap
-    FROM fares
-), counts AS (
-    SELECT count(*) FILTER (price < 20) AS price_low,
-           count(*) FILTER (price > 20000) AS price_high,
-           count(*) FILTER (coalesce(price, 0) <= 0) AS price_missing,
-           count(*) FILTER (return_depart < outbound_arrive) AS return_before_arrival,
-           count(*) FILTER (least(outbound_duration_min, return_duration_min) < 30) AS leg_short,
-           count(*) FILTER (greatest(outbound_duration_min, return_duration_min) > 3000) AS leg_long,
-           count(*) FILTER (least(outbound_stops, return_stops) < 0) AS negative_stops,
-           count(*) FILTER (outbound_stops = 0 AND outbound_layover_min > 0
-                            OR return_stops = 0 AND return_layover_min > 0) AS nonstop_with_layover,
-           count(*) FILTER (outbound_stops > 0 AND outbound_layover_min IS NULL
-                            OR return_stops > 0 AND return_layover_min IS NULL) AS connection_without_layover,
-           count(*) FILTER (out_gap % 15 <> 0 OR back_gap % 15 <> 0
-                            OR greatest(abs(out_gap), abs(back_gap)) > 1560) AS clock_mismatch
-    FROM gaps
+WITH counts AS (
+    SELECT count(nullif(COLUMNS(* EXCLUDE (site, snapshot_date)), false)) FROM {{anomaly_flags}}
 )
 UNPIVOT counts ON COLUMNS(*) INTO NAME anomaly VALUE row_count
