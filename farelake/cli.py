@@ -15,11 +15,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from farelake.errors import InputError
 from farelake.functions.clock import SNAPSHOT_ZONE
-from farelake.jobs import intake, maintenance, operations, planning, publish
+from farelake.jobs import inspection, intake, maintenance, operations, planning, publish
 from farelake.jobs.audit import audit
 from farelake.jobs.export import export_offers
 from farelake.jobs.result import JobResult, finished
 from farelake.jobs.track import track
+from farelake.operators.breaker import BREAKER_AFTER
 from farelake.operators.budget import DAILY_LIMIT, TARGET_HOURS
 from farelake.operators.coverage import AUDITED_DAYS
 from farelake.operators.load import LoadLimits
@@ -28,12 +29,12 @@ from farelake.operators.schedule import Schedule
 from farelake.operators.shards import SHARD_SIZE
 from farelake.plans.catalog import QUERIES, run_query
 from farelake.schemas import RUNS, no_rows
-from farelake.session import build_session
+from farelake.session import build_session, local_session
 from farelake.sources.locations import check_paths
 from farelake.sources.route_spec import load_spec
 from farelake.sources.store import FORMAT_OPTIONS, save_table
-from farelake.sources.summaries import read_summaries
-from farelake.sources.tables import read_schedule, table_path
+from farelake.sources.summaries import read_run_log, read_summaries
+from farelake.sources.tables import read_capture, read_schedule, register_views
 from farelake.sources.text_files import read_text_files
 from farelake.streaming import fares as fare_streams
 from farelake.streaming import operations as operation_streams
@@ -84,6 +85,7 @@ def _today() -> date:
 
 
 CAPTURE = option("capture", "folder with the tables searches, responses, metro_airports and fx_rates")
+DATA = option("data", "folder with the input tables, a published folder or a fare store")
 FARES = option("fares", "fare table or published folder")
 RECORDS = option("records", "search record table or published folder")
 STORE = option("store", "folder of the fare store")
@@ -91,6 +93,13 @@ PUBLISHED = option("published", "published folder")
 OUTPUT = option("output", "folder to write to")
 SEED = option("--seed", "fare table that a new store starts from")
 DAY = option("--day", "day as yyyy-mm-dd", type=date.fromisoformat)
+LOG = option("log", "folder of the CSV log")
+RUN = option("run", "name of the run, without its shard")
+TOLERANCE = option("--tolerate-failures", "failed searches that a shard may have", type=int, default=TOLERATED_FAILURES)
+RESULT = (
+    option("--output", "folder to write the result to"),
+    option("--format", "format of the output", choices=FORMAT_OPTIONS, default="parquet"),
+)
 SCHEDULE = (
     option("--spec", "route spec as JSON"),
     option("--tables", "folder with the tables routes and tiers, in place of --spec"),
@@ -105,7 +114,6 @@ def _schedule(spark: SparkSession, args: Arguments) -> tuple[Schedule, LoadLimit
     if args.spec:
         schedule, limits = load_spec(read_text_files(spark, args.spec, ".json"))
     else:
-        check_paths(spark, [table_path(args.tables, name) for name in ("routes", "tiers")])
         schedule, limits = read_schedule(spark, args.tables), LoadLimits()
     return replace(schedule, sites=args.sites, level=args.level), limits
 
@@ -115,6 +123,16 @@ def _runs(spark: SparkSession, path: str | None) -> DataFrame:
     return no_rows(spark, RUNS) if path is None else spark.read.schema(RUNS).parquet(path)
 
 
+def _answer(name: str, rows: DataFrame, args: Arguments) -> JobResult:
+    if args.output:
+        rows = save_table(rows, args.output, args.format)
+    return finished(name, rows, rows=rows.count())
+
+
+def _session(args: Arguments) -> SparkSession:
+    return SparkSession.getActiveSession() or (local_session() if args.local else build_session())
+
+
 @command(
     "plan",
     OUTPUT,
@@ -172,11 +190,25 @@ def _load_configs(spark: SparkSession, args: Arguments) -> JobResult:
     STORE,
     PUBLISHED,
     SEED,
-    option("--tolerate-failures", "failed searches that a shard may have", type=int, default=TOLERATED_FAILURES),
+    TOLERANCE,
+    option("--breaker-after", "failed searches in a row that mean a block", type=int, default=BREAKER_AFTER),
 )
 def _track(spark: SparkSession, args: Arguments) -> JobResult:
     """Turn raw responses into stored and published fares."""
-    return track(spark, args.capture, args.store, args.published, args.seed, args.tolerate_failures)
+    return track(spark, args.capture, args.store, args.published, args.seed, args.tolerate_failures, args.breaker_after)
+
+
+@command("follow-ups", CAPTURE, OUTPUT)
+def _follow_ups(spark: SparkSession, args: Arguments) -> JobResult:
+    """Write the requests that a capture's searches still lack an answer to."""
+    return inspection.list_follow_ups(read_capture(spark, args.capture), args.output)
+
+
+@command("triage", CAPTURE, OUTPUT)
+def _triage(spark: SparkSession, args: Arguments) -> JobResult:
+    """Classify a capture's responses, setting aside those that no rule explains."""
+    capture = read_capture(spark, args.capture)
+    return inspection.triage_responses(capture.searches, capture.responses, args.output)
 
 
 @command("export", CAPTURE, OUTPUT, option("--format", "csv, json or csv,json", type=_names, default="csv"))
@@ -250,14 +282,28 @@ def _audit(spark: SparkSession, args: Arguments) -> JobResult:
 @command(
     "run-log",
     option("summaries", "folder of shard summaries as JSON"),
-    option("log", "folder of the CSV log"),
+    LOG,
     option("rejects", "folder for the list of unreadable summaries"),
     option("--runs", "table of runs, to mark planned shards that never reported"),
+    option("--seed", "CSV file that a new log starts from"),
 )
 def _run_log(spark: SparkSession, args: Arguments) -> JobResult:
     """Fold shard summaries into the run log."""
     summaries = read_summaries(spark, args.summaries)
-    return operations.update_run_log(summaries, _runs(spark, args.runs), args.log, args.rejects)
+    seed = read_run_log(spark, args.seed) if args.seed else None
+    return operations.update_run_log(summaries, _runs(spark, args.runs), args.log, args.rejects, seed)
+
+
+@command("judge-run", LOG, RUN, TOLERANCE)
+def _judge_run(spark: SparkSession, args: Arguments) -> JobResult:
+    """Check that every shard of a run ran, unblocked and with few failures."""
+    return operations.judge_run(read_run_log(spark, args.log), args.run, args.tolerate_failures)
+
+
+@command("admit-shard", LOG, RUN, option("index", "index of the shard about to start", type=int))
+def _admit_shard(spark: SparkSession, args: Arguments) -> JobResult:
+    """Check that no earlier shard of a run was refused."""
+    return operations.admit_shard(read_run_log(spark, args.log), args.run, args.index)
 
 
 @command(
@@ -298,9 +344,8 @@ def _alerts(spark: SparkSession, args: Arguments) -> None:
 @command(
     "query",
     option("name", "one of: %(choices)s", choices=QUERIES, metavar="name"),
-    option("data", "folder with the input tables"),
-    option("--output", "folder to write the result to"),
-    option("--format", "format of the output", choices=FORMAT_OPTIONS, default="parquet"),
+    DATA,
+    *RESULT,
     DAY,
     option("--salt-file", "file with the secret salt for route labels", type=argparse.FileType()),
 )
@@ -308,10 +353,15 @@ def _query(spark: SparkSession, args: Arguments) -> JobResult:
     """Run a ready-made query."""
     check_paths(spark, [args.data], [args.output])
     salt = args.salt_file.read().strip() if args.salt_file else None
-    rows = run_query(spark, args.name, args.data, day=args.day, salt=salt)
-    if args.output:
-        rows = save_table(rows, args.output, args.format)
-    return finished(args.name, rows, rows=rows.count())
+    return _answer(args.name, run_query(spark, args.name, args.data, day=args.day, salt=salt), args)
+
+
+@command("sql", option("statement", "a Spark SQL query over the tables, such as fares"), DATA, *RESULT)
+def _sql(spark: SparkSession, args: Arguments) -> JobResult:
+    """Run a query of your own."""
+    check_paths(spark, [args.data], [args.output])
+    register_views(spark, args.data)
+    return _answer("sql", spark.sql(args.statement), args)
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -324,6 +374,7 @@ def build_parser() -> argparse.ArgumentParser:
         for flag, settings in options:
             subparser.add_argument(flag, **settings)
         subparser.add_argument("--show", type=int, metavar="ROWS", help="also print rows, which may name routes")
+        subparser.add_argument("--local", action="store_true", help="size the session for this machine alone")
     return parser
 
 
@@ -331,7 +382,7 @@ def main(argv: list[str] | None = None) -> int:
     """Run one command and return its exit status."""
     args = build_parser().parse_args(argv)
     try:
-        result = args.handler(SparkSession.getActiveSession() or build_session(), args)
+        result = args.handler(_session(args), args)
     except InputError as error:
         print(f"farelake: {error}", file=sys.stderr)
         return 2

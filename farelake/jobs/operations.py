@@ -8,11 +8,16 @@ from pyspark.sql import functions as F
 from farelake.jobs.result import JobResult, finished
 from farelake.operators.load import LoadLimits, connection_status
 from farelake.operators.records import run_summaries
-from farelake.operators.run_log import fold_summaries
-from farelake.schemas import RUN_LOG
+from farelake.operators.run_log import (
+    TOLERATED_FAILURES,
+    first_refused_shard,
+    fold_summaries,
+    shard_verdicts,
+    shards_of,
+)
 from farelake.sources.locations import check_paths
-from farelake.sources.store import Store, save_table, set_aside
-from farelake.sources.summaries import parse_summaries
+from farelake.sources.store import save_table, set_aside
+from farelake.sources.summaries import parse_summaries, run_log_store
 from farelake.workspace import measured, side_by_side
 
 
@@ -30,7 +35,7 @@ def update_run_log(
     """
     spark = runs.sparkSession
     check_paths(spark, [], [log, rejects])
-    store = Store(spark, log, RUN_LOG, by_day=False, form="csv")
+    store = run_log_store(spark, log)
     store.recover()
     logged = seed if seed is not None and store.is_empty() else store.read()
     summaries = parse_summaries(summary_files)
@@ -46,6 +51,23 @@ def update_run_log(
     return finished("run log", store.read(), summaries_unreadable=unreadable, **counts)
 
 
+def judge_run(log: DataFrame, run_base: str, tolerated_failures: int = TOLERATED_FAILURES) -> JobResult:
+    """The verdicts of one run's shards. The result is ok if the run is logged and all of them are."""
+    verdicts, counts = measured(
+        shard_verdicts(shards_of(log, run_base), tolerated_failures),
+        shards=F.count("*"),
+        shards_ok=F.count_if(F.col("verdict") == "ok"),
+    )
+    return finished("judge run", verdicts, ok=0 < counts["shards"] == counts["shards_ok"], **counts)
+
+
+def admit_shard(log: DataFrame, run_base: str, index: int) -> JobResult:
+    """Whether a shard may start. It may not if a site refused an earlier shard of its run."""
+    refusal = shards_of(log, run_base).agg(first_refused_shard().alias("first_refused"))
+    first_refused = refusal.first().first_refused
+    return finished("admit shard", refusal, ok=first_refused is None or first_refused >= index, refused=first_refused)
+
+
 def load_status(
     runs: DataFrame, tiers: DataFrame, state: str, now: datetime | None = None, limits: LoadLimits = LoadLimits()
 ) -> JobResult:

@@ -25,6 +25,11 @@ def _with_run(log: DataFrame) -> DataFrame:
     return log.withColumn("run_base", F.regexp_replace("run_id", SHARD_SUFFIX, ""))
 
 
+def shards_of(log: DataFrame, run_base: str) -> DataFrame:
+    """The log rows of one run."""
+    return _with_run(log).where(F.col("run_base") == run_base).drop("run_base")
+
+
 def in_log_terms(summaries: DataFrame) -> DataFrame:
     """``records.run_summaries`` under the log's column names, with whole seconds."""
     renamed = summaries.withColumnsRenamed({"snapshot_date": "run_date", "rows_kept": "rows"})
@@ -123,16 +128,22 @@ def shard_verdict(tolerated_failures: int = TOLERATED_FAILURES) -> Column:
     return first_match(faults, "ok")
 
 
+def _shard_index() -> Column:
+    return log_number(F.substring_index("shard", "/", 1))
+
+
+def first_refused_shard() -> Column:
+    """An aggregate over a run's log rows: the least index of a shard that stopped on a refusal, else null."""
+    return F.min(F.when(F.col("stopped").isin(*REFUSALS), _shard_index()))
+
+
 def shard_verdicts(log: DataFrame, tolerated_failures: int = TOLERATED_FAILURES) -> DataFrame:
     """Each shard's verdict, whether an earlier shard of its run had been refused, and the run's verdict."""
-    shards = _with_run(log).withColumns(
-        {"verdict": shard_verdict(tolerated_failures), "index": log_number(F.substring_index("shard", "/", 1))}
-    )
+    shards = _with_run(log).withColumn("verdict", shard_verdict(tolerated_failures))
     runs = shards.groupBy(*RUN).agg(
-        F.min(F.when(F.col("stopped").isin(*REFUSALS), F.col("index"))).alias("first_refused"),
-        F.bool_and(F.col("verdict") == "ok").alias("run_ok"),
+        first_refused_shard().alias("first_refused"), F.bool_and(F.col("verdict") == "ok").alias("run_ok")
     )
-    tripped = (F.col("first_refused") < F.col("index")).eqNullSafe(True)
+    tripped = (F.col("first_refused") < _shard_index()).eqNullSafe(True)
     return shards.join(runs, RUN).select(*LOG_KEY, "verdict", tripped.alias("upstream_tripped"), "run_ok")
 
 

@@ -1,4 +1,6 @@
-"""The Spark session that the command line runs on. The library itself works on any session."""
+"""Spark sessions set up for this library's work. The library itself runs on any session."""
+
+import os
 
 from pyspark.sql import SparkSession
 
@@ -10,9 +12,24 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # A repeated key doesn't make a response unreadable; its last value counts.
     "spark.sql.variant.allowDuplicateKeys": "true",
+    # The price board has a row of state for every trip ever seen, which belongs on disk.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    # Recording a Python call site for each column expression slows down building the wide offer plans.
+    # The offer plans are wide. Noting a call site per expression, printing the plan after every stage and
+    # compiling the same code again each take longer than a small batch's work.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.ui.explainMode": "simple",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
+}
+LOCAL_SETTINGS = {
+    "spark.driver.memory": "8g",
+    "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -Xms4g -XX:ReservedCodeCacheSize=512m",
+    # Fares and responses compress tenfold and more, so a few megabytes are already work for several cores.
+    "spark.sql.files.openCostInBytes": "1m",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
 }
 
 
@@ -20,3 +37,10 @@ def build_session(master: str | None = None, settings: dict[str, str] | None = N
     """Start or join a session. Without ``master``, the one given to ``spark-submit`` applies."""
     builder = SparkSession.builder.appName("farelake").config(map={**SETTINGS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
+
+
+def local_session(cores: int | None = None, settings: dict[str, str] | None = None) -> SparkSession:
+    """A session on this machine, with one shuffle partition for each of its cores or of those given."""
+    cores = cores or os.cpu_count()
+    sized = {**LOCAL_SETTINGS, "spark.sql.shuffle.partitions": str(cores)}
+    return build_session(f"local[{cores}]", sized | (settings or {}))

@@ -1,4 +1,4 @@
-"""The JSON summary that each shard leaves when it finishes."""
+"""The JSON summary that each shard leaves when it finishes, and the CSV log that gathers them."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -6,7 +6,9 @@ from pyspark.sql import functions as F
 from farelake.functions.documents import parse_document
 from farelake.functions.text import first_match, lines
 from farelake.operators.evaluation import computed_once
-from farelake.schemas import LOG_KEY, RUN_LOG
+from farelake.schemas import LOG_KEY, RUN_LOG, conform
+from farelake.sources.locations import Location, check_paths
+from farelake.sources.store import FORMAT_OPTIONS, Store
 from farelake.sources.text_files import read_text_files
 
 SPARK_OUTPUT_FILE = r"(^|/)part-\d+-[^/]*$"
@@ -24,3 +26,17 @@ def parse_summaries(files: DataFrame) -> DataFrame:
     parsed = computed_once(files, "summary", parse_document(F.col("content")).try_cast(RUN_LOG))
     errors = {"json": F.col("summary").isNull(), "key": F.concat(*(f"summary.{name}" for name in LOG_KEY)).isNull()}
     return parsed.select("path", first_match(errors).alias("error"), "summary.*")
+
+
+def run_log_store(spark: SparkSession, folder: str) -> Store:
+    """The folder of CSV files that the run-log job keeps."""
+    return Store(spark, folder, RUN_LOG, by_day=False, form="csv")
+
+
+def read_run_log(spark: SparkSession, path: str) -> DataFrame:
+    """The log in such a folder, or in one CSV file, whose columns may be fewer or in another order."""
+    check_paths(spark, [path])
+    location = Location(spark, path)
+    if location.is_file():
+        return conform(spark.read.options(**FORMAT_OPTIONS["csv"]).csv(location.pattern()), RUN_LOG)
+    return run_log_store(spark, path).read()

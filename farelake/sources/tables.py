@@ -1,10 +1,18 @@
-"""The input tables, read with their declared schemas so that no job waits for schema inference."""
+"""The input tables, read with their declared schemas so that no job waits for schema inference.
+
+A *data folder* keeps each table as ``NAME.parquet``. A published folder can stand in for one that has
+``fares`` and ``search_records``, and a fare store for one that has ``fares``.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from farelake import schemas
+from farelake.errors import InputError
 from farelake.operators.offers.normalise import Capture
 from farelake.operators.schedule import Schedule
+from farelake.sources.locations import Location
+from farelake.sources.published import DIAGNOSTICS, SNAPSHOTS
+from farelake.sources.store import DAY, Store
 
 TABLES = {
     "fares": schemas.FARES,
@@ -19,6 +27,7 @@ TABLES = {
     "run_log": schemas.RUN_LOG,
     "input_files": schemas.INPUT_FILES,
 }
+PUBLISHED_TABLES = {"fares": SNAPSHOTS, "search_records": DIAGNOSTICS}
 CAPTURE_TABLES = ("searches", "responses", "metro_airports", "fx_rates")
 
 
@@ -27,9 +36,30 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
+def _find_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame | None:
+    folder = Location(spark, data_dir)
+    if folder.exists(f"{name}.parquet"):
+        return spark.read.schema(TABLES[name]).parquet(folder.pattern(f"{name}.parquet"))
+    if name in PUBLISHED_TABLES and folder.exists(PUBLISHED_TABLES[name]):
+        return Store(spark, f"{data_dir}/{PUBLISHED_TABLES[name]}", TABLES[name]).read()
+    if name == "fares" and folder.glob(f"{DAY}=*"):
+        return Store(spark, data_dir, TABLES[name]).read()
+    return None
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One of the tables of a data folder."""
-    return spark.read.schema(TABLES[name]).parquet(table_path(data_dir, name))
+    rows = _find_table(spark, data_dir, name)
+    if rows is None:
+        raise InputError(f"{data_dir} has no table {name}")
+    return rows
+
+
+def register_views(spark: SparkSession, data_dir: str) -> None:
+    """Make each table that a data folder has a temporary view of its name, for questions asked in SQL."""
+    for name in TABLES:
+        if (rows := _find_table(spark, data_dir, name)) is not None:
+            rows.createOrReplaceTempView(name)
 
 
 def capture_paths(data_dir: str) -> list[str]:

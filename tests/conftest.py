@@ -5,19 +5,22 @@ from pathlib import Path
 
 import pytest
 
-from farelake.session import build_session
+from farelake.session import local_session
+
+# Plans small tables like large ones: no automatic broadcasts, and no merging of small partitions.
+AS_IF_LARGE = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
 
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     settings = {
         "spark.sql.shuffle.partitions": "8",
-        "spark.driver.memory": "6g",
+        "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         # An odd zone with summer time shows up any result that depends on the session's zone.
         "spark.sql.session.timeZone": "Pacific/Chatham",
     }
-    session = build_session("local[*]", settings)
+    session = local_session(settings=settings)
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()
@@ -31,10 +34,8 @@ def data_root() -> Path:
 
 @pytest.fixture
 def as_if_large(spark):
-    """Plan small tables like large ones: no automatic broadcasts, and no merging of small partitions."""
-    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
-    for name, value in settings.items():
+    for name, value in AS_IF_LARGE.items():
         spark.conf.set(name, value)
     yield
-    for name in settings:
+    for name in AS_IF_LARGE:
         spark.conf.unset(name)

@@ -61,10 +61,28 @@ def test_fares_travel_from_a_capture_to_another_store(farelake, tmp_path):
     assert farelake("compact", tmp_path / "live", tmp_path / "compact")[1]["rows_kept"] == 2
     assert farelake("run-log", published / "summaries", tmp_path / "log", tmp_path / "rejects")[1]["appended"] == 1
 
+    assert farelake("query", "cheapest_daily", tmp_path / "copy")[1]["rows"] == 1
+    assert farelake("sql", "SELECT price FROM fares JOIN search_records USING (site)", published)[1]["rows"] == 2
+
     status, checks = farelake("audit", published, tmp_path / "report")
     assert (status, checks["rows"], checks["verdict"]) == (1, 2, 1)
 
 
+def test_an_older_log_is_taken_over_and_gates_its_runs(farelake, tmp_path):
+    old_log, log = tmp_path / "old.csv", tmp_path / "log"
+    old_log.write_text(
+        "run_id,run_date,shard,stopped,failed\n"
+        "7-shard0,2026-03-02,0/1,,2\n"
+        "8-shard9,2026-03-03,9/11,captcha,1\n"
+    )
+    (tmp_path / "summaries").mkdir()
+    assert farelake("run-log", tmp_path / "summaries", log, tmp_path / "rejects", "--seed", old_log)[0] == 0
+
+    assert [farelake("judge-run", log, name)[0] for name in (7, 8, "unlogged")] == [0, 1, 1]
+    assert farelake("judge-run", log, 7, "--tolerate-failures", 1)[0] == 1
+    assert [farelake("admit-shard", log, 8, index)[0] for index in (9, 10)] == [0, 1]
+
+
 def test_the_salt_changes_labels_and_is_not_written(farelake, tmp_path):
     data = write_tables(tmp_path / "data", search_records=[search_record(1, "failed")])
     outputs = set()
@@ -93,4 +111,6 @@ def test_unusable_input_ends_with_status_two(farelake, tmp_path):
     assert farelake("plan", tmp_path / "out")[0] == 2
     assert farelake("pull", tmp_path / "nowhere", tmp_path / "out")[0] == 2
     assert farelake("query", "top_cabins", tmp_path, "--day", "2027-03-01")[0] == 2
+    assert farelake("query", "top_cabins", tmp_path)[0] == 2
+    assert farelake("follow-ups", tmp_path, tmp_path / "out")[0] == 2
     assert not (tmp_path / "out").exists()

@@ -104,6 +104,47 @@ def test_tracking_survives_a_stop_and_a_repeat(spark, tmp_path, capture):
     assert not result.ok
 
 
+def test_a_summary_covers_all_captures_of_its_shard_and_says_why_it_stopped(spark, tmp_path):
+    for number, body in enumerate([combo_body(50), "<p>Solve this captcha</p>"]):
+        tables = {"searches": [search(number)], "responses": [response(number, number, body)]}
+        part = write_tables(tmp_path / f"capture{number}", **tables)
+        result = track(spark, part, str(tmp_path / "store"), str(tmp_path / "published"))
+        assert result.ok == (number == 0)
+    (summary,) = json_lines(tmp_path / "published" / "summaries")
+    assert [summary[name] for name in ("searches", "succeeded", "rows", "stopped")] == [2, 1, 1, "captcha"]
+
+
+def test_follow_ups_ask_for_what_is_lacking_but_never_after_a_final_refusal(spark, tmp_path):
+    first_page = {"pageNumber": 1, "status": "complete", "filteredCount": 500}
+    capture = write_tables(
+        tmp_path / "capture",
+        metro_airports=[{"airport": airport, "metro": "AAA"} for airport in ("AAX", "AAY")],
+        searches=[
+            search(1, site="polled", max_pages=3),
+            search(2, site="flat"),
+            search(3, site="relay1"),
+            search(4, site="relay1"),
+            search(5),
+        ],
+        responses=[
+            response(1, 1, first_page),
+            response(2, 1, {"pageNumber": 2, "status": "loading"}),
+            response(3, 1, {"pageNumber": 3, "status": "complete"}),
+            response(4, 2, [], request_key="AAX-BBB"),
+            response(5, 3, {"best_flights": [{"price": price, "departure_token": f"t{price}"} for price in (9, 7)]}),
+            response(6, 4, None, http_status=402),
+            response(7, 5, combo_body(50)),
+        ],
+    )
+    lacking = inspection.list_follow_ups(read_capture(spark, capture), str(tmp_path / "out")).table
+    assert sorted(lacking.select("search_id", "request_kind", "request_key").collect()) == [
+        (1, "main", "2"),
+        (1, "nonstop", "1"),
+        (2, "main", "AAY-BBB"),
+        (3, "returns", "t7"),
+    ]
+
+
 def test_tracking_checks_its_folders_before_any_work(spark, tmp_path, capture):
     with pytest.raises(InputError):
         track(spark, str(tmp_path), str(tmp_path / "store"), str(tmp_path / "published"))

@@ -6,7 +6,7 @@ import statistics
 import pytest
 from pyspark.sql import functions as F
 
-from farelake.operators.joins import wanted_rows, without
+from farelake.operators.joins import fan_out, wanted_rows, without
 from farelake.operators.ordering import BLOCK, in_range_blocks, in_sequence_blocks, with_position, with_preceding
 from farelake.operators.quantiles import histogram, quantile, with_rank
 from farelake.schemas import DOUBLE, FLAG, LONG, TEXT, table
@@ -74,3 +74,14 @@ def test_wanted_rows_are_the_same_from_either_list(spark, wanted):
     rows = frame(spark, [{"key": key} for key in keys], table(key=TEXT))
     verdicts = frame(spark, [{"key": key, "wanted": key in wanted} for key in keys], table(key=TEXT, wanted=FLAG))
     assert column(wanted_rows(rows, verdicts), "key") == wanted
+
+
+@pytest.mark.parametrize(("max_bytes", "join"), [(10**6, "BroadcastHashJoin"), (1, "SortMergeJoin")])
+def test_one_key_fans_out_over_all_tasks_with_or_without_a_broadcast(spark, capsys, max_bytes, join):
+    rows = spark.range(800, numPartitions=1).withColumn("key", F.when(F.col("id") > 0, "hot"))
+    matches = frame(spark, [{"key": key} for key in ("hot", "hot", "other", None)], table(key=TEXT))
+    joined = fan_out(rows, matches, ["key"], ["id"], max_bytes)
+    joined.explain()
+    assert join in capsys.readouterr().out
+    assert column(joined, "id") == sorted([*range(1, 800)] * 2)
+    assert max(column(joined.groupBy(F.spark_partition_id()).count(), "count")) < 400

@@ -1,40 +1,47 @@
 """Every query with an exact result, against its SQL statement or brute-force model."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from farelake.plans.catalog import QUERIES
 from tests.comparison import EXACT_QUERIES, assert_query_is_right
+from tests.conftest import AS_IF_LARGE
 from tests.roughening import write_empty_copy, write_rough_copy
 
-
-@pytest.fixture(scope="module")
-def rough_tables(data_root, tmp_path_factory):
-    folder = tmp_path_factory.mktemp("rough")
-    write_rough_copy(data_root / "sf0.01", folder, seed=1)
-    return folder
+QUERIES_AT_ONCE = 5
 
 
 @pytest.fixture(scope="module")
-def empty_tables(data_root, tmp_path_factory):
-    folder = tmp_path_factory.mktemp("empty")
-    write_empty_copy(data_root / "sf0.001", folder)
-    return folder
+def settings(spark, data_root, tmp_path_factory):
+    """The session and data folder for each kind of tables."""
+    rough, empty = tmp_path_factory.mktemp("rough"), tmp_path_factory.mktemp("empty")
+    write_rough_copy(data_root / "sf0.01", rough, seed=1)
+    write_empty_copy(data_root / "sf0.001", empty)
+    as_if_large = spark.newSession()
+    for name, value in AS_IF_LARGE.items():
+        as_if_large.conf.set(name, value)
+    return {"sample": (spark, data_root / "sf0.001"), "rough": (as_if_large, rough), "empty": (spark, empty)}
 
 
-@pytest.mark.parametrize("name", EXACT_QUERIES)
-def test_sample_tables(spark, data_root, name):
-    assert_query_is_right(spark, name, data_root / "sf0.001")
+@pytest.fixture(scope="module")
+def comparisons(request, settings):
+    """The selected comparisons, under way. On tables this small a query keeps only one core busy."""
+    selected = [item.callspec.params for item in request.session.items if item.function is test_query]
 
+    def compare(tables: str, name: str) -> None:
+        session, folder = settings[tables]
+        assert_query_is_right(session, name, folder)
 
-@pytest.mark.usefixtures("as_if_large")
-@pytest.mark.parametrize("name", EXACT_QUERIES)
-def test_damaged_and_skewed_tables(spark, rough_tables, name):
-    assert_query_is_right(spark, name, rough_tables)
+    pool = ThreadPoolExecutor(QUERIES_AT_ONCE)
+    yield {(case["tables"], case["name"]): pool.submit(compare, **case) for case in selected}
+    pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize("name", EXACT_QUERIES)
-def test_empty_tables(spark, empty_tables, name):
-    assert_query_is_right(spark, name, empty_tables)
+@pytest.mark.parametrize("tables", ["sample", "rough", "empty"])
+def test_query(comparisons, tables, name):
+    comparisons[tables, name].result()
 
 
 def test_only_estimates_lack_a_second_definition():

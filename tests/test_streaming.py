@@ -133,3 +133,20 @@ def test_an_alert_is_delivered_once_however_often_its_row_arrives(spark, tmp_pat
         operations.deliver_alerts(spark, f"{tmp_path}/outbox", messages.append)
     (message,) = messages
     assert "captcha" in message and "4 of 9 searches" in message
+
+
+def test_a_failing_notifier_neither_loses_nor_repeats_an_alert(spark, tmp_path):
+    rows = [{"run_date": "2026-03-02", "run_id": f"{n}", "shard": "0/1", "bot_blocked": f"{n}"} for n in (1, 2, 3)]
+    log = write_rows(tmp_path / "log.parquet", rows, RUN_LOG)
+    operations.raise_alerts(spark, log, f"{tmp_path}/outbox", f"{tmp_path}/state").awaitTermination()
+    messages = []
+
+    def take_only_one(message: str) -> None:
+        if messages:
+            raise ConnectionError
+        messages.append(message)
+
+    with pytest.raises(ConnectionError):
+        operations.deliver_alerts(spark, f"{tmp_path}/outbox", take_only_one)
+    assert operations.deliver_alerts(spark, f"{tmp_path}/outbox", messages.append) == 2
+    assert len(set(messages)) == 3
