@@ -294,10 +294,10 @@ def _run_log(spark: SparkSession, args: Arguments) -> JobResult:
     return operations.update_run_log(summaries, _runs(spark, args.runs), args.log, args.rejects, seed)
 
 
-@command("judge-run", LOG, RUN, TOLERANCE)
-def _judge_run(spark: SparkSession, args: Arguments) -> JobResult:
+@command("check-run", LOG, RUN, TOLERANCE)
+def _check_run(spark: SparkSession, args: Arguments) -> JobResult:
     """Check that every shard of a run ran, unblocked and with few failures."""
-    return operations.judge_run(read_run_log(spark, args.log), args.run, args.tolerate_failures)
+    return operations.check_run(read_run_log(spark, args.log), args.run, args.tolerate_failures)
 
 
 @command("admit-shard", LOG, RUN, option("index", "index of the shard about to start", type=int))

@@ -4,7 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farelake.jobs.result import JobResult, finished
-from farelake.operators.snapshots import compaction_totals, newest_runs, runs_to_pull, without_stored_keyless_rows
+from farelake.operators.snapshots import (
+    compaction_totals,
+    mark_newest,
+    reruns,
+    runs_to_pull,
+    without_stored_keyless_rows,
+)
 from farelake.schemas import FARES, conform
 from farelake.sources.fare_store import FareStore
 from farelake.sources.legacy_export import last_file_wins, parse_legacy_exports
@@ -66,8 +72,9 @@ def compact(spark: SparkSession, published: str, target: str) -> JobResult:
     """Write the newest run of each route-day to ``target``. The table shows what re-runs superseded."""
     check_paths(spark, [published], [target])
     fares = read_fares(spark, published)
-    kept = FareStore(spark, target).replace_days(newest_runs(fares))
-    return finished("compact", compaction_totals(fares), rows_kept=kept)
+    marked = mark_newest(fares, reruns(fares))
+    kept = FareStore(spark, target).replace_days(marked.where("is_newest"))
+    return finished("compact", compaction_totals(marked), rows_kept=kept)
 
 
 def backfill(exports: DataFrame, store: str, rejects: str, seed: str | None = None) -> JobResult:

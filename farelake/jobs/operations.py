@@ -51,14 +51,14 @@ def update_run_log(
     return finished("run log", store.read(), summaries_unreadable=unreadable, **counts)
 
 
-def judge_run(log: DataFrame, run_base: str, tolerated_failures: int = TOLERATED_FAILURES) -> JobResult:
+def check_run(log: DataFrame, run_base: str, tolerated_failures: int = TOLERATED_FAILURES) -> JobResult:
     """The verdicts of one run's shards. The result is ok if the run is logged and all of them are."""
     verdicts, counts = measured(
         shard_verdicts(shards_of(log, run_base), tolerated_failures),
         shards=F.count("*"),
         shards_ok=F.count_if(F.col("verdict") == "ok"),
     )
-    return finished("judge run", verdicts, ok=0 < counts["shards"] == counts["shards_ok"], **counts)
+    return finished("check run", verdicts, ok=0 < counts["shards"] == counts["shards_ok"], **counts)
 
 
 def admit_shard(log: DataFrame, run_base: str, index: int) -> JobResult:

@@ -6,13 +6,14 @@ from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from farelake.jobs.result import JobResult, finished
-from farelake.operators.joins import wanted_rows, with_presence
+from farelake.operators.days import on_days
+from farelake.operators.joins import within
 from farelake.operators.publish_queue import PART, PART_SIZE, QUEUE, assign_parts, describe_parts
 from farelake.schemas import RECORD_KEY, ROUTE_DAY, SEARCH_RUN
 from farelake.sources.locations import check_paths
 from farelake.sources.published import published_fares, published_records, read_fares, read_records
 from farelake.sources.store import Store
-from farelake.workspace import materialise, side_by_side
+from farelake.workspace import materialise, measured, side_by_side
 
 
 def publish_days(spark: SparkSession, fares: str, records: str, published: str, day: date | None = None) -> JobResult:
@@ -41,24 +42,22 @@ def drain_queue(spark: SparkSession, fares: str, records: str, published: str, p
     check_paths(spark, [fares, records], [published])
     fare_rows, queue = read_fares(spark, fares), read_records(spark, records)
     assigned = materialise(assign_parts(queue, part_size))
-    parts = materialise(describe_parts(assigned, fare_rows))
+    parts, unsafe = measured(describe_parts(assigned, fare_rows), parts=F.count_if("unsafe"))
     listed = Store(spark, f"{published}/parts", parts.schema, by_day=False)
     listed.recover()
 
     safe = parts.where(~F.col("unsafe"))
-    waiting = materialise(safe.join(listed.read(), parts.columns, "left_anti").select(*PART))
+    unlisted = safe.join(listed.read(), parts.columns, "left_anti").select(*PART)
+    waiting, queued = measured(unlisted, parts=F.count("*"), days=F.collect_set("snapshot_date"))
     outgoing = assigned.join(waiting, PART, "left_semi")
-    route_days = with_presence(fare_rows.select(*ROUTE_DAY).distinct(), outgoing.select(*ROUTE_DAY), "wanted")
-    outgoing_records = queue.join(outgoing, "seq", "left_semi").distinct()
-    fare_count, record_count, sent, refused = side_by_side(
+    outgoing_fares = within(on_days(fare_rows, queued["days"]), outgoing.select(*ROUTE_DAY).distinct())
+    outgoing_records = on_days(queue, queued["days"]).join(outgoing, "seq", "left_semi").distinct()
+    fare_count, record_count = side_by_side(
         spark,
-        lambda: published_fares(spark, published).add_missing(wanted_rows(fare_rows, route_days), SEARCH_RUN),
+        lambda: published_fares(spark, published).add_missing(outgoing_fares, SEARCH_RUN),
         lambda: published_records(spark, published).add_missing(outgoing_records, RECORD_KEY),
-        waiting.count,
-        parts.where("unsafe").count,
     )
     # A late record shifts the later parts of its run, so a run's parts are always listed anew together.
     listed.upsert(safe.join(waiting.select(*QUEUE).distinct(), QUEUE, "left_semi"), QUEUE)
-    return finished(
-        "drain queue", parts, ok=refused == 0, parts=sent, parts_refused=refused, fares=fare_count, records=record_count
-    )
+    counts = {"parts": queued["parts"], "parts_refused": unsafe["parts"], "fares": fare_count, "records": record_count}
+    return finished("drain queue", parts, ok=unsafe["parts"] == 0, **counts)

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from farelake.jobs.result import JobResult, finished
 from farelake.operators.breaker import BREAKER_AFTER, breaker_states
+from farelake.operators.joins import within
 from farelake.operators.offers.diagnostics import search_records
 from farelake.operators.offers.normalise import Capture, fares_of, normalise, winning_searches
 from farelake.operators.records import run_summaries
@@ -35,7 +36,7 @@ def _publish_records(records: DataFrame, published: str) -> DataFrame:
     """Publish search records. Returns all records of their shard runs, those of earlier captures included."""
     store = published_records(records.sparkSession, published)
     store.upsert(records, RECORD_KEY)
-    return store.read_days_of(records).join(records.select(*SHARD_RUN).distinct(), SHARD_RUN, "left_semi")
+    return within(store.read_days_of(records), records.select(*SHARD_RUN).distinct())
 
 
 def _publish_summaries(records: DataFrame, published: str, tolerated_failures: int, breaker_after: int) -> dict:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from farelake.functions.clock import seconds_between
 from farelake.functions.text import first_match
+from farelake.operators.joins import look_up
 from farelake.operators.ordering import BLOCK, in_sequence_blocks, with_preceding
 from farelake.operators.records import has_failed, once_per_seq, was_blocked
 from farelake.schemas import SHARD_RUN
@@ -89,7 +90,7 @@ def stop_points(
     seq, stop = F.col("seq"), F.col("stop_seq")
     starts = records.groupBy(*SHARD_RUN).agg(F.min("started_at").alias("run_start"))
     overdue = seconds_between(F.col("run_start"), F.col("started_at")) + F.col("seconds") >= max_run_hours * 3600
-    own_calls = records.join(starts, SHARD_RUN).select(
+    own_calls = look_up(records, starts, SHARD_RUN).select(
         *SHARD_RUN,
         F.when(F.col("error_type") == CAPTCHA_ERROR, seq).alias("captcha"),
         F.when(overdue, seq).alias("deadline"),
@@ -104,16 +105,13 @@ def stop_points(
         .agg(first.alias("stop_seq"), reason.alias("reason"))
         .where(stop.isNotNull())
     )
-    # Under a new key the counts can't reuse the join's partitions, which leaves those free to be split.
-    stop_key = F.struct(*SHARD_RUN, "stop_seq", "reason").alias("stop")
-    from_stop_on = records.join(stops, SHARD_RUN).where(seq >= stop)
-    after = seq > F.col("stop.stop_seq")
+    from_stop_on = look_up(records, stops, SHARD_RUN).where(seq >= stop)
+    after = seq > stop
     return (
-        once_per_seq(from_stop_on, stop_key, (F.col("outcome") != "skipped").alias("attempted"))
-        .groupBy("stop")
+        once_per_seq(from_stop_on, *stops.columns, (F.col("outcome") != "skipped").alias("attempted"))
+        .groupBy(*stops.columns)
         .agg(
             F.count_if(after).alias("records_after"),
             F.count_if(after & F.col("attempted")).alias("attempted_after"),
         )
-        .select("stop.*", "records_after", "attempted_after")
     )

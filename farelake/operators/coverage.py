@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from farelake.functions.redaction import route_label
 from farelake.functions.text import first_match
 from farelake.operators.days import on_days
-from farelake.operators.joins import with_presence
 from farelake.operators.records import once_per_seq
 from farelake.operators.schedule import Schedule, calendar_of, due_searches
+from farelake.operators.snapshots import with_rows_in
 from farelake.schemas import ROUTE, ROUTE_DAY, TRAVEL_DATES
 
 # A short day stays short forever, so a weekly audit judges only the last week and thus each day once.
@@ -81,7 +81,8 @@ def missing_sample(missing: DataFrame, salt: str, count: int = 5) -> DataFrame:
 
 def due_with_progress(schedule: Schedule, fares: DataFrame, days: list[date]) -> DataFrame:
     """The searches due on some days, each with ``recorded``: whether it has fares of that day already."""
-    return with_presence(due_on(schedule, days), on_days(fares, days).select(*ROUTE_DAY), "recorded")
+    counted = with_rows_in(due_on(schedule, days), on_days(fares, days), "fare_rows")
+    return counted.withColumn("recorded", F.col("fare_rows") > 0).drop("fare_rows")
 
 
 def reconcile(records: DataFrame, fares: DataFrame) -> DataFrame:

@@ -12,9 +12,14 @@ def computed_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
     return rows.withColumn(name, F.explode(F.array(value)))
 
 
+def task_count(rows: DataFrame) -> int:
+    """How many tasks the session allows a shuffle."""
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def spread(rows: DataFrame, *key: str) -> DataFrame:
-    """Deal rows over the session's full number of shuffle partitions before a step that multiplies them.
+    """Deal rows over the full ``task_count`` before a step that multiplies them.
 
     Spark sizes tasks by the bytes that go in, and would leave a small table's whole expansion to one task.
     """
-    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *key)
+    return rows.repartition(task_count(rows), *key)

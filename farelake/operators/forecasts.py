@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from farelake.functions.money import is_plausible
 from farelake.operators.budget import DEFAULT_SECONDS, default_cost
 from farelake.operators.days import days_apart, latest_day
+from farelake.operators.joins import look_up
 from farelake.operators.predictions import EXPECTS_FALL, EXPECTS_RISE
 from farelake.operators.records import once_per_seq
 from farelake.schemas import ROUTE, ROUTE_DAY, SEARCH_KEY, TRIP
@@ -113,25 +114,18 @@ def search_seconds(records: DataFrame, days: int = HELD_OUT_DAYS) -> DataFrame:
     timed = materialise(once_per_seq(successful, *kind, *ROUTE, "seconds", held_out))
     past = timed.where(~F.col("held_out"))
 
-    by_site = past.groupBy(*kind).agg(F.percentile_approx("seconds", 0.5).alias("site_seconds"))
-    any_site = past.groupBy("nonstop_only").agg(F.percentile_approx("seconds", 0.5).alias("usual_seconds"))
+    median = F.percentile_approx("seconds", 0.5)
+    with_site = look_up(timed, past.groupBy(*kind).agg(median.alias("site_seconds")), kind, "left")
     pace = F.percentile_approx(F.try_divide("seconds", "site_seconds"), 0.5)
     trust = F.count("*") / (F.count("*") + ROUTE_PRIOR_SEARCHES)
-    by_route = past.join(by_site, kind).groupBy(*ROUTE).agg((1 + trust * (pace - 1)).alias("route_pace"))
+    by_route = with_site.where(~F.col("held_out")).groupBy(*ROUTE).agg((1 + trust * (pace - 1)).alias("route_pace"))
+    any_site = past.groupBy("nonstop_only").agg(median.alias("usual_seconds"))
+    with_route = look_up(with_site.where("held_out"), by_route, ROUTE, "left")
 
     default = default_cost(DEFAULT_SECONDS)
     estimate = F.coalesce("site_seconds", "usual_seconds", default) * F.coalesce("route_pace", F.lit(1.0))
-    return (
-        timed.where("held_out")
-        .join(by_site, kind, "left")
-        .join(any_site, "nonstop_only", "left")
-        .join(by_route, ROUTE, "left")
-        .select(
-            "seq",
-            "seconds",
-            default.alias("default_seconds"),
-            F.greatest(estimate, F.lit(0.0)).alias("predicted_seconds"),
-        )
+    return look_up(with_route, any_site, ["nonstop_only"], "left").select(
+        "seq", "seconds", default.alias("default_seconds"), F.greatest(estimate, F.lit(0.0)).alias("predicted_seconds")
     )
 
 

@@ -1,91 +1,98 @@
-"""Joins that choose their strategy by measuring one side first.
+"""Joins in which no key has to fit one task, and which don't shuffle the large side if they can help it.
 
-Adaptive execution also turns a join into a broadcast, but only after it has shuffled the wide side. Here
-the narrow side is computed and measured before the join is planned. Up to ``max_bytes`` it is broadcast;
-beyond that the join is a sort-merge join in which no key has to fit one task.
+Adaptive execution can't be left to see to either. It turns a join into a broadcast only after shuffling
+both sides, and it overlooks a hot key whose rows compress well or that is joined with an aggregate. So
+the narrow side is computed and measured first. Up to the session's ``spark.farelake.broadcastBytes`` it is
+broadcast, and beyond that the join is salted.
 """
 
 from functools import reduce
-from operator import and_
+from operator import and_, eq
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from farelake.operators.evaluation import spread
+from farelake.operators.evaluation import spread, task_count
 from farelake.workspace import measured
 
+BROADCAST_SETTING = "spark.farelake.broadcastBytes"
 BROADCAST_BYTES = 64 * 1024**2
 # What a value takes up in a hash table beyond its text.
 BYTES_PER_VALUE = 16
-# The most tasks that share one key of a salted join.
-SALTS = 256
+# A fan-out copies all its matches once per salt, so it uses no more than this many.
+FAN_OUT_SALTS = 256
 
 
-def _row_bytes(columns: list[str]) -> Column:
-    text = F.concat_ws("", *(F.col(name).cast("string") for name in columns))
-    return F.octet_length(text) + BYTES_PER_VALUE * len(columns)
+def _broadcast_limit(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get(BROADCAST_SETTING, str(BROADCAST_BYTES)))
 
 
 def _with_size(rows: DataFrame) -> tuple[DataFrame, int]:
-    rows, figures = measured(rows, size=F.sum(_row_bytes(rows.columns)))
+    text = F.concat_ws("", *(F.col(name).cast("string") for name in rows.columns))
+    rows, figures = measured(rows, size=F.sum(F.octet_length(text) + BYTES_PER_VALUE * len(rows.columns)))
     return rows, figures["size"] or 0
 
 
-def _hinted(rows: DataFrame, size: int, max_bytes: int) -> DataFrame:
-    if size == 0:
-        return rows.limit(0)
-    return F.broadcast(rows) if size <= max_bytes else rows.hint("merge")
+def _every_salt(count: Column) -> Column:
+    return F.explode(F.sequence(F.lit(0), count - 1))
 
 
-def _join_on_all(rows: DataFrame, keys: DataFrame, how: str, but: str | None = None) -> DataFrame:
-    """Join on the columns of ``keys``, with nulls matching each other."""
-    listed = {name: f"listed_{name}" for name in keys.columns if name != but}
-    same = reduce(and_, (F.col(name).eqNullSafe(F.col(other)) for name, other in listed.items()))
-    return rows.join(keys.withColumnsRenamed(listed), same, how)
+def _salt_hot_keys(rows: DataFrame, table: DataFrame, key: list[str]) -> tuple[DataFrame, DataFrame]:
+    """Add ``salt`` to both sides, so that a key is split into as many parts as its share of the tasks.
 
+    Fewer keys than there are tasks can have more than one task's share, which bounds the list of them. A
+    row's salt follows from the partition it lies in, so a retried task sends it the same way.
+    """
+    fingerprint = F.xxhash64(*(F.col(name).cast(rows.schema[name].dataType) for name in key))
+    counts, total = measured(rows.groupBy(fingerprint.alias("hot_key")).count(), rows=F.sum("count"))
+    shares = F.ceil(F.col("count") * task_count(rows) / F.lit(total["rows"])).cast("int")
+    hot = F.broadcast(counts.select("hot_key", shares.alias("salts")).where("salts > 1"))
 
-def broadcast_if_small(rows: DataFrame, max_bytes: int = BROADCAST_BYTES) -> DataFrame:
-    """One side of a join, computed once and marked for the kind of join that its size allows."""
-    return _hinted(*_with_size(rows), max_bytes)
+    def salted(side: DataFrame, salt: Column) -> DataFrame:
+        return side.join(hot, fingerprint == F.col("hot_key"), "left").select(*side.columns, salt.alias("salt"))
 
+    salts = F.coalesce("salts", F.lit(1))
+    return salted(rows, F.spark_partition_id() % salts), salted(table, _every_salt(salts))
 
-def without(rows: DataFrame, keys: DataFrame, max_bytes: int = BROADCAST_BYTES) -> DataFrame:
-    """The rows that match none of ``keys``. A key with a null matches nothing."""
-    return rows.join(broadcast_if_small(keys, max_bytes), keys.columns, "left_anti").select(*rows.columns)
 
+def look_up(
+    rows: DataFrame, table: DataFrame, key: list[str], how: str = "inner", *, nulls_match: bool = False
+) -> DataFrame:
+    """Join rows with a table that has at most one row per key. ``how`` is inner, left, semi or anti."""
+    table, size = _with_size(table)
+    if size == 0:
+        table = table.limit(0)
+    elif size <= _broadcast_limit(rows):
+        table = F.broadcast(table)
+    else:
+        rows, table = _salt_hot_keys(rows, table, key)
+        table, key = table.hint("merge"), [*key, "salt"]
+    listed = {name: f"listed_{name}" for name in key}
+    equal = (lambda one, other: one.eqNullSafe(other)) if nulls_match else eq
+    same_key = reduce(and_, (equal(F.col(name), F.col(other)) for name, other in listed.items()))
+    return rows.join(table.withColumnsRenamed(listed), same_key, how).drop(*listed.values(), "salt")
 
-def wanted_rows(rows: DataFrame, verdicts: DataFrame, max_bytes: int = BROADCAST_BYTES) -> DataFrame:
-    """The rows whose key is ``wanted`` in ``verdicts``, which lists every key that occurs, nulls included.
 
-    A first load wants nearly all keys and a daily one nearly none, so the shorter list is used.
-    """
-    key = [name for name in verdicts.columns if name != "wanted"]
-    wanted, size = F.col("wanted"), _row_bytes(key)
-    verdicts, sizes = measured(verdicts, wanted=F.sum(F.when(wanted, size)), others=F.sum(F.when(~wanted, size)))
-    wanted_bytes, other_bytes = sizes["wanted"] or 0, sizes["others"] or 0
-    if wanted_bytes <= other_bytes:
-        return _join_on_all(rows, _hinted(verdicts.where(wanted).select(*key), wanted_bytes, max_bytes), "semi")
-    return _join_on_all(rows, _hinted(verdicts.where(~wanted).select(*key), other_bytes, max_bytes), "anti")
+def within(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows that match one of ``keys``, on its columns. A key with a null matches nothing."""
+    return look_up(rows, keys, keys.columns, "semi")
 
 
-def with_presence(rows: DataFrame, keys: DataFrame, name: str) -> DataFrame:
-    """Add whether each row matches one of ``keys``. Nulls match each other."""
-    matched = _join_on_all(rows, keys.distinct().withColumn(name, F.lit(True)), "left", but=name)
-    return matched.select(*rows.columns, F.isnotnull(name).alias(name))
+def without(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows that match none of ``keys``, on its columns. A key with a null matches nothing."""
+    return look_up(rows, keys, keys.columns, "anti")
 
 
-def fan_out(
-    rows: DataFrame, matches: DataFrame, key: list[str], spread_by: list[str], max_bytes: int = BROADCAST_BYTES
-) -> DataFrame:
+def fan_out(rows: DataFrame, matches: DataFrame, key: list[str], spread_by: list[str]) -> DataFrame:
     """An inner join on a key with few values, in which every row has many matches.
 
-    Adaptive execution sees no skew in such a join, as little data goes in. The rows are therefore dealt
-    over the tasks by ``spread_by``, and ``matches`` is broadcast to them or else copied once per salt.
+    Far more comes out of such a join than goes in, so the rows are first dealt over the tasks by
+    ``spread_by``. Where ``matches`` can't be broadcast, every key counts as hot.
     """
     matches, size = _with_size(matches)
-    if size <= max_bytes:
+    if size <= _broadcast_limit(rows):
         return spread(rows, *spread_by).join(F.broadcast(matches), key)
-    salted_key = [*key, "salt"]
-    salted = rows.withColumn("salt", F.pmod(F.hash(*spread_by), F.lit(SALTS)))
-    copies = matches.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
+    salts, salted_key = F.lit(min(task_count(rows), FAN_OUT_SALTS)), [*key, "salt"]
+    salted = rows.withColumn("salt", F.pmod(F.hash(*spread_by), salts))
+    copies = matches.withColumn("salt", _every_salt(salts))
     return spread(salted, *salted_key).join(spread(copies, *salted_key).hint("merge"), salted_key).drop("salt")

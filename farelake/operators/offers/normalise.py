@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from farelake.functions.clock import snapshot_clock
 from farelake.operators.airports import with_own_airports
 from farelake.operators.currency import with_euro_rate
+from farelake.operators.joins import within
 from farelake.operators.offers.answers import with_search
 from farelake.operators.offers.filters import offer_passes, with_leg_filters
 from farelake.operators.offers.formats import FORMATS, KNOWN_SITES
@@ -143,4 +144,4 @@ def winning_searches(searches: DataFrame, offers: DataFrame) -> DataFrame:
 
 def fares_of(offers: DataFrame, searches: DataFrame) -> DataFrame:
     """The kept offers of the given searches, which have every column of a fare."""
-    return offers.where("kept").join(searches.select("search_id"), "search_id", "left_semi")
+    return within(offers.where("kept"), searches.select("search_id"))

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from farelake.functions.arrays import bind, record
 from farelake.functions.documents import parse_document
 from farelake.functions.text import first_match
+from farelake.operators.joins import look_up
 from farelake.operators.offers import polled
 from farelake.operators.offers.formats import FORMATS, KNOWN_SITES
 from farelake.vocabulary import DIRECT_SITES, METERED_SITES
@@ -52,8 +53,8 @@ def classify(searches: DataFrame, responses: DataFrame, sites: tuple[str, ...] |
             poll=F.when(readable & site.isin(*polled.SITES), polled.poll(document)),
         )
 
-    matched = responses.join(searches.select("search_id", "site"), "search_id", "left")
-    wanted = matched if sites is None else matched.where(site.isin(*sites))
+    chosen = searches if sites is None else searches.where(site.isin(*sites))
+    wanted = look_up(responses, chosen.select("search_id", "site"), ["search_id"], "left" if sites is None else "inner")
     document = parse_document(F.when(F.col("http_status") == 200, F.col("body")))
     return wanted.select("*", F.inline(F.array(bind(document, first_look)))).withColumn("kind", _kind())
 

@@ -7,7 +7,7 @@ run within a block, and what earlier blocks contribute comes from a table of one
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from farelake.workspace import materialise
+from farelake.workspace import materialise, measured
 
 BLOCK = "order_block"
 SEQUENCE_BLOCK_BITS = 16
@@ -73,9 +73,16 @@ def with_preceding(
 
 
 def with_position(rows: DataFrame, order: list[Column | str], name: str, total: str | None = None) -> DataFrame:
-    """Number all rows from 1 in the given order. With ``total``, also add their count under that name."""
-    one = F.lit(1)
-    counted = with_preceding(
-        in_range_blocks(rows, order), [], order, sums={name: one}, totals={total: one} if total else None
+    """Number all rows from 1 in the given order. With ``total``, also add their count under that name.
+
+    After one distributed sort, each task numbers its own rows, and only needs an offset added.
+    """
+    numbered, count = measured(
+        rows.orderBy(*order).withColumns({BLOCK: F.spark_partition_id(), name: F.monotonically_increasing_id()}),
+        rows=F.count("*"),
     )
-    return counted.withColumn(name, F.col(name) + 1).drop(BLOCK)
+    # This table has one row per task.
+    blocks = numbered.groupBy(BLOCK).agg(F.count("*").alias("size"), F.max(name).alias("last"))
+    offsets = blocks.select(BLOCK, (F.sum("size").over(Window.orderBy(BLOCK)) - F.col("last")).alias("offset"))
+    placed = numbered.join(F.broadcast(offsets), BLOCK).withColumn(name, F.col(name) + F.col("offset"))
+    return placed.drop(BLOCK, "offset").withColumns({total: F.lit(count["rows"])} if total else {})

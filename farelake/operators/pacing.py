@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from farelake.operators.budget import COST_KEY, DEFAULT_SECONDS, PAUSE_SECONDS, TARGET_HOURS, default_cost
+from farelake.operators.joins import look_up
 from farelake.operators.ordering import in_sequence_blocks, with_preceding
 from farelake.workspace import measured
 
@@ -21,7 +22,7 @@ def pace_shards(
     searches don't need of that by their ``costs`` becomes the pause after each, within fixed limits.
     """
     work = (
-        shards.join(costs.select(*COST_KEY, "seconds"), COST_KEY, "left")
+        look_up(shards, costs.select(*COST_KEY, "seconds"), COST_KEY, "left")
         .groupBy("shard_index")
         .agg(
             F.count("*").alias("searches"),

@@ -99,10 +99,10 @@ def cheapest_in_dollars(fares: DataFrame, rates: DataFrame) -> DataFrame:
         F.count_if(priced & (currency == "EUR")).alias("euro_rows"),
         F.count_if(priced & ~currency.eqNullSafe("USD")).alias("foreign_rows"),
     )
-    # A trip has a few runs a day, so one shuffle by trip serves all the steps that follow.
-    by_trip = with_euro_rate(runs, rates).repartition(*TRIP)
-    newest = F.max("snapshot_datetime").over(Window.partitionBy(*ROUTE_DAY))
-    current = by_trip.withColumn("newest", newest).where(F.col("snapshot_datetime") == F.col("newest"))
+    figures = [name for name in runs.columns if name not in SEARCH_RUN]
+    newest = runs.groupBy(*ROUTE_DAY).agg(*(F.max_by(name, "snapshot_datetime").alias(name) for name in figures))
+    # A trip now has one row per site and day, so one shuffle by trip serves all the steps that follow.
+    current = with_euro_rate(newest, rates).repartition(*TRIP)
 
     rate, usd = F.col("usd_per_eur"), F.col("usd")
     daily = (

@@ -7,6 +7,7 @@ functions don't, so they also work for a day or site that holds a large share of
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from farelake.operators.joins import look_up
 from farelake.operators.ordering import BLOCK, in_value_blocks, with_preceding
 
 
@@ -44,5 +45,5 @@ def times_where(condition: Column) -> Column:
 
 def with_rank(rows: DataFrame, value: str, name: str) -> DataFrame:
     """Add 1 plus the number of rows with a lower value. Null counts as higher than all values."""
-    ranks = histogram(rows, [], value).select(F.col(value).alias("ranked"), (F.col("below") + 1).alias(name))
-    return rows.join(ranks, F.col(value).eqNullSafe(F.col("ranked"))).drop("ranked")
+    ranks = histogram(rows, [], value).select(value, (F.col("below") + 1).alias(name))
+    return look_up(rows, ranks, [value], nulls_match=True)

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from farelake.functions.text import first_match, is_blank, log_number, non_empty
+from farelake.operators.joins import look_up
 from farelake.operators.load import with_deadlines
 from farelake.schemas import LOG_KEY, RUN_LOG, conform
 from farelake.vocabulary import NOT_RUN, REFUSALS
@@ -144,7 +145,7 @@ def shard_verdicts(log: DataFrame, tolerated_failures: int = TOLERATED_FAILURES)
         first_refused_shard().alias("first_refused"), F.bool_and(F.col("verdict") == "ok").alias("run_ok")
     )
     tripped = (F.col("first_refused") < _shard_index()).eqNullSafe(True)
-    return shards.join(runs, RUN).select(*LOG_KEY, "verdict", tripped.alias("upstream_tripped"), "run_ok")
+    return look_up(shards, runs, RUN).select(*LOG_KEY, "verdict", tripped.alias("upstream_tripped"), "run_ok")
 
 
 def refusal_alerts(log: DataFrame) -> DataFrame:

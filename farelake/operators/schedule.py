@@ -21,6 +21,7 @@ from farelake.functions.clock import day_ordinal
 from farelake.operators.joins import fan_out
 from farelake.operators.routes import valid_routes
 from farelake.schemas import SEARCH_KEY, WINDOWS
+from farelake.workspace import materialise
 
 OWN_TIERS = -1
 SHAPE = ["weekday", "nights"]
@@ -41,8 +42,8 @@ class Schedule:
 
     @cached_property
     def routes(self) -> DataFrame:
-        """The cleaned, valid routes of the chosen sites."""
-        return valid_routes(self.listed_routes, self.sites)
+        """The cleaned, valid routes of the chosen sites, checked once however many plans use them."""
+        return materialise(valid_routes(self.listed_routes, self.sites))
 
     @cached_property
     def tiers(self) -> DataFrame:

@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from farelake.operators.ordering import in_value_blocks, with_position, with_preceding
+from farelake.operators.ordering import with_position
 from farelake.schemas import ROUTE, SEARCH_KEY, TRAVEL_DATES, WINDOWS
+from farelake.workspace import measured
 
 # Sites stop answering an address after a hundred-odd searches, so each shard stays well below that.
 SHARD_SIZE = 70
@@ -33,7 +34,7 @@ def with_shard_label(shards: DataFrame) -> DataFrame:
 
 
 def shard_matrix(shards: DataFrame) -> DataFrame:
-    """Each shard's size and how many searches follow it, which a collector needs to pace itself.
+    """Each dealt shard's size and how many searches follow it, which a collector needs to pace itself.
 
     A day without searches still has its one, empty, shard.
     """
@@ -43,13 +44,16 @@ def shard_matrix(shards: DataFrame) -> DataFrame:
         F.size(F.collect_set(F.struct(*ROUTE))).cast("bigint").alias("routes"),
         F.count_if(~F.col("nonstop_only")).alias("connecting"),
     )
-    from_last = in_value_blocks(sizes.withColumn("from_last", -F.col("shard_index")), "from_last")
-    matrix = with_preceding(from_last, [], ["from_last"], sums={"searches_after": F.col("searches")})
-    counts = ["searches", "routes", "connecting", "searches_after"]
-    idle_day = shards.groupBy().count().where("count = 0")
-    empty_shard = idle_day.selectExpr("0 AS shard_index", "1 AS shard_count", *(f"0L AS {name}" for name in counts))
-    all_shards = empty_shard.unionByName(matrix.select(*empty_shard.columns))
-    return with_shard_label(all_shards).select("shard_index", "shard", *counts)
+    sizes, day = measured(sizes, searches=F.coalesce(F.sum("searches"), F.lit(0)), shards=F.count("*"))
+    if day["shards"] == 0:
+        sizes = shards.sparkSession.createDataFrame([(0, 1, 0, 0, 0)], sizes.schema)
+    # Dealing gives every shard the same number of searches, and the first few one more.
+    each, larger_shards = divmod(day["searches"], day["shards"] or 1)
+    dealt = F.col("shard_index").cast("bigint") + 1
+    searches_after = each * (F.col("shard_count") - dealt) + F.greatest(larger_shards - dealt, F.lit(0))
+    return with_shard_label(sizes).select(
+        "shard_index", "shard", "searches", "routes", "connecting", searches_after.alias("searches_after")
+    )
 
 
 def searches_per_route(due: DataFrame) -> DataFrame:

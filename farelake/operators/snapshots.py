@@ -3,41 +3,43 @@
 A *route-day* is one site's search for one trip on one snapshot date. Searching it again that day makes
 another *run*, told apart by ``snapshot_datetime``. Equal rows within a run are real listings and all stay.
 
-Runs are chosen on a table of one row per run and joined back, not by a window over the fares. Few runs are
-ever superseded, so the wide fare rows usually need no shuffle, and a very large route-day never meets in one
-task.
+Runs are chosen by an aggregate that is looked up, not by a window over the fares. Few route-days are ever
+searched twice, so that table is short and the wide fare rows usually need no shuffle.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from farelake.operators.days import on_days
-from farelake.operators.joins import wanted_rows, with_presence, without
+from farelake.operators.joins import look_up, without
 from farelake.operators.prices import least_price_where
-from farelake.schemas import ROUTE_DAY, SEARCH_RUN, conform
+from farelake.schemas import ROUTE_DAY, conform
 from farelake.workspace import measured
 
 
-def _runs(fares: DataFrame) -> DataFrame:
-    """The distinct runs of some fares, with whether each ``is_newest`` of its route-day."""
-    newest = F.max("snapshot_datetime").over(Window.partitionBy(*ROUTE_DAY))
-    return fares.select(*SEARCH_RUN).distinct().withColumn("is_newest", F.col("snapshot_datetime") == newest)
+def _run_times(fares: DataFrame) -> DataFrame:
+    newest = F.max("snapshot_datetime")
+    return fares.groupBy(*ROUTE_DAY).agg(newest.alias("newest"), (F.min("snapshot_datetime") < newest).alias("rerun"))
 
 
-def superseded(fares: DataFrame) -> DataFrame:
-    """The keys of the runs that a newer run of their route-day replaces."""
-    return _runs(fares).where(~F.col("is_newest")).drop("is_newest")
+def reruns(fares: DataFrame) -> DataFrame:
+    """The route-days that have several runs, each with the time of the ``newest``."""
+    return _run_times(fares).where("rerun").drop("rerun")
 
 
-def newest_runs(fares: DataFrame) -> DataFrame:
-    """The fares of each route-day's newest run."""
-    return without(fares, superseded(fares))
+def mark_newest(fares: DataFrame, rerun_days: DataFrame) -> DataFrame:
+    """Add whether each fare ``is_newest``, given the ``reruns`` of these fares or of a table with more."""
+    is_newest = F.coalesce(F.col("snapshot_datetime") == F.col("newest"), F.lit(True))
+    return look_up(fares, rerun_days, ROUTE_DAY, "left").withColumn("is_newest", is_newest).drop("newest")
 
 
 def replace_route_days(fares: DataFrame, incoming: DataFrame) -> DataFrame:
-    """A fare table after ``incoming`` has replaced the route-days it has, whatever their times."""
+    """A fare table after ``incoming`` has replaced the route-days it has, whatever their times.
+
+    The incoming rows are gathered by day, so a table that lay by day still does and can be written as it is.
+    """
     kept = without(fares, incoming.select(*ROUTE_DAY).distinct())
-    return kept.unionByName(conform(incoming, fares.schema))
+    return kept.unionByName(conform(incoming, fares.schema).hint("rebalance", "snapshot_date"))
 
 
 def without_stored_keyless_rows(incoming: DataFrame, stored: DataFrame) -> DataFrame:
@@ -52,14 +54,20 @@ def without_stored_keyless_rows(incoming: DataFrame, stored: DataFrame) -> DataF
 def runs_to_pull(published: DataFrame, local: DataFrame) -> DataFrame:
     """The newest published run of each route-day that the local table lacks.
 
-    Of the days that the local table already has in full, only the key columns are read.
+    Of the days that the local table already has in full, only the key columns are read. On the others,
+    only the route-days that aren't wanted whole need looking up.
     """
-    runs = with_presence(_runs(published), local.select(*ROUTE_DAY), "known")
-    verdicts, lacking = measured(
-        runs.select(*SEARCH_RUN, (F.col("is_newest") & ~F.col("known")).alias("wanted")),
-        days=F.collect_set(F.when(F.col("wanted"), F.col("snapshot_date"))),
+    known = F.col("local_rows") > 0
+    route_days, lacking = measured(
+        with_rows_in(_run_times(published), local, "local_rows"),
+        days=F.collect_set(F.when(~known, F.col("snapshot_date"))),
+    )
+    exceptions = on_days(route_days, lacking["days"]).where(known | F.col("rerun"))
+    return (
+        look_up(on_days(published, lacking["days"]), exceptions, ROUTE_DAY, "left", nulls_match=True)
+        .where(known.isNull() | (~known & (F.col("snapshot_datetime") == F.col("newest"))))
+        .select(*published.columns)
     )
-    return wanted_rows(on_days(published, lacking["days"]), on_days(verdicts, lacking["days"]))
 
 
 def route_day_totals(fares: DataFrame, *more: Column, by: tuple[str, ...] = ()) -> DataFrame:
@@ -72,22 +80,16 @@ def route_day_totals(fares: DataFrame, *more: Column, by: tuple[str, ...] = ())
     )
 
 
-def compaction_totals(fares: DataFrame) -> DataFrame:
-    """Per route-day, the rows and least price of its newest run beside those of the runs before it."""
-    runs = fares.groupBy(*SEARCH_RUN).agg(F.count("*").alias("rows"), F.min("price").alias("price"))
-    newest = F.max("snapshot_datetime")
-    kept, rows = F.col("kept"), F.col("rows")
-    return (
-        runs.withColumn("kept", F.col("snapshot_datetime") == newest.over(Window.partitionBy(*ROUTE_DAY)))
-        .groupBy(*ROUTE_DAY)
-        .agg(
-            F.count("*").alias("runs"),
-            newest.alias("newest"),
-            F.sum(F.when(kept, rows).otherwise(0)).alias("rows_kept"),
-            F.sum(F.when(~kept, rows).otherwise(0)).alias("rows_superseded"),
-            least_price_where(kept).alias("cheapest_kept"),
-            least_price_where(~kept).alias("cheapest_superseded"),
-        )
+def compaction_totals(marked: DataFrame) -> DataFrame:
+    """Per route-day of ``mark_newest``, the rows and least price of its newest run and of the runs before."""
+    kept = F.col("is_newest")
+    return marked.groupBy(*ROUTE_DAY).agg(
+        F.count_distinct("snapshot_datetime").alias("runs"),
+        F.max("snapshot_datetime").alias("newest"),
+        F.count_if(kept).alias("rows_kept"),
+        F.count_if(~kept).alias("rows_superseded"),
+        least_price_where(kept).alias("cheapest_kept"),
+        least_price_where(~kept).alias("cheapest_superseded"),
     )
 
 

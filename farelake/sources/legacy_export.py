@@ -16,6 +16,7 @@ from farelake.functions.text import (
     strict_number,
 )
 from farelake.operators.evaluation import computed_once, spread
+from farelake.operators.joins import look_up
 from farelake.schemas import CLOCK, DATE, DOUBLE, FARES, FLAG, INT, ROUTE_DAY
 
 COLUMNS = [name for name in FARES.names if not name.startswith("snapshot_")]
@@ -71,5 +72,5 @@ def last_file_wins(fares: DataFrame) -> DataFrame:
     A route-day with a null matches nothing, so such rows of all files stay.
     """
     last = fares.groupBy(*ROUTE_DAY).agg(F.max("file_id").alias("last_file"))
-    marked = fares.join(last, ROUTE_DAY, "left")
+    marked = look_up(fares, last, ROUTE_DAY, "left")
     return marked.where(F.col("last_file").isNull() | (F.col("last_file") == F.col("file_id"))).drop("last_file")

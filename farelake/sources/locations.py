@@ -12,6 +12,11 @@ GLOB_CHARACTERS = "\\*?[]{}"
 PARALLEL_MOVES = 32
 
 
+def literal_pattern(path: str) -> str:
+    """A glob pattern that matches this path alone. Spark's readers take every path for a pattern."""
+    return "".join(f"\\{char}" if char in GLOB_CHARACTERS else char for char in path)
+
+
 class Location:
     """A folder or file. Its methods take paths relative to it, and none of them deletes anything."""
 
@@ -48,8 +53,7 @@ class Location:
 
     def pattern(self, relative: str = "") -> str:
         """A glob pattern below the location, in which the location's own name is taken literally."""
-        literal = "".join(f"\\{char}" if char in GLOB_CHARACTERS else char for char in self.url)
-        return f"{literal}/{relative}".rstrip("/")
+        return f"{literal_pattern(self.url)}/{relative}".rstrip("/")
 
     def glob(self, pattern: str) -> list[str]:
         """The relative paths that match a pattern, in name order."""

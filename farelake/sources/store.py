@@ -13,7 +13,7 @@ import json
 import uuid
 from collections.abc import Callable, Iterable
 from datetime import date
-from urllib.parse import quote
+from urllib.parse import quote, unquote
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -21,9 +21,10 @@ from pyspark.sql.types import StructType
 
 from farelake.errors import InputError
 from farelake.operators.days import days_of
-from farelake.operators.joins import broadcast_if_small, without
+from farelake.operators.joins import without
 from farelake.schemas import conform, no_rows
-from farelake.sources.locations import Location
+from farelake.sources.locations import Location, literal_pattern
+from farelake.workspace import materialise
 
 DAY = "snapshot_date"
 FILE = "stored_in"
@@ -68,7 +69,7 @@ class Store:
 
     def read_files(self, urls: list[str]) -> DataFrame:
         """The rows of some stored files, given as Spark names them in ``_metadata.file_path``."""
-        return self._scan(None).where(F.col(FILE).isin(urls)).drop(FILE)
+        return self._load([literal_pattern(unquote(url)) for url in urls]).drop(FILE)
 
     def is_empty(self) -> bool:
         """Whether nothing has been stored yet."""
@@ -110,12 +111,11 @@ class Store:
         self.recover()
         if self.is_empty() or self.has_applied(name):
             return self.append(rows, name)
-        outgoing, key = broadcast_if_small(outgoing_keys), outgoing_keys.columns
-        stored = self._scan_days_of(outgoing)
-        touched = stored.select(FILE, *key).distinct().join(outgoing, key, "left_semi")
+        outgoing, key = materialise(outgoing_keys), outgoing_keys.columns
+        touched = self._scan_days_of(outgoing).select(FILE, *key).distinct().join(outgoing, key, "left_semi")
         urls = [row[FILE] for row in touched.select(FILE).distinct().collect()]
         if urls:
-            survivors = stored.where(F.col(FILE).isin(urls)).drop(FILE).join(outgoing, key, "left_anti")
+            survivors = without(self.read_files(urls), outgoing)
             rows = conform(rows, self.schema).unionByName(survivors)
         return self._change(rows, lambda staged: [self.location.relative(url) for url in urls], name)
 
@@ -188,18 +188,22 @@ class Store:
 
     def _scan(self, days: Iterable[date] | None) -> DataFrame:
         folders = [""] if days is None else [f"{DAY}={day}" for day in days]
-        rows = self._load("", folders)
+
+        def below(base: str) -> DataFrame:
+            present = filter(self.location.exists, (base + folder for folder in folders))
+            return self._load([self.location.pattern(folder) for folder in present], base)
+
+        rows = below("")
         for change in self._pending().values():
-            staged = self._load(f"_staged/{change['id']}/", folders)
+            staged = below(f"_staged/{change['id']}/")
             replaced = F.col(FILE).isin([self.location.encoded(file) for file in change["replaces"]])
             rows = rows.where(~replaced).unionByName(staged)
         return rows
 
-    def _load(self, base: str, folders: list[str]) -> DataFrame:
-        paths = [self.location.pattern(base + name) for name in folders if self.location.exists(base + name)]
+    def _load(self, paths: list[str], base: str = "") -> DataFrame:
         if not paths:
             return no_rows(self.spark, self.schema).withColumn(FILE, F.lit(""))
-        options = {} if folders == [""] else {"basePath": f"{self.location.url}/{base}"}
+        options = {} if self.location.is_file() else {"basePath": f"{self.location.url}/{base}"}
         rows = self.spark.read.load(paths, self.form, self.schema, **FORMAT_OPTIONS[self.form], **options)
         return rows.selectExpr(*(f"`{name}`" for name in self.schema.names), f"_metadata.file_path AS {FILE}")
 

@@ -6,10 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from farelake.operators.joins import without
 from farelake.operators.offers.normalise import Capture, fares_of, latest_searches, normalise, winning_searches
 from farelake.operators.prices import trip_price_board
-from farelake.operators.snapshots import superseded
+from farelake.operators.snapshots import mark_newest, reruns
 from farelake.schemas import CLOCK, FARES, LONG, ROUTE_DAY, SEARCH_RUN, SEARCHES, TRIP, table
 from farelake.sources.fare_store import FareStore
 from farelake.sources.locations import check_paths
@@ -72,9 +71,11 @@ def ingest_snapshots(spark: SparkSession, source: str, store: str, state: str, p
     def save(keys: DataFrame, name: str) -> None:
         fares.recover()
         runs, seen = measured(keys.distinct(), files=F.collect_set("file"), days=F.collect_set("snapshot_date"))
-        outdated = materialise(superseded(runs.drop("file").union(fares.read(seen["days"]).select(*SEARCH_RUN))))
-        arrived = FareStore(spark, source).read_files(seen["files"])
-        fares.exchange(outdated, without(arrived, outdated), name)
+        stored = fares.read(seen["days"]).select(*SEARCH_RUN)
+        contested = materialise(reruns(runs.drop("file").union(stored)))
+        outdated = stored.distinct().join(contested, ROUTE_DAY).where("snapshot_datetime < newest")
+        arrived = mark_newest(FareStore(spark, source).read_files(seen["files"]), contested)
+        fares.exchange(outdated.select(*SEARCH_RUN), arrived.where("is_newest"), name)
 
     return start(arriving_keys(spark, source, FARES, SEARCH_RUN, pace), save, state, pace)
 

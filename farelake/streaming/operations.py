@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from farelake.operators.breaker import BREAKER_AFTER, breaker_states
+from farelake.operators.joins import within
 from farelake.operators.load import LoadLimits, cooldowns
 from farelake.operators.run_log import OUTCOME_COUNTS, refusal_alerts
 from farelake.schemas import LOG_KEY, LONG, RECORD_KEY, RUN_LOG, RUNS, SEARCH_RECORDS, SHARD_RUN, TEXT, table
@@ -48,7 +49,7 @@ def watch_breakers(
     def save(batch: DataFrame, name: str) -> None:
         outcomes.append(batch, name)
         touched = batch.select(*SHARD_RUN).distinct()
-        states = breaker_states(outcomes.read_days_of(batch).join(touched, SHARD_RUN, "left_semi"), breaker_after)
+        states = breaker_states(within(outcomes.read_days_of(batch), touched), breaker_after)
         Store(spark, board, states.schema, by_day=False).exchange(touched, states, name)
 
     return start(arriving(spark, source, SEARCH_RECORDS, pace).select(*OUTCOMES.names), save, state, pace)

@@ -5,10 +5,15 @@ from pathlib import Path
 
 import pytest
 
+from farelake.operators.joins import BROADCAST_SETTING
 from farelake.session import local_session
 
-# Plans small tables like large ones: no automatic broadcasts, and no merging of small partitions.
-AS_IF_LARGE = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+# Plans small tables like large ones: nothing is small enough to broadcast, and partitions aren't merged.
+AS_IF_LARGE = {
+    BROADCAST_SETTING: "1",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+}
 
 
 @pytest.fixture(scope="session")

@@ -78,8 +78,8 @@ def test_an_older_log_is_taken_over_and_gates_its_runs(farelake, tmp_path):
     (tmp_path / "summaries").mkdir()
     assert farelake("run-log", tmp_path / "summaries", log, tmp_path / "rejects", "--seed", old_log)[0] == 0
 
-    assert [farelake("judge-run", log, name)[0] for name in (7, 8, "unlogged")] == [0, 1, 1]
-    assert farelake("judge-run", log, 7, "--tolerate-failures", 1)[0] == 1
+    assert [farelake("check-run", log, name)[0] for name in (7, 8, "unlogged")] == [0, 1, 1]
+    assert farelake("check-run", log, 7, "--tolerate-failures", 1)[0] == 1
     assert [farelake("admit-shard", log, 8, index)[0] for index in (9, 10)] == [0, 1]
 
 

@@ -6,10 +6,9 @@ import statistics
 import pytest
 from pyspark.sql import functions as F
 
-from farelake.operators.joins import fan_out, wanted_rows, without
 from farelake.operators.ordering import BLOCK, in_range_blocks, in_sequence_blocks, with_position, with_preceding
 from farelake.operators.quantiles import histogram, quantile, with_rank
-from farelake.schemas import DOUBLE, FLAG, LONG, TEXT, table
+from farelake.schemas import DOUBLE, LONG, TEXT, table
 from tests.builders import column, frame
 
 pytestmark = pytest.mark.usefixtures("as_if_large")
@@ -57,31 +56,3 @@ def test_quantiles_and_ranks_are_exact_at_any_magnitude(spark):
     assert list(found) == pytest.approx(statistics.quantiles(values, n=20, method="inclusive"))
     ranks = dict(with_rank(rows, "value", "rank").collect())
     assert ranks == {value: 1 + sorted(values).index(value) for value in values} | {None: 501}
-
-
-@pytest.mark.parametrize(("max_bytes", "join"), [(10**6, "BroadcastHashJoin"), (1, "SortMergeJoin")])
-def test_keys_are_broadcast_only_within_the_size_limit(spark, capsys, max_bytes, join):
-    rows = frame(spark, [{"key": key} for key in ("a", "a", "b", None)], table(key=TEXT))
-    kept = without(rows, rows.where("key IS DISTINCT FROM 'a'"), max_bytes)
-    kept.explain()
-    assert join in capsys.readouterr().out
-    assert column(kept, "key") == ["a", "a", None]
-
-
-@pytest.mark.parametrize("wanted", [[], [None], ["a"], ["a", "b", "c"], ["b", "c", None], ["a", "b", "c", None]])
-def test_wanted_rows_are_the_same_from_either_list(spark, wanted):
-    keys = ["a", "b", "c", None]
-    rows = frame(spark, [{"key": key} for key in keys], table(key=TEXT))
-    verdicts = frame(spark, [{"key": key, "wanted": key in wanted} for key in keys], table(key=TEXT, wanted=FLAG))
-    assert column(wanted_rows(rows, verdicts), "key") == wanted
-
-
-@pytest.mark.parametrize(("max_bytes", "join"), [(10**6, "BroadcastHashJoin"), (1, "SortMergeJoin")])
-def test_one_key_fans_out_over_all_tasks_with_or_without_a_broadcast(spark, capsys, max_bytes, join):
-    rows = spark.range(800, numPartitions=1).withColumn("key", F.when(F.col("id") > 0, "hot"))
-    matches = frame(spark, [{"key": key} for key in ("hot", "hot", "other", None)], table(key=TEXT))
-    joined = fan_out(rows, matches, ["key"], ["id"], max_bytes)
-    joined.explain()
-    assert join in capsys.readouterr().out
-    assert column(joined, "id") == sorted([*range(1, 800)] * 2)
-    assert max(column(joined.groupBy(F.spark_partition_id()).count(), "count")) < 400

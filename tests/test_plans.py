@@ -11,7 +11,17 @@ from farelake.workspace import shared_folder
 
 
 @pytest.fixture
-def plan_of(spark, data_root, capsys):
+def plan_of(spark, data_root, capsys, monkeypatch):
+    """The plan of a query's result, after those of all that it checkpoints on the way."""
+    frame_class = type(spark.range(0))
+    checkpoint = frame_class.checkpoint
+
+    def explained_checkpoint(rows):
+        rows.explain("formatted")
+        return checkpoint(rows)
+
+    monkeypatch.setattr(frame_class, "checkpoint", explained_checkpoint)
+
     def explain(name: str) -> str:
         QUERIES[name](spark, str(data_root / "sf0.001")).explain("formatted")
         return capsys.readouterr().out
@@ -38,7 +48,8 @@ def test_fares_are_scanned_once(plan_of, name):
 
 def test_filters_reach_the_scan(plan_of):
     assert "EqualTo(cabin_class,Economy)" in plan_of("cheapest_variants")
-    assert "EqualTo(site,combo)" in plan_of("offers_combo")
+    combo = plan_of("offers_combo")
+    assert "EqualTo(site,combo)" in combo and "EqualTo(request_kind,main)" in combo
 
 
 @pytest.mark.parametrize("name", ["cheapest_trips", "missing_searches_report"])

@@ -52,7 +52,7 @@ def without_last_commit(state: Path, copy: Path) -> Path:
 def test_shuffled_batches_with_a_failure_and_a_replay(spark, tmp_path, data_root, stream, table, read, statement):
     rows = pq.read_table(data_root / "sf0.001" / f"{table}.parquet")
     order = random.Random(2).sample(range(len(rows)), len(rows))
-    source, output, state = tmp_path / "source", str(tmp_path / "output"), tmp_path / "state"
+    source, output, state = tmp_path / "source + 100% é", str(tmp_path / "output"), tmp_path / "state"
     source.mkdir()
 
     def arrive(*parts: int) -> None:
