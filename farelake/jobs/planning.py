@@ -1,8 +1,9 @@
 """Jobs that look ahead: a day's work list, what is left of it, and a year's load."""
 
 from datetime import date
+from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farelake.errors import InputError
@@ -11,10 +12,11 @@ from farelake.operators import budget as budgeting
 from farelake.operators.coverage import due_with_progress
 from farelake.operators.days import days_of
 from farelake.operators.load import LoadLimits
+from farelake.operators.pacing import pace_shards
 from farelake.operators.routes import rejected_routes
 from farelake.operators.schedule import Schedule, calendar, due_searches
-from farelake.operators.shards import SHARD_SIZE, deal_shards, in_run_order, with_shard_label
-from farelake.schemas import SEARCH_RECORDS, no_rows
+from farelake.operators.shards import SHARD_SIZE, deal_shards, in_run_order, shard_matrix, with_shard_label
+from farelake.schemas import ROUTE, SEARCH_RECORDS, no_rows
 from farelake.sources.locations import check_paths
 from farelake.sources.published import read_fares, read_records
 from farelake.sources.store import save_table, set_aside
@@ -30,6 +32,15 @@ def _set_invalid_routes_aside(schedule: Schedule, output: str) -> int:
     return set_aside(rejected_routes(schedule.listed_routes), f"{output}/rejected_routes")
 
 
+def _check_shard_size(shard_size: int) -> None:
+    if shard_size < 1:
+        raise InputError("a shard must hold at least 1 search")
+
+
+def _costs(spark: SparkSession, records: str | None) -> DataFrame:
+    return budgeting.search_costs(no_rows(spark, SEARCH_RECORDS) if records is None else read_records(spark, records))
+
+
 def plan_day(
     schedule: Schedule,
     day: date,
@@ -43,12 +54,11 @@ def plan_day(
     ``shard`` keeps one shard, given as (index, count). ``limit`` keeps each shard's first few searches,
     for a smoke test.
     """
-    spark = schedule.listed_routes.sparkSession
+    spark = schedule.spark
     check_paths(spark, [], [output])
     _check_level(schedule)
+    _check_shard_size(shard_size)
     index, count = shard or (None, None)
-    if shard_size < 1:
-        raise InputError("a shard must hold at least 1 search")
     if shard is not None and not 0 <= index < count:
         raise InputError(f"there is no shard {index} among {count}; indexes count from 0")
 
@@ -65,12 +75,35 @@ def plan_day(
     return finished("plan", work_list, searches=searches, shards=shards or count or 1, routes_rejected=rejected)
 
 
+def plan_timetable(
+    schedule: Schedule,
+    day: date,
+    output: str,
+    shard_size: int = SHARD_SIZE,
+    records: str | None = None,
+    target_hours: float = budgeting.TARGET_HOURS,
+) -> JobResult:
+    """Write the size, pause, start and end of each of a day's shards as JSON, for a scheduler to launch them.
+
+    Costs are calibrated from the search ``records``, if given. No row names a route.
+    """
+    spark = schedule.spark
+    check_paths(spark, [records], [output])
+    _check_level(schedule)
+    _check_shard_size(shard_size)
+    shards = deal_shards(due_searches(schedule, calendar(spark, day)), shard_size)
+    paced = pace_shards(shards, _costs(spark, records), target_hours)
+    timetable = save_table(shard_matrix(shards).join(paced.drop("searches"), "shard_index", "left"), output, "json")
+    figures = timetable.agg(F.count("*").alias("shards"), (F.max("ends_at") / 3600).alias("hours")).first()
+    return finished("timetable", timetable, **figures.asDict())
+
+
 def resume_day(schedule: Schedule, fares: str, output: str, day: date | None = None) -> JobResult:
     """Write the searches due on a day that have no fares yet to ``output/work_list``.
 
     The day defaults to the latest in the fare table. Searches that failed or found nothing come back.
     """
-    spark = schedule.listed_routes.sparkSession
+    spark = schedule.spark
     check_paths(spark, [fares], [output])
     _check_level(schedule)
     rows = read_fares(spark, fares)
@@ -95,14 +128,34 @@ def budget(
     Costs are calibrated from the search ``records``, if given. The result is not ok if any day has more
     than ``limit`` searches.
     """
-    spark = schedule.listed_routes.sparkSession
+    spark = schedule.spark
     check_paths(spark, [records], [output])
     _check_level(schedule)
-    costs = budgeting.search_costs(no_rows(spark, SEARCH_RECORDS) if records is None else read_records(spark, records))
-    load = budgeting.daily_load(schedule, calendar(spark, start, days), costs, target_hours)
+    load = budgeting.daily_load(schedule, calendar(spark, start, days), _costs(spark, records), target_hours)
     daily, rejected = side_by_side(
         spark, lambda: save_table(load, f"{output}/daily_load"), lambda: _set_invalid_routes_aside(schedule, output)
     )
     summary = budgeting.load_summary(daily, limit, limits.searches_per_hour)
     figures = summary.first()
     return finished("budget", summary, ok=figures.within_limit, routes_rejected=rejected, **figures.asDict())
+
+
+def break_down_load(schedule: Schedule, start: date, output: str, days: int = 365) -> JobResult:
+    """Write where a schedule's load comes from, to see what to trim when it is over budget.
+
+    ``output/worst_day`` splits the busiest day by route and tier, ``output/levels`` compares the ramp
+    levels, and ``output/weekdays`` shows whether trips are searched on all days of the week.
+    """
+    spark = schedule.spark
+    check_paths(spark, [], [output])
+    _check_level(schedule)
+    period = calendar(spark, start, days)
+    tables = {
+        "worst_day": budgeting.worst_day_split(schedule, period),
+        "levels": budgeting.load_by_level(schedule, period),
+        "weekdays": budgeting.weekday_spread(schedule, period),
+    }
+    saves = (partial(save_table, rows, f"{output}/{name}") for name, rows in tables.items())
+    worst_day, _, weekdays = side_by_side(spark, *saves)
+    all_routes = weekdays.where(F.col("origin").isNull()).drop(*ROUTE).first()
+    return finished("load breakdown", worst_day, **all_routes.asDict())

@@ -71,11 +71,15 @@ def track(
     was blocked, had more than ``tolerated_failures`` failed searches, or ``breaker_after`` in a row.
     """
     check_paths(spark, [*capture_paths(capture_dir), seed], [store, published])
+    fare_store, snapshots = FareStore(spark, store), published_fares(spark, published)
+    for target in (fare_store, snapshots, published_records(spark, published)):
+        target.check_layout()
+
     fares, winners, records = _digest(read_capture(spark, capture_dir))
     totals, *_ = side_by_side(
         spark,
         lambda: _publish_summaries(_publish_records(records, published), published, tolerated_failures, breaker_after),
-        lambda: FareStore(spark, store).save(fares, seed=read_fares(spark, seed) if seed else None),
-        lambda: published_fares(spark, published).add_missing(fares, SEARCH_RUN),
+        lambda: fare_store.save(fares, seed=read_fares(spark, seed) if seed else None),
+        lambda: snapshots.add_missing(fares, SEARCH_RUN),
     )
     return finished("track", winners, ok=totals["troubled_shards"] == 0, **totals)

@@ -22,8 +22,7 @@ TOLERATED_ONE_IN = 20
 
 def due_on(schedule: Schedule, days: list[date]) -> DataFrame:
     """The searches due on some days, each under the ``snapshot_date`` that its fares get."""
-    search_dates = calendar_of(schedule.listed_routes.sparkSession, days)
-    return due_searches(schedule, search_dates).withColumnRenamed("search_date", "snapshot_date")
+    return due_searches(schedule, calendar_of(schedule.spark, days)).withColumnRenamed("search_date", "snapshot_date")
 
 
 def audited_days(days: list[date], last: int | None = AUDITED_DAYS, since: date | None = None) -> list[date]:

@@ -40,6 +40,11 @@ class Schedule:
     sites: tuple[str, ...] | None = None
     level: str | None = None
 
+    @property
+    def spark(self) -> SparkSession:
+        """The session that the tables belong to."""
+        return self.listed_routes.sparkSession
+
     @cached_property
     def routes(self) -> DataFrame:
         """The cleaned, valid routes of the chosen sites, checked once however many plans use them."""

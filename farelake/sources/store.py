@@ -79,6 +79,11 @@ class Store:
         """Whether files lie outside the day folders. Spark would overlook them once such folders exist."""
         return self.by_day and bool(self._files(""))
 
+    def check_layout(self) -> None:
+        """Refuse a table that has to be migrated before rows can be added to it."""
+        if self.has_undated_files():
+            raise InputError(f"{self.location.url} isn't laid out by day; migrate it first")
+
     def has_applied(self, name: str | None) -> bool:
         """Whether the change of this name has been committed."""
         return name is not None and any(
@@ -136,8 +141,7 @@ class Store:
             self.location.move(note, note.replace("_pending", "_applied", 1))
 
     def _change(self, rows: DataFrame, replaced_files: ReplacedFiles, name: str | None = None) -> int:
-        if self.has_undated_files():
-            raise InputError(f"{self.location.url} isn't laid out by day; migrate it first")
+        self.check_layout()
         return self._commit(rows, replaced_files, name)
 
     def _commit(self, rows: DataFrame, replaced_files: ReplacedFiles, name: str | None) -> int:

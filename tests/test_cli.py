@@ -7,7 +7,20 @@ import pytest
 
 from farelake.cli import COMMANDS, main
 from farelake.schemas import RUNS
-from tests.builders import combo_body, response, run, search, search_record, write_rows, write_tables
+from tests.builders import (
+    DAY,
+    column,
+    combo_body,
+    fare,
+    response,
+    route,
+    run,
+    search,
+    search_record,
+    tier,
+    write_rows,
+    write_tables,
+)
 
 EXAMPLES = Path(__file__).parents[1] / "examples"
 SPEC = EXAMPLES / "spec.json"
@@ -46,6 +59,18 @@ def test_planning_from_the_examples(farelake, spark, tmp_path):
     assert (status, load["worst_searches"], load["cap_hours"]) == (1, plan["searches"], plan["searches"] / 20)
 
 
+def test_a_timetable_and_a_breakdown_of_a_small_schedule(farelake, spark, tmp_path):
+    tables = write_tables(tmp_path / "tables", routes=[route(1)], tiers=[tier(1, 21, 1)], fares=[fare()])
+    schedule = ("--tables", tables, "--day", DAY)
+    status, report = farelake("timetable", tmp_path / "shards", *schedule, "--shard-size", 2, "--target-hours", 0.25)
+    assert (status, report["shards"], report["hours"]) == (0, 2, pytest.approx(0.25))
+    assert column(spark.read.json(str(tmp_path / "shards")), "pause_seconds") == pytest.approx([270, 270])
+
+    assert farelake("breakdown", tmp_path / "load", *schedule, "--days", 7)[1]["all_weekdays"] == 2
+    assert column(spark.read.parquet(str(tmp_path / "load" / "worst_day")), "label") == ["<= 21d every 1d", "AAA-BBB"]
+    assert farelake("coverage", f"{tables}/fares.parquet", tmp_path / "missing", "--tables", tables)[1]["missing"] == 3
+
+
 def test_load_status_uses_the_limits_of_the_spec(farelake, spark, tmp_path):
     runs = write_rows(tmp_path / "runs.parquet", [run(number) for number in range(6)], RUNS)
     assert farelake("load-status", runs, tmp_path / "state", "--spec", SPEC)[0] == 0
