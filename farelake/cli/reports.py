@@ -1,9 +1,11 @@
 """Commands that check the data or ask questions of it, and never change it."""
 
 from argparse import Namespace
+from collections.abc import Callable
 from datetime import date
 from pathlib import Path
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from farelake.cli.arguments import DAY, FARES, OUTPUT, SCHEDULE, chosen_schedule, command, option
@@ -24,8 +26,15 @@ RESULT = (
 )
 
 
+def _typed_sql(run: Callable[[str], DataFrame], text: str) -> DataFrame:
+    try:
+        return run(text)
+    except AnalysisException as error:
+        raise InputError(error.getMessage().strip()) from error
+
+
 def _answer(name: str, rows: DataFrame, args: Namespace) -> JobResult:
-    rows = rows.where(args.where)
+    rows = _typed_sql(rows.where, args.where)
     if args.output:
         rows = save_table(rows, args.output, args.format)
     return finished(name, rows, rows=rows.count())
@@ -79,7 +88,7 @@ def _sql(spark: SparkSession, args: Namespace) -> JobResult:
     """Run a query of your own."""
     check_paths(spark, [args.data], [args.output])
     register_views(spark, args.data)
-    return _answer("sql", spark.sql(args.statement), args)
+    return _answer("sql", _typed_sql(spark.sql, args.statement), args)
 
 
 COMMANDS = (_audit, _coverage, _query, _sql)

@@ -3,3 +3,7 @@
 
 class InputError(ValueError):
     """A path, setting or input file can't be used. Raised before a job changes anything."""
+
+
+class ConcurrentChangeError(RuntimeError):
+    """Another job replaced files that a change was based on. The change has not been made."""

@@ -1,7 +1,7 @@
 """Estimates learned from the history: next week's fares, and how long a search will take.
 
-Both hold out the last week. They learn only from what came before it and return their estimates for it
-beside what really happened, so the reported error is one the model hasn't seen.
+``price_outlook`` and ``search_seconds`` hold out the last week. They learn only from what came before it and
+return their estimates for it beside what really happened, so their error is one the model hasn't seen.
 """
 
 from pyspark.ml.feature import VectorAssembler
@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from farelake.functions.money import is_plausible
 from farelake.operators.budget import DEFAULT_SECONDS, default_cost
-from farelake.operators.days import days_apart, latest_day
+from farelake.operators.days import days_apart, latest_day, on_latest_day
 from farelake.operators.joins import look_up
 from farelake.operators.predictions import EXPECTS_FALL, EXPECTS_RISE
 from farelake.operators.records import once_per_seq
@@ -26,6 +26,7 @@ RIDGE_PENALTY = 0.005
 FEWEST_EXAMPLES = 10
 # A route's own pace gets half its weight at this many searches.
 ROUTE_PRIOR_SEARCHES = 50
+CALL_SIGNALS = {f"called_{call}": call for call in EXPECTS_RISE + EXPECTS_FALL}
 
 
 def _clipped(log_ratio: Column) -> Column:
@@ -47,49 +48,57 @@ def _price_signals() -> dict[str, Column]:
     }
 
 
-def price_outlook(fares: DataFrame, days: int = HELD_OUT_DAYS) -> DataFrame:
-    """Predict each route-day's cheapest dollar fare ``days`` later, and advise whether to buy or wait.
-
-    A ridge regression learns the log of the price ratio from the nearness of departure, the site's own
-    call, and how the price stands against its past and other sites. Returned are the route-days whose
-    later price falls into the last ``days`` days. ``baseline`` applies the median past ratio instead.
-    """
-    calls = {f"called_{call}": F.col("price_prediction").eqNullSafe(call) for call in EXPECTS_RISE + EXPECTS_FALL}
-    route_days = (
+def _priced_route_days(fares: DataFrame, days: int) -> DataFrame:
+    """Each route-day's cheapest dollar fare with its signals and, if known, its price so many ``days`` later."""
+    made_call = F.col("price_prediction").eqNullSafe
+    return materialise(
         fares.where((F.col("currency") == "USD") & is_plausible(F.col("price")))
         .groupBy(*ROUTE_DAY)
         .agg(
             F.min("price").alias("price_now"),
             F.max("price_prediction_change").alias("called_change"),
-            *(F.max(made.cast("double")).alias(name) for name, made in calls.items()),
+            *(F.max(made_call(call).cast("double")).alias(name) for name, call in CALL_SIGNALS.items()),
         )
+        .repartition(*TRIP)
+        .withColumns({**_price_signals(), "price_later": F.min("price_now").over(days_apart(SEARCH_KEY, days))})
     )
-    signals = _price_signals()
-    ratio = F.col("price_later") / F.col("price_now")
-    examples = materialise(
-        route_days.repartition(*TRIP)
-        .withColumns({**signals, "price_later": F.min("price_now").over(days_apart(SEARCH_KEY, days))})
-        .dropna(subset="price_later")
-        .withColumn("held_out", F.datediff(latest_day(fares), "snapshot_date") < 2 * days)
-    )
-    past = examples.where(~F.col("held_out"))
-    count, median_ratio = past.agg(F.count("*"), F.percentile_approx(ratio, 0.5)).first()
-    baseline = predicted = F.col("price_now") * (median_ratio or 1.0)
+
+
+def _fit_prices(examples: DataFrame) -> dict[str, Column]:
+    """Learn the columns ``predicted``, ``advice`` and ``baseline`` from route-days with a later price.
+
+    A ridge regression learns the log of the price ratio from the nearness of departure, the site's own
+    call, and how the price stands against its past and other sites. The baseline applies the median ratio,
+    and stands in for the model while there are too few examples.
+    """
+    now = F.col("price_now")
+    ratio = F.col("price_later") / now
+    count, median_ratio = examples.agg(F.count("*"), F.percentile_approx(ratio, 0.5)).first()
+    baseline = predicted = now * (median_ratio or 1.0)
     if count >= FEWEST_EXAMPLES:
-        inputs = [*calls, *signals]
-        labelled = past.withColumn("label", _clipped(F.log(ratio)))
+        inputs = [*CALL_SIGNALS, *_price_signals()]
+        labelled = examples.withColumn("label", _clipped(F.log(ratio)))
         training = VectorAssembler(inputCols=inputs, outputCol="features").transform(labelled)
         model = LinearRegression(solver="normal", regParam=RIDGE_PENALTY).fit(training)
         terms = (F.col(name) * float(weight) for name, weight in zip(inputs, model.coefficients))
-        predicted = F.col("price_now") * F.exp(_clipped(sum(terms, F.lit(model.intercept))))
-    return examples.where("held_out").select(
-        *ROUTE_DAY,
-        "price_now",
-        "price_later",
-        predicted.alias("predicted"),
-        F.when(predicted > F.col("price_now"), "BUY").otherwise("WAIT").alias("advice"),
-        baseline.alias("baseline"),
-    )
+        predicted = now * F.exp(_clipped(sum(terms, F.lit(model.intercept))))
+    return {"predicted": predicted, "advice": F.when(predicted > now, "BUY").otherwise("WAIT"), "baseline": baseline}
+
+
+def price_outlook(fares: DataFrame, days: int = HELD_OUT_DAYS) -> DataFrame:
+    """The route-days whose price ``days`` later falls into the last ``days`` days, predicted without those."""
+    examples = _priced_route_days(fares, days).dropna(subset="price_later")
+    latest = fares.agg(F.max("snapshot_date")).first()[0]
+    held_out = F.datediff(F.lit(latest), "snapshot_date") < 2 * days
+    learned = _fit_prices(examples.where(~held_out))
+    return examples.where(held_out).withColumns(learned).select(*ROUTE_DAY, "price_now", "price_later", *learned)
+
+
+def price_advice(fares: DataFrame, days: int = HELD_OUT_DAYS) -> DataFrame:
+    """Whether to buy or wait, for the latest priced day's searches, learned from the whole history."""
+    route_days = _priced_route_days(fares, days)
+    learned = _fit_prices(route_days.dropna(subset="price_later"))
+    return on_latest_day(route_days).withColumns(learned).select(*ROUTE_DAY, "price_now", "predicted", "advice")
 
 
 def outlook_errors(outlook: DataFrame) -> DataFrame:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from farelake.jobs.forecasts import forecast_prices
-from farelake.operators import predictions, prices, sellers
+from farelake.operators import forecasts, predictions, prices, sellers
 from farelake.sources.tables import read_table
 
 
@@ -75,3 +75,8 @@ def airline_source_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 def learned_price_outlook(spark: SparkSession, data_dir: str) -> DataFrame:
     """Last week's fares as a model of the earlier weeks predicts them, with its advice to buy or wait."""
     return forecast_prices(read_table(spark, data_dir, "fares")).table.drop("baseline")
+
+
+def learned_price_advice(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the latest day's searches will cost in a week, and so whether to buy or wait."""
+    return forecasts.price_advice(read_table(spark, data_dir, "fares"))

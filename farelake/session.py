@@ -4,11 +4,22 @@ import os
 
 from pyspark.sql import SparkSession
 
-SETTINGS = {
+# These have to be fixed before the session starts.
+STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # The offer plans are wide. Noting a call site per expression, or compiling the same code again for
+    # each micro-batch, takes longer than a small batch's work.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
+}
+# These give way to whatever the cluster or the caller has set.
+DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
-    # A hot route or search is split even where that costs an extra shuffle.
+    "spark.sql.ui.explainMode": "simple",
+    # A skewed join is split even where that costs an extra shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # A repeated key doesn't make a response unreadable; its last value counts.
     "spark.sql.variant.allowDuplicateKeys": "true",
@@ -16,13 +27,6 @@ SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
-    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    # The offer plans are wide. Noting a call site per expression, printing the plan after every stage and
-    # compiling the same code again each take longer than a small batch's work.
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
-    "spark.sql.ui.explainMode": "simple",
-    "spark.sql.codegen.cache.maxEntries": "2000",
-    "spark.sql.artifact.isolation.enabled": "false",
 }
 LOCAL_SETTINGS = {
     "spark.driver.memory": "8g",
@@ -35,8 +39,12 @@ LOCAL_SETTINGS = {
 
 def build_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
     """Start or join a session. Without ``master``, the one given to ``spark-submit`` applies."""
-    builder = SparkSession.builder.appName("farelake").config(map={**SETTINGS, **(settings or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    builder = SparkSession.builder.appName("farelake").config(map={**STARTUP_SETTINGS, **(settings or {})})
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    for name, value in DEFAULT_SETTINGS.items():
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)
+    return spark
 
 
 def local_session(cores: int | None = None, settings: dict[str, str] | None = None) -> SparkSession:

@@ -2,7 +2,7 @@
 
 from collections.abc import Iterable
 from concurrent.futures import ThreadPoolExecutor
-from urllib.parse import unquote
+from urllib.parse import unquote, urlsplit
 
 from pyspark.sql import SparkSession
 
@@ -48,8 +48,8 @@ class Location:
         return self._at(relative).toUri().toString()
 
     def relative(self, encoded: str) -> str:
-        """The reverse of ``encoded``."""
-        return unquote(encoded).removeprefix(f"{self.url}/")
+        """The relative path of a file that Spark names by a URL, however it spells the scheme."""
+        return unquote(urlsplit(encoded).path).removeprefix(f"{self._at('').toUri().getPath()}/")
 
     def pattern(self, relative: str = "") -> str:
         """A glob pattern below the location, in which the location's own name is taken literally."""

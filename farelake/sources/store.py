@@ -1,19 +1,12 @@
-"""Folders of Parquet, CSV or JSON files that change wholly or not at all.
+"""Tables in folders of Parquet, CSV or JSON files, which change wholly or not at all.
 
-Plain files have no MERGE, and Spark's overwrite modes delete old files before the new ones are in place.
-So a change is first written to ``_staged/``. A one-line note in ``_pending/`` then commits it, and the
-files are swapped by renaming. A job that stops before the note has changed nothing; after it,
-``Store.read`` shows the whole change and the next writer completes the swap.
-
-A store remains an ordinary folder that any reader can scan. Replaced files are kept in ``_superseded/``
-for as long as the owner's retention policy wants. One job at a time may write to a store.
+Plain files have no MERGE, so an upsert is an anti-join and a union, written beside the table and then
+swapped in (see ``swaps``). One job at a time may write to a store.
 """
 
-import json
-import uuid
 from collections.abc import Callable, Iterable
 from datetime import date
-from urllib.parse import quote, unquote
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -23,6 +16,7 @@ from farelake.errors import InputError
 from farelake.operators.days import days_of
 from farelake.operators.joins import without
 from farelake.schemas import conform, no_rows
+from farelake.sources import swaps
 from farelake.sources.locations import Location, literal_pattern
 from farelake.workspace import materialise
 
@@ -73,7 +67,7 @@ class Store:
 
     def is_empty(self) -> bool:
         """Whether nothing has been stored yet."""
-        return not (self.location.glob("[^_.]*") or self._pending())
+        return not (self.location.glob(swaps.VISIBLE) or swaps.pending(self.location))
 
     def has_undated_files(self) -> bool:
         """Whether files lie outside the day folders. Spark would overlook them once such folders exist."""
@@ -86,9 +80,7 @@ class Store:
 
     def has_applied(self, name: str | None) -> bool:
         """Whether the change of this name has been committed."""
-        return name is not None and any(
-            self.location.exists(f"{state}/{_note_name(name)}") for state in ("_pending", "_applied")
-        )
+        return name is not None and swaps.is_committed(self.location, name)
 
     def append(self, rows: DataFrame, name: str | None = None) -> int:
         """Add rows."""
@@ -130,15 +122,11 @@ class Store:
 
     def replace_all(self, rows: DataFrame, name: str | None = None) -> int:
         """Make ``rows``, which may be computed from the store itself, its whole content."""
-        return self._commit(rows, lambda staged: self._files("") + self._files(f"{DAY}=*/"), name)
+        return self._commit(rows, lambda staged: self._all_files(), name)
 
     def recover(self) -> None:
         """Complete the swap of a committed change. Call it before reading rows in order to change them."""
-        for note, change in self._pending().items():
-            in_place = filter(self.location.exists, change["replaces"])
-            self.location.move_all({file: f"_superseded/{change['id']}/{file}" for file in in_place})
-            self.location.move_all(self._arrivals(f"_staged/{change['id']}/"))
-            self.location.move(note, note.replace("_pending", "_applied", 1))
+        swaps.finish(self.location)
 
     def _change(self, rows: DataFrame, replaced_files: ReplacedFiles, name: str | None = None) -> int:
         self.check_layout()
@@ -148,13 +136,12 @@ class Store:
         self.recover()
         if self.has_applied(name):
             return 0
-        change_id = uuid.uuid4().hex
-        stage = f"_staged/{change_id}"
-        written = self._write(rows, f"{self.location.url}/{stage}")
-        staged = [entry.removeprefix(f"{stage}/") for entry in self.location.glob(f"{stage}/[^_.]*")]
-        self.location.write_text(f"{stage}/_note", json.dumps({"id": change_id, "replaces": replaced_files(staged)}))
-        self.location.move(f"{stage}/_note", f"_pending/{_note_name(name or change_id)}")
-        self.recover()
+        swap = swaps.Swap()
+        written = self._write(rows, f"{self.location.url}/{swap.stage}")
+        swap.replaces = replaced_files(swaps.staged_entries(self.location, swap))
+        # Spark writes a file even for no rows, and an idle stream must not pile those up.
+        if written or swap.replaces or name or self.is_empty():
+            swaps.commit(self.location, swap, name)
         return written
 
     def _write(self, rows: DataFrame, url: str) -> int:
@@ -170,22 +157,12 @@ class Store:
         """Each task writes a file per day it holds. Rebalancing gathers a small day and splits a large one."""
         return rows.hint("rebalance", DAY)
 
-    def _arrivals(self, stage: str, folder: str = "") -> dict[str, str]:
-        """Where each staged entry goes. A new day moves in as a folder, and a stored one file by file."""
-        moves = {}
-        for entry in self.location.glob(f"{stage}{folder}[^_.]*"):
-            target = entry.removeprefix(stage)
-            if not self.location.exists(target):
-                moves[entry] = target
-            elif self.by_day and not folder:
-                moves |= self._arrivals(stage, f"{target}/")
-        return moves
-
-    def _pending(self) -> dict[str, dict]:
-        return {note: json.loads(self.location.read_text(note)) for note in self.location.glob("_pending/*")}
-
     def _files(self, folder: str) -> list[str]:
-        return self.location.glob(f"{folder}[^_.]*.{self.form}")
+        return self.location.glob(f"{folder}{swaps.VISIBLE}.{self.form}")
+
+    def _all_files(self) -> list[str]:
+        """Every file that Spark reads as part of the table, whatever its name and depth."""
+        return [] if self.is_empty() else [self.location.relative(url) for url in self.read().inputFiles()]
 
     def _scan_days_of(self, rows: DataFrame) -> DataFrame:
         return self._scan(days_of(rows) if self.by_day and not self.is_empty() else None)
@@ -198,10 +175,9 @@ class Store:
             return self._load([self.location.pattern(folder) for folder in present], base)
 
         rows = below("")
-        for change in self._pending().values():
-            staged = below(f"_staged/{change['id']}/")
-            replaced = F.col(FILE).isin([self.location.encoded(file) for file in change["replaces"]])
-            rows = rows.where(~replaced).unionByName(staged)
+        for swap in swaps.pending(self.location).values():
+            replaced = F.col(FILE).isin([self.location.encoded(file) for file in swap.replaces])
+            rows = rows.where(~replaced).unionByName(below(swap.stage))
         return rows
 
     def _load(self, paths: list[str], base: str = "") -> DataFrame:
@@ -212,14 +188,10 @@ class Store:
         return rows.selectExpr(*(f"`{name}`" for name in self.schema.names), f"_metadata.file_path AS {FILE}")
 
 
-def _note_name(name: str) -> str:
-    return f"change-{quote(name, safe='')}.json"
-
-
 def _output(rows: DataFrame, path: str, form: str) -> Store:
     """A store for a result, in a folder that is new or holds an earlier result and nothing else."""
     store = Store(rows.sparkSession, path, rows.schema, by_day=False, form=form)
-    for entry in store.location.glob("[^_.]*"):
+    for entry in store.location.glob(swaps.VISIBLE):
         if not (entry.startswith("part-") and entry.endswith(f".{form}")):
             raise InputError(f"{store.location.url} holds other content, such as {entry}")
     return store

@@ -137,5 +137,7 @@ def test_unusable_input_ends_with_status_two(farelake, tmp_path):
     assert farelake("pull", tmp_path / "nowhere", tmp_path / "out")[0] == 2
     assert farelake("query", "top_cabins", tmp_path, "--day", "2027-03-01")[0] == 2
     assert farelake("query", "top_cabins", tmp_path)[0] == 2
+    assert farelake("sql", "SELECT price FROM nowhere", tmp_path)[0] == 2
+    assert farelake("sql", "SELECT 1", tmp_path, "--where", "price <")[0] == 2
     assert farelake("follow-ups", tmp_path, tmp_path / "out")[0] == 2
     assert not (tmp_path / "out").exists()

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from farelake.jobs.forecasts import forecast_prices, forecast_search_seconds
-from farelake.operators.forecasts import price_outlook, search_seconds
+from farelake.operators.forecasts import price_advice, price_outlook, search_seconds
 from farelake.operators.inventory import approximate_counts
 from farelake.plans import plain_sql
 from farelake.plans.operations import approx_latency
@@ -66,9 +66,8 @@ def test_latency_quantiles_are_within_one_percent_of_their_rank(spark, large):
         timed, *quantiles = found[site, day]
         assert timed == len(waits)
         for share, value in zip((0.5, 0.95, 0.99), quantiles):
-            assert value in waits[
-                max(math.floor((share - 0.01) * timed) - 1, 0) : math.ceil((share + 0.01) * timed) + 1
-            ]
+            first, last = max(math.floor((share - 0.01) * timed) - 1, 0), math.ceil((share + 0.01) * timed)
+            assert value in waits[first : last + 1]
 
 
 def test_the_price_outlook_beats_the_median_ratio(spark, large):
@@ -93,6 +92,15 @@ def test_prices_after_the_cutoff_never_affect_the_outlook(spark, data_root):
     assert_same_rows(price_outlook(altered).select(*columns), rows_of(price_outlook(fares).select(*columns)))
 
 
+def test_advice_given_at_the_cutoff_is_what_the_outlook_later_scores(spark, data_root):
+    fares = read_table(spark, str(data_root / "sf0.01"), "fares")
+    advice = price_advice(fares.where(~after_cutoff(fares)))
+    scored = price_outlook(fares).join(advice, ROUTE_DAY, "left_semi").select(*advice.columns)
+    assert not scored.isEmpty()
+    assert_same_rows(advice.join(scored, ROUTE_DAY, "left_semi"), rows_of(scored))
+    assert price_advice(fares.limit(0)).isEmpty()
+
+
 @pytest.mark.parametrize("days", [8, 40])
 def test_a_short_or_flat_history_predicts_no_change(spark, days):
     flat = frame(spark, [fare(snapshot_date=DAY + timedelta(day)) for day in range(days)], FARES)

@@ -215,6 +215,12 @@ def test_migration_reports_its_columns_and_leaves_a_current_table_alone(spark, t
     assert files_below(tmp_path) == migrated
 
 
+def test_migration_replaces_files_of_any_name_and_layout(spark, tmp_path):
+    folder = tmp_path / "old table"
+    write_rows(folder / "cabin_class=First" / "000000_0", [fare()], OLD_SCHEMA)
+    assert column(maintenance.migrate(spark, str(folder)).table, "cabin_class") == ["First"]
+
+
 def test_a_retried_batch_does_not_double_rows_with_a_null_key(spark, tmp_path):
     batch = write_rows(tmp_path / "batch.parquet", [fare(site=None)], FARES)
     results = [maintenance.replace_snapshots(spark, batch, str(tmp_path / "store"), "monday/1") for _ in range(2)]

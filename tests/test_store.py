@@ -6,7 +6,7 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from farelake.errors import InputError
+from farelake.errors import ConcurrentChangeError, InputError
 from farelake.schemas import FARES, ROUTE_DAY, SEARCH_RUN
 from farelake.sources.fare_store import FareStore
 from farelake.sources.locations import check_paths
@@ -66,6 +66,21 @@ def test_only_files_with_replaced_rows_are_rewritten_and_none_is_deleted(spark,
     assert column(store.read(), "price") == [2, 3, 5, 10]
 
 
+def test_a_change_is_refused_if_another_job_has_replaced_its_files(spark, tmp_path, filled, monkeypatch):
+    slow = filled(tmp_path)
+    write = slow._write
+
+    def overtaken(rows, url) -> int:
+        written = write(rows, url)
+        FareStore(spark, str(tmp_path)).save(frame(spark, [fare(price=20, site="flat")], FARES))
+        return written
+
+    monkeypatch.setattr(slow, "_write", overtaken)
+    with pytest.raises(ConcurrentChangeError):
+        slow.save(frame(spark, [fare(price=10)], FARES))
+    assert column(slow.read(), "price") == [1, 1, 3, 20]
+
+
 def test_an_empty_change_changes_nothing(spark, tmp_path, filled):
     store, nothing = filled(tmp_path), frame(spark, [], FARES)
     store.save(nothing)
