@@ -4,7 +4,7 @@ A window is two inclusive bounds such as ``0600,2200`` or ``1800,+1@0200``, wher
 after the leg's date. A leg takes off on its own date, so only landing windows may reach beyond it.
 """
 
-from functools import reduce
+from functools import cache, reduce
 from operator import or_
 
 from pyspark.sql import Column
@@ -20,6 +20,7 @@ WINDOW = rf"^{BOUND},{BOUND}\z"
 MINUTES_PER_DAY = 1440
 
 
+@cache
 def window_minutes(name: str) -> Column:
     """The named column's ``start`` and ``end`` in minutes after the leg's midnight; null if unusable."""
     text = F.col(name)
@@ -35,6 +36,7 @@ def window_minutes(name: str) -> Column:
     return F.when(text.rlike(WINDOW), bind(numbers, checked))
 
 
+@cache
 def window_bounds(name: str) -> Column:
     """The named column's ``start_at`` and ``end_at`` on the leg's date; null if blank or malformed."""
     day = F.col("depart_date" if name.startswith("outbound") else "return_date")

@@ -5,4 +5,7 @@ them all and applies the searches' filters. To add a site, write such a module a
 
 Ids in a response hold only within it, so they are resolved inside the row and before lists are exploded.
 That needs no join and never copies a lookup table per offer.
+
+These expressions take thousands of calls into the JVM to build, so the large ones are cached: a stream would
+otherwise build them again for every micro-batch.
 """

@@ -1,5 +1,7 @@
 """The combo site answers with a list of combinations, each a list of legs."""
 
+from functools import cache
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -49,9 +51,14 @@ def _priced_leg(listed: Column) -> Column:
     return record(price=listed["price"], currency=listed["currency"], leg=leg)
 
 
+@cache
+def _priced_legs() -> Column:
+    return F.transform("combo", _priced_leg)
+
+
 def _combinations(replies: DataFrame) -> DataFrame:
     listed = F.posexplode(read_as(F.col("body"), BODY)).alias("combo_pos", "combo")
-    return answers(replies, "main").select("search_id", listed).withColumn("legs", F.transform("combo", _priced_leg))
+    return answers(replies, "main").select("search_id", listed).withColumn("legs", _priced_legs())
 
 
 def legs(replies: DataFrame) -> DataFrame:

@@ -1,5 +1,7 @@
 """The entity site answers with lists of entities that refer to each other by id, and prices in euros."""
 
+from functools import cache
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -86,6 +88,26 @@ def _itinerary(listed: Column, position: Column) -> Column:
     )
 
 
+@cache
+def _resolved_segments() -> Column:
+    return F.transform("segments", _resolved_segment)
+
+
+@cache
+def _itineraries() -> Column:
+    return F.transform("itineraries", _itinerary)
+
+
+def _price_and_currency() -> tuple[Column, Column]:
+    amount, rate = F.col("fee.amount"), F.col("usd_per_eur")
+    currency = F.coalesce("fee.currency", F.lit("EUR"))
+    converts = (currency == "EUR") & rate.isNotNull()
+    return (
+        F.when(converts, converted(amount, rate)).otherwise(amount).alias("price"),
+        F.when(converts, "USD").otherwise(currency).alias("currency"),
+    )
+
+
 def requests(searches: DataFrame, replies: DataFrame) -> DataFrame:
     """One request answers a whole search."""
     return as_requests(searches, "main")
@@ -103,14 +125,11 @@ def offers(searches: DataFrame, replies: DataFrame) -> DataFrame:
     context = ["origin_airports", "destination_airports", "usd_per_eur"]
     listed = with_search(fullest, searches, *context).select("search_id", *context, "result.*")
 
-    amount, rate = F.col("fee.amount"), F.col("usd_per_eur")
-    currency = F.coalesce("fee.currency", F.lit("EUR"))
-    converts = (currency == "EUR") & rate.isNotNull()
     with_bag = F.col("legs.bags") == F.lit([CABIN_BAG_INCLUDED] * 2)
     itineraries = (
-        computed_once(listed, "segments", F.transform("segments", _resolved_segment))
-        .select("search_id", *context, F.inline(F.transform("itineraries", _itinerary)))
-        .where((F.size("keys") == 2) & amount.isNotNull())
+        computed_once(listed, "segments", _resolved_segments())
+        .select("search_id", *context, F.inline(_itineraries()))
+        .where((F.size("keys") == 2) & F.col("fee").isNotNull())
         .withColumns({"outbound": F.get("legs.leg", 0), "return": F.get("legs.leg", 1)})
         .select(
             "search_id",
@@ -118,8 +137,7 @@ def offers(searches: DataFrame, replies: DataFrame) -> DataFrame:
             "position",
             F.get("keys", 0).alias("outbound_key"),
             F.get("keys", 1).alias("return_key"),
-            F.when(converts, converted(amount, rate)).otherwise(amount).alias("price"),
-            F.when(converts, "USD").otherwise(currency).alias("currency"),
+            *_price_and_currency(),
             F.lit(SELLER).alias("booking_provider"),
             *both_legs(),
             cabin_class(),

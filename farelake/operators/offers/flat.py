@@ -1,5 +1,7 @@
 """The flat site takes one pair of airports per request and describes each leg in prose."""
 
+from functools import cache
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -37,6 +39,18 @@ def _leg_columns(leg: str, prefix: str, day: Column, start: Column, end: Column)
     return [value.alias(f"{leg}_{name}") for name, value in values.items()]
 
 
+@cache
+def _both_legs() -> tuple[Column, ...]:
+    """The leg columns of an item. Airports that it doesn't name are those that were asked for."""
+    asked = F.split("request_key", "-", 2)
+    start = F.coalesce(non_empty(F.col("from_airport")), F.get(asked, 0))
+    end = F.coalesce(non_empty(F.col("to_airport")), F.get(asked, 1))
+    return (
+        *_leg_columns("outbound", "departure_flight", F.col("depart_date"), start, end),
+        *_leg_columns("return", "return_flight", F.col("return_date"), end, start),
+    )
+
+
 def requests(searches: DataFrame, replies: DataFrame) -> DataFrame:
     """One request, keyed ``FROM-TO``, for each pair of the search's own airports."""
     starts = searches.withColumn("start", F.explode("origin_airports"))
@@ -56,9 +70,6 @@ def offers(searches: DataFrame, replies: DataFrame) -> DataFrame:
     )
     # The window holds one row per airport pair of the search.
     whole = pairs.withColumn("whole", F.bool_and("answered").over(Window.partitionBy("search_id"))).where("whole")
-    asked = F.split("request_key", "-", 2)
-    start = F.coalesce(non_empty(F.col("from_airport")), F.get(asked, 0))
-    end = F.coalesce(non_empty(F.col("to_airport")), F.get(asked, 1))
     return (
         with_search(whole, searches, *TRAVEL_DATES)
         .select("search_id", "request_key", *TRAVEL_DATES, F.inline(read_as(F.col("body"), BODY)))
@@ -68,8 +79,7 @@ def offers(searches: DataFrame, replies: DataFrame) -> DataFrame:
             F.col("total_price_as_number").alias("price"),
             F.lit("USD").alias("currency"),
             no_seller(),
-            *_leg_columns("outbound", "departure_flight", F.col("depart_date"), start, end),
-            *_leg_columns("return", "return_flight", F.col("return_date"), end, start),
+            *_both_legs(),
             F.col("price_range_in_relation_to_other_periods").alias("price_prediction"),
             F.col("buy_link").alias("booking_url"),
         )

@@ -3,6 +3,8 @@
 Prices stay in whole cents until the end, so that sums and comparisons are exact.
 """
 
+from functools import cache
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -74,12 +76,9 @@ def _usable_leg(key: Column, way: Column) -> Column:
     return bind(F.col("flights")[key], checked)
 
 
-def _options(searches: DataFrame, replies: DataFrame) -> DataFrame:
-    """Each search's usable flights at their least prices, beside ``way_back``, the rules for a return."""
-
-    def airports(side: str, place: str) -> Column:
-        reported = F.col("info")[side]["airports"]
-        return F.when(is_empty(reported), F.col(f"{place}_airports")).otherwise(reported)
+@cache
+def _listed_options() -> Column:
+    """A direction's ``entries``, each with its leg if that is usable on its ``way``."""
 
     def option(entry: Column, position: Column) -> Column:
         return record(
@@ -90,6 +89,16 @@ def _options(searches: DataFrame, replies: DataFrame) -> DataFrame:
             leg=_usable_leg(entry["flight"], F.col("way")),
         )
 
+    return F.transform("entries", option)
+
+
+def _options(searches: DataFrame, replies: DataFrame) -> DataFrame:
+    """Each search's usable flights at their least prices, beside ``way_back``, the rules for a return."""
+
+    def airports(side: str, place: str) -> Column:
+        reported = F.col("info")[side]["airports"]
+        return F.when(is_empty(reported), F.col(f"{place}_airports")).otherwise(reported)
+
     home, away = airports("from", "origin"), airports("to", "destination")
     way_out = record(starts=home, ends=away, filter=F.col("outbound_filter"))
     directions = F.array(
@@ -101,7 +110,7 @@ def _options(searches: DataFrame, replies: DataFrame) -> DataFrame:
         opened(with_search(answers(replies, "main"), searches, *context), MAIN_BODY)
         .withColumn("way_back", record(starts=away, ends=home, filter=F.col("return_filter")))
         .select("search_id", "way_back", "flights", "airlines", F.inline(directions))
-        .select("search_id", "way_back", "direction", F.inline(F.transform("entries", option)))
+        .select("search_id", "way_back", "direction", F.inline(_listed_options()))
         .where(F.col("leg").isNotNull() & F.coalesce("one_way", "round_trip").isNotNull())
         .groupBy("search_id", "direction", "flight_key")
         .agg(
@@ -156,12 +165,9 @@ def requests(searches: DataFrame, replies: DataFrame) -> DataFrame:
     return as_requests(searches, "main").union(tickets)
 
 
-def offers(searches: DataFrame, replies: DataFrame, lookups: int = TICKET_LOOKUPS) -> DataFrame:
-    """Round trips at the cheaper of two one-ways and a looked-up ticket.
-
-    Each flight is paired with the other direction's cheapest only. That shows every flight at its best
-    price and keeps the offers in proportion to the flights.
-    """
+@cache
+def _pairings() -> Column:
+    """An option's round trips: with its ``partner``, and with each return in its looked-up tickets."""
     own = record(key=F.col("flight_key"), leg=F.col("leg"))
     partner = record(key=F.col("partner.flight_key"), leg=F.col("partner.leg"))
     outbound = F.col("direction") == "outbound"
@@ -178,6 +184,15 @@ def offers(searches: DataFrame, replies: DataFrame, lookups: int = TICKET_LOOKUP
 
     for_flight = F.filter("itineraries.outbound", lambda entry: entry["flight"] == F.col("flight_key"))
     tickets = F.transform(F.flatten(F.array_compact(for_flight["inbound"])), ticket)
+    return F.concat(F.array(one_ways), or_empty(tickets))
+
+
+def offers(searches: DataFrame, replies: DataFrame, lookups: int = TICKET_LOOKUPS) -> DataFrame:
+    """Round trips at the cheaper of two one-ways and a looked-up ticket.
+
+    Each flight is paired with the other direction's cheapest only. That shows every flight at its best
+    price and keeps the offers in proportion to the flights.
+    """
     looked_up = (
         _with_partners(_options(searches, replies), lookups)
         .withColumn("request_key", F.when(F.col("candidate_rank").isNotNull(), F.col("flight_key")))
@@ -187,7 +202,7 @@ def offers(searches: DataFrame, replies: DataFrame, lookups: int = TICKET_LOOKUP
     keys = ["search_id", "outbound_key", "return_key"]
     return (
         opened(looked_up, RETURNS_BODY)
-        .select("search_id", F.inline(F.concat(F.array(one_ways), or_empty(tickets))))
+        .select("search_id", F.inline(_pairings()))
         .where(F.col("price").isNotNull() & F.col("back.leg").isNotNull())
         .groupBy("search_id", F.col("out.key").alias("outbound_key"), F.col("back.key").alias("return_key"))
         .agg(F.min_by(best, F.struct("price", "ticket")).alias("best"))

@@ -5,6 +5,7 @@ nonstop flights may lie beyond it, so a second, nonstop-only *pass* follows the
 """
 
 from collections.abc import Callable
+from functools import cache
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -146,6 +147,7 @@ def _judged(tally: Column) -> Column:
     )
 
 
+@cache
 def _needed_passes() -> Column:
     """A search's ``tallies`` judged: the main pass and, if the cap cut that off, the nonstop pass."""
 
@@ -175,6 +177,7 @@ def requests(searches: DataFrame, replies: DataFrame) -> DataFrame:
     return as_requests(wanted, F.col("pass_name"), F.col("page"))
 
 
+@cache
 def _resolved_legs() -> Column:
     """A page's ``legs`` map with each leg looked up through its segments and airlines."""
 
@@ -212,6 +215,7 @@ def _bag_fee(bag: Column) -> Column:
     return F.when(bag["status"] == "INCLUDED", 0.0).when(bag["status"] == "FEE", bag["displayPrice"]["price"])
 
 
+@cache
 def _core_options(with_legs: bool = False) -> Column:
     """A page's booking options with their lookups done. Results of other types are advertisements."""
 
@@ -232,8 +236,9 @@ def _is_round_trip() -> Column:
     return F.size("option.legFarings").eqNullSafe(2)
 
 
-def _flattened(options: DataFrame) -> DataFrame:
-    """Rows of ``_core_options`` with their values in columns."""
+@cache
+def _option_values() -> dict[str, Column]:
+    """The columns of a booking option, for rows of ``_core_options``."""
     carry_on, checked = F.col("option.fees.carryOnBagData"), F.col("option.fees.checkedBagData")
     code, url = F.coalesce("option.providerCode", F.lit("")), F.col("option.bookingUrl.url")
     cabins = F.flatten(F.array_compact("option.legFarings.segmentFarings"))["cabinDisplay"]
@@ -242,7 +247,7 @@ def _flattened(options: DataFrame) -> DataFrame:
         # The site lists only the flags that are set, so an absent key is false but absent flags are unknown.
         return F.when(F.col("option.flags").isNotNull(), F.col(f"option.flags.{key}").eqNullSafe(True))
 
-    values = {
+    return {
         "booking_id": F.col("option.bookingId"),
         "outbound_leg_id": F.get("option.legFarings.legId", 0),
         "return_leg_id": F.get("option.legFarings.legId", 1),
@@ -261,7 +266,6 @@ def _flattened(options: DataFrame) -> DataFrame:
         "self_transfer_protection": flag("isSelfTransferProtection"),
         "booking_url": F.when(url.startswith("/"), F.concat(F.lit(HOST), url)).otherwise(url),
     }
-    return options.withColumns(values).drop("option", "seller")
 
 
 def _each_response(replies: DataFrame, fields: str) -> DataFrame:
@@ -280,7 +284,7 @@ def booking_options(replies: DataFrame) -> DataFrame:
     """The booking options of every readable response. Only those that are a ``round_trip`` make offers."""
     place = ["response_id", "result_pos", "option_pos", "search_id"]
     options = _each_response(replies, RESULTS).select("response_id", "search_id", F.inline(_core_options()))
-    return _flattened(options.withColumn("round_trip", _is_round_trip())).select(
+    return options.withColumns({**_option_values(), "round_trip": _is_round_trip()}).select(
         *place, "booking_id", *LISTING, "booking_provider", "price", "currency", *TERMS, "booking_url", "round_trip"
     )
 
@@ -315,7 +319,8 @@ def offers(searches: DataFrame, replies: DataFrame) -> DataFrame:
     all_copies = same_offer.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     in_main = F.col("pass_name") == "main"
     return (
-        _flattened(listed.where(_is_round_trip()))
+        listed.where(_is_round_trip())
+        .withColumns(_option_values())
         .withColumn("sighting", F.row_number().over(same_booking))
         .where(F.col("booking_id").isNull() | (F.col("sighting") == 1))
         .withColumn("surplus", F.count_if(~in_main).over(same_offer) > F.count_if(in_main).over(all_copies))

@@ -1,5 +1,7 @@
 """The relay sites answer in two steps: outbounds first, then the returns for one outbound's token."""
 
+from functools import cache
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -50,7 +52,9 @@ def _with_items(bodies: DataFrame) -> DataFrame:
     return opened(bodies, BODY).withColumn("items", listed)
 
 
-def _leg(item: Column) -> Column:
+@cache
+def _leg_of_item() -> Column:
+    item = F.col("item")
     return summarise_leg(
         F.transform(item["flights"], _flight),
         minutes=item["total_duration"],
@@ -72,7 +76,7 @@ def _cheapest_outbounds(replies: DataFrame, count: int) -> DataFrame:
             "search_id",
             item["departure_token"].alias("request_key"),
             json_number(item["price"]).alias("outbound_price"),
-            _leg(item).alias("outbound"),
+            _leg_of_item().alias("outbound"),
             F.col("price_level").alias("price_prediction"),
         )
     )
@@ -92,7 +96,7 @@ def offers(searches: DataFrame, replies: DataFrame, outbounds: int = FOLLOWED_OU
     return (
         _with_items(returns)
         .select(*cheapest.columns, F.posexplode("items").alias("return_pos", "item"))
-        .withColumns({"price": price, "return": _leg(F.col("item")), "currency": F.lit("USD")})
+        .withColumns({"price": price, "return": _leg_of_item(), "currency": F.lit("USD")})
         .where(F.col("price").isNotNull())
         .select(
             "search_id", "return_pos", "price", "currency", no_seller(), *both_legs(), cabin_class(), "price_prediction"

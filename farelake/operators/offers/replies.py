@@ -1,5 +1,7 @@
 """Sorting raw responses into results, challenges, refusals and noise."""
 
+from functools import cache
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -18,6 +20,7 @@ BLOCKED_STATUSES = (403, 429)
 UNEXPLAINED_KINDS = ("orphan", "unknown_site", "unreadable")
 
 
+@cache
 def _kind() -> Column:
     site, status, unreadable = F.col("site"), F.col("http_status"), ~F.col("readable")
     metered = site.isin(*METERED_SITES)
@@ -35,16 +38,13 @@ def _kind() -> Column:
     return F.coalesce(first_match(faults), "poll.kind", F.lit("data"))
 
 
-def classify(searches: DataFrame, responses: DataFrame, sites: tuple[str, ...] | None = None) -> DataFrame:
-    """The *replies*: each response, copies included, with what a first look at it shows.
-
-    Adds its search's ``site``, its ``kind``, whether it is ``readable`` (status 200 and valid JSON) or an
-    ``error_answer``, and for the polled site the struct ``poll``. With ``sites``, only theirs are read.
-    """
+@cache
+def _first_look(sites: tuple[str, ...]) -> Column:
+    """What one parse of a response's body tells, for responses of some sites."""
     site = F.col("site")
-    formats = [each for each in FORMATS if sites is None or set(each.SITES) & set(sites)]
+    formats = [each for each in FORMATS if set(each.SITES) & set(sites)]
 
-    def first_look(document: Column) -> Column:
+    def findings(document: Column) -> Column:
         readable = document.isNotNull()
         is_error = F.coalesce(*(F.when(site.isin(*each.SITES), each.is_error(document)) for each in formats))
         return record(
@@ -53,10 +53,18 @@ def classify(searches: DataFrame, responses: DataFrame, sites: tuple[str, ...] |
             poll=F.when(readable & site.isin(*polled.SITES), polled.poll(document)),
         )
 
-    chosen = searches if sites is None else searches.where(site.isin(*sites))
+    return bind(parse_document(F.when(F.col("http_status") == 200, F.col("body"))), findings)
+
+
+def classify(searches: DataFrame, responses: DataFrame, sites: tuple[str, ...] | None = None) -> DataFrame:
+    """The *replies*: each response, copies included, with what a first look at it shows.
+
+    Adds its search's ``site``, its ``kind``, whether it is ``readable`` (status 200 and valid JSON) or an
+    ``error_answer``, and for the polled site the struct ``poll``. With ``sites``, only theirs are read.
+    """
+    chosen = searches if sites is None else searches.where(F.col("site").isin(*sites))
     wanted = look_up(responses, chosen.select("search_id", "site"), ["search_id"], "left" if sites is None else "inner")
-    document = parse_document(F.when(F.col("http_status") == 200, F.col("body")))
-    return wanted.select("*", F.inline(F.array(bind(document, first_look)))).withColumn("kind", _kind())
+    return wanted.select("*", F.inline(F.array(_first_look(sites or KNOWN_SITES)))).withColumn("kind", _kind())
 
 
 def without_explained_bodies(replies: DataFrame) -> DataFrame:

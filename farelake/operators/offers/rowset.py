@@ -1,5 +1,7 @@
 """The rowset site answers with rows of outbounds that hold their returns, under varying key names."""
 
+from functools import cache
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -101,6 +103,28 @@ def requests(searches: DataFrame, replies: DataFrame) -> DataFrame:
     return as_requests(searches, "main").union(as_requests(lacking, "nonstop"))
 
 
+def _pairings(row: Column) -> Column:
+    """A row's ``legs``, the outbound first, and one of ``prices`` for each return or else for itself."""
+    returns = _objects(row, "returnOptions")
+    totals = F.transform(returns, lambda option: json_number(_first_filled(option, TOTAL_PRICE, "variant")))
+    return record(
+        legs=F.transform(F.concat(F.array(row), or_empty(returns)), _leg),
+        prices=F.when(is_empty(returns), F.array(json_number(field(row, "price")))).otherwise(totals),
+        currency=F.coalesce(field(row, "currency", "string"), F.lit("USD")),
+        price_prediction=field(row, "priceLevel", "string"),
+    )
+
+
+@cache
+def _all_pairings() -> Column:
+    """The ``_pairings`` of a search's ``main`` body and, if that lacks nonstops, of its ``nonstop`` body."""
+
+    def with_nonstop_rows(main: Column) -> Column:
+        return F.concat(main, _flight_rows(F.when(_lacks_nonstop(main), F.try_parse_json("nonstop"))))
+
+    return F.transform(bind(_flight_rows(F.try_parse_json("main")), with_nonstop_rows), _pairings)
+
+
 def offers(searches: DataFrame, replies: DataFrame) -> DataFrame:
     """Each outbound with each of its returns at their total price, between the search's own airports.
 
@@ -108,28 +132,11 @@ def offers(searches: DataFrame, replies: DataFrame) -> DataFrame:
     outbound has stops, those of the second, nonstop-only request are added.
     """
     bodies = replies.groupBy("search_id").agg(*(of_answer("body", kind).alias(kind) for kind in ("main", "nonstop")))
-
-    def with_nonstop_rows(main: Column) -> Column:
-        added = F.when(_lacks_nonstop(main), F.try_parse_json("nonstop"))
-        return F.concat(main, _flight_rows(added))
-
-    def pairings(row: Column) -> Column:
-        returns = _objects(row, "returnOptions")
-        totals = F.transform(returns, lambda option: json_number(_first_filled(option, TOTAL_PRICE, "variant")))
-        prices = F.when(is_empty(returns), F.array(json_number(field(row, "price")))).otherwise(totals)
-        return record(
-            legs=F.transform(F.concat(F.array(row), or_empty(returns)), _leg),
-            prices=prices,
-            currency=F.coalesce(field(row, "currency", "string"), F.lit("USD")),
-            price_prediction=field(row, "priceLevel", "string"),
-        )
-
     airports = ["origin_airports", "destination_airports"]
-    rows = bind(_flight_rows(F.try_parse_json("main")), with_nonstop_rows)
     priced_returns = F.transform("prices", lambda price, at: record(price=price, back=F.get("legs", at + 1)))
     return (
         with_search(bodies, searches, "nonstop_only", *airports)
-        .select("search_id", *airports, F.inline(F.transform(rows, pairings)))
+        .select("search_id", *airports, F.inline(_all_pairings()))
         .withColumn("outbound", F.get("legs", 0))
         .select("search_id", *airports, "currency", "price_prediction", "outbound", F.inline(priced_returns))
         .withColumnRenamed("back", "return")
