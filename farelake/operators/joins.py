@@ -6,9 +6,6 @@ the narrow side is computed and measured first. Up to the session's ``spark.fare
 broadcast, and beyond that the join is salted.
 """
 
-from functools import reduce
-from operator import and_, eq
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -55,12 +52,9 @@ def _salt_hot_keys(rows: DataFrame, table: DataFrame, key: list[str]) -> tuple[D
     return salted(rows, F.spark_partition_id() % salts), salted(table, _every_salt(salts))
 
 
-def look_up(
-    rows: DataFrame, table: DataFrame, key: list[str], how: str = "inner", *, nulls_match: bool = False
-) -> DataFrame:
-    """Join rows with a table that has at most one row per key. ``how`` is inner, left, semi or anti."""
-    table, size = _with_size(table)
+def _join(rows: DataFrame, table: DataFrame, size: int, key: list[str], how: str, nulls_match: bool) -> DataFrame:
     if size == 0:
+        # Knowing that it is empty, the optimiser leaves the join out.
         table = table.limit(0)
     elif size <= _broadcast_limit(rows):
         table = F.broadcast(table)
@@ -68,14 +62,30 @@ def look_up(
         rows, table = _salt_hot_keys(rows, table, key)
         table, key = table.hint("merge"), [*key, "salt"]
     listed = {name: f"listed_{name}" for name in key}
-    equal = (lambda one, other: one.eqNullSafe(other)) if nulls_match else eq
-    same_key = reduce(and_, (equal(F.col(name), F.col(other)) for name, other in listed.items()))
+    equals = "<=>" if nulls_match else "="
+    same_key = F.expr(" AND ".join(f"`{name}` {equals} `{other}`" for name, other in listed.items()))
     return rows.join(table.withColumnsRenamed(listed), same_key, how).drop(*listed.values(), "salt")
 
 
+def look_up(
+    rows: DataFrame, table: DataFrame, key: list[str], how: str = "inner", *, nulls_match: bool = False
+) -> DataFrame:
+    """Join rows with a table that has at most one row per key. ``how`` is inner, left, semi or anti."""
+    return _join(rows, *_with_size(table), key, how, nulls_match)
+
+
 def within(rows: DataFrame, keys: DataFrame) -> DataFrame:
-    """The rows that match one of ``keys``, on its columns. A key with a null matches nothing."""
-    return look_up(rows, keys, keys.columns, "semi")
+    """The rows that match one of ``keys``, on its columns. A key with a null matches nothing.
+
+    A first load wants nearly every key. If they are too many to broadcast, the others may well not be.
+    """
+    key, limit = keys.columns, _broadcast_limit(rows)
+    keys, size = _with_size(keys)
+    if size > limit:
+        others, others_size = _with_size(rows.select(*key).distinct().join(keys, key, "left_anti"))
+        if others_size <= limit:
+            return _join(rows, others, others_size, key, "anti", nulls_match=True)
+    return _join(rows, keys, size, key, "semi", nulls_match=False)
 
 
 def without(rows: DataFrame, keys: DataFrame) -> DataFrame:

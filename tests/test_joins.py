@@ -5,7 +5,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from farelake.operators.joins import fan_out, look_up
+from farelake.operators.joins import BROADCAST_SETTING, fan_out, look_up, within
 from farelake.schemas import INT, TEXT, table
 from tests.builders import column, frame
 
@@ -55,6 +55,15 @@ def test_a_lookup_shuffles_only_beyond_the_size_limit_and_then_splits_the_hot_ke
     assert largest_task(found) < ROWS / 2
 
 
+@pytest.mark.usefixtures("as_if_large")
+def test_nearly_all_keys_are_matched_by_broadcasting_the_others(spark, rows, capsys):
+    spark.conf.set(BROADCAST_SETTING, "100")
+    found = within(rows, rows.select("key").where("key IS DISTINCT FROM 4").distinct())
+    found.explain()
+    assert "SortMergeJoin" not in capsys.readouterr().out
+    assert Counter(found.collect()) == Counter(rows.where("key <> 4").collect())
+
+
 def test_either_side_of_a_lookup_may_be_empty(strategy, rows, labels):
     assert look_up(rows, labels.where("key < 0"), ["key"], "left").count() == ROWS
     assert look_up(rows.where("id < 0"), labels, ["key"], "left").count() == 0
