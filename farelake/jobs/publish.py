@@ -51,7 +51,7 @@ def drain_queue(spark: SparkSession, fares: str, records: str, published: str, p
     waiting, queued = measured(unlisted, parts=F.count("*"), days=F.collect_set("snapshot_date"))
     outgoing = assigned.join(waiting, PART, "left_semi")
     outgoing_fares = within(on_days(fare_rows, queued["days"]), outgoing.select(*ROUTE_DAY).distinct())
-    outgoing_records = on_days(queue, queued["days"]).join(outgoing, "seq", "left_semi").distinct()
+    outgoing_records = on_days(queue, queued["days"]).dropDuplicates(["seq"]).join(outgoing, "seq", "left_semi")
     fare_count, record_count = side_by_side(
         spark,
         lambda: published_fares(spark, published).add_missing(outgoing_fares, SEARCH_RUN),

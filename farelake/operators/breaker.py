@@ -27,15 +27,15 @@ def _is_judged() -> Column:
 def _stretches(records: DataFrame, breaker_after: int) -> DataFrame:
     """Per shard run, one row for each streak of failures, and one without failures for all other records."""
     seq, failure, judged = F.col("seq"), F.col("failure"), F.col("judged")
-    flags = records.select(
-        "seq",
+    flags = once_per_seq(
+        records,
         *SHARD_RUN,
         _is_judged().alias("judged"),
         (_is_judged() & has_failed()).alias("failure"),
         (F.col("error_type") == CAPTCHA_ERROR).alias("captcha"),
         was_blocked().alias("blocked"),
     )
-    blocks = in_sequence_blocks(flags, "seq").repartition(*SHARD_RUN, BLOCK).distinct()
+    blocks = in_sequence_blocks(flags, "seq")
     marked = with_preceding(blocks, SHARD_RUN, ["seq"], maxima={"last_success": F.when(judged & ~failure, seq)})
     streak = F.when(failure, F.col("last_success")).alias("streak")
     # A block passes on no more than the first few failures of a streak, however long that is.

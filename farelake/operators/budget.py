@@ -66,13 +66,16 @@ def daily_load(
     schedule: Schedule, days: DataFrame, costs: DataFrame, target_hours: float = TARGET_HOURS
 ) -> DataFrame:
     """Each day's searches, page requests and runtime, and the gap left when it is paced to ``target_hours``."""
+    listings = F.col("listings")
     per_shape = (
-        schedule.routes.join(costs.select(*COST_KEY, "seconds", "requests"), COST_KEY, "left")
+        schedule.routes.groupBy(*COST_KEY, *SHAPE)
+        .agg(F.count("*").alias("listings"))
+        .join(costs.select(*COST_KEY, "seconds", "requests"), COST_KEY, "left")
         .groupBy(*SHAPE)
         .agg(
-            F.count("*").alias("searches"),
-            F.sum(F.coalesce("requests", default_cost(DEFAULT_REQUESTS))).alias("requests"),
-            F.sum(F.coalesce("seconds", default_cost(DEFAULT_SECONDS)) + PAUSE_SECONDS).alias("seconds"),
+            F.sum(listings).alias("searches"),
+            F.sum(listings * F.coalesce("requests", default_cost(DEFAULT_REQUESTS))).alias("requests"),
+            F.sum(listings * (F.coalesce("seconds", default_cost(DEFAULT_SECONDS)) + PAUSE_SECONDS)).alias("seconds"),
         )
     )
     gap = F.try_divide(target_hours * 3600 - F.col("seconds"), F.col("searches"))

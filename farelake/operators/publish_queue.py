@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from farelake.operators.joins import look_up
 from farelake.operators.ordering import in_sequence_blocks, with_preceding
 from farelake.operators.records import once_per_seq
 from farelake.schemas import ROUTE_DAY
@@ -35,10 +36,11 @@ def assign_parts(records: DataFrame, part_size: int = PART_SIZE) -> DataFrame:
 def describe_parts(assigned: DataFrame, fares: DataFrame) -> DataFrame:
     """One row per part of ``assign_parts``, with its size, its name and whether that name is unsafe."""
     fare_rows = fares.groupBy(*ROUTE_DAY).agg(F.count("*").alias("fare_rows"))
+    searches = assigned.groupBy("first_seq", "run_id", *ROUTE_DAY).agg(
+        F.max("seq").alias("last_seq"), F.count("*").alias("records")
+    )
     return (
-        assigned.groupBy("first_seq", "run_id", *ROUTE_DAY)
-        .agg(F.max("seq").alias("last_seq"), F.count("*").alias("records"))
-        .join(fare_rows, ROUTE_DAY, "left")
+        look_up(searches, fare_rows, ROUTE_DAY, "left")
         .groupBy(*PART)
         .agg(
             F.max("last_seq").alias("last_seq"),

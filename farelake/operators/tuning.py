@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 
 from farelake.operators.coverage import due_on
 from farelake.operators.days import days_of
-from farelake.operators.ordering import BLOCK, in_sequence_blocks, with_preceding
+from farelake.operators.ordering import in_sequence_blocks, with_preceding
 from farelake.operators.prices import dollar_prices
-from farelake.operators.records import has_failed, was_blocked
+from farelake.operators.records import has_failed, once_per_seq, was_blocked
 from farelake.operators.run_log import RUN, run_totals
 from farelake.operators.schedule import OWN_TIERS, SHIFTS, Schedule, with_tier
 from farelake.schemas import ROUTE, ROUTE_DAY, SEARCH_KEY, SHARD_RUN
@@ -28,10 +28,9 @@ def failures_by_position(records: DataFrame, step: int = 10) -> DataFrame:
     A shard uses one address, so the band in which the rate starts to climb is where shards should end.
     """
     attempted = records.where((F.col("outcome") != "skipped") & F.col("site").isin(*DIRECT_SITES))
-    flags = attempted.select("seq", *SHARD_RUN, has_failed().alias("failed"), was_blocked().alias("blocked"))
-    blocks = in_sequence_blocks(flags, "seq").repartition(*SHARD_RUN, BLOCK).distinct()
+    flags = once_per_seq(attempted, *SHARD_RUN, has_failed().alias("failed"), was_blocked().alias("blocked"))
     return (
-        with_preceding(blocks, SHARD_RUN, ["seq"], sums={"earlier": F.lit(1)})
+        with_preceding(in_sequence_blocks(flags, "seq"), SHARD_RUN, ["seq"], sums={"earlier": F.lit(1)})
         .groupBy(_rounded_down(F.col("earlier"), step).alias("searches_before"))
         .agg(
             F.count("*").alias("searches"),

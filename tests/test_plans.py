@@ -7,7 +7,9 @@ import pytest
 
 from farelake.errors import InputError
 from farelake.plans.catalog import QUERIES
+from farelake.schemas import FARES
 from farelake.workspace import shared_folder
+from tests.builders import DAY, fare, write_rows
 
 
 @pytest.fixture
@@ -52,6 +54,13 @@ def test_filters_reach_the_scan(plan_of):
     assert "EqualTo(site,combo)" in combo and "EqualTo(request_kind,main)" in combo
 
 
+@pytest.mark.parametrize("name", ["cheapest_trips", "column_completeness", "site_column_drift"])
+def test_questions_about_the_latest_days_skip_the_other_folders_of_a_store(spark, tmp_path, capsys, name):
+    write_rows(tmp_path / f"snapshot_date={DAY}" / "part.parquet", [fare()], FARES[1:])
+    QUERIES[name](spark, str(tmp_path)).explain("formatted")
+    assert re.search(r"PartitionFilters: .*Subquery", capsys.readouterr().out)
+
+
 @pytest.mark.parametrize("name", ["cheapest_trips", "missing_searches_report"])
 def test_top_rows_per_group_are_cut_before_the_shuffle(plan_of, name):
     assert re.search(r"row_number\(\), \d+, Partial", plan_of(name))
