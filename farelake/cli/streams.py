@@ -5,6 +5,7 @@ from argparse import Namespace
 from pyspark.sql import SparkSession
 
 from farelake.cli.arguments import OUTPUT, command, option
+from farelake.errors import InputError
 from farelake.streaming import fares as fare_streams
 from farelake.streaming import operations as operation_streams
 from farelake.streaming.files import Pace
@@ -28,11 +29,15 @@ STREAMS = {
     option("state", "folder for the stream's progress"),
     option("--every", "keep running, with a batch this often, such as '30 minutes'"),
     option("--files-per-batch", "most files in a batch", type=int, default=Pace.files_per_batch),
+    option("--published", "for track, a published folder that each batch also goes to"),
 )
 def _stream(spark: SparkSession, args: Namespace) -> None:
     """Run a stream until it has caught up, or for good."""
+    if args.published and args.kind != "track":
+        raise InputError("only the track stream takes --published")
+    extras = {"published": args.published} if args.published else {}
     pace = Pace(args.files_per_batch, args.every)
-    STREAMS[args.kind](spark, args.source, args.output, args.state, pace).awaitTermination()
+    STREAMS[args.kind](spark, args.source, args.output, args.state, pace, **extras).awaitTermination()
 
 
 @command("alerts", option("outbox", "output folder of the alerts stream"))

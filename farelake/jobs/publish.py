@@ -17,7 +17,7 @@ from farelake.workspace import materialise, measured, side_by_side
 
 
 def publish_days(spark: SparkSession, fares: str, records: str, published: str, day: date | None = None) -> JobResult:
-    """Publish all days, or one. A day that is published again is replaced, and other days stay.
+    """Publish all days, or one. A day that is published again is replaced if it has changed. Other days stay.
 
     The table is the published fares.
     """

@@ -52,6 +52,23 @@ def _publish_summaries(records: DataFrame, published: str, tolerated_failures: i
     return totals
 
 
+def publish_searches(
+    fares: DataFrame,
+    records: DataFrame,
+    published: str,
+    tolerated_failures: int = TOLERATED_FAILURES,
+    breaker_after: int = BREAKER_AFTER,
+) -> dict:
+    """Publish some searches' fares, records and summaries, and return the totals of their shard runs."""
+    spark = records.sparkSession
+    totals, _ = side_by_side(
+        spark,
+        lambda: _publish_summaries(_publish_records(records, published), published, tolerated_failures, breaker_after),
+        lambda: published_fares(spark, published).add_missing(fares, SEARCH_RUN),
+    )
+    return totals
+
+
 def track(
     spark: SparkSession,
     capture_dir: str,
@@ -71,15 +88,14 @@ def track(
     was blocked, had more than ``tolerated_failures`` failed searches, or ``breaker_after`` in a row.
     """
     check_paths(spark, [*capture_paths(capture_dir), seed], [store, published])
-    fare_store, snapshots = FareStore(spark, store), published_fares(spark, published)
-    for target in (fare_store, snapshots, published_records(spark, published)):
+    fare_store = FareStore(spark, store)
+    for target in (fare_store, published_fares(spark, published), published_records(spark, published)):
         target.check_layout()
 
     fares, winners, records = _digest(read_capture(spark, capture_dir))
-    totals, *_ = side_by_side(
+    totals, _ = side_by_side(
         spark,
-        lambda: _publish_summaries(_publish_records(records, published), published, tolerated_failures, breaker_after),
+        lambda: publish_searches(fares, records, published, tolerated_failures, breaker_after),
         lambda: fare_store.save(fares, seed=read_fares(spark, seed) if seed else None),
-        lambda: snapshots.add_missing(fares, SEARCH_RUN),
     )
     return finished("track", winners, ok=totals["troubled_shards"] == 0, **totals)

@@ -1,8 +1,9 @@
 """What the fare history holds."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from farelake.functions.hashing import fingerprint
 from farelake.operators.prices import is_nonstop
 from farelake.schemas import ITINERARY, ROUTE, ROUTE_DAY, SEARCH_KEY, TRIP
 
@@ -24,11 +25,6 @@ def snapshot_inventory(fares: DataFrame) -> DataFrame:
     return days.withColumn("horizon_days", F.datediff("last_departure", "snapshot_date"))
 
 
-def _fingerprint(columns: list[str]) -> Column:
-    # xxhash64 skips nulls. The markers keep (null, x) apart from (x, null).
-    return F.xxhash64(*columns, *(F.isnull(name) for name in columns))
-
-
 def approximate_counts(fares: DataFrame) -> DataFrame:
     """Estimated distinct searches, trips and itineraries per snapshot, and overall under a null date.
 
@@ -36,7 +32,7 @@ def approximate_counts(fares: DataFrame) -> DataFrame:
     depends on the set of values alone, not on their order or repeats.
     """
     keys = {"searches": SEARCH_KEY, "trips": TRIP, "itineraries": ITINERARY}
-    hashed = fares.select("snapshot_date", *(_fingerprint(key).alias(name) for name, key in keys.items()))
+    hashed = fares.select("snapshot_date", *(fingerprint(key).alias(name) for name, key in keys.items()))
     days = hashed.groupBy("snapshot_date").agg(
         F.count("*").alias("row_count"), *(F.theta_sketch_agg(name, SKETCH_SIZE_LOG2).alias(name) for name in keys)
     )

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from farelake.errors import InputError
-from farelake.operators.days import days_of
+from farelake.operators.days import changed_days, days_of, on_days
 from farelake.operators.joins import without
 from farelake.schemas import conform, no_rows
 from farelake.sources import swaps
@@ -117,7 +117,14 @@ class Store:
         return self._change(rows, lambda staged: [self.location.relative(url) for url in urls], name)
 
     def replace_days(self, rows: DataFrame) -> int:
-        """Make ``rows`` the whole content of the days that occur in them. Other days stay."""
+        """Make ``rows`` the whole content of the days that occur in them. Other days stay.
+
+        A day that already holds just these rows isn't written again.
+        """
+        self.recover()
+        if not self.is_empty():
+            rows = conform(rows, self.schema)
+            rows = on_days(rows, changed_days(rows, self.read_days_of(rows)))
         return self._change(rows, lambda staged: [file for day in staged for file in self._files(f"{day}/")])
 
     def replace_all(self, rows: DataFrame, name: str | None = None) -> int:

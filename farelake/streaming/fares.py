@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from farelake.jobs.track import publish_searches
+from farelake.operators.offers.diagnostics import search_records
 from farelake.operators.offers.normalise import Capture, fares_of, latest_searches, normalise, winning_searches
 from farelake.operators.prices import trip_price_board
 from farelake.operators.snapshots import mark_newest, reruns
@@ -33,28 +35,33 @@ def _capture_of(searches: DataFrame, at_rest: Capture) -> Capture:
 
 
 def track_searches(
-    spark: SparkSession, capture_dir: str, store: str, state: str, pace: Pace = Pace()
+    spark: SparkSession, capture_dir: str, store: str, state: str, pace: Pace = Pace(), published: str | None = None
 ) -> StreamingQuery:
     """Normalise and store each search as it finishes, so that a run cut short keeps its work.
 
     A search must arrive after its responses. Each route-day ends up with the kept offers of its last
-    search that had any; an earlier search that arrives later changes nothing.
+    search that had any; an earlier search that arrives later changes nothing. With ``published``, each
+    batch's fares, records and summaries also go out there.
     """
-    check_paths(spark, capture_paths(capture_dir), [store, state])
-    fares, holders = FareStore(spark, store), winners_store(spark, state)
+    check_paths(spark, capture_paths(capture_dir), [store, state, published])
+    fare_store, holders = FareStore(spark, store), winners_store(spark, state)
 
     def save(searches: DataFrame, name: str) -> None:
         with temporary_workspace(spark, "track-batch") as workspace:
             normalised = normalise(_capture_of(searches, read_capture(spark, capture_dir)), workspace)
+            records = materialise(search_records(normalised)) if published else None
         challengers = winning_searches(normalised.searches, normalised.offers)
         holders.recover()
         contest = challengers.unionByName(holders.read_days_of(normalised.searches))
         winners = materialise(latest_searches(contest).join(challengers, "search_id", "left_semi"))
+        fares = fares_of(normalised.offers, winners)
         side_by_side(
             spark,
-            lambda: fares.exchange(winners.select(*ROUTE_DAY), fares_of(normalised.offers, winners), name),
+            lambda: fare_store.exchange(winners.select(*ROUTE_DAY), fares, name),
             lambda: holders.upsert(winners, ROUTE_DAY, name),
         )
+        if published:
+            publish_searches(fares, records, published)
 
     return start(arriving(spark, table_path(capture_dir, "searches"), SEARCHES, pace), save, state, pace)
 

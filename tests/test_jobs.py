@@ -272,6 +272,7 @@ def test_publishing_a_day_again_replaces_that_day_alone(spark, tmp_path):
         return publish.publish_days(spark, write_rows(tmp_path / "fares.parquet", rows, FARES), records, target, day)
 
     assert published((1, 2), None).report == {"fares": 2, "records": 1}
+    assert published((1, 2), None).report == {"fares": 0, "records": 0}
     assert column(published((3, 4), DAY).table, "price") == [2, 3]
     assert published((5, 6), DAY - timedelta(1)).report == {"fares": 0, "records": 0}
     assert [path.name for path in (tmp_path / "published").glob("diagnostics/snapshot*")] == [f"snapshot_date={DAY}"]

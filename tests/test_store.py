@@ -88,6 +88,13 @@ def test_an_empty_change_changes_nothing(spark, tmp_path, filled):
     assert column(store.read(), "price") == [1, 1, 2, 3]
 
 
+def test_a_day_is_replaced_only_if_its_rows_or_their_repeats_differ(spark, tmp_path, filled):
+    store = filled(tmp_path)
+    assert store.replace_days(frame(spark, BEFORE[::-1], FARES)) == 0
+    assert store.replace_days(frame(spark, BEFORE[1:], FARES)) == 2
+    assert column(store.read(), "price") == [1, 2, 3]
+
+
 def test_adding_missing_runs_keeps_repeats_and_skips_known_runs(spark, tmp_path, filled):
     rerun = fare(price=7, snapshot_datetime=NOON.replace(hour=18))
     assert filled(tmp_path).add_missing(frame(spark, [*BEFORE, rerun, rerun], FARES), SEARCH_RUN) == 2

@@ -82,16 +82,18 @@ def test_the_last_search_with_offers_wins_whenever_it_arrives(spark, tmp_path):
     write_tables(
         capture, searches=None, responses=[response(number, number, body) for number, body in enumerate(bodies, 1)]
     )
-    store, state = str(tmp_path / "store"), tmp_path / "state"
+    store, state, published = str(tmp_path / "store"), tmp_path / "state", str(tmp_path / "published")
 
     for batch in (arrivals[:1], arrivals[1:2], arrivals[2:]):
         write_rows(capture / "searches.parquet" / f"{batch[0]['search_id']}.parquet", batch, SEARCHES)
-        fares.track_searches(spark, str(capture), store, str(state)).awaitTermination()
+        fares.track_searches(spark, str(capture), store, str(state), published=published).awaitTermination()
     replayed = str(without_last_commit(state, tmp_path / "replayed"))
-    fares.track_searches(spark, str(capture), store, replayed).awaitTermination()
+    fares.track_searches(spark, str(capture), store, replayed, published=published).awaitTermination()
 
     assert column(read_fares(spark, store), "price") == [20, 20]
     assert column(fares.winners_store(spark, replayed).read(), "search_id") == [2]
+    assert column(read_fares(spark, published), "price") == [10, 20, 20]
+    assert column(read_records(spark, published), "seq") == [1, 2, 3, 4]
 
 
 def test_a_running_stream_follows_a_folder_of_dated_folders(spark, tmp_path):
