@@ -196,7 +196,7 @@ def offers(searches: DataFrame, replies: DataFrame, lookups: int = TICKET_LOOKUP
     looked_up = (
         _with_partners(_options(searches, replies), lookups)
         .withColumn("request_key", F.when(F.col("candidate_rank").isNotNull(), F.col("flight_key")))
-        .join(answers(replies, "returns", "request_key"), ["search_id", "request_key"], "left")
+        .join(answers(replies, "returns", "request_key").hint("merge"), ["search_id", "request_key"], "left")
     )
     best = F.struct("price", "ticket", F.col("out.leg").alias("outbound"), F.col("back.leg").alias("return"))
     keys = ["search_id", "outbound_key", "return_key"]
