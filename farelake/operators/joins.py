@@ -20,7 +20,8 @@ BYTES_PER_VALUE = 16
 FAN_OUT_SALTS = 256
 
 
-def _broadcast_limit(rows: DataFrame) -> int:
+def broadcast_limit(rows: DataFrame) -> int:
+    """The most bytes that the session lets one broadcast have."""
     return int(rows.sparkSession.conf.get(BROADCAST_SETTING, str(BROADCAST_BYTES)))
 
 
@@ -56,7 +57,7 @@ def _join(rows: DataFrame, table: DataFrame, size: int, key: list[str], how: str
     if size == 0:
         # Knowing that it is empty, the optimiser leaves the join out.
         table = table.limit(0)
-    elif size <= _broadcast_limit(rows):
+    elif size <= broadcast_limit(rows):
         table = F.broadcast(table)
     else:
         rows, table = _salt_hot_keys(rows, table, key)
@@ -79,7 +80,7 @@ def within(rows: DataFrame, keys: DataFrame) -> DataFrame:
 
     A first load wants nearly every key. If they are too many to broadcast, the others may well not be.
     """
-    key, limit = keys.columns, _broadcast_limit(rows)
+    key, limit = keys.columns, broadcast_limit(rows)
     keys, size = _with_size(keys)
     if size > limit:
         others, others_size = _with_size(rows.select(*key).distinct().join(keys, key, "left_anti"))
@@ -100,7 +101,7 @@ def fan_out(rows: DataFrame, matches: DataFrame, key: list[str], spread_by: list
     ``spread_by``. Where ``matches`` can't be broadcast, every key counts as hot.
     """
     matches, size = _with_size(matches)
-    if size <= _broadcast_limit(rows):
+    if size <= broadcast_limit(rows):
         return spread(rows, *spread_by).join(F.broadcast(matches), key)
     salts, salted_key = F.lit(min(task_count(rows), FAN_OUT_SALTS)), [*key, "salt"]
     salted = rows.withColumn("salt", F.pmod(F.hash(*spread_by), salts))

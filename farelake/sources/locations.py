@@ -72,14 +72,18 @@ class Location:
         with ThreadPoolExecutor(PARALLEL_MOVES) as pool:
             list(pool.map(self.move, moves, moves.values()))
 
-    def write_text(self, relative: str, text: str) -> None:
-        """Create a small text file. It is an error if it exists."""
+    def write_bytes(self, relative: str, content: bytes) -> None:
+        """Create a small file. It is an error if it exists."""
         stream = self._system.create(self._at(relative), False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
 
+    def write_text(self, relative: str, text: str) -> None:
+        """Create a small text file. It is an error if it exists."""
+        self.write_bytes(relative, text.encode())
+
     def read_text(self, relative: str) -> str:
         """The content of a small text file."""
         stream = self._system.open(self._at(relative))
