@@ -3,15 +3,29 @@
 Those that write files put them in a new workspace below ``spark.checkpoint.dir``, and report what they read back.
 """
 
+import logging
+from importlib.resources import files
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from farelake.llm import bpe, decontamination, quality, token_files
+from farelake.llm import bpe, decontamination, jaccard_join, licences, quality, token_files
+from farelake.llm.pii.replacement import replace_personal_data
+from farelake.llm.warc import reader, writer
 from farelake.sources.locations import literal_pattern
 from farelake.sources.tables import table_path
-from farelake.workspace import new_workspace
+from farelake.workspace import materialise, new_workspace
 
 END_OF_DOCUMENT_ID = 0
+SURROGATE_KEY_SETTING = "spark.farelake.pii.secret"
+DEMONSTRATION_KEY = "not a secret"
+
+log = logging.getLogger(__name__)
+
+
+def plain_sql(name: str) -> str:
+    """A query's result stated in DuckDB's dialect, for those that SQL can state. The tests compare the two."""
+    return files(__package__).joinpath("sql", f"{name}.sql").read_text(encoding="utf-8")
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -19,6 +33,14 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(literal_pattern(table_path(data_dir, name)))
 
 
+def surrogate_key(spark: SparkSession) -> bytes:
+    """The session's key for stand-ins. Spark hides a setting of this name in its logs."""
+    key = spark.conf.get(SURROGATE_KEY_SETTING, None)
+    if not key:
+        log.warning("%s isn't set, so stand-ins come from a public key; don't publish them", SURROGATE_KEY_SETTING)
+    return (key or DEMONSTRATION_KEY).encode()
+
+
 def token_file_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write all documents as binary token files, and read back where each one lies and a checksum of its ids."""
     folder = new_workspace(spark, "token-files")
@@ -27,6 +49,41 @@ def token_file_index(spark: SparkSession, data_dir: str) -> DataFrame:
     return stored.select("doc_id", "start", "n_tokens", F.crc32("token_ids").alias("ids_crc32"))
 
 
+def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's class of near duplicates and its number of links, at a Jaccard similarity of 0.8."""
+    return jaccard_join.similarity_classes(read_table(spark, data_dir, "documents")).select(
+        "doc_id", "class_id", "n_links", "class_size"
+    )
+
+
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archive all pages in ZIP packages, and read back each one's record type and the size and SHA-1 of its payload."""
+    folder = new_workspace(spark, "web-archive")
+    writer.write_packages(read_table(spark, data_dir, "pages"), folder)
+    page_id = F.col("headers")[writer.PAGE_ID_HEADER.lower()].cast("long")
+    records = reader.read_records(reader.read_index(spark, folder)).select(
+        "record_type",
+        "payload_digest",
+        page_id.alias("page_id"),
+        page_id.alias("stored_with"),
+        F.octet_length("payload").cast("long").alias("payload_bytes"),
+        F.sha1("payload").alias("sha1"),
+    )
+    return reader.resolve_revisits(materialise(records), ["stored_with", "payload_bytes", "sha1"]).select(
+        "page_id",
+        "payload_bytes",
+        F.col("sha1").alias("payload_digest"),
+        "record_type",
+        F.when(F.col("record_type") == "revisit", F.col("stored_with")).alias("refers_to"),
+    )
+
+
+def pseudonymised_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document with its personal data and credentials replaced by keyed stand-ins."""
+    replaced = replace_personal_data(read_table(spark, data_dir, "documents"), surrogate_key(spark))
+    return replaced.select("doc_id", "text", "n_replaced", F.array_join("replaced_kinds", ",").alias("replaced_kinds"))
+
+
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's statistics, and whether it passes the base rules and fits its language and source."""
     judged = quality.judge_quality(read_table(spark, data_dir, "documents"))
@@ -56,3 +113,9 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2(F.array_join("item_ids", ","), 256).alias("items_sha256"),
         "contaminated",
     )
+
+
+def document_licences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The licence that each document declares, if any, how closely it follows the template, and all it names."""
+    scanned = licences.with_licences(read_table(spark, data_dir, "documents"))
+    return scanned.select("doc_id", "licence", "dice", F.array_join("licences", ",").alias("licences"))
