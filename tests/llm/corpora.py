@@ -3,6 +3,7 @@
 import random
 from collections import Counter
 from collections.abc import Iterable
+from pathlib import Path
 
 import duckdb
 import pyarrow as pa
@@ -63,8 +64,8 @@ def tally(rows: DataFrame) -> Counter:
 def assert_matches_sql(result: DataFrame, statement: str, folder: str) -> None:
     """Compare a result's columns and rows with those of a DuckDB statement over a data folder."""
     connection = duckdb.connect()
-    for name in ("documents", "benchmark", "pages"):
-        connection.read_parquet(f"{folder}/{name}.parquet").create_view(name)
+    for path in Path(folder).glob("*.parquet"):
+        connection.read_parquet(str(path)).create_view(path.stem)
     expected = connection.sql(statement)
     assert result.columns == expected.columns
     assert tally(result) == Counter(expected.fetchall())
