@@ -6,7 +6,7 @@ the misshapen value into null and keeps its siblings, and a variant still knows
 
 from collections.abc import Iterable
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from farelake.functions.arrays import bind
@@ -14,6 +14,15 @@ from farelake.functions.arrays import bind
 END_MARK = "end of the document"
 
 
+def allow_repeated_keys(*tables: DataFrame) -> None:
+    """Let a repeated key count with its last value in the documents of these tables. Call it before parsing them.
+
+    Such JSON is valid, but Spark refuses it unless told otherwise, and only a session can be told.
+    """
+    for rows in tables:
+        rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+
+
 def parse_document(text: Column) -> Column:
     """The text as a variant if all of it is one valid JSON value, else null.
 

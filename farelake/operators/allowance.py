@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from farelake.functions.clock import iso_time, seconds_between
-from farelake.functions.documents import field, parse_document
+from farelake.functions.documents import allow_repeated_keys, field, parse_document
 from farelake.functions.text import strict_number
 
 RESERVE_USD = Decimal("0.25")
@@ -25,6 +25,7 @@ def daily_allowance(
 
     Amounts are exact decimals, since the result is rounded down. An unusable reading allows ``fallback``.
     """
+    allow_repeated_keys(usage_files)
     account = F.col("account")
     cap, used = (
         strict_number(field(account, path, "string"), "decimal(36,20)")

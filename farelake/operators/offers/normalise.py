@@ -15,7 +15,7 @@ from farelake.operators.joins import within
 from farelake.operators.offers.answers import with_search
 from farelake.operators.offers.filters import offer_passes, with_leg_filters
 from farelake.operators.offers.formats import FORMATS, KNOWN_SITES
-from farelake.operators.offers.replies import classify
+from farelake.operators.offers.replies import classify, without_unused_bodies
 from farelake.operators.prices import least_price_where
 from farelake.schemas import OFFERS, ROUTE_DAY, SEARCH_RUN, conform
 from farelake.workspace import materialise, side_by_side
@@ -66,7 +66,7 @@ def stage(capture: Capture, workspace: str) -> tuple[DataFrame, DataFrame]:
     spark = capture.searches.sparkSession
 
     def staged_replies() -> DataFrame:
-        classified = classify(capture.searches, capture.responses).where(F.col("site").isNotNull())
+        classified = without_unused_bodies(classify(capture.searches, capture.responses).dropna(subset="site"))
         # Sites that no format covers share one folder, however many there are and whatever their names.
         known_site = F.when(F.col("site").isin(*KNOWN_SITES), F.col("site"))
         classified.withColumn("site", known_site).write.partitionBy("site").parquet(f"{workspace}/replies")

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from farelake.functions.arrays import bind, record
-from farelake.functions.documents import parse_document
+from farelake.functions.documents import allow_repeated_keys, parse_document
 from farelake.functions.text import first_match
 from farelake.operators.joins import look_up
 from farelake.operators.offers import polled
@@ -62,11 +62,19 @@ def classify(searches: DataFrame, responses: DataFrame, sites: tuple[str, ...] |
     Adds its search's ``site``, its ``kind``, whether it is ``readable`` (status 200 and valid JSON) or an
     ``error_answer``, and for the polled site the struct ``poll``. With ``sites``, only theirs are read.
     """
+    allow_repeated_keys(searches, responses)
     chosen = searches if sites is None else searches.where(F.col("site").isin(*sites))
     wanted = look_up(responses, chosen.select("search_id", "site"), ["search_id"], "left" if sites is None else "inner")
     return wanted.select("*", F.inline(F.array(_first_look(sites or KNOWN_SITES)))).withColumn("kind", _kind())
 
 
+def without_unused_bodies(replies: DataFrame) -> DataFrame:
+    """The replies with only the bodies that a format may open: no refusals, and no polls of unfinished pages."""
+    site = F.col("site")
+    may_be_opened = F.col("readable") & F.when(site.isin(*polled.SITES), F.col("poll.complete")).otherwise(True)
+    return replies.withColumn("body", F.when(may_be_opened & site.isin(*KNOWN_SITES), F.col("body")))
+
+
 def without_explained_bodies(replies: DataFrame) -> DataFrame:
     """The replies with only the bodies that ``unexplained`` shows, which makes them cheap to keep."""
     return replies.withColumn("body", F.when(F.col("kind").isin(*UNEXPLAINED_KINDS), F.col("body")))

@@ -21,8 +21,6 @@ DEFAULT_SETTINGS = {
     "spark.sql.ui.explainMode": "simple",
     # A skewed join is split even where that costs an extra shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # A repeated key doesn't make a response unreadable; its last value counts.
-    "spark.sql.variant.allowDuplicateKeys": "true",
     # The price board has a row of state for every trip ever seen, which belongs on disk.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

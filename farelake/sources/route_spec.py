@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from farelake.errors import InputError
 from farelake.functions.arrays import is_empty, or_empty, record
 from farelake.functions.documents import (
+    allow_repeated_keys,
     field,
     has_only_keys,
     is_object,
@@ -44,6 +45,7 @@ LOAD_SETTINGS = {
 
 
 def _specs(files: DataFrame) -> DataFrame:
+    allow_repeated_keys(files)
     return computed_once(files, "spec", parse_document(F.col("content"))).drop("content")
 
 
