@@ -4,8 +4,7 @@
 return their estimates for it beside what really happened, so their error is one the model hasn't seen.
 """
 
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import LinearRegression
+import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -22,8 +21,9 @@ from farelake.workspace import materialise
 HELD_OUT_DAYS = 7
 # Log ratios are clipped to this size, so that a rare mistake fare can't tilt a least-squares fit.
 LARGEST_LOG_MOVE = 0.7
-RIDGE_PENALTY = 0.005
-FEWEST_EXAMPLES = 10
+# What the examples show gets half its weight against the baseline at this many of them.
+PRIOR_EXAMPLES = 20
+LEAST_VARIANCE = 1e-6
 # A route's own pace gets half its weight at this many searches.
 ROUTE_PRIOR_SEARCHES = 50
 CALL_SIGNALS = {f"called_{call}": call for call in EXPECTS_RISE + EXPECTS_FALL}
@@ -65,24 +65,40 @@ def _priced_route_days(fares: DataFrame, days: int) -> DataFrame:
 
 
 def _fit_prices(examples: DataFrame) -> dict[str, Column]:
-    """Learn the columns ``predicted``, ``advice`` and ``baseline`` from route-days with a later price.
+    """Learn ``predicted``, ``advice`` and ``baseline`` from so many ``examples``, route-days with a later price.
 
-    A ridge regression learns the log of the price ratio from the nearness of departure, the site's own
-    call, and how the price stands against its past and other sites. The baseline applies the median ratio,
-    and stands in for the model while there are too few examples.
+    A ridge regression learns the log of the price ratio from the nearness of departure, the site's own call, and
+    how the price stands against its past and other sites. It is shrunk toward the baseline, the median ratio, by a
+    fixed number of imagined examples, so the same fit serves a short history and a long one. One pass gives the
+    means and covariances, and only those reach the Spark driver.
     """
     now = F.col("price_now")
     ratio = F.col("price_later") / now
-    count, median_ratio = examples.agg(F.count("*"), F.percentile_approx(ratio, 0.5)).first()
-    baseline = predicted = now * (median_ratio or 1.0)
-    if count >= FEWEST_EXAMPLES:
-        inputs = [*CALL_SIGNALS, *_price_signals()]
-        labelled = examples.withColumn("label", _clipped(F.log(ratio)))
-        training = VectorAssembler(inputCols=inputs, outputCol="features").transform(labelled)
-        model = LinearRegression(solver="normal", regParam=RIDGE_PENALTY).fit(training)
-        terms = (F.col(name) * float(weight) for name, weight in zip(inputs, model.coefficients))
-        predicted = now * F.exp(_clipped(sum(terms, F.lit(model.intercept))))
-    return {"predicted": predicted, "advice": F.when(predicted > now, "BUY").otherwise("WAIT"), "baseline": baseline}
+    names = [*CALL_SIGNALS, *_price_signals(), "label"]
+    count, median_ratio, means, covariances = (
+        examples.withColumn("label", _clipped(F.log(ratio)))
+        .agg(
+            F.count("*"),
+            F.coalesce(F.percentile_approx(ratio, 0.5), F.lit(1.0)),
+            F.array(*map(F.avg, names)),
+            F.array(*(F.covar_pop(*sorted([one, other])) for one in names for other in names)),
+        )
+        .first()
+    )
+    means = np.nan_to_num(np.array(means, float))
+    covariances = np.nan_to_num(np.array(covariances, float)).reshape(len(names), -1)
+    penalty = np.diag(PRIOR_EXAMPLES * np.maximum(covariances.diagonal()[:-1], LEAST_VARIANCE))
+    weights = np.linalg.solve(count * covariances[:-1, :-1] + penalty, count * covariances[:-1, -1])
+    usual_move = (count * means[-1] + PRIOR_EXAMPLES * np.log(median_ratio)) / (count + PRIOR_EXAMPLES)
+
+    terms = (F.col(name) * weight for name, weight in zip(names, weights.tolist()))
+    predicted = now * F.exp(_clipped(sum(terms, F.lit(float(usual_move - weights @ means[:-1])))))
+    return {
+        "predicted": predicted,
+        "advice": F.when(predicted > now, "BUY").otherwise("WAIT"),
+        "baseline": now * median_ratio,
+        "examples": F.lit(count).cast("bigint"),
+    }
 
 
 def price_outlook(fares: DataFrame, days: int = HELD_OUT_DAYS) -> DataFrame:
@@ -95,16 +111,22 @@ def price_outlook(fares: DataFrame, days: int = HELD_OUT_DAYS) -> DataFrame:
 
 
 def price_advice(fares: DataFrame, days: int = HELD_OUT_DAYS) -> DataFrame:
-    """Whether to buy or wait, for the latest priced day's searches, learned from the whole history."""
+    """Whether to buy or wait, for the latest priced day's searches, learned from the whole history.
+
+    ``examples`` says how much history that was. Without any there is no advice.
+    """
     route_days = _priced_route_days(fares, days)
     learned = _fit_prices(route_days.dropna(subset="price_later"))
-    return on_latest_day(route_days).withColumns(learned).select(*ROUTE_DAY, "price_now", "predicted", "advice")
+    advice = F.when(F.col("examples") > 0, F.col("advice")).alias("advice")
+    advised = on_latest_day(route_days).withColumns(learned)
+    return advised.select(*ROUTE_DAY, "price_now", "predicted", advice, "examples")
 
 
 def outlook_errors(outlook: DataFrame) -> DataFrame:
     """One row: the mean absolute log error of ``price_outlook`` and of its baseline."""
     return outlook.agg(
         F.count("*").alias("held_out"),
+        F.max("examples").alias("examples"),
         F.avg(F.abs(F.log(F.col("predicted") / F.col("price_later")))).alias("model_error"),
         F.avg(F.abs(F.log(F.col("baseline") / F.col("price_later")))).alias("baseline_error"),
     )

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from farelake.jobs.forecasts import forecast_prices
-from farelake.operators import forecasts, predictions, prices, sellers
+from farelake.operators import changes, forecasts, predictions, prices, sellers
 from farelake.sources.tables import read_table
 
 
@@ -62,6 +62,11 @@ def itinerary_best_seller(spark: SparkSession, data_dir: str) -> DataFrame:
     return sellers.best_sellers(read_table(spark, data_dir, "fares"))
 
 
+def itinerary_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which itineraries appeared, vanished or changed price between consecutive looks at each search."""
+    return changes.itinerary_changes(read_table(spark, data_dir, "fares"), read_table(spark, data_dir, "fx_rates"))
+
+
 def cross_source_gap(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far two sites' prices lie apart on a route, to tell whether one can stand in for the other."""
     return sellers.site_price_gaps(read_table(spark, data_dir, "fares"))
@@ -74,7 +79,7 @@ def airline_source_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def learned_price_outlook(spark: SparkSession, data_dir: str) -> DataFrame:
     """Last week's fares as a model of the earlier weeks predicts them, with its advice to buy or wait."""
-    return forecast_prices(read_table(spark, data_dir, "fares")).table.drop("baseline")
+    return forecast_prices(read_table(spark, data_dir, "fares")).table.drop("baseline", "examples")
 
 
 def learned_price_advice(spark: SparkSession, data_dir: str) -> DataFrame:

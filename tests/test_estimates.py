@@ -108,6 +108,15 @@ def test_a_short_or_flat_history_predicts_no_change(spark, days):
     assert predicted and predicted == pytest.approx([100] * len(predicted))
 
 
+@pytest.mark.parametrize("examples", [0, 1, 9, 10, 60])
+def test_one_fit_advises_at_every_size_and_says_what_it_learned_from(spark, examples):
+    days = range(examples + 7)
+    rising = [fare(snapshot_date=DAY - timedelta(day), price=100 * 1.01**-day) for day in days]
+    (row,) = price_advice(frame(spark, rising, FARES)).collect()
+    assert (row.examples, row.advice) == (examples, "BUY" if examples else None)
+    assert row.predicted == pytest.approx(100 * 1.01**7 if examples else 100)
+
+
 def test_learned_seconds_beat_the_defaults_without_seeing_the_last_week(spark, data_root):
     records = read_table(spark, str(data_root / "sf0.01"), "search_records")
     result = forecast_search_seconds(records)
