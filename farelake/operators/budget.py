@@ -130,10 +130,9 @@ def _trip_checks(schedule: Schedule, dates: DataFrame) -> DataFrame:
     per_shape = dates.groupBy("level_no", *SHAPE, *TRAVEL_DATES).agg(
         F.count("*").alias("checks"), F.expr("bit_or(shiftleft(1, weekday(search_date)))").alias("weekday_bits")
     )
-    # With the calendar broadcast, a route's trips are made and counted in the task that holds its shapes.
     shapes = schedule.routes.groupBy(*ROUTE, *SHAPE).agg(F.count("*").alias("listings"))
     return (
-        fan_out(shapes, per_shape, SHAPE, spread_by=ROUTE)
+        fan_out(shapes, per_shape, SHAPE, spread_by=[*ROUTE, *SHAPE])
         .groupBy("level_no", *TRIP)
         .agg(
             F.sum(F.col("checks") * F.col("listings")).alias("checks"),

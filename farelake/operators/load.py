@@ -5,7 +5,7 @@ Where a connection stands is derived from its run history each time, so there is
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from farelake.functions.arrays import record
@@ -13,6 +13,7 @@ from farelake.functions.clock import at_minute, hours, minutes_between, seconds_
 from farelake.functions.text import is_blank
 from farelake.operators.breaker import MAX_RUN_HOURS
 from farelake.operators.budget import TARGET_HOURS
+from farelake.operators.joins import look_up
 from farelake.operators.ordering import in_range_blocks, with_preceding
 from farelake.operators.records import once_per_seq
 from farelake.schemas import SHARD_RUN
@@ -23,6 +24,7 @@ DAILY_CRON = r"^\s*(\d+)\s+(\d+)(?:\s|\z)"
 # Searching ends half an hour before the next day's run is due, and pacing aims an hour before that.
 HOURS_UNTIL_HANDOVER = 23.5
 PACING_MARGIN_HOURS = 1
+REFUSALS_PER_CHUNK = 64
 
 
 @dataclass(frozen=True)
@@ -120,21 +122,42 @@ def cooldown_violations(runs: DataFrame, limits: LoadLimits = LoadLimits()) -> D
     )
 
 
-def _with_bounded_sum(blocks: DataFrame, group: list[str], order: list[str], step: Column, bound: int) -> DataFrame:
-    """Add ``held``: the sum of the earlier rows' steps, kept within 0 and ``bound`` after each step.
+def _opening_levels(refusals: DataFrame, bound: int) -> DataFrame:
+    """The level ``held`` as each spell opens: the sum of the refusals' ``step`` so far, clamped after each.
 
-    No window can clamp as it goes, but a sum bounded by 1 is simply whether the last step that wasn't 0
-    went up. So the sum is taken as a chain of such cells, each passing on the part it can't absorb.
+    No window can clamp as it goes. But a chunk of refusals is just a table from the level before it to the level
+    after it, so chunks are worked out side by side, and only their tables are chained.
     """
-    rest = F.col("rest")
-    rows = blocks.withColumns({"rest": step, "held": F.lit(0)})
-    for _ in range(bound):
-        last_move = F.when(rest != 0, F.struct(*order, (rest > 0).cast("int").alias("up")))
-        cell = F.coalesce("last_move.up", F.lit(0))
-        absorbed = F.when(rest > 0, 1 - cell).when(rest < 0, -cell).otherwise(0)
-        rows = with_preceding(materialise(rows), group, order, maxima={"last_move": last_move})
-        rows = rows.withColumns({"held": F.col("held") + cell, "rest": rest - absorbed}).drop("last_move")
-    return rows
+
+    def after(steps: Column, level: Column) -> Column:
+        return F.aggregate(steps, level, lambda held, step: F.least(F.greatest(held + step, F.lit(0)), F.lit(bound)))
+
+    steps = F.col("refusals.step")
+    earlier = Window.partitionBy("connection_id").orderBy("chunk").rowsBetween(Window.unboundedPreceding, -1)
+    effect = F.transform(F.sequence(F.lit(0), F.lit(bound)), lambda level: after(steps, level))
+    openings = F.transform(
+        "refusals",
+        lambda refusal, at: record(spell=refusal["spell"] + 1, held=after(F.slice(steps, 1, at + 1), F.col("first"))),
+    )
+    return (
+        refusals.groupBy("connection_id", F.floor(F.col("spell") / REFUSALS_PER_CHUNK).alias("chunk"))
+        .agg(F.sort_array(F.collect_list(F.struct("spell", "step"))).alias("refusals"))
+        .withColumn("effect", effect)
+        .withColumn("effects", F.collect_list("effect").over(earlier))
+        .withColumn("first", F.aggregate("effects", F.lit(0), lambda level, table: F.get(table, level)))
+        .select("connection_id", F.inline(openings))
+    )
+
+
+def top_level(tiers: DataFrame) -> int:
+    """The highest level of the ramp."""
+    return max(tiers.agg(F.max("level_no")).first()[0] or 0, 0)
+
+
+def _with_level_name(rows: DataFrame, tiers: DataFrame) -> DataFrame:
+    """Tiers are a few lines of configuration, so they can be broadcast."""
+    names = tiers.groupBy("level_no").agg(F.min("level_name").alias("level_name"))
+    return rows.drop("level_name").join(F.broadcast(names), "level_no", "left")
 
 
 def ramp_levels(runs: DataFrame, tiers: DataFrame, limits: LoadLimits = LoadLimits()) -> DataFrame:
@@ -146,8 +169,7 @@ def ramp_levels(runs: DataFrame, tiers: DataFrame, limits: LoadLimits = LoadLimi
     The history needn't be replayed run by run. Between two refusals the level is the one at which that
     *spell* began plus its clean days divided by the days per step, and spells hand on a bounded sum.
     """
-    top = max(tiers.agg(F.max("level_no")).first()[0] or 0, 0)
-    per_step, down = limits.clean_days_per_step, limits.steps_down_on_block
+    top, per_step, down = top_level(tiers), limits.clean_days_per_step, limits.steps_down_on_block
     connection, order = ["connection_id"], ["started_at", "run_base"]
     finished = runs.where(F.col("finished_at").isNotNull()).select(*connection, *order, "run_date", "stopped")
     clean = is_blank(F.col("stopped"))
@@ -162,11 +184,12 @@ def ramp_levels(runs: DataFrame, tiers: DataFrame, limits: LoadLimits = LoadLimi
     )
     earns_day = clean & ~F.col("run_date").eqNullSafe(F.col("last_clean.run_date"))
     earning = spells.withColumn("earned", earns_day.cast("int")).drop("last_clean")
-    banking = with_preceding(earning, [*connection, "spell"], order, sums={"banked": F.col("earned")})
+    banking = materialise(with_preceding(earning, [*connection, "spell"], order, sums={"banked": F.col("earned")}))
 
     climbs = F.floor(F.col("banked") / per_step)
-    net_step = F.when(refused, climbs - down).otherwise(0)
-    levelled = _with_bounded_sum(banking, connection, order, net_step, bound=max(top - down, 0))
+    refusals = banking.where(refused).withColumn("step", (climbs - down).cast("int"))
+    openings = _opening_levels(refusals, bound=max(top - down, 0))
+    levelled = look_up(banking, openings, [*connection, "spell"], "left").fillna({"held": 0})
     used = F.least(F.col("held") + climbs, F.lit(top))
     unspent = F.col("banked") + F.col("earned") - per_step * (used - F.col("held"))
     return levelled.select(
@@ -190,14 +213,30 @@ def connection_status(
         .groupBy("connection_id")
         .agg(latest["level_after"].alias("level_no"), latest["clean_days"].alias("clean_days"))
     )
-    names = tiers.groupBy("level_no").agg(F.min("level_name").alias("level_name"))
+    status = cooldowns(runs, limits).join(ramp, "connection_id", "left").fillna({"level_no": 0, "clean_days": 0})
     until = F.col("cooldown_until")
     return (
-        cooldowns(runs, limits)
-        .join(ramp, "connection_id", "left")
-        .fillna({"level_no": 0, "clean_days": 0})
-        .join(names, "level_no", "left")
+        _with_level_name(status, tiers)
         .withColumn("cooldown_until", F.when(now < until, until))
         .select("connection_id", "level_no", "level_name", "clean_days", "refusal", "refused_at", until)
         .withColumn("may_start", until.isNull())
     )
+
+
+def next_starts(runs: DataFrame, tiers: DataFrame, now: Column, limits: LoadLimits = LoadLimits()) -> DataFrame:
+    """For a run of each connection that starts ``now``: whether it may, its level, and its deadlines.
+
+    A step up that has been earned is taken here. It follows from the history alone, so asking again takes no
+    further step. The run is due when the connection's latest run was.
+    """
+    may_start, level = F.col("may_start"), F.col("level_no")
+    steps_up = may_start & (F.col("clean_days") >= limits.clean_days_per_step) & (level < top_level(tiers))
+    crons = runs.groupBy("connection_id").agg(F.max_by("cron", F.struct("started_at", "run_base")).alias("cron"))
+    starts = (
+        connection_status(runs, tiers, now, limits)
+        .join(crons, "connection_id")
+        .withColumns({"level_no": level + steps_up.cast("int"), "started_at": F.when(may_start, now)})
+    )
+    return with_deadlines(_with_level_name(starts, tiers)).select(
+        "connection_id", "may_start", "cooldown_until", "level_no", "level_name", "deadline", "pace_until"
+    )

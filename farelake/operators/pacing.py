@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from farelake.functions.text import first_match
+from farelake.operators.breaker import MAX_RUN_HOURS
 from farelake.operators.budget import COST_KEY, DEFAULT_SECONDS, PAUSE_SECONDS, TARGET_HOURS, default_cost
 from farelake.operators.joins import look_up
 from farelake.operators.ordering import in_sequence_blocks, with_preceding
@@ -20,6 +22,9 @@ def pace_shards(
 
     A shard's share of ``target_hours`` follows its number of searches, up to ``shard_hours``. What its
     searches don't need of that by their ``costs`` becomes the pause after each, within fixed limits.
+
+    Where one of these limits keeps a shard from its share, ``limited_by`` names it, and the run ends earlier or
+    later than the target. ``past_deadline`` marks the shards that would end after a run has to stop.
     """
     work = (
         look_up(shards, costs.select(*COST_KEY, "seconds"), COST_KEY, "left")
@@ -31,10 +36,22 @@ def pace_shards(
     )
     work, day = measured(work, searches=F.sum("searches"))
     searches, work_seconds = F.col("searches"), F.col("work_seconds")
-    share = F.least(searches * target_hours / F.lit(day["searches"]), F.lit(shard_hours)) * 3600
-    pause = F.greatest(F.least((share - work_seconds) / searches, F.lit(LONGEST_PAUSE_SECONDS)), F.lit(PAUSE_SECONDS))
+    fair_hours = searches * target_hours / F.lit(day["searches"])
+    wanted = (F.least(fair_hours, F.lit(shard_hours)) * 3600 - work_seconds) / searches
+    limits = {
+        "shortest_pause": wanted < PAUSE_SECONDS,
+        "longest_pause": wanted > LONGEST_PAUSE_SECONDS,
+        "shard_hours": fair_hours > shard_hours,
+    }
+    pause = F.greatest(F.least(wanted, F.lit(LONGEST_PAUSE_SECONDS)), F.lit(PAUSE_SECONDS))
     duration = work_seconds + searches * F.col("pause_seconds")
+    ends_at = F.col("starts_at") + duration
     paced = in_sequence_blocks(work.withColumn("pause_seconds", pause), "shard_index")
     return with_preceding(paced, [], ["shard_index"], sums={"starts_at": duration}).select(
-        *work.columns, "pause_seconds", "starts_at", (F.col("starts_at") + duration).alias("ends_at")
+        *work.columns,
+        "pause_seconds",
+        "starts_at",
+        ends_at.alias("ends_at"),
+        first_match(limits).alias("limited_by"),
+        (ends_at > MAX_RUN_HOURS * 3600).alias("past_deadline"),
     )

@@ -9,7 +9,7 @@ from farelake.functions.arrays import record
 from farelake.functions.clock import minute_number
 from farelake.functions.money import HIGHEST_PLAUSIBLE_PRICE, LOWEST_PLAUSIBLE_PRICE
 from farelake.functions.text import first_match
-from farelake.operators.days import latest_day, on_latest_day
+from farelake.operators.days import on_latest_day
 from farelake.operators.prices import is_nonstop
 from farelake.schemas import LEGS, SEARCH_RUN
 
@@ -76,8 +76,8 @@ def column_drift(fares: DataFrame, baseline_days: int = DRIFT_BASELINE_DAYS) ->
     Sites fill different columns, so one site's broken parser can hide in the rates of the whole table.
     """
     columns = [name for name in fares.columns if name not in SEARCH_RUN]
-    age = F.datediff(latest_day(fares), "snapshot_date")
-    recent = fares.where(age <= baseline_days).withColumn("is_latest", age == 0)
+    day, first_day = F.col("snapshot_date"), fares.select(F.date_sub(F.max("snapshot_date"), baseline_days)).scalar()
+    recent = fares.where(day >= first_day).withColumn("is_latest", F.datediff(day, first_day) == baseline_days)
     is_latest, rows = F.col("is_latest"), F.col("row_count")
     filled = (rows - F.col("null_count")) / rows
     return (

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from farelake.functions.arrays import first_item, record
 from farelake.functions.clock import day_ordinal
+from farelake.operators.evaluation import spread
 from farelake.operators.joins import fan_out
 from farelake.operators.routes import valid_routes
 from farelake.schemas import SEARCH_KEY, WINDOWS
@@ -81,10 +82,9 @@ def with_tier(rows: DataFrame, tiers: DataFrame) -> DataFrame:
     return rows.withColumn("ladder", ladder).withColumn("tier", first_item(reaching)).drop("ladder")
 
 
-def _with_distances(rows: DataFrame, schedule: Schedule) -> DataFrame:
-    last = max(schedule.horizon_days, schedule.min_days_out)
-    distances = F.explode(F.sequence(F.lit(schedule.min_days_out), F.lit(last)))
-    return rows.withColumn("days_out", distances).where(F.col("days_out") <= schedule.horizon_days)
+def _with_distances(rows: DataFrame, schedule: Schedule, first: Column, step: int) -> DataFrame:
+    horizon = F.lit(schedule.horizon_days)
+    return rows.withColumn("days_out", F.explode(F.when(first <= horizon, F.sequence(first, horizon, F.lit(step)))))
 
 
 def _countdown() -> Column:
@@ -98,10 +98,10 @@ def _countdown() -> Column:
 
 def base_dates(schedule: Schedule, day: date) -> DataFrame:
     """Every route's base dates as seen on one day, with their tier and the days until their turn."""
-    dated = (
-        _with_distances(schedule.routes.select("route_id", "weekday"), schedule)
-        .withColumns({"base_date": F.date_add(F.lit(day), "days_out"), "level_no": F.lit(OWN_TIERS)})
-        .where(F.weekday("base_date") == F.col("weekday"))
+    first = schedule.min_days_out + F.pmod(F.col("weekday") - day.weekday() - schedule.min_days_out, F.lit(7))
+    routes = spread(schedule.routes.select("route_id", "weekday"), "route_id")
+    dated = _with_distances(routes, schedule, first, step=7).withColumns(
+        {"base_date": F.date_add(F.lit(day), "days_out"), "level_no": F.lit(OWN_TIERS)}
     )
     slot = F.pmod(_countdown(), F.col("tier.every_days")).cast("int")
     return with_tier(dated, schedule.tiers).select(
@@ -114,6 +114,7 @@ def _grids(schedule: Schedule, tiers: DataFrame) -> DataFrame:
     levels = tiers.select(F.collect_set("level_no")).scalar()
     shapes = schedule.routes.select(*SHAPE).distinct().withColumn("levels", levels)
     per_level = shapes.select(*SHAPE, F.explode("levels").alias("level_no"))
+    distances = _with_distances(per_level, schedule, F.lit(schedule.min_days_out), step=1)
     offsets = F.col("day_offsets")
     shifts = F.flatten(F.transform(offsets, lambda out: F.transform(offsets, lambda back: record(out=out, back=back))))
 
@@ -122,7 +123,7 @@ def _grids(schedule: Schedule, tiers: DataFrame) -> DataFrame:
         return (F.col("days_out") + shift["out"] >= schedule.min_days_out) & (nights >= schedule.min_nights)
 
     return (
-        with_tier(_with_distances(per_level, schedule), tiers)
+        with_tier(spread(distances, *SHAPE, "days_out"), tiers)
         .select(*SHAPE, "days_out", F.inline(F.array_compact(F.array("tier"))))
         .withColumn("grid", F.filter(shifts, bookable))
         .withColumn("shifted", F.filter("grid", lambda shift: (shift["out"] != 0) | (shift["back"] != 0)))
@@ -155,11 +156,12 @@ def due_dates(schedule: Schedule, days: DataFrame, tiers: DataFrame | None = Non
     """The travel dates due on each ``search_date`` of ``days``, per shape and not yet per route.
 
     ``tiers`` may hold several ramp levels, which are then laid out side by side under their ``level_no``.
+    The grids are spread over all tasks, and ``days``, which the calendar bounds, are broadcast to them.
     """
     grids = _grids(schedule, schedule.tiers if tiers is None else tiers)
     visits = (
         grids.withColumn("search_weekday", F.pmod(F.col("weekday") - F.col("days_out"), F.lit(7)))
-        .join(days.withColumn("search_weekday", F.weekday("search_date")), "search_weekday")
+        .join(F.broadcast(days.withColumn("search_weekday", F.weekday("search_date"))), "search_weekday")
         .withColumn("base_date", F.date_add("search_date", "days_out"))
         .withColumn("countdown", _countdown())
         .where(F.col("countdown") % F.col("every_days") == 0)
@@ -177,7 +179,10 @@ def due_dates(schedule: Schedule, days: DataFrame, tiers: DataFrame | None = Non
     )
 
 
-def due_searches(schedule: Schedule, days: DataFrame) -> DataFrame:
-    """The searches due on each ``search_date`` of ``days``. A route listed twice is searched twice."""
-    due = fan_out(schedule.routes, due_dates(schedule, days), SHAPE, spread_by=["route_id"])
+def due_searches(schedule: Schedule, days: DataFrame, tiers: DataFrame | None = None) -> DataFrame:
+    """The searches due on each ``search_date`` of ``days``. A route listed twice is searched twice.
+
+    ``tiers`` are those of one level, to use instead of the schedule's.
+    """
+    due = fan_out(schedule.routes, due_dates(schedule, days, tiers), SHAPE, spread_by=["route_id"])
     return due.select("search_date", "route_id", "base_date", "tier_id", *SEARCH_KEY, "nonstop_only", *SHIFTS, *WINDOWS)

@@ -24,10 +24,21 @@ def deal_shards(due: DataFrame, shard_size: int = SHARD_SIZE, shard_count: int |
     dealt = with_position(due.select(*WORK_COLUMNS), [*SEARCH_KEY, "route_id"], "card", total="due").withColumns(
         {"shard_count": shards.cast("int"), "shard_index": ((F.col("card") - 1) % shards).cast("int")}
     )
-    run_order = F.row_number().over(Window.partitionBy("shard_index").orderBy(*RUN_ORDER))
+    if shard_count is None:
+        run_order = F.row_number().over(Window.partitionBy("shard_index").orderBy(*RUN_ORDER))
+    else:
+        # Such a shard can be any size, so all are numbered by one distributed sort, less the shards before.
+        dealt, index = with_position(dealt, ["shard_index", *RUN_ORDER], "place"), F.col("shard_index")
+        before = index * F.floor(F.col("due") / shards) + F.least(index, F.col("due") % shards)
+        run_order = (F.col("place") - before).cast("int")
     return dealt.select("shard_index", run_order.alias("run_order"), "shard_count", *WORK_COLUMNS)
 
 
+def first_searches(due: DataFrame, count: int | None) -> DataFrame:
+    """The first ``count`` searches of a whole day in run order, for a smoke test. None means all."""
+    return due if count is None else due.orderBy(*RUN_ORDER).limit(count)
+
+
 def with_shard_label(shards: DataFrame) -> DataFrame:
     """Add ``shard``, a label such as ``2/9``."""
     return shards.withColumn("shard", F.concat_ws("/", "shard_index", "shard_count"))

@@ -1,6 +1,7 @@
 """Small rows and tables for tests. All codes, names and addresses are made up."""
 
 import json
+import uuid
 from datetime import date, datetime, timedelta
 from pathlib import Path
 
@@ -84,3 +85,15 @@ def column(rows, name: str) -> list:
 
 def files_below(folder: Path) -> dict[Path, bytes]:
     return {path: path.read_bytes() for path in folder.rglob("*") if path.is_file()}
+
+
+def jobs_of(spark, action) -> int:
+    """How many Spark jobs an action takes."""
+    context, tag = spark.sparkContext, uuid.uuid4().hex
+    context.setLocalProperty("spark.jobGroup.id", tag)
+    try:
+        action()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    return len(context.statusTracker().getJobIdsForGroup(tag))

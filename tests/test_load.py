@@ -9,7 +9,7 @@ from farelake.jobs.operations import load_status
 from farelake.operators.breaker import breaker_states, failure_streaks
 from farelake.operators.load import LoadLimits, cooldown_violations, ramp_levels
 from farelake.schemas import RUNS, SEARCH_RECORDS, TIERS
-from tests.builders import NOON, frame, run, search_record, tier
+from tests.builders import NOON, frame, jobs_of, run, search_record, tier
 
 pytestmark = pytest.mark.usefixtures("as_if_large")
 
@@ -43,6 +43,13 @@ def test_ramp_equals_a_run_by_run_replay(spark, top, per_step, down):
     assert states == replayed(runs, top, limits)
 
 
+def test_a_taller_ramp_takes_no_more_jobs(spark):
+    runs = frame(spark, [run(number, None if number % 9 else "captcha") for number in range(40)], RUNS)
+    ramps = (frame(spark, [tier(1, 9, 1, level_no=top)], TIERS) for top in (2, 12))
+    low, tall = (jobs_of(spark, lambda tiers=tiers: ramp_levels(runs, tiers).collect()) for tiers in ramps)
+    assert low == tall
+
+
 def test_a_run_refused_at_its_start_breaks_the_cooldown_before_and_not_its_own(spark):
     instant = run(1, "breaker")
     runs = [

@@ -50,6 +50,7 @@ def test_fares_are_scanned_once(plan_of, name):
 
 def test_filters_reach_the_scan(plan_of):
     assert "EqualTo(cabin_class,Economy)" in plan_of("cheapest_variants")
+    assert "GreaterThanOrEqual(snapshot_date," in plan_of("site_column_drift")
     combo = plan_of("offers_combo")
     assert "EqualTo(site,combo)" in combo and "EqualTo(request_kind,main)" in combo
 
