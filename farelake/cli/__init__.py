@@ -1,6 +1,7 @@
 """The command line. A command prints a one-line JSON report that names no route, unless asked to show rows.
 
-The exit status is 0 on success, 1 if the job ran but its checks failed, and 2 if its input was refused.
+The exit status is 0 on success, 1 if the job ran but its checks failed, 2 if its input was refused, and 3 if
+nothing failed but the next step has to wait, as during a cooldown.
 """
 
 import json
@@ -46,4 +47,6 @@ def main(argv: list[str] | None = None) -> int:
     if args.show:
         result.table.show(args.show, truncate=False)
     print(json.dumps({"ok": result.ok, **result.report}, default=str))
-    return 0 if result.ok else 1
+    if not result.ok:
+        return 1
+    return 3 if result.must_wait else 0

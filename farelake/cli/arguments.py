@@ -12,6 +12,7 @@ from farelake.jobs.result import JobResult
 from farelake.operators.load import LoadLimits
 from farelake.operators.run_log import TOLERATED_FAILURES
 from farelake.operators.schedule import Schedule
+from farelake.operators.shards import SHARD_SIZE
 from farelake.sources.route_spec import load_spec
 from farelake.sources.tables import read_schedule
 from farelake.sources.text_files import read_text_files
@@ -51,20 +52,22 @@ OUTPUT = option("output", "folder to write to")
 SEED = option("--seed", "fare table that a new store starts from")
 DAY = option("--day", "day as yyyy-mm-dd", type=date.fromisoformat)
 TOLERANCE = option("--tolerate-failures", "failed searches that a shard may have", type=int, default=TOLERATED_FAILURES)
-SCHEDULE = (
+SHARD_LIMIT = option("--shard-size", "most searches in a shard", type=int, default=SHARD_SIZE)
+SITES = option("--sites", "only the searches of these sites, comma-separated", type=comma_separated)
+ROUTES = (
     option("--spec", "route spec as JSON"),
     option("--tables", "folder with the tables routes and tiers, in place of --spec"),
-    option("--sites", "only the routes of these sites, comma-separated", type=comma_separated),
-    option("--level", "ramp level whose tiers replace the schedule's own"),
+    SITES,
 )
+SCHEDULE = (*ROUTES, option("--level", "ramp level whose tiers replace the schedule's own"))
 
 
 def chosen_schedule(spark: SparkSession, args: Namespace) -> tuple[Schedule, LoadLimits]:
-    """The schedule and load limits that the ``SCHEDULE`` arguments name."""
+    """The schedule and load limits that the ``ROUTES`` or ``SCHEDULE`` arguments name."""
     if bool(args.spec) == bool(args.tables):
         raise InputError("give either --spec or --tables")
     if args.spec:
         schedule, limits = load_spec(read_text_files(spark, args.spec, ".json"))
     else:
         schedule, limits = read_schedule(spark, args.tables), LoadLimits()
-    return replace(schedule, sites=args.sites, level=args.level), limits
+    return replace(schedule, sites=args.sites, level=vars(args).get("level")), limits

@@ -6,16 +6,15 @@ from zoneinfo import ZoneInfo
 
 from pyspark.sql import SparkSession
 
-from farelake.cli.arguments import DAY, FARES, OUTPUT, SCHEDULE, chosen_schedule, command, option
+from farelake.cli.arguments import DAY, FARES, OUTPUT, SCHEDULE, SHARD_LIMIT, SITES, chosen_schedule, command, option
 from farelake.functions.clock import SNAPSHOT_ZONE
 from farelake.jobs import intake, planning
 from farelake.jobs.result import JobResult
 from farelake.operators.budget import DAILY_LIMIT, TARGET_HOURS
-from farelake.operators.shards import SHARD_SIZE
 from farelake.sources.text_files import read_text_files
 
 DAYS = option("--days", "number of days to lay out", type=int, default=365)
-SHARD_LIMIT = option("--shard-size", "most searches in a shard", type=int, default=SHARD_SIZE)
+CONFIGS = option("configs", "a CSV search list, or a folder of them")
 PACING = (
     option("--records", "search records to calibrate costs from"),
     option("--target-hours", "hours that a day is paced to", type=float, default=TARGET_HOURS),
@@ -37,7 +36,7 @@ def _check_specs(spark: SparkSession, args: Namespace) -> JobResult:
     return intake.check_specs(read_text_files(spark, args.specs, ".json"), args.output)
 
 
-@command("load-configs", option("configs", "a CSV search list, or a folder of them"), OUTPUT)
+@command("load-configs", CONFIGS, OUTPUT)
 def _load_configs(spark: SparkSession, args: Namespace) -> JobResult:
     """Turn CSV search lists into a work list, setting bad lines aside."""
     return intake.load_route_configs(read_text_files(spark, args.configs, ".csv"), args.output)
@@ -73,7 +72,7 @@ def _breakdown(spark: SparkSession, args: Namespace) -> JobResult:
     DAY,
     SHARD_LIMIT,
     option("--shard", "only this shard, as index/count", type=_shard),
-    option("--limit", "only so many searches per shard, for a smoke test", type=int),
+    option("--limit", "only the first few searches of the day or of --shard, for a smoke test", type=int),
 )
 def _plan(spark: SparkSession, args: Namespace) -> JobResult:
     """Write a day's due searches, dealt into shards."""
@@ -96,4 +95,11 @@ def _resume(spark: SparkSession, args: Namespace) -> JobResult:
     return planning.resume_day(schedule, args.fares, args.output, args.day)
 
 
-COMMANDS = (_check_specs, _load_configs, _budget, _breakdown, _plan, _timetable, _resume)
+@command("plan-configs", CONFIGS, FARES, OUTPUT, DAY, SITES)
+def _plan_configs(spark: SparkSession, args: Namespace) -> JobResult:
+    """Write the searches of CSV lists that have no fares yet today, or on a given day."""
+    lists = read_text_files(spark, args.configs, ".csv")
+    return planning.plan_search_lists(lists, args.fares, args.output, args.day or _today(), args.sites)
+
+
+COMMANDS = (_check_specs, _load_configs, _budget, _breakdown, _plan, _timetable, _resume, _plan_configs)

@@ -5,29 +5,70 @@ from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from farelake.cli.arguments import OUTPUT, SCHEDULE, TOLERANCE, chosen_schedule, command, option
+from farelake.cli.arguments import DAY, OUTPUT, ROUTES, SHARD_LIMIT, TOLERANCE, chosen_schedule, command, option
 from farelake.jobs import operations
 from farelake.jobs.result import JobResult
+from farelake.jobs.runs import close_runs, plan_next_runs
+from farelake.operators.days import on_days
+from farelake.operators.offers.polled import DEFAULT_PAGE_CAP
+from farelake.operators.run_log import shards_of
 from farelake.schemas import RUNS, no_rows
 from farelake.sources.locations import check_paths
+from farelake.sources.published import read_records
+from farelake.sources.store import Store
 from farelake.sources.summaries import read_run_log, read_summaries
 
+HISTORY = option("runs", "table of runs")
+NOW = option("--now", "current time as ISO text; UTC unless it has an offset", type=datetime.fromisoformat)
 LOG = option("log", "folder of the CSV log")
 RUN = option("run", "name of the run, without its shard")
 
 
 def _runs(spark: SparkSession, path: str | None) -> DataFrame:
     check_paths(spark, [path])
-    return no_rows(spark, RUNS) if path is None else spark.read.schema(RUNS).parquet(path)
+    return no_rows(spark, RUNS) if path is None else Store(spark, path, RUNS, day=None).read()
 
 
 @command(
-    "load-status",
-    option("runs", "table of runs"),
+    "next-runs",
+    HISTORY,
     OUTPUT,
-    *SCHEDULE,
-    option("--now", "current time as ISO text; UTC unless it has an offset", type=datetime.fromisoformat),
+    *ROUTES,
+    NOW,
+    SHARD_LIMIT,
+    option("--limit", "only the day's first few searches, for a smoke test", type=int),
 )
+def _next_runs(spark: SparkSession, args: Namespace) -> JobResult:
+    """Write which connections may start a run, with its level, deadline and work list."""
+    schedule, limits = chosen_schedule(spark, args)
+    now = args.now or datetime.now(UTC)
+    return plan_next_runs(_runs(spark, args.runs), schedule, now, args.output, limits, args.shard_size, args.limit)
+
+
+@command(
+    "close-runs",
+    option("records", "search record table or published folder"),
+    HISTORY,
+    option("summaries", "folder for the shard summaries"),
+    option("--connection", "number of the connection that the runs used", type=int, required=True),
+    DAY,
+    option("--run", "only the run of this name"),
+    option("--max-pages", "page cap that the runs used", type=int, default=DEFAULT_PAGE_CAP),
+    option("--cron", "when the runs are due, as a cron line in UTC"),
+    TOLERANCE,
+)
+def _close_runs(spark: SparkSession, args: Namespace) -> JobResult:
+    """Add finished runs to the history, with why they stopped, and fail unless all were ok."""
+    records = read_records(spark, args.records)
+    if args.day:
+        records = on_days(records, [args.day])
+    if args.run:
+        records = shards_of(records, args.run)
+    settings = (args.connection, args.max_pages, args.cron, args.tolerate_failures)
+    return close_runs(records, args.runs, args.summaries, *settings)
+
+
+@command("load-status", HISTORY, OUTPUT, *ROUTES, NOW)
 def _load_status(spark: SparkSession, args: Namespace) -> JobResult:
     """Write each connection's ramp level and cooldown."""
     schedule, limits = chosen_schedule(spark, args)
@@ -62,4 +103,4 @@ def _check_run(spark: SparkSession, args: Namespace) -> JobResult:
     return operations.check_run(read_run_log(spark, args.log), args.run, args.tolerate_failures)
 
 
-COMMANDS = (_load_status, _admit_shard, _run_log, _check_run)
+COMMANDS = (_next_runs, _close_runs, _load_status, _admit_shard, _run_log, _check_run)

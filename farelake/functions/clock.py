@@ -1,5 +1,7 @@
 """Wall-clock arithmetic and time formats. Nothing here depends on the session's time zone."""
 
+from datetime import UTC, datetime
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -16,6 +18,16 @@ PROSE_DURATION = r"(?i)^ *(?=\d)(?:(\d{1,6}) *h(?:rs?)?)? *(?:(\d{1,6}) *min)? *
 MONTHS = "jan,feb,mar,apr,may,jun,jul,aug,sep,oct,nov,dec"
 
 
+def in_utc(moment: datetime) -> datetime:
+    """A moment as UTC wall clock without a zone. One that has no zone is taken to be that already."""
+    return moment if moment.tzinfo is None else moment.astimezone(UTC).replace(tzinfo=None)
+
+
+def wall_clock(moment: datetime) -> Column:
+    """A time without a zone as a constant."""
+    return F.lit(moment.isoformat()).cast("timestamp_ntz")
+
+
 def minutes(count: Column | int) -> Column:
     """An interval of so many minutes."""
     return F.make_dt_interval(mins=F.lit(count))

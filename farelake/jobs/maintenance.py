@@ -1,36 +1,36 @@
 """Keeping a fare table in order: migrating, merging into and compacting it."""
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farelake.jobs.result import JobResult, finished
-from farelake.operators.snapshots import (
-    compaction_totals,
-    mark_newest,
-    reruns,
-    runs_to_pull,
-    without_stored_keyless_rows,
-)
-from farelake.schemas import FARES, conform
+from farelake.operators.joins import within
+from farelake.operators.snapshots import compaction_totals, mark_newest, reruns, runs_to_pull
+from farelake.schemas import CLOCK, FARES, SEARCH_RUN, TEXT, conform, table
 from farelake.sources.fare_store import FareStore
 from farelake.sources.legacy_export import last_file_wins, parse_legacy_exports
 from farelake.sources.locations import Location, check_paths
-from farelake.sources.published import read_fares
-from farelake.sources.store import set_aside
-from farelake.workspace import materialise, side_by_side
+from farelake.sources.published import fare_table, read_fares
+from farelake.sources.store import Store, set_aside
+from farelake.workspace import materialise, measured, side_by_side
+
+EXPORT = ["path", "modified_at", "content_hash"]
+LOADED_EXPORTS = table(path=TEXT, modified_at=CLOCK, content_hash=TEXT, change=TEXT)
 
 
-def migrate(spark: SparkSession, table: str, target: str | None = None) -> JobResult:
+def migrate(spark: SparkSession, source: str, target: str | None = None) -> JobResult:
     """Bring a fare table to the current schema and to one folder per day, in place or as a copy.
 
     Columns match by name. New ones are null and retired ones are dropped; no row is lost.
     """
-    check_paths(spark, [table], [target])
+    check_paths(spark, [source], [target])
     if target is None:
-        check_paths(spark, [], [table])
-    store = FareStore(spark, target or table)
+        check_paths(spark, [], [source])
+    store = FareStore(spark, target or source, copies_days=FareStore(spark, source).has_day_folders())
     store.recover()
-    old = spark.read.option("mergeSchema", True).parquet(table)
+    old = spark.read.option("mergeSchema", True).parquet(source)
     old_types, new_types = ({field.name: field.dataType for field in schema} for schema in (old.schema, FARES))
     if target is not None:
         store.append(old, name="migration")
@@ -49,9 +49,10 @@ def pull(spark: SparkSession, published: str, local: str, merged: str | None = N
     check_paths(spark, [published], [merged or local])
     if Location(spark, local).is_file() or not FareStore(spark, local).is_empty():
         migrate(spark, local, merged)
-    store = FareStore(spark, merged or local)
+    source = fare_table(spark, published)
+    store = FareStore(spark, merged or local, copies_days=source.has_day_folders())
     store.recover()
-    added = store.append(runs_to_pull(read_fares(spark, published), store.read()))
+    added = store.append(runs_to_pull(source.read(), store.read()))
     return finished("pull", store.read(), rows_added=added)
 
 
@@ -71,30 +72,47 @@ def replace_snapshots(spark: SparkSession, batch: str, store: str, name: str, se
 def compact(spark: SparkSession, published: str, target: str) -> JobResult:
     """Write the newest run of each route-day to ``target``. The table shows what re-runs superseded."""
     check_paths(spark, [published], [target])
-    fares = read_fares(spark, published)
+    source = fare_table(spark, published)
+    fares = source.read()
     marked = mark_newest(fares, reruns(fares))
-    kept = FareStore(spark, target).replace_days(marked.where("is_newest"))
+    store = FareStore(spark, target, copies_days=source.has_day_folders())
+    kept = store.replace_days(marked.where("is_newest"), SEARCH_RUN)
     return finished("compact", compaction_totals(marked), rows_kept=kept)
 
 
+def _loaded_exports(ledger: Store, fares: FareStore) -> DataFrame:
+    """Files are noted before their fares are stored, so only the notes of committed changes count."""
+    noted = ledger.read()
+    changes = [change for (change,) in noted.select("change").distinct().collect() if fares.has_applied(change)]
+    return noted.where(F.col("change").isin(changes))
+
+
 def backfill(exports: DataFrame, store: str, rejects: str, seed: str | None = None) -> JobResult:
     """Load old CSV exports (see ``sources.text_files``) into a store, each dated by its modification time.
 
     A file with a value that doesn't fit is listed in ``rejects`` and not loaded at all. The others go in
-    as one change. Loading a file again adds nothing, so a folder can be reloaded once its rejects are mended.
+    as one change. The store remembers them by path, time and content, and skips a file that it already has,
+    so a folder can be reloaded once its rejects are mended.
     """
     spark = exports.sparkSession
     check_paths(spark, [seed], [store, rejects])
-    fares = FareStore(spark, store)
-    fares.recover()
+    fares, ledger = FareStore(spark, store), Store(spark, f"{store}/_backfilled/files", LOADED_EXPORTS, day=None)
+    fares.check_layout()
     lines = materialise(parse_legacy_exports(exports))
-    accepted = conform(last_file_wins(lines.where(F.col("error").isNull())), FARES)
-    if not fares.is_empty():
-        accepted = without_stored_keyless_rows(accepted, fares.read_days_of(lines))
     rejected_files = lines.where(F.col("error").isNotNull()).select("file_id", "path", "error").distinct()
-    rejected, _ = side_by_side(
-        spark,
-        lambda: set_aside(rejected_files, rejects),
-        lambda: fares.save(materialise(accepted), seed=read_fares(spark, seed) if seed else None),
-    )
-    return finished("backfill", fares.read(), files_rejected=rejected)
+
+    def load() -> int:
+        new_files, counts = measured(
+            exports.select("file_id", "path", "modified_at", F.sha2("content", 256).alias("content_hash"))
+            .join(rejected_files, "file_id", "left_anti")
+            .join(_loaded_exports(ledger, fares), EXPORT, "left_anti"),
+            files=F.count("*"),
+        )
+        accepted = within(last_file_wins(lines.where(F.col("error").isNull())), new_files.select("file_id"))
+        change = f"backfill-{uuid.uuid4().hex}"
+        ledger.append(new_files.withColumn("change", F.lit(change)))
+        fares.save(materialise(conform(accepted, FARES)), change, read_fares(spark, seed) if seed else None)
+        return counts["files"]
+
+    rejected, loaded = side_by_side(spark, lambda: set_aside(rejected_files, rejects), load)
+    return finished("backfill", fares.read(), files_loaded=loaded, files_rejected=rejected)

@@ -1,10 +1,11 @@
 """Book-keeping about the runs themselves: summaries, the run log and each connection's standing."""
 
-from datetime import UTC, datetime
+from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from farelake.functions.clock import in_utc, wall_clock
 from farelake.jobs.result import JobResult, finished
 from farelake.operators.load import LoadLimits, connection_status
 from farelake.operators.records import run_summaries
@@ -31,15 +32,17 @@ def update_run_log(
 ) -> JobResult:
     """Fold shard summaries (see ``sources.text_files``) and the shards planned by ``runs`` into the CSV log.
 
-    A new log starts as the rows of ``seed``. Unreadable summaries are listed in ``rejects``.
+    A new log starts as the rows of ``seed``. Unreadable summaries are listed in ``rejects``. The result is not ok
+    if nothing came in, neither a seed nor a readable summary: the shards' reports have then gone astray.
     """
     spark = runs.sparkSession
     check_paths(spark, [], [log, rejects])
     store = run_log_store(spark, log)
     store.recover()
-    logged = seed if seed is not None and store.is_empty() else store.read()
-    summaries = parse_summaries(summary_files)
+    seeded = seed is not None and store.is_empty()
+    logged = seed if seeded else store.read()
     readable = F.col("error").isNull()
+    summaries, arrived = measured(parse_summaries(summary_files), summaries=F.count_if(readable))
     changes = {kind: F.count_if(F.col("change") == kind) for kind in ("appended", "replaced")}
     (folded, counts), unreadable = side_by_side(
         spark,
@@ -48,7 +51,8 @@ def update_run_log(
     )
     if store.is_empty() or any(counts.values()):
         store.replace_all(folded)
-    return finished("run log", store.read(), summaries_unreadable=unreadable, **counts)
+    came_in = seeded or arrived["summaries"] > 0
+    return finished("run log", store.read(), ok=came_in, **arrived, summaries_unreadable=unreadable, **counts)
 
 
 def check_run(log: DataFrame, run_base: str, tolerated_failures: int = TOLERATED_FAILURES) -> JobResult:
@@ -75,9 +79,5 @@ def load_status(
 
     A ``now`` without a zone is UTC. If none is given, it is when the last of the runs finished.
     """
-    if now is None:
-        moment = runs.select(F.max("finished_at")).scalar()
-    else:
-        utc = now if now.tzinfo is None else now.astimezone(UTC).replace(tzinfo=None)
-        moment = F.lit(utc.isoformat()).cast("timestamp_ntz")
+    moment = runs.select(F.max("finished_at")).scalar() if now is None else wall_clock(in_utc(now))
     return finished("load status", save_table(connection_status(runs, tiers, moment, limits), state))

@@ -10,17 +10,26 @@ from farelake.errors import InputError
 from farelake.jobs.result import JobResult, finished
 from farelake.operators import budget as budgeting
 from farelake.operators.coverage import due_with_progress
-from farelake.operators.days import days_of
+from farelake.operators.days import days_of, on_days
 from farelake.operators.load import LoadLimits
 from farelake.operators.pacing import pace_shards
 from farelake.operators.routes import rejected_routes
 from farelake.operators.schedule import Schedule, calendar, due_searches
-from farelake.operators.shards import SHARD_SIZE, deal_shards, in_run_order, shard_matrix, with_shard_label
+from farelake.operators.search_lists import list_progress
+from farelake.operators.shards import (
+    SHARD_SIZE,
+    deal_shards,
+    first_searches,
+    in_run_order,
+    shard_matrix,
+    with_shard_label,
+)
 from farelake.schemas import ROUTE, SEARCH_RECORDS, no_rows
 from farelake.sources.locations import check_paths
 from farelake.sources.published import read_fares, read_records
+from farelake.sources.route_config import parse_route_configs
 from farelake.sources.store import save_table, set_aside
-from farelake.workspace import measured, side_by_side
+from farelake.workspace import materialise, measured, side_by_side
 
 
 def _check_level(schedule: Schedule) -> None:
@@ -28,13 +37,17 @@ def _check_level(schedule: Schedule) -> None:
         raise InputError(f"there is no ramp level named {schedule.level!r}")
 
 
-def _set_invalid_routes_aside(schedule: Schedule, output: str) -> int:
+def set_invalid_routes_aside(schedule: Schedule, output: str) -> int:
+    """Write a schedule's invalid routes with their reasons to ``output/rejected_routes``, and count them."""
     return set_aside(rejected_routes(schedule.listed_routes), f"{output}/rejected_routes")
 
 
-def _check_shard_size(shard_size: int) -> None:
+def check_work_list_settings(shard_size: int, limit: int | None = None) -> None:
+    """Refuse sizes that no work list can have."""
     if shard_size < 1:
         raise InputError("a shard must hold at least 1 search")
+    if limit is not None and limit < 0:
+        raise InputError("a limit can't be negative")
 
 
 def _costs(spark: SparkSession, records: str | None) -> DataFrame:
@@ -51,26 +64,27 @@ def plan_day(
 ) -> JobResult:
     """Write one day's searches with their shard labels to ``output/work_list``. The report has counts only.
 
-    ``shard`` keeps one shard, given as (index, count). ``limit`` keeps each shard's first few searches,
-    for a smoke test.
+    ``shard`` keeps one shard, given as (index, count). For a smoke test, ``limit`` keeps the first few searches
+    of that shard, or else of the whole day.
     """
     spark = schedule.spark
     check_paths(spark, [], [output])
     _check_level(schedule)
-    _check_shard_size(shard_size)
+    check_work_list_settings(shard_size, limit)
     index, count = shard or (None, None)
     if shard is not None and not 0 <= index < count:
         raise InputError(f"there is no shard {index} among {count}; indexes count from 0")
 
     def write_work_list() -> DataFrame:
-        work = with_shard_label(deal_shards(due_searches(schedule, calendar(spark, day)), shard_size, count))
-        if index is not None:
+        due = due_searches(schedule, calendar(spark, day))
+        work = with_shard_label(deal_shards(due if shard else first_searches(due, limit), shard_size, count))
+        if shard:
             work = work.where(F.col("shard_index") == index)
         if limit is not None:
             work = work.where(F.col("run_order") <= limit)
         return save_table(work, f"{output}/work_list")
 
-    work_list, rejected = side_by_side(spark, write_work_list, lambda: _set_invalid_routes_aside(schedule, output))
+    work_list, rejected = side_by_side(spark, write_work_list, lambda: set_invalid_routes_aside(schedule, output))
     searches, shards = work_list.agg(F.count("*"), F.max("shard_count")).first()
     return finished("plan", work_list, searches=searches, shards=shards or count or 1, routes_rejected=rejected)
 
@@ -85,17 +99,20 @@ def plan_timetable(
 ) -> JobResult:
     """Write the size, pause, start and end of each of a day's shards as JSON, for a scheduler to launch them.
 
-    Costs are calibrated from the search ``records``, if given. No row names a route.
+    Costs are calibrated from the search ``records``, if given. No row names a route. The result is not ok
+    if a shard would end after the run's deadline.
     """
     spark = schedule.spark
     check_paths(spark, [records], [output])
     _check_level(schedule)
-    _check_shard_size(shard_size)
+    check_work_list_settings(shard_size)
     shards = deal_shards(due_searches(schedule, calendar(spark, day)), shard_size)
     paced = pace_shards(shards, _costs(spark, records), target_hours)
     timetable = save_table(shard_matrix(shards).join(paced.drop("searches"), "shard_index", "left"), output, "json")
-    figures = timetable.agg(F.count("*").alias("shards"), (F.max("ends_at") / 3600).alias("hours")).first()
-    return finished("timetable", timetable, **figures.asDict())
+    figures = timetable.selectExpr(
+        "count(*) AS shards", "max(ends_at) / 3600 AS hours", "count_if(past_deadline) AS shards_past_deadline"
+    ).first()
+    return finished("timetable", timetable, ok=figures.shards_past_deadline == 0, **figures.asDict())
 
 
 def resume_day(schedule: Schedule, fares: str, output: str, day: date | None = None) -> JobResult:
@@ -113,6 +130,34 @@ def resume_day(schedule: Schedule, fares: str, output: str, day: date | None = N
     return finished("resume", remaining, **counts)
 
 
+def plan_search_lists(
+    files: DataFrame, fares: str, output: str, day: date | None = None, sites: tuple[str, ...] | None = None
+) -> JobResult:
+    """Write what is still due of each CSV search list (see ``sources.text_files``) to ``output/work_lists``.
+
+    The day defaults to the latest in the fare table. The bad lines of refused lists go to ``output/rejects`` and
+    make the result not ok. The table has every good line with its status, and the report only counts.
+    """
+    spark = files.sparkSession
+    check_paths(spark, [fares], [output])
+    stored = read_fares(spark, fares)
+    days = [day] if day else days_of(stored)[-1:]
+    lines = materialise(parse_route_configs(files))
+    dated = lines.withColumn("snapshot_date", F.lit(days[0] if days else None).cast("date"))
+    statuses = {"due": "due", "already_recorded": "recorded", "of_other_sites": "other_site", "refused": "refused"}
+    progress, counts = measured(
+        list_progress(dated, on_days(stored, days), sites),
+        **{name: F.count_if(F.col("status") == status) for name, status in statuses.items()},
+    )
+    due = progress.where("status = 'due'").drop("status").sortWithinPartitions("file_id", "run_order")
+    _, rejected = side_by_side(
+        spark,
+        lambda: save_table(due, f"{output}/work_lists"),
+        lambda: set_aside(lines.dropna(subset="error").select("path", "line", "error"), f"{output}/rejects"),
+    )
+    return finished("plan lists", progress, ok=rejected == 0, **counts, lines_rejected=rejected)
+
+
 def budget(
     schedule: Schedule,
     start: date,
@@ -133,7 +178,7 @@ def budget(
     _check_level(schedule)
     load = budgeting.daily_load(schedule, calendar(spark, start, days), _costs(spark, records), target_hours)
     daily, rejected = side_by_side(
-        spark, lambda: save_table(load, f"{output}/daily_load"), lambda: _set_invalid_routes_aside(schedule, output)
+        spark, lambda: save_table(load, f"{output}/daily_load"), lambda: set_invalid_routes_aside(schedule, output)
     )
     summary = budgeting.load_summary(daily, limit, limits.searches_per_hour)
     figures = summary.first()

@@ -9,7 +9,7 @@ from farelake.jobs.result import JobResult, finished
 from farelake.operators.days import on_days
 from farelake.operators.joins import within
 from farelake.operators.publish_queue import PART, PART_SIZE, QUEUE, assign_parts, describe_parts
-from farelake.schemas import RECORD_KEY, ROUTE_DAY, SEARCH_RUN
+from farelake.schemas import RECORD_KEY, ROUTE_DAY, SEARCH_RUN, SHARD_RUN
 from farelake.sources.locations import check_paths
 from farelake.sources.published import published_fares, published_records, read_fares, read_records
 from farelake.sources.store import Store
@@ -17,17 +17,17 @@ from farelake.workspace import materialise, measured, side_by_side
 
 
 def publish_days(spark: SparkSession, fares: str, records: str, published: str, day: date | None = None) -> JobResult:
-    """Publish all days, or one. A day that is published again is replaced if it has changed. Other days stay.
+    """Publish all days, or one. A day that is published again is brought up to date. Other days stay.
 
     The table is the published fares.
     """
     check_paths(spark, [fares, records], [published])
     chosen = F.lit(True) if day is None else F.col("snapshot_date") == F.lit(day)
-    snapshots = published_fares(spark, published)
+    snapshots, diagnostics = published_fares(spark, published), published_records(spark, published)
     fare_rows, record_rows = side_by_side(
         spark,
-        lambda: snapshots.replace_days(read_fares(spark, fares).where(chosen)),
-        lambda: published_records(spark, published).replace_days(read_records(spark, records).where(chosen).distinct()),
+        lambda: snapshots.replace_days(read_fares(spark, fares).where(chosen), SEARCH_RUN),
+        lambda: diagnostics.replace_days(read_records(spark, records).where(chosen).distinct(), SHARD_RUN),
     )
     return finished("publish", snapshots.read(), fares=fare_rows, records=record_rows)
 
@@ -37,13 +37,14 @@ def drain_queue(spark: SparkSession, fares: str, records: str, published: str, p
 
     A part stays queued until it is listed under ``parts/``, and is listed only after its fares and
     records are out. What a stopped run left therefore goes out next time, and rows that did get out
-    aren't added again. Parts with an unsafe name are refused and stay queued.
+    aren't added again. A part whose fares have grown since is sent again and adds just the new ones. Parts
+    with an unsafe name are refused and stay queued.
     """
     check_paths(spark, [fares, records], [published])
     fare_rows, queue = read_fares(spark, fares), read_records(spark, records)
     assigned = materialise(assign_parts(queue, part_size))
     parts, unsafe = measured(describe_parts(assigned, fare_rows), parts=F.count_if("unsafe"))
-    listed = Store(spark, f"{published}/parts", parts.schema, by_day=False)
+    listed = Store(spark, f"{published}/parts", parts.schema, day=None)
     listed.recover()
 
     safe = parts.where(~F.col("unsafe"))
@@ -54,7 +55,7 @@ def drain_queue(spark: SparkSession, fares: str, records: str, published: str, p
     outgoing_records = on_days(queue, queued["days"]).dropDuplicates(["seq"]).join(outgoing, "seq", "left_semi")
     fare_count, record_count = side_by_side(
         spark,
-        lambda: published_fares(spark, published).add_missing(outgoing_fares, SEARCH_RUN),
+        lambda: published_fares(spark, published).add_lacking(outgoing_fares, SEARCH_RUN),
         lambda: published_records(spark, published).add_missing(outgoing_records, RECORD_KEY),
     )
     # A late record shifts the later parts of its run, so a run's parts are always listed anew together.

@@ -10,14 +10,18 @@ log = logging.getLogger("farelake.jobs")
 
 @dataclass(frozen=True)
 class JobResult:
-    """A job's main table, a small report that names no route, and whether its checks passed."""
+    """A job's main table, a small report that names no route, and whether its checks passed.
+
+    ``must_wait`` isn't a failure. It tells the caller that what was to follow the job can't start yet.
+    """
 
     table: DataFrame
     report: dict[str, object]
     ok: bool
+    must_wait: bool = False
 
 
-def finished(job: str, table: DataFrame, *, ok: bool = True, **report: object) -> JobResult:
+def finished(job: str, table: DataFrame, *, ok: bool = True, must_wait: bool = False, **report: object) -> JobResult:
     """Log a job's report and return it with the table."""
     log.log(logging.INFO if ok else logging.WARNING, "%s %s: %s", job, "done" if ok else "not ok", report)
-    return JobResult(table, report, ok)
+    return JobResult(table, report, ok, must_wait)

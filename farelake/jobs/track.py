@@ -4,34 +4,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farelake.jobs.result import JobResult, finished
-from farelake.operators.breaker import BREAKER_AFTER, breaker_states
+from farelake.operators.breaker import BREAKER_AFTER
 from farelake.operators.joins import within
 from farelake.operators.offers.diagnostics import search_records
-from farelake.operators.offers.normalise import Capture, fares_of, normalise, winning_searches
-from farelake.operators.records import run_summaries
-from farelake.operators.run_log import OUTCOME_COUNTS, TOLERATED_FAILURES, in_log_terms, shard_verdict
+from farelake.operators.offers.normalise import Normalised, fares_of, normalise, winning_searches
+from farelake.operators.offers.polled import DEFAULT_PAGE_CAP
+from farelake.operators.run_ends import shard_ends, shard_summaries
+from farelake.operators.run_log import OUTCOME_COUNTS, TOLERATED_FAILURES, shard_verdict
 from farelake.schemas import LOG_KEY, RECORD_KEY, SEARCH_RUN, SHARD_RUN
 from farelake.sources.fare_store import FareStore
 from farelake.sources.locations import check_paths
 from farelake.sources.published import published_fares, published_records, read_fares
-from farelake.sources.store import Store
+from farelake.sources.summaries import summary_store
 from farelake.sources.tables import capture_paths, read_capture
 from farelake.workspace import materialise, measured, side_by_side, temporary_workspace
 
 
-def _digest(capture: Capture) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """A capture's new fares, the searches that they came from, and a record of every search."""
-    spark = capture.searches.sparkSession
-    with temporary_workspace(spark, "track") as workspace:
-        normalised = normalise(capture, workspace)
-        winners, records = side_by_side(
-            spark,
-            lambda: materialise(winning_searches(normalised.searches, normalised.offers)),
-            lambda: materialise(search_records(normalised)),
-        )
-    return fares_of(normalised.offers, winners), winners, records
-
-
 def _publish_records(records: DataFrame, published: str) -> DataFrame:
     """Publish search records. Returns all records of their shard runs, those of earlier captures included."""
     store = published_records(records.sparkSession, published)
@@ -39,32 +27,38 @@ def _publish_records(records: DataFrame, published: str) -> DataFrame:
     return within(store.read_days_of(records), records.select(*SHARD_RUN).distinct())
 
 
-def _publish_summaries(records: DataFrame, published: str, tolerated_failures: int, breaker_after: int) -> dict:
-    """Publish a counts-only summary of each shard run in the run log's terms, and return their totals."""
-    stops = breaker_states(records, breaker_after).select(*SHARD_RUN, F.col("reason").alias("stopped"))
-    summaries, totals = measured(
-        in_log_terms(run_summaries(records).join(stops, SHARD_RUN)),
-        **{name: F.coalesce(F.sum(name), F.lit(0)) for name in (*OUTCOME_COUNTS, "rows")},
-        troubled_shards=F.count_if(shard_verdict(tolerated_failures) != "ok"),
-    )
-    store = Store(records.sparkSession, f"{published}/summaries", summaries.schema, by_day=False, form="json")
-    store.upsert(summaries, LOG_KEY)
-    return totals
+def _page_caps(searches: DataFrame) -> DataFrame:
+    cap = F.max(F.coalesce("max_pages", F.lit(DEFAULT_PAGE_CAP)))
+    return searches.groupBy(F.col("snapshot_date").alias("run_date"), "run_id").agg(cap.alias("max_pages"))
 
 
 def publish_searches(
-    fares: DataFrame,
+    normalised: Normalised,
     records: DataFrame,
     published: str,
     tolerated_failures: int = TOLERATED_FAILURES,
     breaker_after: int = BREAKER_AFTER,
 ) -> dict:
-    """Publish some searches' fares, records and summaries, and return the totals of their shard runs."""
+    """Publish every search's kept fares and record, and a summary of each shard run. Returns the summaries' totals.
+
+    Searches that a later one has superseded go out too, so each record finds the fares that it counted.
+    """
     spark = records.sparkSession
+
+    def publish_reports() -> dict:
+        so_far = _publish_records(records, published)
+        summaries = shard_summaries(so_far, materialise(shard_ends(so_far, breaker_after)))
+        summaries, totals = measured(
+            summaries.join(_page_caps(normalised.searches), ["run_date", "run_id"], "left"),
+            **{name: F.coalesce(F.sum(name), F.lit(0)) for name in (*OUTCOME_COUNTS, "rows")},
+            troubled_shards=F.count_if(F.col("tripped") | (shard_verdict(tolerated_failures) != "ok")),
+        )
+        summary_store(spark, f"{published}/summaries").upsert(summaries, LOG_KEY)
+        return totals
+
+    fares = normalised.offers.where("kept")
     totals, _ = side_by_side(
-        spark,
-        lambda: _publish_summaries(_publish_records(records, published), published, tolerated_failures, breaker_after),
-        lambda: published_fares(spark, published).add_missing(fares, SEARCH_RUN),
+        spark, publish_reports, lambda: published_fares(spark, published).add_lacking(fares, SEARCH_RUN)
     )
     return totals
 
@@ -85,17 +79,23 @@ def track(
     the job can be stopped anywhere and run again.
 
     The table lists the search that now holds each replaced route-day. The result is not ok if a shard
-    was blocked, had more than ``tolerated_failures`` failed searches, or ``breaker_after`` in a row.
+    was blocked or cut short, had more than ``tolerated_failures`` failed searches, or ``breaker_after`` in a row.
     """
     check_paths(spark, [*capture_paths(capture_dir), seed], [store, published])
     fare_store = FareStore(spark, store)
     for target in (fare_store, published_fares(spark, published), published_records(spark, published)):
         target.check_layout()
 
-    fares, winners, records = _digest(read_capture(spark, capture_dir))
-    totals, _ = side_by_side(
-        spark,
-        lambda: publish_searches(fares, records, published, tolerated_failures, breaker_after),
-        lambda: fare_store.save(fares, seed=read_fares(spark, seed) if seed else None),
-    )
+    def store_winners(normalised: Normalised) -> DataFrame:
+        winners = materialise(winning_searches(normalised.searches, normalised.offers))
+        fare_store.save(fares_of(normalised.offers, winners), seed=read_fares(spark, seed) if seed else None)
+        return winners
+
+    def publish(normalised: Normalised) -> dict:
+        records = materialise(search_records(normalised))
+        return publish_searches(normalised, records, published, tolerated_failures, breaker_after)
+
+    with temporary_workspace(spark, "track") as workspace:
+        normalised = normalise(read_capture(spark, capture_dir), workspace)
+        winners, totals = side_by_side(spark, lambda: store_winners(normalised), lambda: publish(normalised))
     return finished("track", winners, ok=totals["troubled_shards"] == 0, **totals)

@@ -5,12 +5,10 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from farelake.functions.hashing import checksum
 
-
-def days_of(rows: DataFrame) -> list[date]:
-    """The snapshot dates that occur in some rows, in order. The calendar bounds their number."""
-    return sorted(row.snapshot_date for row in rows.select("snapshot_date").dropna().distinct().collect())
+def days_of(rows: DataFrame, column: str = "snapshot_date") -> list[date]:
+    """The dates that occur in some rows, in order. The calendar bounds their number."""
+    return sorted(day for (day,) in rows.select(column).dropna().distinct().collect())
 
 
 def on_days(rows: DataFrame, days: list[date]) -> DataFrame:
@@ -18,12 +16,6 @@ def on_days(rows: DataFrame, days: list[date]) -> DataFrame:
     return rows.where(F.col("snapshot_date").isin(days))
 
 
-def changed_days(rows: DataFrame, earlier: DataFrame) -> list[date]:
-    """The days of ``rows`` for which a table with the same columns has other rows, or none."""
-    now, before = (table.groupBy("snapshot_date").agg(checksum(rows.columns)) for table in (rows, earlier))
-    return days_of(now.subtract(before))
-
-
 def latest_day(rows: DataFrame) -> Column:
     """A table's greatest snapshot date, as a scalar subquery that Spark also uses to prune days."""
     return rows.select(F.max("snapshot_date")).scalar()

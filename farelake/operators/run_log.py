@@ -22,13 +22,14 @@ def _count(name: str) -> Column:
     return log_number(F.col(name))
 
 
-def _with_run(log: DataFrame) -> DataFrame:
+def with_run_base(log: DataFrame) -> DataFrame:
+    """Add the name of each row's run, which is its ``run_id`` without the shard."""
     return log.withColumn("run_base", F.regexp_replace("run_id", SHARD_SUFFIX, ""))
 
 
 def shards_of(log: DataFrame, run_base: str) -> DataFrame:
     """The log rows of one run."""
-    return _with_run(log).where(F.col("run_base") == run_base).drop("run_base")
+    return with_run_base(log).where(F.col("run_base") == run_base).drop("run_base")
 
 
 def in_log_terms(summaries: DataFrame) -> DataFrame:
@@ -87,7 +88,7 @@ def run_totals(log: DataFrame) -> DataFrame:
     first_delay = F.min(F.when(~is_blank(delay), F.struct("run_id", "shard", log_number(delay).alias("minutes"))))
     stops = F.sort_array(F.collect_set(non_empty(F.col("stopped"))))
     return (
-        _with_run(log)
+        with_run_base(log)
         .groupBy(*RUN)
         .agg(
             F.count("*").alias("shards"),
@@ -140,7 +141,7 @@ def first_refused_shard() -> Column:
 
 def shard_verdicts(log: DataFrame, tolerated_failures: int = TOLERATED_FAILURES) -> DataFrame:
     """Each shard's verdict, whether an earlier shard of its run had been refused, and the run's verdict."""
-    shards = _with_run(log).withColumn("verdict", shard_verdict(tolerated_failures))
+    shards = with_run_base(log).withColumn("verdict", shard_verdict(tolerated_failures))
     runs = shards.groupBy(*RUN).agg(
         first_refused_shard().alias("first_refused"), F.bool_and(F.col("verdict") == "ok").alias("run_ok")
     )

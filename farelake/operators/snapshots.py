@@ -34,21 +34,8 @@ def mark_newest(fares: DataFrame, rerun_days: DataFrame) -> DataFrame:
 
 
 def replace_route_days(fares: DataFrame, incoming: DataFrame) -> DataFrame:
-    """A fare table after ``incoming`` has replaced the route-days it has, whatever their times.
-
-    The incoming rows are gathered by day, so a table that lay by day still does and can be written as it is.
-    """
-    kept = without(fares, incoming.select(*ROUTE_DAY).distinct())
-    return kept.unionByName(conform(incoming, fares.schema).hint("rebalance", "snapshot_date"))
-
-
-def without_stored_keyless_rows(incoming: DataFrame, stored: DataFrame) -> DataFrame:
-    """Leave out incoming rows that have a null in their route-day and are stored already, equal in all columns.
-
-    Such rows replace nothing, so loading them again would double them.
-    """
-    keyless = F.concat(*ROUTE_DAY).isNull()
-    return incoming.where(~keyless).unionByName(incoming.where(keyless).exceptAll(stored.where(keyless)))
+    """A fare table after ``incoming`` has replaced the route-days it has, whatever their times."""
+    return without(fares, incoming.select(*ROUTE_DAY).distinct()).unionByName(conform(incoming, fares.schema))
 
 
 def runs_to_pull(published: DataFrame, local: DataFrame) -> DataFrame:

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from farelake.functions.redaction import DEMO_SALT
 from farelake.jobs import operations
 from farelake.jobs.forecasts import forecast_search_seconds
+from farelake.jobs.runs import close_runs
 from farelake.operators import allowance, breaker, load, records, run_log
 from farelake.sources.tables import read_table
 from farelake.sources.text_files import files_of_kind
@@ -47,6 +48,12 @@ def run_summaries(spark: SparkSession, data_dir: str) -> DataFrame:
     return operations.summarise_runs(search_records, new_workspace(spark, "summaries")).table
 
 
+def close_tracked_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When and why each run behind the search records ended, and whether it was ok."""
+    search_records, workspace = read_table(spark, data_dir, "search_records"), new_workspace(spark, "close-runs")
+    return close_runs(search_records, f"{workspace}/runs", f"{workspace}/summaries", connection_id=1).table
+
+
 def failure_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stretches of five or more failed searches in a row."""
     return breaker.failure_streaks(read_table(spark, data_dir, "search_records"))

@@ -1,15 +1,16 @@
 """What the route list makes due, and what that will cost."""
 
-from datetime import date
+from datetime import date, datetime, time
 
 from pyspark.sql import DataFrame, SparkSession
 
-from farelake.jobs import planning
+from farelake.jobs import planning, runs
 from farelake.operators import budget, pacing, schedule, shards
 from farelake.operators.schedule import calendar
-from farelake.schemas import WINDOWS
+from farelake.schemas import ROUTE_DAY, WINDOWS
 from farelake.sources.tables import read_schedule, read_table, table_path
-from farelake.vocabulary import METERED_SITES
+from farelake.sources.text_files import files_of_kind
+from farelake.vocabulary import DEFAULT_SITE, METERED_SITES
 from farelake.workspace import new_workspace
 
 # A fixed default keeps these queries repeatable. Pass ``day`` to plan from another one.
@@ -34,6 +35,22 @@ def plan_day_shards(spark: SparkSession, data_dir: str, day: date = PLANNING_DAY
     return planned.table.drop("shard", *WINDOWS)
 
 
+def plan_next_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each connection may start a run when the last one had finished, with its level, size and deadline."""
+    history = read_table(spark, data_dir, "runs")
+    now = history.selectExpr("max(finished_at) AS now").toArrow()["now"][0].as_py()
+    if now is None:
+        history, now = history.limit(0), datetime.combine(PLANNING_DAY, time())
+    return runs.plan_next_runs(history, read_schedule(spark, data_dir), now, new_workspace(spark, "next-runs")).table
+
+
+def plan_config_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each search of the CSV lists with what a run of the default site on the latest day would do about it."""
+    lists, fares = files_of_kind(spark, data_dir, "route_config"), table_path(data_dir, "fares")
+    planned = planning.plan_search_lists(lists, fares, new_workspace(spark, "plan-lists"), sites=(DEFAULT_SITE,))
+    return planned.table.select("file_id", "line", *ROUTE_DAY, "nonstop_only", "status", "run_order")
+
+
 def plan_shard_matrix(spark: SparkSession, data_dir: str, day: date = PLANNING_DAY) -> DataFrame:
     """The size of each of the day's shards, and the searches that follow it."""
     due = schedule.due_searches(read_schedule(spark, data_dir), calendar(spark, day))
@@ -41,7 +58,7 @@ def plan_shard_matrix(spark: SparkSession, data_dir: str, day: date = PLANNING_D
 
 
 def plan_shard_pacing(spark: SparkSession, data_dir: str, day: date = PLANNING_DAY) -> DataFrame:
-    """When each of the day's shards starts and ends, and the pause that stretches the run to 14 hours."""
+    """When each of the day's shards starts and ends, the pause that aims at 14 hours, and what limits it."""
     due = schedule.due_searches(read_schedule(spark, data_dir), calendar(spark, day))
     return pacing.pace_shards(shards.deal_shards(due), route_search_costs(spark, data_dir))
 

@@ -39,7 +39,7 @@ def stream_snapshot_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_trip_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live board of each trip's latest and lowest fare."""
     board, _ = _catch_up(spark, fares.watch_trip_prices, table_path(data_dir, "fares"))
-    return spark.read.parquet(board)
+    return fares.price_board(spark, board).read()
 
 
 def stream_publish_records(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,7 +62,7 @@ def stream_publish_records(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_breaker(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live board of each shard run's circuit breaker."""
     board, _ = _catch_up(spark, operations.watch_breakers, table_path(data_dir, "search_records"))
-    return spark.read.parquet(board)
+    return operations.breaker_board(spark, board).read()
 
 
 def stream_cooldown(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,25 +1,23 @@
-"""The store for fares, the one table that is too large to shuffle without need."""
+"""The store for fares, the one table that is too large to shuffle or rewrite without need."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from farelake.operators.evaluation import spread
 from farelake.operators.snapshots import replace_route_days
 from farelake.schemas import FARES, ROUTE_DAY
-from farelake.sources.store import DAY, Store
-
-# So few rows are gathered into one file per day.
-FEW_ROWS = 100_000
-# More files than this for each task or day are worth a shuffle to avoid.
-FILES_PER_TASK_OR_DAY = 10
+from farelake.sources.store import Store
 
 
 class FareStore(Store):
-    """Fares as Parquet, in one folder per snapshot date."""
+    """Fares as Parquet, in one folder per snapshot date.
+
+    Each task sorts its rows by search, so a search lies in few files and repeating it rewrites only those.
+    With ``copies_days``, the caller states that what it writes is read from day folders, and needs no shuffle.
+    """
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType = FARES):
+    def __init__(self, spark: SparkSession, path: str, schema: StructType = FARES, *, copies_days: bool = False):
         super().__init__(spark, path, schema)
+        self.copies_days = copies_days
 
     def save(self, fares: DataFrame, name: str | None = None, seed: DataFrame | None = None) -> None:
         """Store fares in place of the stored rows of their route-days.
@@ -31,14 +29,8 @@ class FareStore(Store):
         else:
             self.upsert(fares, ROUTE_DAY, name)
 
-    def _arranged_by_day(self, rows: DataFrame) -> DataFrame:
-        """Leave rows where they are if a pass over their dates shows that tasks hold few days each."""
-        files = rows.groupBy(F.spark_partition_id().alias("task"), DAY).count()
-        row_count, file_count, tasks, days = files.agg(
-            F.sum("count"), F.count("*"), F.approx_count_distinct("task"), F.approx_count_distinct(DAY)
-        ).first()
-        if row_count and row_count <= FEW_ROWS:
-            return spread(rows, DAY)
-        if file_count <= FILES_PER_TASK_OR_DAY * max(tasks, days):
-            return rows
-        return super()._arranged_by_day(rows)
+    def _gathered(self, rows: DataFrame) -> DataFrame:
+        return rows if self.copies_days else super()._gathered(rows)
+
+    def _ordered(self, rows: DataFrame) -> DataFrame:
+        return rows.sortWithinPartitions(*ROUTE_DAY)

@@ -60,6 +60,12 @@ class Location:
         matches = self._system.globStatus(self._path_class(self.pattern(pattern))) or []
         return sorted(match.getPath().toString()[len(self.url) + 1 :] for match in matches)
 
+    def existing(self, paths: Iterable[str]) -> set[str]:
+        """Those of some paths that exist, from one listing of each folder that they lie in."""
+        paths = set(paths)
+        folders = {path[: path.rfind("/") + 1] for path in paths}
+        return paths.intersection(entry for folder in folders for entry in self.glob(f"{literal_pattern(folder)}*"))
+
     def move(self, source: str, target: str) -> None:
         """Rename a file or folder, making the target's parent if need be."""
         destination = self._at(target)

@@ -29,9 +29,14 @@ def _part_or_table(spark: SparkSession, path: str, part: str) -> str:
     return f"{path}/{part}" if location.exists(SNAPSHOTS) or location.exists(DIAGNOSTICS) else path
 
 
+def fare_table(spark: SparkSession, path: str) -> FareStore:
+    """The fares of a table or a published folder."""
+    return FareStore(spark, _part_or_table(spark, path, SNAPSHOTS))
+
+
 def read_fares(spark: SparkSession, path: str) -> DataFrame:
-    """The fares of a table or a published folder, by column name. Columns that a file lacks are null."""
-    return FareStore(spark, _part_or_table(spark, path, SNAPSHOTS)).read()
+    """The rows of ``fare_table``, by column name. Columns that a file lacks are null."""
+    return fare_table(spark, path).read()
 
 
 def read_records(spark: SparkSession, path: str) -> DataFrame:

@@ -4,7 +4,7 @@ Plain files have no MERGE, so an upsert is an anti-join and a union, written bes
 swapped in (see ``swaps``). One job at a time may write to a store.
 """
 
-from collections.abc import Callable, Iterable
+from collections.abc import Iterable
 from datetime import date
 from urllib.parse import unquote
 
@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from farelake.errors import InputError
-from farelake.operators.days import changed_days, days_of, on_days
+from farelake.operators.days import days_of
+from farelake.operators.differences import Versions
 from farelake.operators.joins import without
 from farelake.schemas import conform, no_rows
 from farelake.sources import swaps
@@ -36,21 +37,21 @@ FORMAT_OPTIONS = {
     },
 }
 
-# Given the top-level entries that a change has staged, the stored files that it replaces.
-ReplacedFiles = Callable[[list[str]], list[str]]
-
 
 class Store:
-    """A table in a folder. With ``by_day`` it has one ``snapshot_date=D`` sub-folder per day.
+    """A table in a folder, with one sub-folder for each date in its ``day`` column, if it is given one.
 
     Methods that write take an optional ``name``. A named change is applied once: repeating it, as a
     retried job or a replayed micro-batch does, has no effect. They return the number of rows written.
     """
 
+    # A change rewrites every file that holds a row it replaces, so files must not grow without bound.
+    rows_per_file = 1_000_000
+
     def __init__(
-        self, spark: SparkSession, path: str, schema: StructType, *, by_day: bool = True, form: str = "parquet"
+        self, spark: SparkSession, path: str, schema: StructType, *, day: str | None = DAY, form: str = "parquet"
     ):
-        self.spark, self.schema, self.by_day, self.form = spark, schema, by_day, form
+        self.spark, self.schema, self.day, self.form = spark, schema, day, form
         self.location = Location(spark, path)
 
     def read(self, days: Iterable[date] | None = None) -> DataFrame:
@@ -71,7 +72,15 @@ class Store:
 
     def has_undated_files(self) -> bool:
         """Whether files lie outside the day folders. Spark would overlook them once such folders exist."""
-        return self.by_day and bool(self._files(""))
+        return bool(self.day and self._files(""))
+
+    def has_day_folders(self) -> bool:
+        """Whether the rows lie by day, so that a task that reads them holds few days."""
+        return bool(self.location.glob(f"{self.day}=*"))
+
+    def may_be_rewritten(self) -> bool:
+        """Whether the folder is written as a store, so that a new file may hold rows of one that it replaced."""
+        return swaps.has_history(self.location)
 
     def check_layout(self) -> None:
         """Refuse a table that has to be migrated before rows can be added to it."""
@@ -84,7 +93,7 @@ class Store:
 
     def append(self, rows: DataFrame, name: str | None = None) -> int:
         """Add rows."""
-        return self._change(rows, lambda staged: [], name)
+        return self._change(rows, [], name)
 
     def add_missing(self, rows: DataFrame, key: list[str]) -> int:
         """Add the rows whose key isn't stored yet. Stored files are never touched."""
@@ -95,6 +104,11 @@ class Store:
             rows = without(rows, repeated)
         return self.append(rows)
 
+    def add_lacking(self, rows: DataFrame, key: list[str]) -> int:
+        """Add each row as often as it isn't stored yet, also to a ``key`` that has been stored in part."""
+        self.recover()
+        return self.append(rows if self.is_empty() else self._compared(rows, key).added())
+
     def upsert(self, rows: DataFrame, key: list[str], name: str | None = None) -> int:
         """Add rows in place of all stored rows with one of their keys. A key with a null matches nothing."""
         return self.exchange(rows.select(*key).distinct(), rows, name)
@@ -114,55 +128,63 @@ class Store:
         if urls:
             survivors = without(self.read_files(urls), outgoing)
             rows = conform(rows, self.schema).unionByName(survivors)
-        return self._change(rows, lambda staged: [self.location.relative(url) for url in urls], name)
+        return self._change(rows, [self.location.relative(url) for url in urls], name)
 
-    def replace_days(self, rows: DataFrame) -> int:
-        """Make ``rows`` the whole content of the days that occur in them. Other days stay.
+    def replace_days(self, rows: DataFrame, key: list[str]) -> int:
+        """Make ``rows`` the whole content of the days that occur in them, comparing by ``key``. Other days stay.
 
-        A day that already holds just these rows isn't written again.
+        A day that has only grown keeps its files and gets the new rows, so those who follow the folder see
+        nothing twice. Only a day that has lost or changed rows is written anew.
         """
         self.recover()
-        if not self.is_empty():
-            rows = conform(rows, self.schema)
-            rows = on_days(rows, changed_days(rows, self.read_days_of(rows)))
-        return self._change(rows, lambda staged: [file for day in staged for file in self._files(f"{day}/")])
+        if self.is_empty():
+            return self.append(rows)
+        versions = self._compared(rows, key)
+        days = days_of(versions.removed(), self.day)
+        anew = F.col(self.day).isin(days).eqNullSafe(True)
+        written = conform(rows, self.schema).where(anew).union(versions.added().where(~anew))
+        return self._change(written, [file for day in days for file in self._files(f"{self.day}={day}/")])
 
     def replace_all(self, rows: DataFrame, name: str | None = None) -> int:
         """Make ``rows``, which may be computed from the store itself, its whole content."""
-        return self._commit(rows, lambda staged: self._all_files(), name)
+        self.recover()
+        return self._commit(rows, self._all_files(), name)
 
     def recover(self) -> None:
         """Complete the swap of a committed change. Call it before reading rows in order to change them."""
         swaps.finish(self.location)
 
-    def _change(self, rows: DataFrame, replaced_files: ReplacedFiles, name: str | None = None) -> int:
+    def _compared(self, rows: DataFrame, key: list[str]) -> Versions:
+        return Versions(conform(rows, self.schema), self.read_days_of(rows), key)
+
+    def _change(self, rows: DataFrame, replaced_files: list[str], name: str | None = None) -> int:
         self.check_layout()
+        self.recover()
         return self._commit(rows, replaced_files, name)
 
-    def _commit(self, rows: DataFrame, replaced_files: ReplacedFiles, name: str | None) -> int:
-        self.recover()
+    def _commit(self, rows: DataFrame, replaced_files: list[str], name: str | None) -> int:
         if self.has_applied(name):
             return 0
-        swap = swaps.Swap()
+        swap = swaps.Swap(replaces=replaced_files)
         written = self._write(rows, f"{self.location.url}/{swap.stage}")
-        swap.replaces = replaced_files(swaps.staged_entries(self.location, swap))
         # Spark writes a file even for no rows, and an idle stream must not pile those up.
         if written or swap.replaces or name or self.is_empty():
             swaps.commit(self.location, swap, name)
         return written
 
     def _write(self, rows: DataFrame, url: str) -> int:
-        rows = conform(rows, self.schema)
-        if self.by_day:
-            rows = self._arranged_by_day(rows)
         counted = Observation()
-        writer = rows.observe(counted, F.count("*").alias("rows")).write
-        writer.save(url, self.form, partitionBy=DAY if self.by_day else None, **FORMAT_OPTIONS[self.form])
+        rows = self._gathered(conform(rows, self.schema)).observe(counted, F.count("*").alias("rows"))
+        writer = self._ordered(rows).write.option("maxRecordsPerFile", self.rows_per_file)
+        writer.save(url, self.form, partitionBy=self.day, **FORMAT_OPTIONS[self.form])
         return counted.get["rows"]
 
-    def _arranged_by_day(self, rows: DataFrame) -> DataFrame:
+    def _gathered(self, rows: DataFrame) -> DataFrame:
         """Each task writes a file per day it holds. Rebalancing gathers a small day and splits a large one."""
-        return rows.hint("rebalance", DAY)
+        return rows.hint("rebalance", self.day) if self.day else rows
+
+    def _ordered(self, rows: DataFrame) -> DataFrame:
+        return rows
 
     def _files(self, folder: str) -> list[str]:
         return self.location.glob(f"{folder}{swaps.VISIBLE}.{self.form}")
@@ -172,10 +194,10 @@ class Store:
         return [] if self.is_empty() else [self.location.relative(url) for url in self.read().inputFiles()]
 
     def _scan_days_of(self, rows: DataFrame) -> DataFrame:
-        return self._scan(days_of(rows) if self.by_day and not self.is_empty() else None)
+        return self._scan(days_of(rows, self.day) if self.day and not self.is_empty() else None)
 
     def _scan(self, days: Iterable[date] | None) -> DataFrame:
-        folders = [""] if days is None else [f"{DAY}={day}" for day in days]
+        folders = [""] if days is None else [f"{self.day}={day}" for day in days]
 
         def below(base: str) -> DataFrame:
             present = filter(self.location.exists, (base + folder for folder in folders))
@@ -197,7 +219,7 @@ class Store:
 
 def _output(rows: DataFrame, path: str, form: str) -> Store:
     """A store for a result, in a folder that is new or holds an earlier result and nothing else."""
-    store = Store(rows.sparkSession, path, rows.schema, by_day=False, form=form)
+    store = Store(rows.sparkSession, path, rows.schema, day=None, form=form)
     for entry in store.location.glob(swaps.VISIBLE):
         if not (entry.startswith("part-") and entry.endswith(f".{form}")):
             raise InputError(f"{store.location.url} holds other content, such as {entry}")

@@ -3,15 +3,22 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from farelake.functions.documents import parse_document
+from farelake.functions.documents import allow_repeated_keys, parse_document
 from farelake.functions.text import first_match, lines
 from farelake.operators.evaluation import computed_once
-from farelake.schemas import LOG_KEY, RUN_LOG, conform
+from farelake.schemas import DATE, LOG_KEY, LONG, RUN_LOG, TEXT, conform, table
 from farelake.sources.locations import Location, check_paths
 from farelake.sources.store import FORMAT_OPTIONS, Store
 from farelake.sources.text_files import read_text_files
 
 SPARK_OUTPUT_FILE = r"(^|/)part-\d+-[^/]*$"
+SUMMARY_TEXTS = {"run_date": DATE, "run_id": TEXT, "shard": TEXT, "error_types": TEXT, "stopped": TEXT}
+SUMMARIES = table(**{name: SUMMARY_TEXTS.get(name, LONG) for name in RUN_LOG.names if name != "start_delay_min"})
+
+
+def summary_store(spark: SparkSession, folder: str) -> Store:
+    """The folder of JSON lines in which jobs keep one summary per shard run."""
+    return Store(spark, folder, SUMMARIES, day=None, form="json")
 
 
 def read_summaries(spark: SparkSession, folder: str) -> DataFrame:
@@ -23,6 +30,7 @@ def read_summaries(spark: SparkSession, folder: str) -> DataFrame:
 
 def parse_summaries(files: DataFrame) -> DataFrame:
     """Each file as a row of the run log, all values as text, with its ``path`` and maybe an ``error``."""
+    allow_repeated_keys(files)
     parsed = computed_once(files, "summary", parse_document(F.col("content")).try_cast(RUN_LOG))
     errors = {"json": F.col("summary").isNull(), "key": F.concat(*(f"summary.{name}" for name in LOG_KEY)).isNull()}
     return parsed.select("path", first_match(errors).alias("error"), "summary.*")
@@ -30,7 +38,7 @@ def parse_summaries(files: DataFrame) -> DataFrame:
 
 def run_log_store(spark: SparkSession, folder: str) -> Store:
     """The folder of CSV files that the run-log job keeps."""
-    return Store(spark, folder, RUN_LOG, by_day=False, form="csv")
+    return Store(spark, folder, RUN_LOG, day=None, form="csv")
 
 
 def read_run_log(spark: SparkSession, path: str) -> DataFrame:

@@ -38,6 +38,11 @@ def is_committed(folder: Location, name: str) -> bool:
     return any(folder.exists(f"{state}/{_note(name)}") for state in ("_pending", "_applied"))
 
 
+def has_history(folder: Location) -> bool:
+    """Whether any swap has been committed in a folder."""
+    return bool(folder.glob("{_pending,_applied}"))
+
+
 def pending(folder: Location) -> dict[str, Swap]:
     """The swaps that are committed but not finished, by the path of their note."""
     return {note: Swap(**json.loads(folder.read_text(note))) for note in folder.glob("_pending/*")}
@@ -50,7 +55,7 @@ def staged_entries(folder: Location, swap: Swap, below: str = "") -> list[str]:
 
 def commit(folder: Location, swap: Swap, name: str | None = None) -> None:
     """Commit a swap whose files are staged, and finish it."""
-    if not all(map(folder.exists, swap.replaces)):
+    if folder.existing(swap.replaces) != set(swap.replaces):
         raise ConcurrentChangeError(f"another job has changed {folder.url} meanwhile; run this one again")
     folder.write_text(f"{swap.stage}_note", json.dumps(asdict(swap)))
     folder.move(f"{swap.stage}_note", f"_pending/{_note(name or swap.id)}")
@@ -60,10 +65,10 @@ def commit(folder: Location, swap: Swap, name: str | None = None) -> None:
 def finish(folder: Location) -> None:
     """Make whichever moves of the pending swaps haven't been made yet."""
     for note, swap in pending(folder).items():
-        folder.move_all({file: f"_superseded/{swap.id}/{file}" for file in swap.replaces if folder.exists(file)})
-        arrivals = []
-        for entry in staged_entries(folder, swap):
-            # A new sub-folder moves in whole, and one that is already there file by file.
-            arrivals += staged_entries(folder, swap, f"{entry}/") if folder.exists(entry) else [entry]
-        folder.move_all({swap.stage + entry: entry for entry in arrivals if not folder.exists(entry)})
+        folder.move_all({file: f"_superseded/{swap.id}/{file}" for file in folder.existing(swap.replaces)})
+        # A new sub-folder moves in whole, and one that is already there file by file.
+        arrivals = set(staged_entries(folder, swap))
+        for entry in folder.existing(arrivals):
+            arrivals.update(staged_entries(folder, swap, f"{entry}/"))
+        folder.move_all({swap.stage + entry: entry for entry in arrivals - folder.existing(arrivals)})
         folder.move(note, note.replace("_pending", "_applied", 1))

@@ -1,17 +1,21 @@
 """Streams that keep the fare store and the price board current."""
 
 from dataclasses import replace
+from functools import reduce
+from itertools import pairwise
+from operator import or_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from farelake.jobs.track import publish_searches
+from farelake.operators.joins import within, without
 from farelake.operators.offers.diagnostics import search_records
 from farelake.operators.offers.normalise import Capture, fares_of, latest_searches, normalise, winning_searches
 from farelake.operators.prices import trip_price_board
 from farelake.operators.snapshots import mark_newest, reruns
-from farelake.schemas import CLOCK, FARES, LONG, ROUTE_DAY, SEARCH_RUN, SEARCHES, TRIP, table
+from farelake.schemas import CLOCK, FARES, LONG, ROUTE_DAY, SEARCH_RUN, SEARCHES, TRIP, no_rows, table
 from farelake.sources.fare_store import FareStore
 from farelake.sources.locations import check_paths
 from farelake.sources.store import Store
@@ -20,6 +24,7 @@ from farelake.streaming.files import Pace, arriving, arriving_keys, keep_board,
 from farelake.workspace import materialise, measured, side_by_side, temporary_workspace
 
 WINNERS = table(**{name: FARES[name].dataType for name in ROUTE_DAY}, finished_at=CLOCK, search_id=LONG)
+ID_SLOTS, ID_RANGES = 4096, 16
 
 
 def winners_store(spark: SparkSession, state: str) -> Store:
@@ -27,11 +32,23 @@ def winners_store(spark: SparkSession, state: str) -> Store:
     return Store(spark, f"{state}/winners", WINNERS)
 
 
+def id_ranges(searches: DataFrame) -> list[tuple[int, int]]:
+    """At most ``ID_RANGES`` ranges that cover the searches' ids and leave out the widest gaps among them."""
+    ends = F.min("search_id"), F.max("search_id")
+    lowest, highest = searches.agg(*ends).first()
+    if lowest is None:
+        return []
+    slot = F.width_bucket("search_id", F.lit(lowest), F.lit(highest), ID_SLOTS)
+    occupied = sorted(row[1:] for row in searches.groupBy(slot).agg(*ends).collect())
+    gaps = sorted(((before[1], after[0]) for before, after in pairwise(occupied)), key=lambda gap: gap[0] - gap[1])
+    bounds = sorted([lowest, highest, *(bound for gap in gaps[: ID_RANGES - 1] for bound in gap)])
+    return list(zip(bounds[::2], bounds[1::2]))
+
+
 def _capture_of(searches: DataFrame, at_rest: Capture) -> Capture:
-    """Some searches with their responses. The range of ids lets the scan skip other searches' files."""
-    lowest, highest = searches.agg(F.min("search_id"), F.max("search_id")).first()
-    nearby = at_rest.responses.where(F.col("search_id").between(F.lit(lowest), F.lit(highest)))
-    return replace(at_rest, searches=searches, responses=nearby)
+    """Some searches with their responses. The ranges of ids let the scan skip other searches' files."""
+    nearby = reduce(or_, (F.col("search_id").between(*bounds) for bounds in id_ranges(searches)), F.lit(False))
+    return replace(at_rest, searches=searches, responses=at_rest.responses.where(nearby))
 
 
 def track_searches(
@@ -41,7 +58,7 @@ def track_searches(
 
     A search must arrive after its responses. Each route-day ends up with the kept offers of its last
     search that had any; an earlier search that arrives later changes nothing. With ``published``, each
-    batch's fares, records and summaries also go out there.
+    batch's records, summaries and fares also go out there, whether or not they won.
     """
     check_paths(spark, capture_paths(capture_dir), [store, state, published])
     fare_store, holders = FareStore(spark, store), winners_store(spark, state)
@@ -61,7 +78,7 @@ def track_searches(
             lambda: holders.upsert(winners, ROUTE_DAY, name),
         )
         if published:
-            publish_searches(fares, records, published)
+            publish_searches(normalised, records, published)
 
     return start(arriving(spark, table_path(capture_dir, "searches"), SEARCHES, pace), save, state, pace)
 
@@ -71,23 +88,36 @@ def ingest_snapshots(spark: SparkSession, source: str, store: str, state: str, p
 
     A newer run replaces the stored one, more rows of the stored run are added to it, and an older run is
     ignored. Equal rows are real listings, so only a batch's name tells a replay from new rows.
+
+    Where the source is itself a store, a new file may repeat the rows of one that it replaced. A stored run
+    that turns up again is then taken over whole, as the source has it now.
     """
     check_paths(spark, [source], [store, state])
-    fares = FareStore(spark, store)
+    published, fares = FareStore(spark, source), FareStore(spark, store)
 
     def save(keys: DataFrame, name: str) -> None:
         fares.recover()
         runs, seen = measured(keys.distinct(), files=F.collect_set("file"), days=F.collect_set("snapshot_date"))
-        stored = fares.read(seen["days"]).select(*SEARCH_RUN)
+        stored = fares.read(seen["days"]).select(*SEARCH_RUN).distinct()
         contested = materialise(reruns(runs.drop("file").union(stored)))
-        outdated = stored.distinct().join(contested, ROUTE_DAY).where("snapshot_datetime < newest")
-        arrived = mark_newest(FareStore(spark, source).read_files(seen["files"]), contested)
-        fares.exchange(outdated.select(*SEARCH_RUN), arrived.where("is_newest"), name)
+        outgoing = stored.join(contested, ROUTE_DAY).where("snapshot_datetime < newest").select(*SEARCH_RUN)
+        arrived = published.read_files(seen["files"])
+        if published.may_be_rewritten():
+            again = materialise(stored.join(runs, SEARCH_RUN, "left_semi"))
+            arrived = without(arrived, again).union(within(published.read_days_of(again), again))
+            outgoing = outgoing.unionByName(again).distinct()
+        fares.exchange(outgoing, mark_newest(arrived, contested).where("is_newest"), name)
 
     return start(arriving_keys(spark, source, FARES, SEARCH_RUN, pace), save, state, pace)
 
 
+def price_board(spark: SparkSession, path: str) -> Store:
+    """The table that ``watch_trip_prices`` keeps. It has a folder per departure, so past trips are never touched."""
+    return Store(spark, path, trip_price_board(no_rows(spark, FARES)).schema, day="depart_date")
+
+
 def watch_trip_prices(spark: SparkSession, source: str, board: str, state: str, pace: Pace = Pace()) -> StreamingQuery:
     """Keep a board of each trip's latest cheapest fare beside its lowest so far. State is one row per trip."""
     check_paths(spark, [source], [board, state])
-    return keep_board(trip_price_board(arriving(spark, source, FARES, pace)), TRIP, board, state, pace)
+    prices = trip_price_board(arriving(spark, source, FARES, pace))
+    return keep_board(prices, TRIP, price_board(spark, board), state, pace)

@@ -65,8 +65,7 @@ def start(
     return writer.trigger(**trigger).foreachBatch(save_named).start()
 
 
-def keep_board(aggregate: DataFrame, key: list[str], board: str, state: str, pace: Pace) -> StreamingQuery:
+def keep_board(aggregate: DataFrame, key: list[str], board: Store, state: str, pace: Pace) -> StreamingQuery:
     """Keep a table of a streaming aggregate's current rows, updating the keys that each batch changed."""
-    store = Store(aggregate.sparkSession, board, aggregate.schema, by_day=False)
     # Spark commits the aggregate's state as a batch is read, so each batch is read exactly once.
-    return start(aggregate, lambda changed, _name: store.upsert(materialise(changed), key), state, pace, "update")
+    return start(aggregate, lambda changed, _name: board.upsert(materialise(changed), key), state, pace, "update")

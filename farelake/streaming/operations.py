@@ -3,13 +3,14 @@
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from farelake.operators.breaker import BREAKER_AFTER, breaker_states
 from farelake.operators.joins import within
 from farelake.operators.load import LoadLimits, cooldowns
 from farelake.operators.run_log import OUTCOME_COUNTS, refusal_alerts
-from farelake.schemas import LOG_KEY, LONG, RECORD_KEY, RUN_LOG, RUNS, SEARCH_RECORDS, SHARD_RUN, TEXT, table
+from farelake.schemas import LOG_KEY, LONG, RECORD_KEY, RUN_LOG, RUNS, SEARCH_RECORDS, SHARD_RUN, TEXT, no_rows, table
 from farelake.sources.locations import check_paths
 from farelake.sources.published import published_records
 from farelake.sources.store import Store
@@ -34,6 +35,11 @@ def publish_records(
     return start(arrivals, lambda batch, _name: records.add_missing(batch.distinct(), RECORD_KEY), state, pace)
 
 
+def breaker_board(spark: SparkSession, path: str) -> Store:
+    """The table that ``watch_breakers`` keeps, in a folder per snapshot date."""
+    return Store(spark, path, breaker_states(no_rows(spark, OUTCOMES)).schema)
+
+
 def watch_breakers(
     spark: SparkSession, source: str, board: str, state: str, pace: Pace = Pace(), breaker_after: int = BREAKER_AFTER
 ) -> StreamingQuery:
@@ -44,13 +50,13 @@ def watch_breakers(
     never holds a whole run in one task.
     """
     check_paths(spark, [source], [board, state])
-    outcomes = Store(spark, f"{state}/outcomes", OUTCOMES)
+    outcomes, breakers = Store(spark, f"{state}/outcomes", OUTCOMES), breaker_board(spark, board)
 
     def save(batch: DataFrame, name: str) -> None:
         outcomes.append(batch, name)
         touched = batch.select(*SHARD_RUN).distinct()
         states = breaker_states(within(outcomes.read_days_of(batch), touched), breaker_after)
-        Store(spark, board, states.schema, by_day=False).exchange(touched, states, name)
+        breakers.exchange(touched, states, name)
 
     return start(arriving(spark, source, SEARCH_RECORDS, pace).select(*OUTCOMES.names), save, state, pace)
 
@@ -60,12 +66,13 @@ def watch_cooldowns(
 ) -> StreamingQuery:
     """Keep a board of each connection's last refusal and cooldown. State is one row per connection."""
     check_paths(spark, [source], [board, state])
-    return keep_board(cooldowns(arriving(spark, source, RUNS, pace), limits), ["connection_id"], board, state, pace)
+    standing = cooldowns(arriving(spark, source, RUNS, pace), limits)
+    return keep_board(standing, ["connection_id"], Store(spark, board, standing.schema, day=None), state, pace)
 
 
 def alert_store(spark: SparkSession, outbox: str, tray: str = "raised") -> Store:
     """The alerts in one tray of an outbox: all that were 'raised', or those already 'sent'."""
-    return Store(spark, f"{outbox}/{tray}", ALERTS, by_day=False, form="json")
+    return Store(spark, f"{outbox}/{tray}", ALERTS, day=None, form="json")
 
 
 def raise_alerts(spark: SparkSession, source: str, outbox: str, state: str, pace: Pace = Pace()) -> StreamingQuery:
@@ -84,12 +91,12 @@ def deliver_alerts(spark: SparkSession, outbox: str, send: Callable[[str], objec
     sent = alert_store(spark, outbox, "sent")
     sent.recover()
     unsent = materialise(alert_store(spark, outbox).read().join(sent.read(), LOG_KEY, "left_anti").orderBy(*LOG_KEY))
-    delivered = 0
+    delivered, last_key = 0, None
     try:
-        for alert in unsent.select("message").toLocalIterator():
-            send(alert.message)
-            delivered += 1
+        for *key, message in unsent.select(*LOG_KEY, "message").toLocalIterator():
+            send(message)
+            delivered, last_key = delivered + 1, key
     finally:
         if delivered:
-            sent.append(unsent.orderBy(*LOG_KEY).limit(delivered))
+            sent.append(unsent.where(F.array(*LOG_KEY) <= F.lit(last_key)))
     return delivered

@@ -1,5 +1,8 @@
 """Intermediate results on shared storage, so that losing an executor never loses them."""
 
+import atexit
+import logging
+import shutil
 import tempfile
 import uuid
 from collections.abc import Callable, Iterator
@@ -13,6 +16,8 @@ from farelake.errors import InputError
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+log = logging.getLogger(__name__)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that the cluster names for checkpoints. Only a local session may do without one."""
@@ -22,6 +27,8 @@ def shared_folder(spark: SparkSession) -> str:
         if not context.master.startswith("local"):
             raise InputError(f"set {CHECKPOINT_SETTING} to a folder that all executors can reach")
         folder = tempfile.mkdtemp(prefix="farelake-")
+        atexit.register(shutil.rmtree, folder, ignore_errors=True)
+        log.warning("%s isn't set, so this local session uses %s until it ends", CHECKPOINT_SETTING, folder)
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return folder.rstrip("/")

@@ -79,6 +79,20 @@ def config_lines(file):
         yield row
 
 
+def plan_config_runs(tables):
+    fares = tables["fares"]
+    day = max((fare["snapshot_date"] for fare in fares), default=None)
+    recorded = {tuple(map(fare.get, ROUTE_DAY)) for fare in fares}
+    for file in files_of(tables, "route_config"):
+        lines, due = [{"file_id": file["file_id"], "snapshot_date": day, **line} for line in config_lines(file)], 0
+        refused = any(line["error"] for line in lines)
+        for line in (line for line in lines if not line["error"]):
+            is_recorded = tuple(map(line.get, ROUTE_DAY)) in recorded
+            status = first_true(refused=refused, other_site=line["site"] != "polled", recorded=is_recorded, due=True)
+            due += status == "due"
+            yield {**line, "status": status, "run_order": due if status == "due" else None}
+
+
 def weekday(value):
     if type(value) is int:
         return value if value in range(7) else None
@@ -264,6 +278,7 @@ def run_log_upsert(tables):
 
 MODELS = {
     "route_config_load": per_file("route_config", config_lines),
+    "plan_config_runs": plan_config_runs,
     "route_spec_routes": per_file("route_spec", spec_routes),
     "route_spec_tiers": per_file("route_spec", spec_tiers),
     "route_spec_validate": per_file("route_spec", spec_verdict),

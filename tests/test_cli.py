@@ -77,6 +77,19 @@ def test_load_status_uses_the_limits_of_the_spec(farelake, spark, tmp_path):
     assert spark.read.parquet(str(tmp_path / "state")).select("level_name", "clean_days").collect() == [("full", 1)]
 
 
+def test_a_tracked_captcha_makes_the_next_run_wait(farelake, tmp_path):
+    responses = [response(1, 1, "<p>Solve this captcha</p>")]
+    tables = write_tables(tmp_path / "in", searches=[search(1)], responses=responses, routes=[route(1)])
+    published, history = tmp_path / "published", tmp_path / "runs"
+    assert farelake("track", tables, tmp_path / "store", published)[0] == 1
+    closing = ("close-runs", published, history, tmp_path / "summaries", "--connection", 4, "--run", "run")
+    assert farelake(*closing, "--day", DAY) == (1, {"ok": False, "runs": 1, "runs_ok": 0, "refused": 1})
+
+    status, report = farelake("next-runs", history, tmp_path / "next", "--tables", tables, "--now", "2026-03-03T23:59")
+    assert (status, report["ok"], report["cooling_down"]) == (3, True, 1)
+    assert farelake("plan-configs", EXAMPLES, tmp_path / "store", tmp_path / "lists")[0] == 0
+
+
 def test_fares_travel_from_a_capture_to_another_store(farelake, tmp_path):
     capture = write_tables(tmp_path / "capture", searches=[search(1)], responses=[response(1, 1, combo_body(80, 90))])
     published = tmp_path / "published"
@@ -102,6 +115,7 @@ def test_an_older_log_is_taken_over_and_gates_its_runs(farelake, tmp_path):
     )
     (tmp_path / "summaries").mkdir()
     assert farelake("run-log", tmp_path / "summaries", log, tmp_path / "rejects", "--seed", old_log)[0] == 0
+    assert farelake("run-log", tmp_path / "summaries", log, tmp_path / "rejects")[0] == 1
 
     assert [farelake("check-run", log, name)[0] for name in (7, 8, "unlogged")] == [0, 1, 1]
     assert farelake("check-run", log, 7, "--tolerate-failures", 1)[0] == 1

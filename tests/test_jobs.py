@@ -4,6 +4,7 @@ import csv
 import json
 import os
 from datetime import UTC, date, datetime, timedelta
+from unittest.mock import Mock
 
 import pytest
 
@@ -13,16 +14,19 @@ from farelake.jobs.audit import audit
 from farelake.jobs.export import export_offers
 from farelake.jobs.operations import update_run_log
 from farelake.jobs.track import track
+from farelake.plans.quality import records_fares_reconcile
 from farelake.schemas import (
     EXPORTED_OFFERS,
     FARES,
     FARES_OF_ANY_VERSION,
+    INPUT_FILES,
     ROUTE_DAY,
     RUN_LOG,
     RUNS,
     SEARCH_RECORDS,
     table,
 )
+from farelake.sources.fare_store import FareStore
 from farelake.sources.published import archive_snapshots, read_all_versions, read_fares, read_records
 from farelake.sources.tables import read_capture
 from farelake.sources.text_files import read_text_files
@@ -94,13 +98,14 @@ def test_tracking_survives_a_stop_and_a_repeat(spark, tmp_path, capture):
     for _ in range(2):
         result = track(spark, capture, store, published, seed=f"{capture}/fares.parquet")
         assert column(spark.read.parquet(store), "price") == [2, 3, 20, 50, 50]
-        assert column(read_fares(spark, published), "price") == [20, 50, 50]
+        assert column(read_fares(spark, published), "price") == [20, 30, 50, 50]
         assert column(read_records(spark, published), "outcome") == ["failed", "failed", "ok", "ok", "ok", "skipped"]
         (summary,) = json_lines(tmp_path / "published" / "summaries")
 
     assert sorted(spark.read.parquet(store).columns) == sorted(FARES.names)
     assert (summary["searches"], summary["error_types"]) == (6, "BotBlockedError ScraperError")
     assert "AAA" not in json.dumps([summary, result.report])
+    assert records_fares_reconcile(spark, published).isEmpty()
     assert not result.ok
 
 
@@ -114,6 +119,14 @@ def test_a_summary_covers_all_captures_of_its_shard_and_says_why_it_stopped(spar
     assert [summary[name] for name in ("searches", "succeeded", "rows", "stopped")] == [2, 1, 1, "captcha"]
 
 
+def test_a_shard_that_leaves_searches_unreached_is_not_ok(spark, tmp_path):
+    searches = [search(1, max_pages=9), search(2, max_pages=3)]
+    capture = write_tables(tmp_path / "in", searches=searches, responses=[response(1, 1, combo_body(5))])
+    result = track(spark, capture, str(tmp_path / "store"), str(tmp_path / "published"))
+    (summary,) = json_lines(tmp_path / "published" / "summaries")
+    assert (result.ok, summary["failed"], summary["stopped"], summary["max_pages"]) == (False, 0, "interrupted", 9)
+
+
 def test_follow_ups_ask_for_what_is_lacking_but_never_after_a_final_refusal(spark, tmp_path):
     first_page = {"pageNumber": 1, "status": "complete", "filteredCount": 500}
     capture = write_tables(
@@ -263,6 +276,31 @@ def test_backfill_dates_files_by_their_time_and_rejects_them_whole(spark, tmp_pa
     assert column(load(), "price") == [70, 75, 80]
 
 
+def test_exports_loaded_in_turn_add_up_as_if_loaded_together_and_only_once(spark, tmp_path):
+    trip = "AAA,BBB,2026-10-02,2026-10-04"
+    content = "site,origin,destination,depart_date,return_date,price\n" + f",{trip},80\nflat,{trip},{{}}\n"
+    files = [{"file_id": n, "path": f"{n}.csv", "modified_at": NOON, "content": content.format(n)} for n in (1, 2)]
+
+    def load(some: list[dict]):
+        return maintenance.backfill(frame(spark, some, INPUT_FILES), str(tmp_path / "store"), str(tmp_path / "rejects"))
+
+    load(files[1:])
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(Stopped):
+        patch.setattr(FareStore, "save", Mock(side_effect=Stopped))
+        load(files)
+    assert [load(files).report["files_loaded"] for _ in range(2)] == [1, 0]
+    assert column(spark.read.parquet(str(tmp_path / "store")), "price") == [2, 80, 80]
+
+
+def test_a_part_whose_fares_arrive_late_is_completed(spark, tmp_path):
+    queue = write_rows(tmp_path / "queue.parquet", [search_record(1)], SEARCH_RECORDS)
+    prices, target = [1, 1, 2, 1, 2, 3, 4, 5, 6, 7], str(tmp_path / "published")
+    for arrived in (3, 10):
+        fares = write_rows(tmp_path / f"{arrived}.parquet", [fare(price=price) for price in prices[:arrived]], FARES)
+        assert column(publish.drain_queue(spark, fares, queue, target).table, "fare_rows") == [arrived]
+        assert column(read_fares(spark, target), "price") == sorted(prices[:arrived])
+
+
 def test_publishing_a_day_again_replaces_that_day_alone(spark, tmp_path):
     records = write_rows(tmp_path / "records.parquet", [search_record(1)] * 2, SEARCH_RECORDS)
     target = str(tmp_path / "published")

@@ -3,12 +3,13 @@
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from farelake.errors import InputError
-from farelake.jobs.planning import budget, plan_day, resume_day
-from farelake.operators.schedule import Schedule, base_dates, calendar, due_searches
-from farelake.schemas import FARES, ROUTES, SEARCH_KEY, TIERS
-from tests.builders import DAY, column, fare, frame, route, tier, write_rows
+from farelake.jobs.planning import budget, plan_day, plan_search_lists, plan_timetable, resume_day
+from farelake.operators.schedule import Schedule, base_dates, calendar, due_dates, due_searches
+from farelake.schemas import FARES, INPUT_FILES, ROUTES, SEARCH_KEY, TIERS
+from tests.builders import DAY, NEXT_DAY, column, fare, frame, route, tier, write_rows
 
 
 def schedule_of(spark, routes, tiers, **settings) -> Schedule:
@@ -66,6 +67,48 @@ def test_a_plan_can_be_narrowed(tmp_path, three_routes):
     assert work.select("shard", "site", "run_order").collect() == [("1/2", "polled", 1)]
 
 
+def test_a_smoke_limit_takes_the_first_searches_of_the_whole_day(spark, tmp_path, three_routes):
+    work = plan_day(three_routes(), DAY, str(tmp_path), shard_size=2, limit=3).table
+    assert column(work, "shard") == ["0/2", "0/2", "1/2"]
+    assert column(work, "depart_date") == column(due_searches(three_routes(), calendar(spark, DAY)), "depart_date")[:3]
+
+
+def test_the_calendar_is_laid_out_in_several_tasks(spark, three_routes):
+    schedule = three_routes()
+    for rows in (due_dates(schedule, calendar(spark, DAY, 365)), base_dates(schedule, DAY)):
+        assert len(set(rows.select(F.spark_partition_id()).collect())) > 1
+
+
+@pytest.mark.parametrize(
+    ("routes", "target_hours", "limited_by", "ok"),
+    [(1, 14, "longest_pause", True), (35, 14, "shard_hours", True), (175, 19, None, True), (175, 21, None, False)],
+)
+def test_a_timetable_says_what_keeps_it_from_its_target(spark, tmp_path, routes, target_hours, limited_by, ok):
+    schedule = schedule_of(spark, [route(number) for number in range(routes)], [tier(1, 14, 1)])
+    result = plan_timetable(schedule, DAY, str(tmp_path), target_hours=target_hours)
+    assert set(column(result.table, "limited_by")) == {limited_by}
+    assert (result.ok, result.report["shards_past_deadline"]) == (ok, 0 if ok else 1)
+
+
+def test_search_lists_are_narrowed_to_sites_and_resumed(spark, tmp_path):
+    def search_list(number: int, *lines: str) -> dict:
+        header = "origin,site,outbound_takeoff,destination,depart,return_date"
+        content = "\n".join([header, *(f"{line},BBB,2026-04-03,2026-04-05" for line in lines)])
+        return {"file_id": number, "path": f"{number}.csv", "content": content}
+
+    lists = [
+        search_list(1, "aaa,combo,", 'CCC,combo,"0600,1200"', "AAA,flat,", "CCC,combo,"),
+        search_list(2, "DDD,combo,", ",combo,"),
+    ]
+    recorded = [fare(price=None), fare(origin="CCC", snapshot_date=NEXT_DAY)]
+    fares = write_rows(tmp_path / "fares.parquet", recorded, FARES)
+    result = plan_search_lists(frame(spark, lists, INPUT_FILES), fares, str(tmp_path / "out"), DAY, ("combo",))
+    assert result.report == {"due": 2, "already_recorded": 1, "of_other_sites": 1, "refused": 1, "lines_rejected": 1}
+    work, rejects = (spark.read.parquet(str(tmp_path / "out" / name)) for name in ("work_lists", "rejects"))
+    assert work.select("run_order", "line", "outbound_takeoff").collect() == [(1, 3, "0600,1200"), (2, 5, None)]
+    assert not result.ok and rejects.collect() == [("2.csv", 3, "place")]
+
+
 def test_unknown_levels_and_shards_are_refused_before_any_write(tmp_path, three_routes):
     with pytest.raises(InputError, match="heavy"):
         plan_day(three_routes(level="heavy"), DAY, str(tmp_path))

@@ -11,7 +11,7 @@ from farelake.schemas import FARES, ROUTE_DAY, SEARCH_RUN
 from farelake.sources.fare_store import FareStore
 from farelake.sources.locations import check_paths
 from farelake.sources.store import save_table
-from tests.builders import DAY, NEXT_DAY, NOON, column, fare, files_below, frame, write_rows
+from tests.builders import DAY, NEXT_DAY, NOON, column, fare, files_below, frame, jobs_of, write_rows
 from tests.faults import Stopped, stopping_after
 
 BEFORE = [fare(price=1), fare(price=1), fare(price=2, site="flat"), fare(price=3, snapshot_date=NEXT_DAY)]
@@ -84,17 +84,40 @@ def test_a_change_is_refused_if_another_job_has_replaced_its_files(spark, tmp_pa
 def test_an_empty_change_changes_nothing(spark, tmp_path, filled):
     store, nothing = filled(tmp_path), frame(spark, [], FARES)
     store.save(nothing)
-    assert store.replace_days(nothing) == 0
+    assert store.replace_days(nothing, SEARCH_RUN) == 0
     assert column(store.read(), "price") == [1, 1, 2, 3]
 
 
 def test_a_day_is_replaced_only_if_its_rows_or_their_repeats_differ(spark, tmp_path, filled):
     store = filled(tmp_path)
-    assert store.replace_days(frame(spark, BEFORE[::-1], FARES)) == 0
-    assert store.replace_days(frame(spark, BEFORE[1:], FARES)) == 2
+    assert store.replace_days(frame(spark, BEFORE[::-1], FARES), SEARCH_RUN) == 0
+    assert store.replace_days(frame(spark, BEFORE[1:], FARES), SEARCH_RUN) == 2
     assert column(store.read(), "price") == [1, 2, 3]
 
 
+def test_a_day_that_has_only_grown_keeps_its_files(spark, tmp_path, filled):
+    store = filled(tmp_path)
+    before = set(store.read().inputFiles())
+    grown = frame(spark, [*BEFORE, fare(price=1), fare(price=4, site=None)], FARES)
+    assert [store.replace_days(grown, SEARCH_RUN) for _ in range(2)] == [2, 0]
+    assert column(store.read(), "price") == [1, 1, 1, 2, 3, 4]
+    assert before < set(store.read().inputFiles())
+
+
+def test_a_repeated_search_rewrites_one_file_of_its_day(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(FareStore, "rows_per_file", 20)
+    store = FareStore(spark, str(tmp_path))
+    store.append(frame(spark, [fare(origin=f"A{number % 10}") for number in range(100)], FARES))
+    assert store.upsert(frame(spark, [fare(origin="A3")], FARES), ROUTE_DAY) == 11
+    assert len(list(tmp_path.glob("_superseded/**/*.parquet"))) == 1
+
+
+def test_a_write_makes_one_pass_and_shuffles_only_what_does_not_lie_by_day(spark, tmp_path):
+    rows = spark.read.parquet(write_rows(tmp_path / "rows.parquet", BEFORE, FARES))
+    assert jobs_of(spark, lambda: FareStore(spark, f"{tmp_path}/copy", copies_days=True).append(rows)) == 1
+    assert jobs_of(spark, lambda: FareStore(spark, f"{tmp_path}/store").append(rows)) == 2
+
+
 def test_adding_missing_runs_keeps_repeats_and_skips_known_runs(spark, tmp_path, filled):
     rerun = fare(price=7, snapshot_datetime=NOON.replace(hour=18))
     assert filled(tmp_path).add_missing(frame(spark, [*BEFORE, rerun, rerun], FARES), SEARCH_RUN) == 2

@@ -9,12 +9,26 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from farelake.jobs.publish import publish_days
 from farelake.plans import plain_sql
-from farelake.schemas import FARES, RUN_LOG, RUNS, SEARCHES
+from farelake.schemas import FARES, RUN_LOG, RUNS, SEARCH_RECORDS, SEARCHES
 from farelake.sources.published import read_fares, read_records
 from farelake.streaming import fares, operations
 from farelake.streaming.files import Pace
-from tests.builders import column, combo_body, fare, response, run, search, write_rows, write_tables
+from tests.builders import (
+    DAY,
+    NEXT_DAY,
+    column,
+    combo_body,
+    fare,
+    frame,
+    response,
+    run,
+    search,
+    search_record,
+    write_rows,
+    write_tables,
+)
 from tests.comparison import assert_same_rows, run_sql
 from tests.faults import stopping_after
 
@@ -25,6 +39,14 @@ def read_board(spark, path):
     return spark.read.parquet(path)
 
 
+def read_prices(spark, path):
+    return fares.price_board(spark, path).read()
+
+
+def read_breakers(spark, path):
+    return operations.breaker_board(spark, path).read()
+
+
 def read_alerts(spark, path):
     return operations.alert_store(spark, path).read()
 
@@ -42,9 +64,9 @@ def without_last_commit(state: Path, copy: Path) -> Path:
     ("stream", "table", "read", "statement"),
     [
         (fares.ingest_snapshots, "fares", read_fares, "newest_fares"),
-        (fares.watch_trip_prices, "fares", read_board, "stream_trip_prices"),
+        (fares.watch_trip_prices, "fares", read_prices, "stream_trip_prices"),
         (operations.publish_records, "search_records", read_records, "distinct_records"),
-        (operations.watch_breakers, "search_records", read_board, "stream_breaker"),
+        (operations.watch_breakers, "search_records", read_breakers, "stream_breaker"),
         (operations.watch_cooldowns, "runs", read_board, "stream_cooldown"),
         (operations.raise_alerts, "run_log", read_alerts, "refusal_alerts"),
     ],
@@ -92,10 +114,49 @@ def test_the_last_search_with_offers_wins_whenever_it_arrives(spark, tmp_path):
 
     assert column(read_fares(spark, store), "price") == [20, 20]
     assert column(fares.winners_store(spark, replayed).read(), "search_id") == [2]
-    assert column(read_fares(spark, published), "price") == [10, 20, 20]
+    assert column(read_fares(spark, published), "price") == [10, 20, 20, 30]
     assert column(read_records(spark, published), "seq") == [1, 2, 3, 4]
 
 
+def test_ingest_follows_a_day_that_is_published_again(spark, tmp_path):
+    records, published = write_rows(tmp_path / "records.parquet", [], SEARCH_RECORDS), str(tmp_path / "published")
+    live, state = str(tmp_path / "live"), str(tmp_path / "state")
+    for number, prices in enumerate([[1, 1, 2], [1, 1, 1, 2], [1, 3]]):
+        rows = [*(fare(price=price) for price in prices), fare(price=9, site="flat")]
+        publish_days(spark, write_rows(tmp_path / f"{number}.parquet", rows, FARES), records, published)
+        fares.ingest_snapshots(spark, f"{published}/snapshots", live, state).awaitTermination()
+        assert column(read_fares(spark, live), "price") == [*prices, 9]
+
+
+@pytest.mark.parametrize(
+    ("stream", "schema", "day", "row"),
+    [
+        (fares.watch_trip_prices, FARES, "depart_date", lambda number, **day: fare(price=9 - number, **day)),
+        (operations.watch_breakers, SEARCH_RECORDS, "snapshot_date", search_record),
+    ],
+)
+def test_a_batch_neither_reads_nor_rewrites_the_other_days_of_a_board(spark, tmp_path, stream, schema, day, row):
+    def arrive(name: str, *rows: dict) -> None:
+        write_rows(tmp_path / "source" / f"{name}.parquet", list(rows), schema)
+        stream(spark, f"{tmp_path}/source", f"{tmp_path}/board", f"{tmp_path}/state").awaitTermination()
+
+    arrive("first", row(1, **{day: DAY}), row(2, **{day: NEXT_DAY}))
+    (other_day,) = (tmp_path / "board" / f"{day}={DAY}").glob("*.parquet")
+    # Damaged on purpose, so that any read of it would fail the stream.
+    other_day.write_bytes(b"not Parquet")
+    arrive("second", row(3, **{day: NEXT_DAY}))
+    assert other_day.exists()
+    assert [path.parent.name for path in tmp_path.glob("board/_superseded/**/*.parquet")] == [f"{day}={NEXT_DAY}"]
+
+
+def test_a_late_search_does_not_widen_the_responses_that_a_batch_scans(spark):
+    ids = [3, *range(1_000_000, 1_000_050), *range(2_000_000, 2_100_000, 1_000)]
+    ranges = fares.id_ranges(frame(spark, [search(number) for number in ids], SEARCHES))
+    assert ranges[:2] == [(3, 3), (1_000_000, 1_000_049)] and len(ranges) == fares.ID_RANGES
+    assert all(any(low <= number <= high for low, high in ranges) for number in ids)
+    assert fares.id_ranges(frame(spark, [search(7)], SEARCHES)) == [(7, 7)]
+
+
 def test_a_running_stream_follows_a_folder_of_dated_folders(spark, tmp_path):
     source, store = tmp_path / "snapshots", str(tmp_path / "store")
     source.mkdir()
