@@ -1,6 +1,7 @@
 """Comparing a query's rows with those of its SQL statement or its brute-force model."""
 
 import math
+from configparser import ConfigParser
 from functools import cache
 from importlib.resources import files
 from pathlib import Path
@@ -70,11 +71,19 @@ def assert_same_rows(frame, expected: list[tuple]) -> None:
     assert len(actual) == len(expected)
 
 
+@cache
+def promised_columns(name: str) -> list[tuple[str, ...]]:
+    """A query's column names, each with its type."""
+    promises = ConfigParser()
+    promises.read(Path(__file__).with_name("result_columns.ini"))
+    return [tuple(column.split()) for column in promises["queries"][name].split(",")]
+
+
 def assert_query_is_right(spark, name: str, folder: Path) -> None:
     result = QUERIES[name](spark, str(folder))
+    assert result.dtypes == promised_columns(name), result.dtypes
     if name in MODELS:
-        columns = result.columns
-        expected = [tuple(map(row.get, columns)) for row in MODELS[name](tables_in(folder))]
+        expected = [tuple(map(row.get, dict(promised_columns(name)))) for row in MODELS[name](tables_in(folder))]
     else:
         columns, expected = run_sql(folder, plain_sql(name))
         assert result.columns == columns

@@ -5,7 +5,7 @@ from concurrent.futures import ThreadPoolExecutor
 import pytest
 
 from farelake.plans.catalog import QUERIES
-from tests.comparison import EXACT_QUERIES, assert_query_is_right
+from tests.comparison import EXACT_QUERIES, assert_query_is_right, promised_columns
 from tests.conftest import AS_IF_LARGE
 from tests.roughening import write_empty_copy, write_rough_copy
 
@@ -44,5 +44,8 @@ def test_query(comparisons, tables, name):
     comparisons[tables, name].result()
 
 
-def test_only_estimates_lack_a_second_definition():
-    assert all(name.startswith(("approx_", "learned_")) for name in QUERIES.keys() - EXACT_QUERIES)
+@pytest.mark.parametrize("name", sorted(QUERIES.keys() - EXACT_QUERIES))
+def test_only_estimates_lack_a_second_definition_and_they_keep_their_columns(settings, name):
+    assert name.startswith(("approx_", "learned_"))
+    session, folder = settings["empty"]
+    assert QUERIES[name](session, str(folder)).dtypes == promised_columns(name)
