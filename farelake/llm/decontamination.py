@@ -6,7 +6,6 @@ so the corpus is scanned where it lies and only verified hits are shuffled.
 """
 
 import math
-import string
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -14,7 +13,7 @@ from pyspark.sql import functions as F
 
 from farelake.errors import InputError
 from farelake.functions.arrays import bind, or_empty, record
-from farelake.llm.rows import ROW_KEY, attach, discard, fields_of, row_key, text_of, wrapped
+from farelake.llm.rows import ROW_KEY, ascii_lower, attach, discard, fields_of, row_key, runs_of, text_of, wrapped
 from farelake.operators.joins import broadcast_limit, look_up
 from farelake.workspace import materialise, measured
 
@@ -27,8 +26,7 @@ BYTES_PER_ELEMENT = 16
 
 
 def _words() -> Column:
-    lowered = F.translate(text_of("text"), string.ascii_uppercase, string.ascii_lowercase)
-    return F.regexp_extract_all(lowered, F.lit(WORD), 0)
+    return F.regexp_extract_all(ascii_lower(text_of("text")), F.lit(WORD), 0)
 
 
 def _document_key() -> Column:
@@ -67,13 +65,6 @@ def _hits(documents: DataFrame, windows: DataFrame) -> DataFrame:
     )
 
 
-def _runs(positions: Column) -> Column:
-    """Sorted distinct positions as spans from ``start`` up to ``end``."""
-    starts = F.filter(positions, lambda position, at: ~F.get(positions, at - 1).eqNullSafe(position - 1))
-    lasts = F.filter(positions, lambda position, at: ~F.get(positions, at + 1).eqNullSafe(position + 1))
-    return F.zip_with(starts, lasts, lambda start, last: record(start=start, end=last + 1))
-
-
 def _findings(documents: DataFrame, benchmark: DataFrame, window_words: int) -> DataFrame:
     """A row for each document with a hit. What is gathered for one is bounded by its length and the benchmark."""
     if window_words < 1:
@@ -89,7 +80,7 @@ def _findings(documents: DataFrame, benchmark: DataFrame, window_words: int) ->
         .groupBy(ROW_KEY, "n_words")
         .agg(record(positions=union_of(covered), item_ids=union_of("item_ids")).alias("found"))
         .select(ROW_KEY, "n_words", fields_of(F.col("found")))
-        .withColumns({"n_hit": F.size("positions").cast("long"), "hit_spans": _runs(F.col("positions"))})
+        .withColumns({"n_hit": F.size("positions").cast("long"), "hit_spans": runs_of(F.col("positions"))})
         .drop("positions")
     )
 

@@ -140,6 +140,7 @@ def _spoken_names() -> list[tuple[str, str]]:
 def built_in_templates() -> list[Template]:
     """All templates that come with the library. Add the full texts of long licences to find those as well."""
     names = _spoken_names()
+    headers = {code: GNU_HEADER.format(name=name, version=version) for code, (name, version) in GNU_LICENCES.items()}
     return [
         Template("MIT", MIT),
         Template("ISC", ISC.format(condition=ISC_CONDITION)),
@@ -150,7 +151,7 @@ def built_in_templates() -> list[Template]:
         Template("Apache-2.0", APACHE_HEADER),
         Template("MPL-2.0", MOZILLA_HEADER),
         Template(ALL_RIGHTS_RESERVED, "All rights reserved."),
-        *(Template(code, GNU_HEADER.format(name=name, version=number)) for code, (name, number) in GNU_LICENCES.items()),
+        *(Template(licence, header) for licence, header in headers.items()),
         *(Template(licence, f"{opening} {name}.") for licence, name in names for opening in NOTICE_OPENINGS),
         *(Template(licence, f"SPDX-License-Identifier: {licence}") for licence in dict(names)),
     ]

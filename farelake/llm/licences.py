@@ -17,13 +17,13 @@ from pyspark.sql import functions as F
 from farelake.errors import InputError
 from farelake.functions.arrays import bind, first_item, record
 from farelake.llm.licence_templates import Template, built_in_templates
-from farelake.llm.rows import text_of, with_fields
+from farelake.llm.rows import runs_of, text_of, with_fields
 
 THRESHOLD = 0.8
 WORD = r"[a-z\p{L}\p{N}]+(?:\.[0-9]+)?"
 BREAK = r"\n|[.!?]\s"
 # Spellings that mean the same, each with what it becomes. "Version 2.0", "v2" and "2" are one number.
-RESPELLINGS = [("licenc", "licens"), ("https:", "http:"), (r"v(?<![a-z]v)(?:ersion|\.)?\s?(?=[0-9])", ""), (r"\.0\b", "")]
+RESPELLINGS = {"licenc": "licens", "https:": "http:", r"v(?<![a-z]v)(?:ersion|\.)?\s?(?=[0-9])": "", r"\.0\b": ""}
 # A piece is worded like a template if this share of its bigrams occurs in one. It leaves room for holders' names.
 FAMILIAR_SHARE = 1 / 3
 ROUNDING_ALLOWANCE = 1e-9
@@ -32,7 +32,7 @@ ROUNDING_ALLOWANCE = 1e-9
 def _pieces(text: Column) -> Column:
     """The normalised words of each line or sentence that has any. Comment marks and punctuation fall away."""
     text = F.lower(text)
-    for pattern, replacement in RESPELLINGS:
+    for pattern, replacement in RESPELLINGS.items():
         text = F.regexp_replace(text, pattern, replacement)
     pieces = F.transform(F.split(text, BREAK), lambda piece: F.regexp_extract_all(piece, F.lit(WORD), 0))
     return F.filter(pieces, lambda words: F.size(words) > 0)
@@ -69,11 +69,8 @@ def _passages(pieces: Column, known: list[int]) -> Column:
         return F.size(F.filter(bigrams, lambda bigram: bigram.isin(known))) >= FAMILIAR_SHARE * F.size(bigrams)
 
     def singles_and_runs(places: Column) -> Column:
-        firsts = F.filter(places, lambda place, at: ~F.get(places, at - 1).eqNullSafe(place - 1))
-        lasts = F.filter(places, lambda place, at: ~F.get(places, at + 1).eqNullSafe(place + 1))
-        runs = F.zip_with(
-            firsts, lasts, lambda first, last: F.when(last > first, F.flatten(F.slice(pieces, first + 1, last - first + 1)))
-        )
+        spans = F.filter(runs_of(places), lambda span: span["end"] - span["start"] > 1)
+        runs = F.transform(spans, lambda run: F.flatten(F.slice(pieces, run["start"] + 1, run["end"] - run["start"])))
         return F.concat(F.transform(places, lambda place: F.get(pieces, place)), runs, F.array(F.flatten(pieces)))
 
     familiar = F.array_compact(F.transform(pieces, lambda words, at: F.when(bind(_bigrams(words), is_familiar), at)))

@@ -13,6 +13,7 @@ from farelake.llm.pii import names
 SECRET, EMAIL, IBAN, IPV6, IPV4, CARD, SSN, PHONE = "secret", "email", "iban", "ipv6", "ipv4", "card", "ssn", "phone"
 IMPERSONAL_ADDRESSES = {"0.0.0.0", "127.0.0.1", "255.255.255.0", "255.255.255.255"}
 OCTET = r"(?:25[0-5]|2[0-4][0-9]|[01]?[0-9]?[0-9])"
+ASSIGNED_SECRET = r"""(?i)(?:token|secret|passw(?:or)?d|(?:api|access)[_-]?key)["']? ?[:=] ?["']?([\w/+-]{8,})"""
 CAPITALISED = regex.compile(r"\b(?:\p{Lu}['’])?\p{Lu}[\p{L}\p{M}]++(?:-\p{Lu}[\p{L}\p{M}]++)*+\b")
 HAN_NAME = regex.compile(rf"([{names.HAN_CHARACTERS[names.FAMILY]}])(\p{{Han}}{{0,2}}?)({'|'.join(names.HAN_TITLES)})")
 
@@ -79,7 +80,7 @@ PATTERNS: list[tuple[str, re.Pattern, Callable[[str], str | None]]] = [
         (SECRET, r"\b(?:AKIA|ASIA)([0-9A-Z]{16})\b", str),
         (SECRET, r"\b(?:gh[oprsu]_|xox[abprs]-|sk-|sk_live_)([0-9A-Za-z_-]{20,})", _secret),
         (EMAIL, r"(?<![\w.%+-])([\w.%+-]++@(?:[\w-]++\.)+[^\W\d_]{2,})", str.lower),
-        (SECRET, r"""(?i)(?:token|secret|passw(?:or)?d|(?:api|access)[_-]?key)["']? ?[:=] ?["']?([\w/+-]{8,})""", _secret),
+        (SECRET, ASSIGNED_SECRET, _secret),
         (IBAN, r"\b([A-Z]{2}[0-9]{2}(?:[0-9A-Z]{11,30}|(?: [0-9A-Z]{4}){2,7}(?: [0-9]{1,3})?))\b", _iban),
         (IPV4, rf"(?<!\w)(?<![0-9]\.)((?:{OCTET}\.){{3}}{OCTET})(?!\w|\.[0-9])", _ipv4),
         (IPV6, r"(?i)(?<![\w:])((?:[23][0-9a-f]{3}|fe80)(?::[0-9a-f]{0,4}){2,7})(?!\w)", _ipv6),

@@ -42,7 +42,8 @@ def _similar_characters(character: str) -> str:
         letters = vowels if unicodedata.normalize("NFD", character.lower())[0] in vowels else consonants
         return letters.upper() if character.isupper() else letters
     page = map(chr, range(ord(character) & ~0x7F, (ord(character) | 0x7F) + 1))
-    return "".join(other for other in page if (names.script_of(other), unicodedata.category(other)) == (script, category))
+    letters = (other for other in page if unicodedata.category(other) == category)
+    return "".join(letter for letter in letters if names.script_of(letter) == script)
 
 
 def _scrambled(value: str, random: Random) -> str:

@@ -1,11 +1,13 @@
 """Adding results to a caller's rows, whatever their other columns are called and whether or not ids are unique."""
 
 import math
+import string
 from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from farelake.functions.arrays import record
 from farelake.operators.joins import look_up
 
 ROW_KEY = "row_key"
@@ -21,6 +23,18 @@ def text_of(name: str) -> Column:
     return F.coalesce(F.make_valid_utf8(named(name).cast("string")), F.lit(""))
 
 
+def ascii_lower(text: Column) -> Column:
+    """The text with A to Z lower-cased, and no other letter."""
+    return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
+
+
+def runs_of(positions: Column) -> Column:
+    """Sorted distinct positions as spans from ``start`` up to ``end``."""
+    starts = F.filter(positions, lambda position, at: ~F.get(positions, at - 1).eqNullSafe(position - 1))
+    lasts = F.filter(positions, lambda position, at: ~F.get(positions, at + 1).eqNullSafe(position + 1))
+    return F.zip_with(starts, lasts, lambda start, last: record(start=start, end=last + 1))
+
+
 def row_key(id_column: str, *content: str) -> Column:
     """A key that is never null, and that rows share only if they agree in id and content."""
     values = [named(name) for name in content]

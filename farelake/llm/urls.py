@@ -4,7 +4,6 @@ The classifier is a logistic regression on hashed character n-grams of the host
 size, so it is broadcast, and judging URLs needs no shuffle.
 """
 
-import string
 from collections.abc import Iterable
 from dataclasses import dataclass
 from typing import NamedTuple
@@ -18,7 +17,7 @@ from farelake.errors import InputError
 from farelake.functions.arrays import record
 from farelake.llm.batches import with_computed
 from farelake.llm.minhash import MULTIPLIER
-from farelake.llm.rows import text_of, with_fields
+from farelake.llm.rows import ascii_lower, text_of, with_fields
 
 ALLOW, BLOCK = "allow", "block"
 HOST_AND_PATH = r"://([^/?#]*)([^?#]*)"
@@ -47,8 +46,8 @@ class _Features(NamedTuple):
 
 
 def _host_and_path() -> Column:
-    host = F.translate(F.regexp_extract(text_of("url"), HOST_AND_PATH, 1), string.ascii_uppercase, string.ascii_lowercase)
-    return record(host=host, path=F.regexp_extract(text_of("url"), HOST_AND_PATH, 2))
+    host, path = (F.regexp_extract(text_of("url"), HOST_AND_PATH, group) for group in (1, 2))
+    return record(host=ascii_lower(host), path=path)
 
 
 def _features(urls: pa.StructArray) -> _Features:

@@ -96,4 +96,5 @@ def test_the_query_digests_what_the_library_gives(spark, samples, sample_texts,
         packed = struct.pack(f"<{len(ids)}I", *ids)
         return doc_id, len(ids), hashlib.sha256(packed).hexdigest(), hashlib.sha256(text.encode()).hexdigest()
 
-    assert sorted(queries.bpe_round_trip(spark, samples).collect()) == sorted(map(expected, *zip(*sample_texts.items())))
+    found = queries.bpe_round_trip(spark, samples).collect()
+    assert sorted(found) == sorted(expected(doc_id, text) for doc_id, text in sample_texts.items())

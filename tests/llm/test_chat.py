@@ -17,7 +17,8 @@ TIGHT = chat.WindowBudget(max_tokens=200, history_turns=2, history_tokens=70, se
 def digests(turns):
     targets = "".join(text or "" for _, _, role, text in turns if role == "assistant")
     whole = "".join(f"{role or ''}\n{text or ''}\n" for _, _, role, text in turns)
-    return len(turns), hashlib.sha256(whole.encode()).hexdigest(), len(targets), hashlib.sha256(targets.encode()).hexdigest()
+    whole_digest, target_digest = (hashlib.sha256(text.encode()).hexdigest() for text in (whole, targets))
+    return len(turns), whole_digest, len(targets), target_digest
 
 
 def test_a_short_conversation_is_one_window_with_escaped_markers(spark):

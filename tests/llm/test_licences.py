@@ -14,10 +14,11 @@ from tests.llm.corpora import AWKWARD_TEXTS, keeps_clashing_columns, plan_of, pr
 def test_files_headers_and_notices_are_recognised(spark):
     body = "\n".join(" ".join(prose(line, 12)) for line in range(300))
     three_clauses = known.BSD.format(third_clause=known.BSD_THIRD_CLAUSE).replace("the copyright holder", "Made Up Ltd")
+    reserved = f"{body}\nAll rights reserved.\n{textwrap.indent(three_clauses, '# ')}"
     expected = {
         f"MIT License\n\nCopyright (c) 2026 Made Up\n\n{textwrap.fill(known.MIT, 40)}": ["MIT"],
         f"/*\n{textwrap.indent(known.APACHE_HEADER, ' * ')}\n */\n{body}": ["Apache-2.0"],
-        f"{body}\nAll rights reserved.\n{textwrap.indent(three_clauses, '# ')}": ["BSD-3-Clause", known.ALL_RIGHTS_RESERVED],
+        reserved: ["BSD-3-Clause", known.ALL_RIGHTS_RESERVED],
         known.BSD.format(third_clause=""): ["BSD-2-Clause"],
         known.GNU_HEADER.format(name="GNU General Public License", version="2"): ["GPL-2.0"],
         f"{body}. This work is licenced under the GNU General Public Licence v3.0! {body}": ["GPL-3.0"],
@@ -28,7 +29,8 @@ def test_files_headers_and_notices_are_recognised(spark):
     }
     documents = with_clashing_columns(table(spark, [(None, text) for text in expected] * 2), "licence")
     scanned = with_licences(documents)
-    assert plan_of(scanned).count("Exchange") == plan_of(documents).count("Exchange") and "Python" not in plan_of(scanned)
+    assert plan_of(scanned).count("Exchange") == plan_of(documents).count("Exchange")
+    assert "Python" not in plan_of(scanned)
     found = scanned.collect()
     assert len(found) == 2 * len(expected) and keeps_clashing_columns(found)
     for row in found:

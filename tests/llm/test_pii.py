@@ -2,6 +2,7 @@
 
 import re
 from collections import Counter
+from itertools import product
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -96,7 +97,7 @@ def test_mentions_of_one_entity_agree_across_documents_and_formats(spark):
 
 
 def test_crowded_formats_still_give_distinct_stand_ins(spark):
-    rows = [("ipv4", f"{a}.{b}.{c}.{d}") for a in range(1, 10) for b in range(1, 10) for c in range(1, 10) for d in (1, 2)]
+    rows = [("ipv4", ".".join(octets)) for octets in product(*["123456789"] * 3, "12")]
     rows += [(names.FEMALE, name) for name in names.NAMES[names.LATIN, names.FEMALE].split()]
     crowded = table(spark, rows * 2, "kind string, value string")
     found = {row.value: row.surrogate for row in assign_surrogates(crowded, KEY).collect()}

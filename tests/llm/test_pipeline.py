@@ -34,7 +34,8 @@ def test_each_stage_acts_on_what_the_last_one_kept_and_a_second_run_resumes(spar
     stages = [spark.read.parquet(str(output / name)) for name, _ in corpus_pipeline.STAGES[:-1]]
     assert all(stage.dtypes == spark.read.parquet(f"{data}/documents.parquet").dtypes for stage in stages)
     kept = [stage.collect() for stage in stages]
-    assert [{row.doc_id for row in rows} & planted.keys() for rows in kept] == [{103, 104, 105, 106}, {105, 106}, {106}, {106}]
+    survivors = [{row.doc_id for row in rows} & planted.keys() for rows in kept]
+    assert survivors == [{103, 104, 105, 106}, {105, 106}, {106}, {106}]
     assert len(kept[-1]) == len(clean) + 1 and keeps_clashing_columns(kept[-1])
     decoded = {doc_id: library_tokenizer.decode(row.token_ids) for doc_id, row in encoded.items()}
     stand_in = decoded.pop(106)

@@ -59,7 +59,8 @@ def test_the_fit_equals_an_exact_one_and_resists_a_fifth_of_outliers(spark):
     points = table(spark, rows, "at long, source string, x double, y double, z double").withColumn("lang", F.lit("en"))
     features = [outliers.Feature(F.col(name), 1e-3) for name in "xyz"]
     settings = outliers.OutlierSettings(target_rows=0)
-    found = sorted(outliers.with_robust_distance(points, features, ["lang"], ["source"], F.lit(True), settings).collect())
+    measured = outliers.with_robust_distance(points, features, ["lang"], ["source"], F.lit(True), settings)
+    found = sorted(measured.collect())
     for name, own in groups.items():
         distances = np.array([row.distance for row in found if row.source == name])
         assert np.median(np.abs(distances / exact_distances(own, 0.75) - 1)) < 0.02
@@ -71,7 +72,8 @@ def test_a_style_is_an_outlier_only_where_it_is_unusual(spark, as_if_large):
     rows = [(at, " ".join(prose(at, 80)), "en", "news") for at in range(200)]
     rows += [(at, " ".join(prose(at, 80)).upper(), "en", "telegrams") for at in range(200, 400)]
     rows += [(at, " ".join(prose(at, 80)), "en", None) for at in range(400, 1_000)]
-    rows += [rows[0], (None, " ".join(prose("nameless", 80)), "en", "news"), (2_000, " | ".join(prose(0, 80)), None, "x")]
+    rows += [rows[0], (None, " ".join(prose("nameless", 80)), "en", "news")]
+    rows += [(2_000, " | ".join(prose(0, 80)), None, "x")]
     junk = [(0, " ".join(prose("loud", 80)).upper(), "en", "news"), (None, "$$ ".join(prose(1, 80)), "en", "tiny")]
     documents = with_clashing_columns(table(spark, [*rows, *junk, (None, None, "en", "news")], DOCUMENTS), "kept")
     kept = quality.drop_low_quality(documents, settings=outliers.OutlierSettings(target_rows=5, max_steps=2)).collect()
@@ -89,7 +91,9 @@ def test_no_rows_give_no_verdicts(spark):
 
 def test_the_query_counts_exactly_and_agrees_with_the_labels(spark, samples, sample_texts):
     found = {row.doc_id: row for row in queries.quality_verdicts(spark, samples).collect()}
-    assert all([found[doc_id][name] for name in COUNTS] == expected_counts(text) for doc_id, text in sample_texts.items())
+    for doc_id, text in sample_texts.items():
+        assert [found[doc_id][name] for name in COUNTS] == expected_counts(text)
     labels = pq.read_table(f"{samples}/labels.parquet").to_pylist()
-    judged = Counter((row["quality"], found[row["doc_id"]].kept) for row in labels if not found[row["doc_id"]].base_failed)
+    labelled = ((label["quality"], found[label["doc_id"]]) for label in labels)
+    judged = Counter((quality_label, row.kept) for quality_label, row in labelled if not row.base_failed)
     assert judged[1, False] <= 0.01 * judged[1, True] and judged[0, True] <= 0.05 * judged[0, False]

@@ -46,7 +46,8 @@ def test_members_are_found_in_both_directory_formats(zip64, monkeypatch):
     content = package([*members, ("empty", b"", zipfile.ZIP_STORED)], comment=b"PK\x05\x06" + b"decoy" * 9)
     assert (b"PK\x06\x06" in content) == zip64
     file = pa.BufferReader(content)
-    found = {entry.name: b"".join(zip_directory.read_member(file, entry)) for entry in zip_directory.read_directory(file)}
+    entries = zip_directory.read_directory(file)
+    found = {entry.name: b"".join(zip_directory.read_member(file, entry)) for entry in entries}
     assert found == {name: data for name, data, _ in members} | {"empty": b""}
 
 
@@ -67,7 +68,8 @@ def test_a_file_without_a_directory_is_refused(content):
 
 
 def test_chunked_plain_and_cut_off_records():
-    block = b"HTTP/1.1 404 Gone\r\nTransfer-Encoding: chunked\r\nX-Long: a\r\n b\r\n\r\n3;x\r\nabc\r\n2\r\n\r\n\r\n0\r\n\r\n"
+    block = b"HTTP/1.1 404 Gone\r\nTransfer-Encoding: chunked\r\nX-Long: a\r\n b\r\n\r\n"
+    block += b"3;x\r\nabc\r\n2\r\n\r\n\r\n0\r\n\r\n"
     record = parse_record(build_record(HTTP, block, 1))
     assert (record.http_status, record.http_headers["x-long"], record.payload) == (404, "a b", b"abc\r\n")
     plain = gzip.decompress(build_record({"WARC-Type": "resource"}, b"a\r\n\r\nb", 1))
