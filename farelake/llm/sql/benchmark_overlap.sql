@@ -11,15 +11,17 @@ WITH texts AS (
     SELECT item_id, least(len(words), 13) AS width,
            unnest([array_to_string(words[i:i + 12], ' ') FOR i IN range(1, greatest(len(words) - 11, 2))]) AS phrase
     FROM worded WHERE is_item AND len(words) > 0
-), phrases AS (
-    SELECT doc_id, width, unnest(range(1, len(words) - width + 2)) AS start,
-           unnest([array_to_string(words[i:i + width - 1], ' ') FOR i IN range(1, len(words) - width + 2)]) AS phrase
-    FROM worded, (SELECT DISTINCT width FROM windows) WHERE NOT is_item
+), places AS (
+    SELECT doc_id, start, word,
+           string_agg(word, ' ') OVER (PARTITION BY doc_id ORDER BY start
+                                       ROWS BETWEEN CURRENT ROW AND 12 FOLLOWING) AS onward
+    FROM (SELECT doc_id, unnest(words) AS word, unnest(range(len(words))) AS start FROM worded WHERE NOT is_item)
 ), hits AS (
     SELECT doc_id, count(DISTINCT place) AS n_hit, count(DISTINCT item_id) AS n_items,
            string_agg(DISTINCT item_id, ',' ORDER BY item_id) AS items
     FROM (SELECT doc_id, item_id, unnest(range(start, start + width)) AS place
-          FROM phrases JOIN windows USING (width, phrase))
+          FROM places
+          JOIN windows ON word = split_part(phrase, ' ', 1) AND starts_with(onward || ' ', phrase || ' '))
     GROUP BY doc_id
 )
 SELECT doc_id, len(words) AS n_words, coalesce(n_hit, 0) AS n_hit, coalesce(n_items, 0) AS n_items,
