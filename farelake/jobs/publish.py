@@ -11,7 +11,7 @@ from farelake.operators.joins import within
 from farelake.operators.publish_queue import PART, PART_SIZE, QUEUE, assign_parts, describe_parts
 from farelake.schemas import RECORD_KEY, ROUTE_DAY, SEARCH_RUN, SHARD_RUN
 from farelake.sources.locations import check_paths
-from farelake.sources.published import published_fares, published_records, read_fares, read_records
+from farelake.sources.published import fare_table, published_fares, published_records, read_fares, read_records
 from farelake.sources.store import Store
 from farelake.workspace import materialise, measured, side_by_side
 
@@ -23,10 +23,11 @@ def publish_days(spark: SparkSession, fares: str, records: str, published: str,
     """
     check_paths(spark, [fares, records], [published])
     chosen = F.lit(True) if day is None else F.col("snapshot_date") == F.lit(day)
-    snapshots, diagnostics = published_fares(spark, published), published_records(spark, published)
+    source, diagnostics = fare_table(spark, fares), published_records(spark, published)
+    snapshots = published_fares(spark, published, copies_days=source.has_day_folders())
     fare_rows, record_rows = side_by_side(
         spark,
-        lambda: snapshots.replace_days(read_fares(spark, fares).where(chosen), SEARCH_RUN),
+        lambda: snapshots.replace_days(source.read().where(chosen), SEARCH_RUN),
         lambda: diagnostics.replace_days(read_records(spark, records).where(chosen).distinct(), SHARD_RUN),
     )
     return finished("publish", snapshots.read(), fares=fare_rows, records=record_rows)

@@ -5,7 +5,10 @@ from pyspark.sql import functions as F
 
 from farelake.functions.hashing import checksum
 from farelake.operators.joins import look_up
-from farelake.workspace import materialise
+from farelake.workspace import measured
+
+IN_BOTH = "new IS NOT NULL AND old IS NOT NULL"
+DIFFERENT = "new != old"
 
 
 class Versions:
@@ -19,10 +22,13 @@ class Versions:
         new_sums, old_sums = (
             rows.groupBy(*key).agg(checksum(rows.columns).alias(name)) for name, rows in self._tables.items()
         )
-        self._units = materialise(
+        self._units, self._counts = measured(
             new_sums.unionByName(old_sums, allowMissingColumns=True)
             .groupBy(*key)
-            .agg(*(F.max(name).alias(name) for name in self._tables))
+            .agg(*(F.max(name).alias(name) for name in self._tables)),
+            new=F.count("new"),
+            old=F.count("old"),
+            both=F.count_if(F.expr(IN_BOTH)),
         )
 
     def added(self) -> DataFrame:
@@ -38,5 +44,7 @@ class Versions:
             units = self._units.where(condition).select(*self._key)
             return look_up(self._tables[name], units, self._key, how, nulls_match=True)
 
-        whole = of_units(version, "new IS NOT NULL AND old IS NOT NULL", "anti")
-        return whole.union(of_units(version, "new != old", "semi").exceptAll(of_units(other, "new != old", "semi")))
+        # The units that only this version has are picked by whichever list is shorter, theirs or the others'.
+        mostly_shared = 2 * self._counts["both"] > self._counts[version]
+        whole = of_units(version, f"{other} IS NULL", "semi") if mostly_shared else of_units(version, IN_BOTH, "anti")
+        return whole.union(of_units(version, DIFFERENT, "semi").exceptAll(of_units(other, DIFFERENT, "semi")))

@@ -70,7 +70,7 @@ def _fit_prices(examples: DataFrame) -> dict[str, Column]:
     A ridge regression learns the log of the price ratio from the nearness of departure, the site's own call, and
     how the price stands against its past and other sites. It is shrunk toward the baseline, the median ratio, by a
     fixed number of imagined examples, so the same fit serves a short history and a long one. One pass gives the
-    means and covariances, and only those reach the Spark driver.
+    means and covariances, and only those are collected.
     """
     now = F.col("price_now")
     ratio = F.col("price_later") / now

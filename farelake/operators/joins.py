@@ -6,6 +6,8 @@ the narrow side is computed and measured first. Up to the session's ``spark.fare
 broadcast, and beyond that the join is salted.
 """
 
+from weakref import WeakKeyDictionary
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -19,16 +21,26 @@ BYTES_PER_VALUE = 16
 # A fan-out copies all its matches once per salt, so it uses no more than this many.
 FAN_OUT_SALTS = 256
 
+_measured_sizes: WeakKeyDictionary[DataFrame, int] = WeakKeyDictionary()
+
 
 def broadcast_limit(rows: DataFrame) -> int:
     """The most bytes that the session lets one broadcast have."""
     return int(rows.sparkSession.conf.get(BROADCAST_SETTING, str(BROADCAST_BYTES)))
 
 
+def lookup_table(rows: DataFrame) -> DataFrame:
+    """Materialise and measure a table in one pass. The joins here take the result as it is, however often."""
+    if rows not in _measured_sizes:
+        text = F.concat_ws("", *(F.col(name).cast("string") for name in rows.columns))
+        rows, figures = measured(rows, size=F.sum(F.octet_length(text) + BYTES_PER_VALUE * len(rows.columns)))
+        _measured_sizes[rows] = figures["size"] or 0
+    return rows
+
+
 def _with_size(rows: DataFrame) -> tuple[DataFrame, int]:
-    text = F.concat_ws("", *(F.col(name).cast("string") for name in rows.columns))
-    rows, figures = measured(rows, size=F.sum(F.octet_length(text) + BYTES_PER_VALUE * len(rows.columns)))
-    return rows, figures["size"] or 0
+    rows = lookup_table(rows)
+    return rows, _measured_sizes[rows]
 
 
 def _every_salt(count: Column) -> Column:

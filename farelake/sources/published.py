@@ -13,9 +13,9 @@ SNAPSHOTS = "snapshots"
 DIAGNOSTICS = "diagnostics"
 
 
-def published_fares(spark: SparkSession, folder: str) -> FareStore:
+def published_fares(spark: SparkSession, folder: str, *, copies_days: bool = False) -> FareStore:
     """The fares of a published folder."""
-    return FareStore(spark, f"{folder}/{SNAPSHOTS}")
+    return FareStore(spark, f"{folder}/{SNAPSHOTS}", copies_days=copies_days)
 
 
 def published_records(spark: SparkSession, folder: str) -> Store:

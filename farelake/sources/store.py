@@ -15,11 +15,10 @@ from pyspark.sql.types import StructType
 from farelake.errors import InputError
 from farelake.operators.days import days_of
 from farelake.operators.differences import Versions
-from farelake.operators.joins import without
+from farelake.operators.joins import lookup_table, without
 from farelake.schemas import conform, no_rows
 from farelake.sources import swaps
 from farelake.sources.locations import Location, literal_pattern
-from farelake.workspace import materialise
 
 DAY = "snapshot_date"
 FILE = "stored_in"
@@ -122,7 +121,7 @@ class Store:
         self.recover()
         if self.is_empty() or self.has_applied(name):
             return self.append(rows, name)
-        outgoing, key = materialise(outgoing_keys), outgoing_keys.columns
+        outgoing, key = lookup_table(outgoing_keys), outgoing_keys.columns
         touched = self._scan_days_of(outgoing).select(FILE, *key).distinct().join(outgoing, key, "left_semi")
         urls = [row[FILE] for row in touched.select(FILE).distinct().collect()]
         if urls:

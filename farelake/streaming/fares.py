@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from farelake.jobs.track import publish_searches
-from farelake.operators.joins import within, without
+from farelake.operators.joins import lookup_table, within, without
 from farelake.operators.offers.diagnostics import search_records
 from farelake.operators.offers.normalise import Capture, fares_of, latest_searches, normalise, winning_searches
 from farelake.operators.prices import trip_price_board
@@ -99,11 +99,11 @@ def ingest_snapshots(spark: SparkSession, source: str, store: str, state: str, p
         fares.recover()
         runs, seen = measured(keys.distinct(), files=F.collect_set("file"), days=F.collect_set("snapshot_date"))
         stored = fares.read(seen["days"]).select(*SEARCH_RUN).distinct()
-        contested = materialise(reruns(runs.drop("file").union(stored)))
+        contested = lookup_table(reruns(runs.drop("file").union(stored)))
         outgoing = stored.join(contested, ROUTE_DAY).where("snapshot_datetime < newest").select(*SEARCH_RUN)
         arrived = published.read_files(seen["files"])
         if published.may_be_rewritten():
-            again = materialise(stored.join(runs, SEARCH_RUN, "left_semi"))
+            again = lookup_table(stored.join(runs, SEARCH_RUN, "left_semi"))
             arrived = without(arrived, again).union(within(published.read_days_of(again), again))
             outgoing = outgoing.unionByName(again).distinct()
         fares.exchange(outgoing, mark_newest(arrived, contested).where("is_newest"), name)

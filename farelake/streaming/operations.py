@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from farelake.operators.breaker import BREAKER_AFTER, breaker_states
-from farelake.operators.joins import within
+from farelake.operators.joins import lookup_table, within
 from farelake.operators.load import LoadLimits, cooldowns
 from farelake.operators.run_log import OUTCOME_COUNTS, refusal_alerts
 from farelake.schemas import LOG_KEY, LONG, RECORD_KEY, RUN_LOG, RUNS, SEARCH_RECORDS, SHARD_RUN, TEXT, no_rows, table
@@ -54,7 +54,7 @@ def watch_breakers(
 
     def save(batch: DataFrame, name: str) -> None:
         outcomes.append(batch, name)
-        touched = batch.select(*SHARD_RUN).distinct()
+        touched = lookup_table(batch.select(*SHARD_RUN).distinct())
         states = breaker_states(within(outcomes.read_days_of(batch), touched), breaker_after)
         breakers.exchange(touched, states, name)
 
