@@ -3,6 +3,7 @@
 The MCD of a group is the mean and covariance of the share of its rows that lies closest together, so the
 outliers it should find can't distort it. It is approached by concentration steps (Rousseeuw and Van Driessen,
 1999): measure each row's Mahalanobis distance, refit on the nearest rows, and repeat until no determinant moves.
+The first steps take only the nearest half, or else a tight cluster of outliers could get in and hold its place.
 
 As in the regularised MCD (Boudt et al., 2020), each estimate is shrunk toward a diagonal target, here the
 medians and spreads of a wider *pool* of groups. That is also the start. The target's weight fades as a group
@@ -28,6 +29,7 @@ from farelake.workspace import measured
 GRID = 512
 SHELLS_PER_E_FOLD = 64
 NORMAL_INTERQUARTILE_RANGE = 1.349
+OPENING_SUPPORTS = (0.5, 0.5)
 LOG_DETERMINANT_TOLERANCE = 0.01
 GROUPS_PER_TASK = 2_000
 
@@ -85,18 +87,15 @@ class _Estimator:
         self.axes = range(len(resolutions))
         self.cells = [(i, j) for i in self.axes for j in range(i + 1)]
         self.carried = ["log_determinant", *(f"{name}_{i}" for name in ("centre", "spread") for i in self.axes)]
-        # The inner rows of a normal distribution vary less than all of them, by this factor.
-        edge = chi_squared_quantile(settings.support, len(resolutions))
-        self.consistency = settings.support / chi_squared_cdf(edge, len(resolutions) + 2)
 
     def fit(self, points: DataFrame) -> DataFrame:
         estimates, counted = measured(self._start(points), groups=F.count("*"))
-        for _ in range(self.settings.max_steps):
-            moments = self._inner_moments(self.with_distance(points, estimates))
+        for support in [*OPENING_SUPPORTS, *[self.settings.support] * self.settings.max_steps]:
+            refitted = self._refit(self._inner_moments(self.with_distance(points, estimates), support))
             estimates, moved = measured(
-                in_tasks_of(self._refit(moments), counted["groups"], GROUPS_PER_TASK), most=F.max(F.abs("change"))
+                in_tasks_of(refitted, counted["groups"], GROUPS_PER_TASK), most=F.max(F.abs("change"))
             )
-            if (moved["most"] or 0) < LOG_DETERMINANT_TOLERANCE:
+            if support == self.settings.support and (moved["most"] or 0) < LOG_DETERMINANT_TOLERANCE:
                 break
         return estimates
 
@@ -130,7 +129,7 @@ class _Estimator:
             .drop("pool")
         )
 
-    def _inner_moments(self, points: DataFrame) -> DataFrame:
+    def _inner_moments(self, points: DataFrame, support: float) -> DataFrame:
         """The first and second moments of each group's nearest rows. The shell at the edge counts in part."""
         terms = {f"e_{i}": f"x{i}" for i in self.axes} | {f"e_{i}_{j}": f"x{i} * x{j}" for i, j in self.cells}
         carried = [F.expr(f"max({name}) AS {name}") for name in self.carried]
@@ -140,13 +139,16 @@ class _Estimator:
         )
         group = Window.partitionBy("member_of")
         further_in = F.sum("size").over(group.orderBy("shell")) - F.col("size")
-        room = F.sum("size").over(group) * self.settings.support - further_in
+        room = F.sum("size").over(group) * support - further_in
+        # The inner rows of a normal distribution vary less than all of them, by this factor.
+        consistency = support / chi_squared_cdf(chi_squared_quantile(support, len(self.axes)), len(self.axes) + 2)
         return (
             shells.withColumn("share", F.least(room / F.col("size"), F.lit(1.0)))
             .where("share > 0")
             .groupBy("member_of")
             .agg(
                 F.expr(f"sum(share * size) / (sum(share * size) + {self.settings.target_rows}D) AS own"),
+                F.lit(consistency).alias("consistency"),
                 *(F.expr(f"sum(share * {name}) / sum(share * size) AS {name}") for name in terms),
                 *carried,
             )
@@ -154,7 +156,7 @@ class _Estimator:
 
     def _residual_covariance(self, i: int, j: int) -> Column:
         """A cell of the shrunk covariance, less what the factor's earlier columns explain of it."""
-        cell = f"own * {self.consistency}D * (e_{i}_{j} - e_{i} * e_{j})"
+        cell = f"own * consistency * (e_{i}_{j} - e_{i} * e_{j})"
         if i == j:
             cell += f" + (1 - own) * spread_{i} * spread_{i} + {self.resolutions[i] ** 2}D"
         return F.expr(cell + "".join(f" - l_{i}_{k} * l_{j}_{k}" for k in range(j)))

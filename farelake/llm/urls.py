@@ -107,7 +107,7 @@ def _fit_weights(features: _Features, blocked: np.ndarray, penalty: float) -> np
 def fit_url_model(labelled: DataFrame, *, max_examples: int = MAX_EXAMPLES, penalty: float = 1e-5) -> UrlModel:
     """Train on a table of ``url`` and a boolean ``blocked``.
 
-    At most ``max_examples`` distinct examples reach the Spark driver, chosen by a hash so that the model doesn't
+    At most ``max_examples`` distinct examples are collected, chosen by a hash so that the model doesn't
     depend on the order of the rows. Rows with a null are skipped. Without examples, every URL scores one half.
     """
     examples = (

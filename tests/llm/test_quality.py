@@ -29,11 +29,16 @@ def expected_counts(text):
 
 
 def exact_distances(points, support):
-    inner = np.argsort(np.abs(points - np.median(points, axis=0)).sum(axis=1))[: int(len(points) * support)]
-    for _ in range(50):
-        centred = points - points[inner].mean(axis=0)
-        squared = np.einsum("ij,jk,ik->i", centred, np.linalg.inv(np.cov(points[inner].T, bias=True)), centred)
-        inner = np.argsort(squared)[: len(inner)]
+    """Concentrate from many random starts, with every row sorted, and keep the least determinant."""
+    draw, fits = np.random.default_rng(1), []
+    for _ in range(30):
+        inner = draw.choice(len(points), 6, replace=False)
+        for _ in range(30):
+            centred, covariance = points - points[inner].mean(axis=0), np.cov(points[inner].T, bias=True)
+            squared = np.einsum("ij,jk,ik->i", centred, np.linalg.inv(covariance), centred)
+            inner = np.argsort(squared)[: int(len(points) * support)]
+        fits.append((np.linalg.det(covariance), squared))
+    _, squared = min(fits, key=lambda fit: fit[0])
     return np.sqrt(squared * outliers.chi_squared_cdf(outliers.chi_squared_quantile(support, 3), 5) / support)
 
 
