@@ -127,7 +127,7 @@ def close_runs(
     started = ends.dropna(subset="started_at").withColumns({"connection_id": F.lit(connection_id), "cron": F.lit(cron)})
 
     def summarise() -> None:
-        rows = materialise(shard_summaries(records, shards).withColumn("max_pages", F.lit(max_pages)))
+        rows = shard_summaries(shards).withColumn("max_pages", F.lit(max_pages))
         summary_store(spark, summaries).upsert(rows, LOG_KEY)
 
     side_by_side(spark, lambda: Store(spark, history, RUNS, day=None).upsert(started, RUN), summarise)

@@ -15,16 +15,19 @@ from farelake.schemas import LOG_KEY, RECORD_KEY, SEARCH_RUN, SHARD_RUN
 from farelake.sources.fare_store import FareStore
 from farelake.sources.locations import check_paths
 from farelake.sources.published import published_fares, published_records, read_fares
+from farelake.sources.store import Store
 from farelake.sources.summaries import summary_store
 from farelake.sources.tables import capture_paths, read_capture
 from farelake.workspace import materialise, measured, side_by_side, temporary_workspace
 
 
-def _publish_records(records: DataFrame, published: str) -> DataFrame:
-    """Publish search records. Returns all records of their shard runs, those of earlier captures included."""
-    store = published_records(records.sparkSession, published)
-    store.upsert(records, RECORD_KEY)
-    return within(store.read_days_of(records), records.select(*SHARD_RUN).distinct())
+def _with_earlier_records(records: DataFrame, published: Store) -> DataFrame:
+    """Some new records and those that earlier captures of their shard runs have published."""
+    published.recover()
+    if published.is_empty():
+        return records
+    earlier = within(published.read_days_of(records), records.select(*SHARD_RUN).distinct())
+    return records.union(materialise(earlier.join(records, RECORD_KEY, "left_anti").select(*records.columns)))
 
 
 def _page_caps(searches: DataFrame) -> DataFrame:
@@ -44,10 +47,11 @@ def publish_searches(
     Searches that a later one has superseded go out too, so each record finds the fares that it counted.
     """
     spark = records.sparkSession
+    diagnostics = published_records(spark, published)
+    so_far = _with_earlier_records(records, diagnostics)
 
-    def publish_reports() -> dict:
-        so_far = _publish_records(records, published)
-        summaries = shard_summaries(so_far, materialise(shard_ends(so_far, breaker_after)))
+    def publish_summaries() -> dict:
+        summaries = shard_summaries(materialise(shard_ends(so_far, breaker_after)))
         summaries, totals = measured(
             summaries.join(_page_caps(normalised.searches), ["run_date", "run_id"], "left"),
             **{name: F.coalesce(F.sum(name), F.lit(0)) for name in (*OUTCOME_COUNTS, "rows")},
@@ -56,9 +60,11 @@ def publish_searches(
         summary_store(spark, f"{published}/summaries").upsert(summaries, LOG_KEY)
         return totals
 
-    fares = normalised.offers.where("kept")
-    totals, _ = side_by_side(
-        spark, publish_reports, lambda: published_fares(spark, published).add_lacking(fares, SEARCH_RUN)
+    totals, *_ = side_by_side(
+        spark,
+        publish_summaries,
+        lambda: diagnostics.upsert(records, RECORD_KEY),
+        lambda: published_fares(spark, published).add_lacking(normalised.offers.where("kept"), SEARCH_RUN),
     )
     return totals
 

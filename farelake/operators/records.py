@@ -12,6 +12,8 @@ from farelake.vocabulary import BLOCKING_ERRORS, SUCCESSFUL_OUTCOMES, TIMEOUT_ER
 BASELINE_DAYS = 7
 # Approximate quantiles are off by at most one place in this many.
 QUANTILE_ACCURACY = 1000
+SUMMED_COLUMNS = ["rows_kept", "in_page_clicks", "seconds"]
+SUMMARISED_COLUMNS = [*SHARD_RUN, "outcome", "error_type", *SUMMED_COLUMNS]
 
 
 def once_per_seq(records: DataFrame, *columns: str | Column) -> DataFrame:
@@ -115,20 +117,20 @@ def redacted_failures(records: DataFrame, salt: str) -> DataFrame:
     )
 
 
-def run_summaries(records: DataFrame) -> DataFrame:
-    """Each shard run in counts and error type names only, which are safe to publish."""
-    amounts = ["rows_kept", "in_page_clicks", "seconds"]
+def summary_counts() -> list[Column]:
+    """Aggregates over the ``SUMMARISED_COLUMNS``: counts and error type names only, which are safe to publish."""
     outcome = F.col("outcome")
     error_types = F.collect_set(F.when(has_failed(), F.col("error_type")))
-    return (
-        once_per_seq(records, *SHARD_RUN, "outcome", "error_type", *amounts)
-        .groupBy(*SHARD_RUN)
-        .agg(
-            F.count("*").alias("searches"),
-            F.count_if(outcome.isin(*SUCCESSFUL_OUTCOMES)).alias("succeeded"),
-            *(F.count_if(outcome == name).alias(name) for name in ("partial", "failed", "skipped")),
-            F.count_if(was_blocked()).alias("bot_blocked"),
-            *(F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in amounts),
-            F.array_join(F.sort_array(error_types), " ").alias("error_types"),
-        )
-    )
+    return [
+        F.count("*").alias("searches"),
+        F.count_if(outcome.isin(*SUCCESSFUL_OUTCOMES)).alias("succeeded"),
+        *(F.count_if(outcome == name).alias(name) for name in ("partial", "failed", "skipped")),
+        F.count_if(was_blocked()).alias("bot_blocked"),
+        *(F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in SUMMED_COLUMNS),
+        F.array_join(F.sort_array(error_types), " ").alias("error_types"),
+    ]
+
+
+def run_summaries(records: DataFrame) -> DataFrame:
+    """The ``summary_counts`` of each shard run."""
+    return once_per_seq(records, *SUMMARISED_COLUMNS).groupBy(*SHARD_RUN).agg(*summary_counts())

@@ -12,26 +12,24 @@ from farelake.functions.text import first_match
 from farelake.operators.breaker import BREAKER_AFTER, MAX_RUN_HOURS, failure_streaks
 from farelake.operators.joins import look_up
 from farelake.operators.load import LoadLimits
-from farelake.operators.records import has_failed, once_per_seq, run_summaries
+from farelake.operators.records import SUMMARISED_COLUMNS, once_per_seq, summary_counts
 from farelake.operators.run_log import RUN, TOLERATED_FAILURES, in_log_terms, with_run_base
-from farelake.schemas import LOG_KEY, SHARD_RUN
+from farelake.schemas import SHARD_RUN
 from farelake.vocabulary import BOT_BLOCKED_ERROR, CAPTCHA_ERROR, REFUSALS, SOURCE_UNAVAILABLE_ERROR
 
 
 def shard_ends(records: DataFrame, breaker_after: int = BREAKER_AFTER) -> DataFrame:
-    """Per shard run: its counts, its first start and last end, and which kinds of refusal it met."""
+    """Per shard run: its counts in the run log's terms, its first start and last end, and the refusals it met."""
     error, site_in_shard = F.col("error_type"), [*SHARD_RUN, "site"]
     exhausted = records.where(error == SOURCE_UNAVAILABLE_ERROR).groupBy(*site_in_shard).agg(F.min("seq").alias("dry"))
     unreached = (F.col("outcome") == "skipped") & ~(F.col("seq") > F.col("dry")).eqNullSafe(True)
     end = F.try_add("started_at", F.make_dt_interval(secs=F.floor("seconds").try_cast("decimal(18,6)")))
     trips = failure_streaks(records, breaker_after).select(*SHARD_RUN, F.lit(True).alias("tripped")).distinct()
-    once = once_per_seq(records, *site_in_shard, "outcome", "error_type", "started_at", "seconds")
     shards = (
-        look_up(once, exhausted, site_in_shard, "left")
+        look_up(once_per_seq(records, *SUMMARISED_COLUMNS, "site", "started_at"), exhausted, site_in_shard, "left")
         .groupBy(*SHARD_RUN)
         .agg(
-            F.count("*").alias("searches"),
-            F.count_if(has_failed()).alias("failed"),
+            *summary_counts(),
             F.count_if(unreached).alias("unreached"),
             F.min("started_at").alias("started_at"),
             F.max(end).alias("finished_at"),
@@ -41,7 +39,7 @@ def shard_ends(records: DataFrame, breaker_after: int = BREAKER_AFTER) -> DataFr
         .join(trips, SHARD_RUN, "left")
         .fillna({"tripped": False})
     )
-    return with_run_base(shards).withColumnRenamed("snapshot_date", "run_date")
+    return with_run_base(in_log_terms(shards))
 
 
 def run_ends(
@@ -68,8 +66,8 @@ def run_ends(
     )
 
 
-def shard_summaries(records: DataFrame, shards: DataFrame) -> DataFrame:
-    """A counts-only row of the run log for each of the records' ``shard_ends``, with the reason it stopped.
+def shard_summaries(shards: DataFrame) -> DataFrame:
+    """Each of ``shard_ends`` with the reason it ``stopped``.
 
     A shard that was cut short without a refusal of its own takes its run's reason.
     """
@@ -79,7 +77,6 @@ def shard_summaries(records: DataFrame, shards: DataFrame) -> DataFrame:
         "breaker": cut_short & F.col("tripped"),
         "upstream-breaker": cut_short & run_stopped.isin(*REFUSALS),
     }
-    stops = look_up(shards, run_ends(shards).select(*RUN, F.col("stopped").alias("run_stopped")), RUN).select(
-        *LOG_KEY, "tripped", F.coalesce(first_match(own_reasons), F.when(cut_short, run_stopped)).alias("stopped")
-    )
-    return in_log_terms(run_summaries(records)).join(stops, LOG_KEY)
+    stopped_runs = run_ends(shards).select(*RUN, F.col("stopped").alias("run_stopped")).dropna()
+    stopped = F.coalesce(first_match(own_reasons), F.when(cut_short, run_stopped))
+    return look_up(shards, stopped_runs, RUN, "left").withColumn("stopped", stopped)
