@@ -17,7 +17,8 @@ from farelake.llm.rows import ROW_KEY, ascii_lower, attach, discard, fields_of,
 from farelake.operators.joins import broadcast_limit, look_up
 from farelake.workspace import materialise, measured
 
-SEPARATORS = r"\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F"
+# Listed one by one, because Java looks single characters up in a table but tests ranges in turn.
+SEPARATORS = "".join(f"\\x{code:02X}" for code in range(128) if not chr(code).isalnum())
 WORD = f"[^{SEPARATORS}]+"
 WINDOW_WORDS = 13
 CONTAMINATED_PERCENT = 5

@@ -24,8 +24,9 @@ def text_of(name: str) -> Column:
 
 
 def ascii_lower(text: Column) -> Column:
-    """The text with A to Z lower-cased, and no other letter."""
-    return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
+    """The text with A to Z lower-cased, and no other letter. For pure ASCII, ``lower`` does that much faster."""
+    by_table = F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
+    return F.when(F.length(text) == F.octet_length(text), F.lower(text)).otherwise(by_table)
 
 
 def runs_of(positions: Column) -> Column:
