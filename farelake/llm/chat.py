@@ -6,8 +6,8 @@ becomes ``<\|``, so no text can forge a marker or a special token, and ``unescap
 A long conversation becomes several windows that start and end between turns. Each repeats the system turn and a
 little history. Repeated turns are context only, so every assistant text is under the loss mask exactly once.
 
-The prefix sums of turn tokens are taken in ordered blocks, and cut a conversation into *sections* of some dozen
-windows. Sections are laid out independently, so no task ever holds a whole conversation.
+The unit of work is a *section* of some dozen windows. Nearly every conversation is one section. A longer one is cut
+into several by prefix sums taken in ordered blocks, so no task ever holds all of it.
 """
 
 import hashlib
@@ -19,6 +19,7 @@ from itertools import accumulate, groupby, islice
 from operator import itemgetter
 
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
@@ -28,6 +29,7 @@ from farelake.functions.arrays import record
 from farelake.llm.batches import BATCH_BYTES, ship_library, slices, with_computed
 from farelake.llm.rows import text_of
 from farelake.llm.tokenizer import LibraryTokenizer, batch_encoder, read_definition
+from farelake.operators.joins import look_up, lookup_table
 from farelake.operators.ordering import BLOCK, with_preceding
 from farelake.workspace import materialise
 
@@ -65,6 +67,11 @@ class WindowBudget:
         if not 0 <= self.history_tokens < self.max_tokens or self.history_turns < 0 or self.section_windows < 1:
             raise InputError("history must be from 0 to below max_tokens, and a section at least one window")
 
+    @property
+    def section_tokens(self) -> int:
+        """A section holds the turns that start within a stretch of so many tokens."""
+        return self.max_tokens * self.section_windows
+
 
 def unescape(text: str) -> str:
     """The original of a role or text as it stands in a window."""
@@ -75,50 +82,68 @@ def _escaped(text: Column) -> Column:
     return F.replace(F.replace(text, F.lit("\\"), F.lit("\\\\")), F.lit("<|"), F.lit("<\\|"))
 
 
-def _measured_turns(conversations: DataFrame, tokenizer_path: str | None) -> DataFrame:
-    """Each turn ``formatted``, with its ``tokens``, its ``position``, and the tokens ``before`` it and ``overall``."""
-    spark = conversations.sparkSession
-    definition = read_definition(spark, tokenizer_path)
-    encoder = spark.sparkContext.broadcast(batch_encoder(LibraryTokenizer(definition), definition))
-    role = F.replace(_escaped(F.col("role")), F.lit("\n"), F.lit("\\n"))
-    formatted = F.concat(F.lit(TURN_START), role, F.lit("\n"), _escaped(F.col("text")), F.lit(TURN_END))
-    by_turn = F.col("turn").asc_nulls_last()
+def _formatted(role: Column, text: Column) -> Column:
+    one_line_role = F.replace(_escaped(role), F.lit("\n"), F.lit("\\n"))
+    return F.concat(F.lit(TURN_START), one_line_role, F.lit("\n"), _escaped(text), F.lit(TURN_END))
 
-    blocks = (
-        conversations.select(
-            record(id=F.col("conv_id").cast("long")).alias("conversation"),
-            "turn",
-            text_of("role").alias("role"),
-            text_of("text").alias("text"),
-        )
-        # Spark samples these keys to find the blocks' bounds, so they have to be short.
-        .repartitionByRange("conversation", by_turn, "role", F.left("text", F.lit(32)))
-        .withColumn(BLOCK, F.spark_partition_id())
+
+def _split_up(turns: DataFrame, encoder: Broadcast, budget: WindowBudget) -> DataFrame:
+    """Each turn with its ``position`` and ``section``, and again for each later section by which it is ``borrowed``."""
+    by_turn = F.col("turn").asc_nulls_last()
+    # Spark samples these keys to find the blocks' bounds, so they have to be short.
+    blocks = turns.repartitionByRange("conversation", by_turn, "role", F.left("text", F.lit(32)))
+    counted = with_computed(
+        blocks.withColumn(BLOCK, F.spark_partition_id()),
+        _formatted(F.col("role"), F.col("text")),
+        "tokens int",
+        lambda texts: [encoder.value.encode(texts).value_lengths()],
     )
-    blocks = with_computed(blocks, formatted, "tokens int", lambda turns: [encoder.value.encode(turns).value_lengths()])
-    return with_preceding(
-        materialise(blocks),
+    placed = with_preceding(
+        materialise(counted),
         ["conversation"],
         [by_turn, "role", "text"],
         sums={"position": F.lit(1), "before": F.col("tokens")},
         totals={"overall": F.col("tokens")},
-    ).withColumn("formatted", formatted)
+    )
+    opens = (F.col("position") == 0) & (F.col("role") == SYSTEM)
+    needed_until = F.when(opens, F.col("overall")).otherwise(F.col("before") + budget.history_tokens)
+    own, last = (F.floor(tokens / budget.section_tokens) for tokens in (F.col("before"), needed_until))
+    in_sections = placed.withColumn("section", F.explode(F.sequence(own, last)))
+    return in_sections.withColumn("borrowed", F.col("section") != own)
 
 
-def _sections(turns: DataFrame, budget: WindowBudget) -> DataFrame:
+def _sections(conversations: DataFrame, encoder: Broadcast, budget: WindowBudget) -> DataFrame:
     """A row per section with its own turns in order, after the system turn and history that it borrows."""
-    size = budget.max_tokens * budget.section_windows
-    own = F.expr(f"before DIV {size}")
-    opens = (F.col("position") == 0) & (F.col("role") == SYSTEM)
-    last = F.when(opens, F.expr(f"overall DIV {size}")).otherwise(F.expr(f"(before + {budget.history_tokens}) DIV {size}"))
-    turn = F.struct("position", "role", "formatted", "tokens", (F.col("section") != own).alias("borrowed"))
+    key = record(id=F.col("conv_id").cast("long")).alias("conversation")
+    turns = conversations.select(key, "turn", text_of("role").alias("role"), text_of("text").alias("text"))
+    # A token has at least one byte, so only these conversations can be more than one section.
+    sizes = turns.groupBy("conversation").agg(F.sum(F.octet_length(_formatted(turns.role, turns.text))).alias("bytes"))
+    long_ones = lookup_table(sizes.where(F.col("bytes") > budget.section_tokens).drop("bytes"))
+    short_turns, long_turns = (look_up(turns, long_ones, ["conversation"], how) for how in ("anti", "semi"))
+
+    def ready(turn: Column, at: Column) -> Column:
+        return record(
+            position=F.coalesce(turn["position"], at),
+            role=turn["role"],
+            formatted=_formatted(turn["role"], turn["text"]),
+            borrowed=turn["borrowed"].eqNullSafe(True),
+        )
+
+    in_order = F.sort_array(F.collect_list(F.struct("position", F.isnull("turn"), "turn", "role", "text", "borrowed")))
     return (
-        turns.withColumn("section", F.explode(F.sequence(own, last)))
+        short_turns.unionByName(_split_up(long_turns, encoder, budget), allowMissingColumns=True)
         .groupBy(F.col("conversation.id").alias("conv_id"), "section")
-        .agg(F.sort_array(F.collect_list(turn)).alias("turns"))
+        .agg(F.transform(in_order, ready).alias("turns"))
     )
 
 
+def _with_token_counts(batches: Iterator[pa.RecordBatch], encoder: Broadcast) -> Iterator[dict]:
+    for part in (part for batch in batches for part in slices(batch)):
+        counts = iter(encoder.value.encode(part["turns"].flatten().field("formatted")).value_lengths().to_pylist())
+        for section in part.to_pylist():
+            yield section | {"turns": [turn | {"tokens": next(counts)} for turn in section["turns"]]}
+
+
 def _spans(turns: list[dict], room: int, budget: WindowBudget) -> Iterator[tuple[list[dict], list[dict]]]:
     """The history and the new turns of each window, found by bisecting the prefix sums of the tokens."""
     sums = list(accumulate((turn["tokens"] for turn in turns), initial=0))
@@ -179,10 +204,14 @@ def format_windows(
     rows are repeated turns. Rows without a ``conv_id`` form one conversation. Other columns are ignored, and no rows
     give no windows.
     """
+    spark = conversations.sparkSession
+    definition = read_definition(spark, tokenizer_path)
+    ship_library(spark)
+    encoder = spark.sparkContext.broadcast(batch_encoder(LibraryTokenizer(definition), definition))
 
     def lay_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         windows, size = [], 0
-        for section in (row for batch in batches for part in slices(batch) for row in part.to_pylist()):
+        for section in _with_token_counts(batches, encoder):
             for window in _section_windows(section["turns"], budget):
                 windows.append(window | {"conv_id": section["conv_id"]})
                 if (size := size + len(window["text"])) >= BATCH_BYTES:
@@ -190,8 +219,7 @@ def format_windows(
                     windows, size = [], 0
         yield pa.RecordBatch.from_pylist(windows, WINDOWS)
 
-    sections = _sections(_measured_turns(conversations, tokenizer_path), budget)
-    return sections.mapInArrow(lay_out, from_arrow_schema(WINDOWS))
+    return _sections(conversations, encoder, budget).mapInArrow(lay_out, from_arrow_schema(WINDOWS))
 
 
 def _digest(conv_id: int | None, windows: Iterator[dict]) -> dict:
