@@ -17,7 +17,7 @@ from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from farelake.functions.arrays import record
@@ -34,6 +34,8 @@ FINGERPRINT = ["set_high", "set_low"]
 SKETCH = "set_high long, set_low long, shingles long, bands array<long>"
 # Every hash function passes over a batch's shingles, so they should fit the processor's cache.
 SKETCH_BATCH_BYTES = 768 * 1024
+# A block with this share of a full block's texts in one bucket travels as a whole.
+WHOLE_BLOCK_SHARE = 1 / 32
 
 TileReport = Callable[[pa.Table, np.ndarray, np.ndarray, np.ndarray], pa.Table]
 
@@ -122,7 +124,7 @@ class _Join:
         """Cut the nodes of each label into as many ``parts`` as they need, and name each node's ``block``."""
         size = self.similarity
         parts = F.ceil(F.greatest(F.col("members") / size.block_texts, F.col("weight") / size.block_shingles))
-        return (
+        return self.scratch.save(
             self.with_totals(labels, "label", weight=F.sum("shingles"))
             .withColumns({"parts": parts, "part": F.pmod(F.xxhash64("node", "label"), parts)})
             .select("node", "label", "parts", "part", _block(F.col("part")).alias("block"))
@@ -131,18 +133,30 @@ class _Join:
     def visits(self, blocks: DataFrame) -> DataFrame:
         """Each node with its own ``block`` and each ``other`` one in which it has a candidate partner.
 
+        Near copies meet in most of their buckets. Where many of a block's nodes are in one, a single row asks for
+        the whole block, instead of each node for itself in every band.
+
         A negative label marks a crowd. Its blocks are known to be connected, and don't visit each other.
         """
         crowd = F.when(F.col("label") < 0, F.col("label")).alias("crowd")
-        placed = self.candidates.select("node", "bucket", "members").join(blocks.select("node", "block", crowd), "node")
-        placed = self.scratch.save(placed)
-        hosts = placed.groupBy("bucket", "members", F.col("block").alias("other"), F.col("crowd").alias("host_crowd"))
-        return (
-            join_groups(placed.drop("members"), self.scratch.save(hosts.count()), ["bucket"], "node", self.memberships)
-            .where("(block != other OR count > 1) AND (crowd = host_crowd) IS NOT TRUE")
-            .select("node", "block", "other")
+        together = Window.partitionBy("bucket", "block")
+        count, is_first = F.count("*").over(together), F.col("node") == F.min("node").over(together)
+        many = max(WHOLE_BLOCK_SHARE * self.similarity.block_texts, 2)
+        askers = self.scratch.save(
+            self.candidates.select("node", "bucket", "members")
+            .join(blocks.select("node", "block", crowd), "node")
+            .withColumns({"count": count, "is_first": is_first, "for_block": count > many})
+            .where("is_first OR NOT for_block")
+        )
+        hosts = askers.where("is_first").selectExpr("bucket", "members", "count", "block AS other", "crowd AS theirs")
+        requests = self.scratch.save(
+            join_groups(askers.drop("members", "count"), hosts, ["bucket"], "node", self.memberships)
+            .where("(block != other OR count > 1) AND (crowd = theirs) IS NOT TRUE")
+            .selectExpr("IF(for_block, NULL, node) AS node", "block", "other")
             .distinct()
         )
+        whole_blocks = requests.where("node IS NULL").drop("node").join(blocks.select("node", "block"), "block")
+        return requests.dropna().unionByName(whole_blocks).distinct()
 
     def verify(self, visits: DataFrame, report: TileReport, schema: str) -> DataFrame:
         """Bring the visiting texts together in their tiles, and ``report`` each tile's links."""
@@ -233,7 +247,8 @@ def _crowds(join: _Join, blocks: DataFrame) -> DataFrame:
 
 def _connecting_edges(join: _Join) -> tuple[DataFrame, int]:
     """Edges that connect the same classes as all links do, and about how many they are."""
-    blocks, crowded = join.scratch.measure(join.blocks(join.labels), F.count_if(F.col("parts") > 1))
+    blocks = join.blocks(join.labels)
+    crowded = blocks.where("parts > 1").count()
     if not crowded:
         return join.linked_nodes(join.visits(blocks))
     crowds = _crowds(join, blocks)
