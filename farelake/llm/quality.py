@@ -1,5 +1,6 @@
 """Quality rules: reject texts that are too short, too repetitive, or unlike the rest of their language and source."""
 
+import string
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
@@ -10,10 +11,12 @@ from farelake.llm.outliers import Feature, OutlierSettings, with_robust_distance
 from farelake.llm.rows import ROW_KEY, discard, fields_of, row_key, text_of
 from farelake.workspace import materialise
 
-WORD = r"[^\x20\x09-\x0D]+"
+# Spelled out without ranges, because Java looks single characters up in a table but tests ranges in turn.
+SPACE = r" \t\n\x0B\f\r"
+WORD = f"[^{SPACE}]+"
 SYMBOL = r"[#*$%&|<>]"
 CAPITAL = r"\p{Lu}"
-NON_LETTER = r"[^a-z\x20\x09-\x0D\p{L}\p{M}]"
+NON_LETTER = rf"(?![{string.ascii_letters}{SPACE}])[^\p{{L}}\p{{M}}]"
 REPEAT_WINDOW = 3
 MIN_WORDS = 50
 MAX_REPEAT_PERCENT = 50

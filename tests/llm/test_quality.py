@@ -51,9 +51,15 @@ def test_counts_and_base_rules_on_odd_rows(spark):
     rows = with_clashing_columns(table(spark, [(at, text, None, None) for at, text in enumerate(texts)], DOCUMENTS))
     for row in quality.judge_quality(rows).collect():
         assert [row[name] for name in COUNTS] == expected_counts(texts[row.doc_id])
+        assert max(row.n_capitals, row.n_non_letters) <= row.word_chars
         assert row.kept is not None and not (row.kept and row.base_failed)
 
 
+def test_characters_beyond_sixteen_bits_count_once(spark):
+    (row,) = spark.range(1).select(quality.text_statistics(F.lit("𝐀𝐚 🙂🙂 𠀀, É1"))).first()
+    assert (row.word_chars, row.n_capitals, row.n_non_letters) == (8, 2, 4)
+
+
 def test_the_fit_equals_an_exact_one_and_resists_a_fifth_of_outliers(spark):
     draw = np.random.default_rng(0)
     mixing = np.array([[1, 0.9, 0], [0, 0.3, 0], [0, 0.2, 1]])
