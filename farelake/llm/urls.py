@@ -23,7 +23,7 @@ ALLOW, BLOCK = "allow", "block"
 HOST_AND_PATH = r"://([^/?#]*)([^?#]*)"
 NGRAM_LENGTHS = range(3, 6)
 FEATURE_BITS = 18
-MAX_EXAMPLES = 20_000
+MAX_EXAMPLES, MAX_EXAMPLE_CHARS = 20_000, 500
 TRAINING_STEPS = 150
 # A character becomes three features of 24 bytes each.
 SCORING_BATCH_BYTES = 256 * 1024
@@ -104,14 +104,17 @@ def _fit_weights(features: _Features, blocked: np.ndarray, penalty: float) -> np
     return all_weights
 
 
-def fit_url_model(labelled: DataFrame, *, max_examples: int = MAX_EXAMPLES, penalty: float = 1e-5) -> UrlModel:
-    """Train on a table of ``url`` and a boolean ``blocked``.
+def fit_url_model(
+    labelled: DataFrame, *, max_examples: int = MAX_EXAMPLES, max_chars: int = MAX_EXAMPLE_CHARS, penalty: float = 1e-5
+) -> UrlModel:
+    """Train on a bounded sample of a table of ``url`` and a boolean ``blocked``.
 
-    At most ``max_examples`` distinct examples are collected, chosen by a hash so that the model doesn't
-    depend on the order of the rows. Rows with a null are skipped. Without examples, every URL scores one half.
+    At most ``max_examples`` distinct examples of at most ``max_chars`` are collected, chosen by a hash so that the
+    model doesn't depend on the order of the rows. Rows with a null are skipped. Without examples, every URL scores
+    one half. The model judges URLs of any length.
     """
     examples = (
-        labelled.dropna(subset=["url", "blocked"])
+        labelled.where(F.col("blocked").isNotNull() & (F.length("url") <= max_chars))
         .select(_host_and_path().alias("url"), F.col("blocked").cast("boolean").cast("double"))
         .distinct()
         .orderBy(F.xxhash64("url", "blocked"))

@@ -51,7 +51,8 @@ def test_the_longest_fitting_rule_decides(spark, untrained):
 
 
 def test_the_classifier_holds_on_new_hosts_and_yields_to_rules(spark):
-    model = fit_url_model(table(spark, [*labelled("train", 200), (None, True), ("https://x.example/", None)], LABELLED))
+    unusable = [(None, True), ("https://x.example/", None), ("https://x.example/" + "x" * 500, True)]
+    model = fit_url_model(table(spark, labelled("train", 200) + unusable, LABELLED))
     assert model.examples == 200
     held_out = [*labelled("test", 500), ("https://my-casino.com/", False)]
     found = judge_urls(table(spark, held_out, LABELLED), model, RULES).collect()
