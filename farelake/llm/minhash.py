@@ -69,8 +69,8 @@ def shingle_sets(texts: pa.Array, width: int) -> list[np.ndarray]:
     Words are separated by white space. A text with fewer words is one shingle, and a text with none has none.
     """
     trimmed = pc.utf8_trim_whitespace(pc.utf8_lower(texts))
-    words = pc.utf8_split_whitespace(pc.if_else(pc.equal(trimmed, ""), None, trimmed))
-    counts = words.value_lengths().fill_null(0).to_numpy()
+    words = pc.utf8_split_whitespace(trimmed)
+    counts = words.value_lengths().to_numpy()
     coded = words.flatten().dictionary_encode()
     vocabulary = np.fromiter(map(xxh3_64_intdigest, coded.dictionary.cast(pa.binary()).to_pylist()), np.uint64)
 
@@ -80,7 +80,7 @@ def shingle_sets(texts: pa.Array, width: int) -> list[np.ndarray]:
     places = np.arange(len(coded)) + np.repeat(np.arange(len(counts)) * width, counts)
     padded[places] = vocabulary[coded.indices.to_numpy()]
     shingles = _combined([padded[step : len(padded) - width + step] for step in range(width)])
-    sizes = np.maximum(counts - width + 1, counts > 0)
+    sizes = np.maximum(counts - width + 1, 1) * (pc.binary_length(trimmed).to_numpy() > 0)
     return [_distinct(shingles[start : start + size]) for start, size in zip(starts, sizes)]
 
 

@@ -14,7 +14,7 @@ SECRET, EMAIL, IBAN, IPV6, IPV4, CARD, SSN, PHONE = "secret", "email", "iban", "
 IMPERSONAL_ADDRESSES = {"0.0.0.0", "127.0.0.1", "255.255.255.0", "255.255.255.255"}
 OCTET = r"(?:25[0-5]|2[0-4][0-9]|[01]?[0-9]?[0-9])"
 ASSIGNED_SECRET = r"""(?i)(?:token|secret|passw(?:or)?d|(?:api|access)[_-]?key)["']? ?[:=] ?["']?([\w/+-]{8,})"""
-CAPITALISED = regex.compile(r"\b(?:\p{Lu}['’])?\p{Lu}[\p{L}\p{M}]++(?:-\p{Lu}[\p{L}\p{M}]++)*+\b")
+CAPITALISED = regex.compile(r"\b(?:\p{Lu}['’])?\p{Lu}[\p{L}\p{M}]++(?:-\p{Lu}[\p{L}\p{M}]++){0,3}+\b")
 HAN_NAME = regex.compile(rf"([{names.HAN_CHARACTERS[names.FAMILY]}])(\p{{Han}}{{0,2}}?)({'|'.join(names.HAN_TITLES)})")
 
 

@@ -33,8 +33,9 @@ def _mentions(documents: DataFrame, given_names: Mapping[str, str]) -> DataFrame
     cues = cue_pattern(given_names)
 
     def detect(texts: pa.Array) -> list[pa.Array]:
-        suspects = pc.if_else(pc.match_substring_regex(texts, cues), texts, None).to_pylist()
-        return [pa.array([text and find_mentions(text, given_names) for text in suspects], pa.list_(MENTION))]
+        cued = pc.match_substring_regex(texts, cues).to_pylist()
+        found = [find_mentions(text.as_py(), given_names) if has_cue else [] for text, has_cue in zip(texts, cued)]
+        return [pa.array(found, pa.list_(MENTION))]
 
     texts = documents.select(row_key("doc_id", "text").alias(ROW_KEY), text_of("text").alias("text"))
     schema = "mentions array<struct<start: int, end: int, kind: string, value: string>>"

@@ -9,11 +9,12 @@ import pyarrow.compute as pc
 import pytest
 
 from farelake.llm import queries
+from farelake.llm.batches import BATCH_BYTES
 from farelake.llm.pii import entities, names
 from farelake.llm.pii.entities import find_mentions
 from farelake.llm.pii.replacement import assign_surrogates, replace_personal_data
 from farelake.llm.pii.surrogates import propose, spell
-from tests.llm.corpora import AWKWARD_TEXTS, keeps_clashing_columns, table, with_clashing_columns
+from tests.llm.corpora import AWKWARD_TEXTS, keeps_clashing_columns, table, tally, with_clashing_columns
 
 KEY = b"made up for the tests"
 IDENTIFIERS = [
@@ -116,6 +117,13 @@ def test_odd_rows_and_a_hot_entity(spark, as_if_large):
     assert sorted(stand_ins.values()) == [1, 3, 5_003] and not any("example" in word for word in stand_ins)
 
 
+def test_every_slice_of_a_large_batch_is_searched(spark):
+    filler = "word " * (BATCH_BYTES // 50)
+    rows = table(spark, [(number, f"{filler}user{number}@example.com") for number in range(40)]).coalesce(1)
+    replaced = replace_personal_data(rows, KEY).selectExpr("n_replaced", "contains(text, 'example')", "left(text, 9)")
+    assert tally(replaced) == {(1, False, "word word"): 40}
+
+
 def test_no_rows_give_no_rows(spark):
     assert replace_personal_data(table(spark, []), KEY).collect() == []
 
