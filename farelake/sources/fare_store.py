@@ -33,4 +33,4 @@ class FareStore(Store):
         return rows if self.copies_days else super()._gathered(rows)
 
     def _ordered(self, rows: DataFrame) -> DataFrame:
-        return rows.sortWithinPartitions(*ROUTE_DAY)
+        return rows.sortWithinPartitions(*(name for name in ROUTE_DAY if name in self.schema.names))
