@@ -13,9 +13,9 @@ into several by prefix sums taken in ordered blocks, so no task ever holds all o
 import hashlib
 import re
 from bisect import bisect_left, bisect_right
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from itertools import accumulate, groupby, islice
+from itertools import accumulate, chain, groupby, islice
 from operator import itemgetter
 
 import pyarrow as pa
@@ -37,13 +37,15 @@ TURN_START, TURN_END = "<|im_start|>", "<|im_end|>\n"
 SYSTEM, ASSISTANT = "system", "assistant"
 TURN = re.compile(f"{re.escape(TURN_START)}([^\n]*)\n(.*?){re.escape(TURN_END)}", re.DOTALL)
 ESCAPE = re.compile(r"\\(.)", re.DOTALL)
-DIGEST_BATCH_ROWS = 5_000
+BATCH_ROWS = 5_000
+WINDOWS_HELD = 64
 
 SPANS = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
 WINDOWS = pa.schema(
     [
         *((name, pa.int64()) for name in ("conv_id", "first_turn", "n_turns", "n_repeated", "n_tokens")),
         ("over_budget", pa.bool_()),
+        ("is_last", pa.bool_()),
         ("text", pa.string()),
         ("loss_spans", SPANS),
     ]
@@ -52,6 +54,7 @@ DIGESTS = pa.schema(
     (name, pa.string() if name.endswith("sha256") else pa.int64())
     for name in ("conv_id", "n_turns", "turns_sha256", "loss_chars", "loss_sha256", "formatted_chars", "n_windows")
 )
+WINDOWS_OR_DIGESTS = WINDOWS.append(pa.field("digest", pa.struct(DIGESTS)))
 
 
 @dataclass(frozen=True)
@@ -109,7 +112,8 @@ def _split_up(turns: DataFrame, encoder: Broadcast, budget: WindowBudget) -> Dat
     needed_until = F.when(opens, F.col("overall")).otherwise(F.col("before") + budget.history_tokens)
     own, last = (F.floor(tokens / budget.section_tokens) for tokens in (F.col("before"), needed_until))
     in_sections = placed.withColumn("section", F.explode(F.sequence(own, last)))
-    return in_sections.withColumn("borrowed", F.col("section") != own)
+    is_last = F.col("before") + F.col("tokens") == F.col("overall")
+    return in_sections.withColumns({"borrowed": F.col("section") != own, "is_last": is_last})
 
 
 def _sections(conversations: DataFrame, encoder: Broadcast, budget: WindowBudget) -> DataFrame:
@@ -127,13 +131,15 @@ def _sections(conversations: DataFrame, encoder: Broadcast, budget: WindowBudget
             role=turn["role"],
             formatted=_formatted(turn["role"], turn["text"]),
             borrowed=turn["borrowed"].eqNullSafe(True),
+            is_last=F.coalesce(turn["is_last"], at == F.size("turns") - 1),
         )
 
-    in_order = F.sort_array(F.collect_list(F.struct("position", F.isnull("turn"), "turn", "role", "text", "borrowed")))
+    sortable = F.struct("position", F.isnull("turn"), "turn", "role", "text", "borrowed", "is_last")
     return (
         short_turns.unionByName(_split_up(long_turns, encoder, budget), allowMissingColumns=True)
         .groupBy(F.col("conversation.id").alias("conv_id"), "section")
-        .agg(F.transform(in_order, ready).alias("turns"))
+        .agg(F.sort_array(F.collect_list(sortable)).alias("turns"))
+        .select("conv_id", F.transform("turns", ready).alias("turns"))
     )
 
 
@@ -170,6 +176,7 @@ def _window(repeated: list[dict], new: list[dict], budget: WindowBudget) -> dict
         "n_repeated": len(repeated),
         "n_tokens": tokens,
         "over_budget": tokens > budget.max_tokens,
+        "is_last": new[-1]["is_last"],
         "text": context + "".join(turn["formatted"] for turn in new),
         "loss_spans": [
             (start + head, start + len(turn["formatted"]) - len(TURN_END))
@@ -190,6 +197,17 @@ def _section_windows(turns: list[dict], budget: WindowBudget) -> Iterator[dict]:
         yield _window([], unseen, budget)
 
 
+def _in_batches(rows: Iterable[dict], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
+    held, size = [], 0
+    for row in rows:
+        held.append(row)
+        size += len(row.get("text", ""))
+        if size >= BATCH_BYTES or len(held) >= BATCH_ROWS:
+            yield pa.RecordBatch.from_pylist(held, schema)
+            held, size = [], 0
+    yield pa.RecordBatch.from_pylist(held, schema)
+
+
 def format_windows(
     conversations: DataFrame, tokenizer_path: str | None = None, budget: WindowBudget = WindowBudget()
 ) -> DataFrame:
@@ -198,7 +216,7 @@ def format_windows(
     A window's ``text`` has ``n_repeated`` turns of context and then ``n_turns`` new ones, the first of which is
     number ``first_turn`` of its conversation, counting from 0. ``loss_spans`` mark the new assistant texts, in code
     points. ``n_tokens`` adds up the turns. A turn is never cut: one that doesn't fit beside the system turn gets a
-    window of its own, marked ``over_budget``.
+    window of its own, marked ``over_budget``. ``is_last`` marks the window that ends a conversation.
 
     Null roles and texts are empty. Null turn numbers come last, ties are ordered by role and text, and repeated
     rows are repeated turns. Rows without a ``conv_id`` form one conversation. Other columns are ignored, and no rows
@@ -210,19 +228,17 @@ def format_windows(
     encoder = spark.sparkContext.broadcast(batch_encoder(LibraryTokenizer(definition), definition))
 
     def lay_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        windows, size = [], 0
-        for section in _with_token_counts(batches, encoder):
-            for window in _section_windows(section["turns"], budget):
-                windows.append(window | {"conv_id": section["conv_id"]})
-                if (size := size + len(window["text"])) >= BATCH_BYTES:
-                    yield pa.RecordBatch.from_pylist(windows, WINDOWS)
-                    windows, size = [], 0
-        yield pa.RecordBatch.from_pylist(windows, WINDOWS)
+        windows = (
+            window | {"conv_id": section["conv_id"]}
+            for section in _with_token_counts(batches, encoder)
+            for window in _section_windows(section["turns"], budget)
+        )
+        yield from _in_batches(windows, WINDOWS)
 
     return _sections(conversations, encoder, budget).mapInArrow(lay_out, from_arrow_schema(WINDOWS))
 
 
-def _digest(conv_id: int | None, windows: Iterator[dict]) -> dict:
+def _digest(conv_id: int | None, windows: Iterable[dict]) -> dict:
     turns, loss = hashlib.sha256(), hashlib.sha256()
     counts = dict.fromkeys(("n_turns", "loss_chars", "formatted_chars", "n_windows"), 0)
     for window in windows:
@@ -238,23 +254,47 @@ def _digest(conv_id: int | None, windows: Iterator[dict]) -> dict:
     return {"conv_id": conv_id, "turns_sha256": turns.hexdigest(), "loss_sha256": loss.hexdigest(), **counts}
 
 
+def _by_conversation(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int | None, Iterator[dict]]]:
+    rows = (row for batch in batches for part in slices(batch) for row in part.to_pylist())
+    return groupby(rows, itemgetter("conv_id"))
+
+
+def _digest_in_place(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+    """Digest the conversations whose windows all lie here in a row, and pass on the windows of the others."""
+    for conv_id, windows in _by_conversation(batches):
+        held = list(islice(windows, WINDOWS_HELD))
+        unbroken = accumulate((window["n_turns"] for window in held), initial=0)
+        if held[-1]["is_last"] and all(window["first_turn"] == turn for window, turn in zip(held, unbroken)):
+            yield {"conv_id": conv_id, "digest": _digest(conv_id, chain(held, windows))}
+        else:
+            yield from chain(held, windows)
+
+
+def _digest_the_rest(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+    for conv_id, rows in _by_conversation(batches):
+        first = next(rows)
+        yield first["digest"] or _digest(conv_id, chain([first], rows))
+
+
 def read_back(windows: DataFrame) -> DataFrame:
     r"""Parse windows again and digest each conversation, to prove that formatting lost and doubled nothing.
 
-    ``turns_sha256`` covers ``ROLE\nTEXT\n`` of every turn, and ``loss_sha256`` the unescaped text under the mask. A
-    SHA-256 can't be computed in parts, so one task streams over all windows of a conversation, in constant memory.
+    ``turns_sha256`` covers ``ROLE\nTEXT\n`` of every turn, and ``loss_sha256`` the unescaped text under the mask.
+    Only conversations whose windows are scattered are shuffled. A SHA-256 can't be computed in parts, so one task
+    then streams over all windows of such a conversation, in constant memory.
     """
 
-    def digest_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = (row for batch in batches for part in slices(batch) for row in part.to_pylist())
-        digests = (_digest(conv_id, own) for conv_id, own in groupby(rows, itemgetter("conv_id")))
-        while some := list(islice(digests, DIGEST_BATCH_ROWS)):
-            yield pa.RecordBatch.from_pylist(some, DIGESTS)
+    def first_pass(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from _in_batches(_digest_in_place(batches), WINDOWS_OR_DIGESTS)
+
+    def second_pass(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from _in_batches(_digest_the_rest(batches), DIGESTS)
 
     ship_library(windows.sparkSession)
     return (
-        windows.select("conv_id", "first_turn", "n_repeated", "text", "loss_spans")
+        windows.select(*WINDOWS.names)
+        .mapInArrow(first_pass, from_arrow_schema(WINDOWS_OR_DIGESTS))
         .repartition("conv_id")
         .sortWithinPartitions("conv_id", "first_turn")
-        .mapInArrow(digest_all, from_arrow_schema(DIGESTS))
+        .mapInArrow(second_pass, from_arrow_schema(DIGESTS))
     )

@@ -55,6 +55,7 @@ def test_windows_fit_keep_the_system_turn_and_repeat_what_history_they_can(spark
         targets = [window.text[start:end] for start, end in window.loss_spans]
         assert targets == [text for role, text in new if role == "assistant"]
         done += window.n_turns
+        assert window.is_last == (done == len(said))
     assert done == len(said) and len(windows) < len(said) * 0.6
 
 
@@ -68,8 +69,10 @@ def test_odd_conversations_read_back_exactly(spark, budget):
     turns += [(4, 0, "system", "rule " * 2_000), (4, 1, "user", "q"), (4, 2, "assistant", "a")]
     turns += [(None, 0, "user", "whose?"), (None, 1, "assistant", "nobody's")]
     rows = with_clashing_columns(table(spark, turns[::-1], TURNS), "position", "tokens", "section")
-    found = {row.conv_id: tuple(row)[1:5] for row in chat.read_back(chat.format_windows(rows, budget=budget)).collect()}
-    assert found == {conv_id: digests(list(own)) for conv_id, own in groupby(turns, lambda turn: turn[0])}
+    expected = {conv_id: digests(list(own)) for conv_id, own in groupby(turns, lambda turn: turn[0])}
+    windows = chat.format_windows(rows, budget=budget)
+    for arranged in (windows, windows.repartition(5)):
+        assert {row.conv_id: tuple(row)[1:5] for row in chat.read_back(arranged).collect()} == expected
 
 
 def test_no_rows_and_impossible_budgets(spark):
