@@ -7,6 +7,8 @@ import numpy as np
 import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
+from tokenizers import Regex
+from tokenizers.pre_tokenizers import Split
 
 from farelake.errors import InputError
 from farelake.llm.batches import binaries, raw_bytes, with_computed
@@ -15,6 +17,7 @@ from farelake.llm.tokenizer import PieceEncoder, flat_ids, ids_column, ids_type,
 
 # The standard pattern by which byte-level tokenizers split text into words.
 WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
+WORD_SPLITTER = Split(Regex(WORDS.pattern), "isolated")
 # Bytes that a vocabulary spells as the character of their own number. The others count up from U+0100.
 PRINTABLE_BYTES = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
 UNSUPPORTED_OPTIONS = ("continuing_subword_prefix", "end_of_word_suffix", "ignore_merges")
@@ -25,6 +28,15 @@ def _byte_by_character() -> dict[str, int]:
     return {chr(byte): byte for byte in PRINTABLE_BYTES} | {chr(256 + at): byte for at, byte in enumerate(others)}
 
 
+def split_words(text: str) -> list[str]:
+    """The words of a text, within which merges apply.
+
+    Beyond ASCII, what counts as a letter or digit depends on a regex engine's Unicode version. Those texts go
+    through the engine that the vocabulary's other users have, so that all agree on the newest scripts too.
+    """
+    return WORDS.findall(text) if text.isascii() else [word for word, _ in WORD_SPLITTER.pre_tokenize_str(text)]
+
+
 def _check_supported(definition: dict) -> None:
     model = definition["model"]
     plain = is_plain_byte_level(definition) and not any(model.get(option) for option in UNSUPPORTED_OPTIONS)
@@ -33,11 +45,7 @@ def _check_supported(definition: dict) -> None:
 
 
 class BytePairEncoder:
-    """Encodes texts to the ids that the tokenizers library gives for the same file.
-
-    Words may be split differently around letters so new that only one of the two has them in its Unicode
-    tables. Such texts still decode to themselves.
-    """
+    """Encodes texts to the ids that the tokenizers library gives for the same file."""
 
     def __init__(self, definition: dict):
         _check_supported(definition)
@@ -85,7 +93,7 @@ class BytePairEncoder:
             if part in self._added_ids:
                 ids.append(self._added_ids[part])
             else:
-                for word in WORDS.findall(part):
+                for word in split_words(part):
                     ids += self.merge(word.encode())
         return ids
 

@@ -14,7 +14,7 @@ from farelake.llm import bpe, queries, tokenizer
 from tests.llm.corpora import AWKWARD_TEXTS, keeps_clashing_columns, plan_of, prose, table, with_clashing_columns
 
 FRAGMENTS = st.sampled_from([*" \n\t'sé.<|>1a\u00a0\u2003漢", "'ll", "<|endoftext|>", " the"])
-TEXTS = st.lists(FRAGMENTS | st.characters(exclude_categories=["Cs", "Cn"]), max_size=30).map("".join)
+TEXTS = st.lists(FRAGMENTS | st.characters(exclude_categories=["Cs"]), max_size=30).map("".join)
 
 
 @pytest.fixture(scope="module")
@@ -46,6 +46,13 @@ def test_any_ids_decode_as_in_the_library(decoder, library_tokenizer, ids):
     assert decoded.to_pylist() == [library_tokenizer.decode(ids, skip_special_tokens=False)]
 
 
+def test_letters_of_recent_unicode_versions_end_words_as_in_the_library(encoder, library_tokenizer):
+    # After a letter "'s" is one token, and after any other sign the apostrophe goes with that sign.
+    codes = [*range(0x80, 0xD800, 29), *range(0xE000, 0x34000, 29)]
+    texts = [f"{chr(code)}'s" for code in codes]
+    assert encoder.encode(pa.array(texts)).to_pylist() == [library_tokenizer.encode(text).ids for text in texts]
+
+
 def test_merges_go_by_rank_and_then_from_the_left(definition):
     vocabulary = {token: number for token, number in definition["model"]["vocab"].items() if len(token) == 1}
     vocabulary |= {"bc": 900, "aa": 901, "ab": 902, "abc": 903}
