@@ -29,9 +29,11 @@ from farelake.llm.tokenizer import LibraryTokenizer, batch_encoder, flat_ids, id
 from farelake.sources.locations import Location
 
 MANIFEST = "manifest.json"
+WRITTEN_SHARD = "name string, attempt string, documents long, tokens long"
 SUFFIXES = ("bin", "idx", "ids")
 OFFSET_TYPE, DOCUMENT_ID_TYPE = "<u8", "<i8"
 READ_DOCUMENTS, READ_TOKENS = 10_000, 1024**2
+OPENING_CHARS = 32
 
 
 def _write_shard(
@@ -58,6 +60,17 @@ def _write_shard(
     yield pa.RecordBatch.from_pylist([{"name": name, "attempt": attempt, "documents": documents, "tokens": tokens}])
 
 
+def _in_shards(texts: DataFrame) -> DataFrame:
+    """Sort rows by ``doc_id`` into even shards, even if most of them have the same id or none.
+
+    Spark samples the keys to find the shards' bounds, so a text takes part only by its opening and its hash. Copies
+    of one row are told apart by the partition they come from, which a retried task finds unchanged.
+    """
+    order = [F.col("doc_id").asc_nulls_last(), F.left("text", F.lit(OPENING_CHARS)), F.xxhash64("text")]
+    shards = texts.withColumn("origin", F.spark_partition_id()).repartitionByRange(*order, "origin")
+    return shards.sortWithinPartitions(*order).drop("origin")
+
+
 def write_token_files(
     documents: DataFrame,
     path: str,
@@ -70,8 +83,9 @@ def write_token_files(
     """Encode whole texts with the tokenizers library and write them in ascending id order. Returns the manifest.
 
     Every row becomes a document that ends in ``end_id``, which is all that a null or empty text leaves. Rows
-    that share an id are ordered by text, null ids come last, and other columns are ignored. An empty table
-    gives a manifest without shards. There is a shard for each shuffle partition, and ``path`` must be empty.
+    that share an id are ordered by how their texts begin and then by a hash, and may span shards. Null ids come
+    last, and other columns are ignored. An empty table gives a manifest without shards. There is a shard for each
+    shuffle partition, and ``path`` must be empty.
     """
     if not 0 <= end_id < 2**31:
         raise InputError("end_id must be from 0 to 2**31 - 1")
@@ -83,15 +97,9 @@ def write_token_files(
     ship_library(spark)
     encoder = spark.sparkContext.broadcast(batch_encoder(tokenizer, definition))
 
-    by_id = F.col("doc_id").asc_nulls_last()
+    texts = documents.select(named(id_column).cast("long").alias("doc_id"), text_of(text_column).alias("text"))
     write = partial(_write_shard, url=folder.url, encoder=encoder, token_type=token_type, end_id=end_id)
-    shards = sorted(
-        documents.select(named(id_column).cast("long").alias("doc_id"), text_of(text_column).alias("text"))
-        .repartitionByRange(by_id)
-        .sortWithinPartitions(by_id, "text")
-        .mapInArrow(write, "name string, attempt string, documents long, tokens long")
-        .collect()
-    )
+    shards = sorted(_in_shards(texts).mapInArrow(write, WRITTEN_SHARD).collect())
     commit(folder, (f"{shard.attempt}/{shard.name}.{suffix}" for shard in shards for suffix in SUFFIXES))
     bases = accumulate((shard.tokens for shard in shards), initial=0)
     manifest = {

@@ -34,6 +34,15 @@ def test_shards_map_to_one_stream_in_id_order(spark, as_if_large, tmp_path, libr
     assert sorted(read_token_files(spark, str(folder)).collect(), key=lambda row: row.start) == expected
 
 
+@pytest.mark.parametrize("text", ["concat(repeat('same opening ', 5), id)", "'a copy'"], ids=["different", "copies"])
+def test_rows_that_share_one_id_fill_several_shards(spark, as_if_large, tmp_path, text):
+    rows = spark.range(2_400, numPartitions=8).selectExpr("IF(id % 4 = 0, id, NULL) AS doc_id", f"{text} AS text")
+    sizes = [shard["documents"] for shard in write_token_files(rows, str(tmp_path), end_id=0)["shards"]]
+    assert sum(sizes) == 2_400 and max(sizes) < 800
+    stored = sorted(read_token_files(spark, str(tmp_path)).select("start", "doc_id").collect())
+    assert [row.doc_id for row in stored] == [*range(0, 2_400, 4), *[None] * 1_800]
+
+
 def test_other_tokenizers_and_wide_ids(spark, tmp_path, tokenizer_folder):
     path = str(tokenizer_folder / "word_bpe_49k.json")
     manifest = write_token_files(table(spark, [(1, "Two  Words.")]), str(tmp_path), path, end_id=70_000)
