@@ -8,9 +8,10 @@ from typing import NamedTuple
 
 import regex
 
-from farelake.llm.pii import names
+from farelake.llm.pii import names, streets
 
 SECRET, EMAIL, IBAN, IPV6, IPV4, CARD, SSN, PHONE = "secret", "email", "iban", "ipv6", "ipv4", "card", "ssn", "phone"
+STREET = "street_address"
 IMPERSONAL_ADDRESSES = {"0.0.0.0", "127.0.0.1", "255.255.255.0", "255.255.255.255"}
 OCTET = r"(?:25[0-5]|2[0-4][0-9]|[01]?[0-9]?[0-9])"
 ASSIGNED_SECRET = r"""(?i)(?:token|secret|passw(?:or)?d|(?:api|access)[_-]?key)["']? ?[:=] ?["']?([\w/+-]{8,})"""
@@ -88,6 +89,7 @@ PATTERNS: list[tuple[str, re.Pattern, Callable[[str], str | None]]] = [
         (SSN, r"(?<![\w-])(\d{3}-\d{2}-\d{4})(?![\w-])", _bare),
         (PHONE, r"((?:\(\d{3}\) ?\d{3}[ .-]|(?<!\w)\d{3}[.-]\d{3}[.-])\d{4})(?!\w)", _phone),
         (PHONE, r"(?<!\w)\+(?:[17]|\d{3}(?=[ .(-])|\d\d)[ .-]?((?:\(\d{1,4}\)|\d)(?:[ .-]?\d){5,12})(?!\w)", _phone),
+        (STREET, streets.ADDRESS, str.lower),
     ]
 ]
 

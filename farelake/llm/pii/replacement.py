@@ -92,9 +92,9 @@ def replace_personal_data(
 ) -> DataFrame:
     """Replace the entities in each row's ``text``. With ``report``, add ``n_replaced`` and the ``replaced_kinds``.
 
-    Covered are e-mail and IP addresses, phone, card, bank account and social security numbers, credentials, and
-    names that follow a title or start with one of ``given_names``, which maps lower-case names to ``female_name`` or
-    ``male_name``. An entity has one stand-in throughout the corpus. Given and family names are entities of their
+    Covered are e-mail, IP and street addresses, phone, card, bank account and social security numbers, credentials,
+    and names that follow a title or start with one of ``given_names``, which maps lower-case names to ``female_name``
+    or ``male_name``. An entity has one stand-in throughout the corpus. Given and family names are entities of their
     own, so a later "Ms Smith" still matches "Mary Smith". Whoever has the ``key`` can test guesses, so keep it secret.
 
     Texts without entities stay exactly as they are, nulls included. Each row is rewritten from its own text, even

@@ -2,12 +2,13 @@
 
 import hmac
 import ipaddress
+import re
 import string
 import unicodedata
 from functools import cache
 from random import Random
 
-from farelake.llm.pii import entities, names
+from farelake.llm.pii import entities, names, streets
 
 # The vowels and consonants of each alphabet. Swapping like for like keeps a stand-in pronounceable.
 ALPHABETS = {
@@ -113,6 +114,12 @@ def _secret(value: str, random: Random, slack: int) -> str:
     return _scrambled(value, random) + _digits(slack, random)
 
 
+def _street(value: str, random: Random, slack: int) -> str:
+    parts = streets.KEPT_WORDS.split(value)
+    parts[::2] = [_scrambled(part, random) for part in parts[::2]]
+    return re.sub("[0-9]", lambda _: random.choice("123456789") + _digits(slack, random), "".join(parts), count=1)
+
+
 MAKERS = {
     entities.SECRET: _secret,
     entities.EMAIL: _email,
@@ -122,6 +129,7 @@ MAKERS = {
     entities.CARD: _card,
     entities.SSN: _number,
     entities.PHONE: _number,
+    entities.STREET: _street,
 }
 
 

@@ -31,12 +31,18 @@ IDENTIFIERS = [
     ("ipv4", "from {}.", "203.0.113.42"),
     ("secret", 'TOKEN = "{}"', "x7Kq-92mPz4Lw"),
     ("secret", "AKIA{}", "MADEUP0123456789"),
+    ("street_address", "lives at {}, upstairs", "418B Mary Quillon Road"),
+    ("street_address", "au {}.", "12, rue de la Brumelle"),
+    ("street_address", "in der {} wohnt", "Quillonstraße 7a"),
+    ("street_address", "{}", "Ida-Quillon-Allee 140"),
+    ("street_address", "en la {} y", "Calle del Brumal, 25"),
 ]
 HARMLESS = [
     "version 1.2.3.4.5, 999.1.1.1 and 127.0.0.1",
     "order 4111111111111112 at 1700000000000 on 2026-01-31, 12:30:45",
     "the token: something, a@b, pi is 3.4111111111111111",
     "Mary had a lamb. Smith is a trade. Herr. Der New York",
+    "Wall Street fell 12 points, 3 miles down the road, Der Weg 2, la calle 5, une rue Longue",
 ]
 
 
@@ -97,6 +103,13 @@ def test_mentions_of_one_entity_agree_across_documents_and_formats(spark):
     assert replaced[4] == f"Dr. {family} {'.'.join(number)}"
 
 
+def test_a_street_address_has_one_stand_in_and_its_neighbour_another(spark):
+    texts = ["to 7 Quillon Lane.", "from 7 Quillon Lane and 9 Quillon Lane"]
+    replaced = dict(replace_personal_data(table(spark, enumerate(texts)), KEY, report=False).collect())
+    one, neighbour = re.fullmatch(r"from ([1-9] \w{7} Lane) and ([1-9] \w{7} Lane)", replaced[1]).groups()
+    assert replaced[0] == f"to {one}." and one != neighbour and "Quillon" not in replaced[1]
+
+
 def test_crowded_formats_still_give_distinct_stand_ins(spark):
     rows = [("ipv4", ".".join(octets)) for octets in product(*["123456789"] * 3, "12")]
     rows += [(names.FEMALE, name) for name in names.NAMES[names.LATIN, names.FEMALE].split()]
