@@ -3,9 +3,9 @@
 from argparse import Namespace
 from collections.abc import Callable
 from dataclasses import dataclass, replace
-from datetime import date
+from datetime import date, datetime
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from farelake.errors import InputError
 from farelake.jobs.result import JobResult
@@ -13,7 +13,10 @@ from farelake.operators.load import LoadLimits
 from farelake.operators.run_log import TOLERATED_FAILURES
 from farelake.operators.schedule import Schedule
 from farelake.operators.shards import SHARD_SIZE
+from farelake.schemas import RUNS, no_rows
+from farelake.sources.locations import check_paths
 from farelake.sources.route_spec import load_spec
+from farelake.sources.store import Store
 from farelake.sources.tables import read_schedule
 from farelake.sources.text_files import read_text_files
 
@@ -51,6 +54,7 @@ PUBLISHED = option("published", "published folder")
 OUTPUT = option("output", "folder to write to")
 SEED = option("--seed", "fare table that a new store starts from")
 DAY = option("--day", "day as yyyy-mm-dd", type=date.fromisoformat)
+NOW = option("--now", "current time as ISO text; UTC unless it has an offset", type=datetime.fromisoformat)
 TOLERANCE = option("--tolerate-failures", "failed searches that a shard may have", type=int, default=TOLERATED_FAILURES)
 SHARD_LIMIT = option("--shard-size", "most searches in a shard", type=int, default=SHARD_SIZE)
 SITES = option("--sites", "only the searches of these sites, comma-separated", type=comma_separated)
@@ -62,6 +66,12 @@ ROUTES = (
 SCHEDULE = (*ROUTES, option("--level", "ramp level whose tiers replace the schedule's own"))
 
 
+def chosen_runs(spark: SparkSession, args: Namespace) -> DataFrame:
+    """The run history that the ``runs`` argument names, or an empty one without it."""
+    check_paths(spark, [args.runs])
+    return no_rows(spark, RUNS) if args.runs is None else Store(spark, args.runs, RUNS, day=None).read()
+
+
 def chosen_schedule(spark: SparkSession, args: Namespace) -> tuple[Schedule, LoadLimits]:
     """The schedule and load limits that the ``ROUTES`` or ``SCHEDULE`` arguments name."""
     if bool(args.spec) == bool(args.tables):

@@ -1,15 +1,29 @@
 """Commands that work out what to search."""
 
 from argparse import Namespace
-from datetime import date, datetime
+from datetime import UTC, date, datetime
 from zoneinfo import ZoneInfo
 
 from pyspark.sql import SparkSession
 
-from farelake.cli.arguments import DAY, FARES, OUTPUT, SCHEDULE, SHARD_LIMIT, SITES, chosen_schedule, command, option
+from farelake.cli.arguments import (
+    DAY,
+    FARES,
+    NOW,
+    OUTPUT,
+    SCHEDULE,
+    SHARD_LIMIT,
+    SITES,
+    chosen_runs,
+    chosen_schedule,
+    command,
+    option,
+)
+from farelake.errors import InputError
 from farelake.functions.clock import SNAPSHOT_ZONE
 from farelake.jobs import intake, planning
 from farelake.jobs.result import JobResult
+from farelake.jobs.runs import plan_connection_day
 from farelake.operators.budget import DAILY_LIMIT, TARGET_HOURS
 from farelake.sources.text_files import read_text_files
 
@@ -73,11 +87,20 @@ def _breakdown(spark: SparkSession, args: Namespace) -> JobResult:
     SHARD_LIMIT,
     option("--shard", "only this shard, as index/count", type=_shard),
     option("--limit", "only the first few searches of the day or of --shard, for a smoke test", type=int),
+    option("--runs", "table of runs, to plan at the level of --connection and not during its cooldown"),
+    option("--connection", "number of the connection that will search", type=int),
+    NOW,
 )
 def _plan(spark: SparkSession, args: Namespace) -> JobResult:
     """Write a day's due searches, dealt into shards."""
-    schedule, _ = chosen_schedule(spark, args)
-    return planning.plan_day(schedule, args.day or _today(), args.output, args.shard_size, args.shard, args.limit)
+    if (args.runs is None) != (args.connection is None) or (args.now and args.runs is None):
+        raise InputError("--runs and --connection go together, and --now needs both")
+    schedule, limits = chosen_schedule(spark, args)
+    dealing = {"shard_size": args.shard_size, "shard": args.shard, "limit": args.limit}
+    if args.runs is None:
+        return planning.plan_day(schedule, args.day or _today(), args.output, **dealing)
+    runs, now = chosen_runs(spark, args), args.now or datetime.now(UTC)
+    return plan_connection_day(runs, args.connection, schedule, now, args.output, limits, day=args.day, **dealing)
 
 
 @command("timetable", OUTPUT, *SCHEDULE, DAY, SHARD_LIMIT, *PACING)

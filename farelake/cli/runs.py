@@ -3,32 +3,34 @@
 from argparse import Namespace
 from datetime import UTC, datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
-from farelake.cli.arguments import DAY, OUTPUT, ROUTES, SHARD_LIMIT, TOLERANCE, chosen_schedule, command, option
+from farelake.cli.arguments import (
+    DAY,
+    NOW,
+    OUTPUT,
+    ROUTES,
+    SHARD_LIMIT,
+    TOLERANCE,
+    chosen_runs,
+    chosen_schedule,
+    command,
+    option,
+)
 from farelake.jobs import operations
 from farelake.jobs.result import JobResult
 from farelake.jobs.runs import close_runs, plan_next_runs
 from farelake.operators.days import on_days
 from farelake.operators.offers.polled import DEFAULT_PAGE_CAP
 from farelake.operators.run_log import shards_of
-from farelake.schemas import RUNS, no_rows
-from farelake.sources.locations import check_paths
 from farelake.sources.published import read_records
-from farelake.sources.store import Store
 from farelake.sources.summaries import read_run_log, read_summaries
 
 HISTORY = option("runs", "table of runs")
-NOW = option("--now", "current time as ISO text; UTC unless it has an offset", type=datetime.fromisoformat)
 LOG = option("log", "folder of the CSV log")
 RUN = option("run", "name of the run, without its shard")
 
 
-def _runs(spark: SparkSession, path: str | None) -> DataFrame:
-    check_paths(spark, [path])
-    return no_rows(spark, RUNS) if path is None else Store(spark, path, RUNS, day=None).read()
-
-
 @command(
     "next-runs",
     HISTORY,
@@ -42,7 +44,7 @@ def _next_runs(spark: SparkSession, args: Namespace) -> JobResult:
     """Write which connections may start a run, with its level, deadline and work list."""
     schedule, limits = chosen_schedule(spark, args)
     now = args.now or datetime.now(UTC)
-    return plan_next_runs(_runs(spark, args.runs), schedule, now, args.output, limits, args.shard_size, args.limit)
+    return plan_next_runs(chosen_runs(spark, args), schedule, now, args.output, limits, args.shard_size, args.limit)
 
 
 @command(
@@ -73,7 +75,7 @@ def _load_status(spark: SparkSession, args: Namespace) -> JobResult:
     """Write each connection's ramp level and cooldown."""
     schedule, limits = chosen_schedule(spark, args)
     now = args.now or datetime.now(UTC)
-    return operations.load_status(_runs(spark, args.runs), schedule.listed_tiers, args.output, now, limits)
+    return operations.load_status(chosen_runs(spark, args), schedule.listed_tiers, args.output, now, limits)
 
 
 @command("admit-shard", LOG, RUN, option("index", "index of the shard about to start", type=int))
@@ -94,7 +96,7 @@ def _run_log(spark: SparkSession, args: Namespace) -> JobResult:
     """Fold shard summaries into the run log."""
     summaries = read_summaries(spark, args.summaries)
     seed = read_run_log(spark, args.seed) if args.seed else None
-    return operations.update_run_log(summaries, _runs(spark, args.runs), args.log, args.rejects, seed)
+    return operations.update_run_log(summaries, chosen_runs(spark, args), args.log, args.rejects, seed)
 
 
 @command("check-run", LOG, RUN, TOLERANCE)

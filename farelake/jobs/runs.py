@@ -4,14 +4,16 @@
 what then happened, so a refusal today is a cooldown and a lower level tomorrow.
 """
 
+from dataclasses import replace
 from datetime import date, datetime
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from farelake.errors import InputError
 from farelake.functions.clock import in_utc, seconds_between, snapshot_clock, wall_clock
-from farelake.jobs.planning import check_work_list_settings, set_invalid_routes_aside
+from farelake.jobs.planning import check_work_list_settings, plan_day, set_invalid_routes_aside
 from farelake.jobs.result import JobResult, finished
 from farelake.operators.load import LoadLimits, next_starts
 from farelake.operators.offers.polled import DEFAULT_PAGE_CAP
@@ -27,13 +29,17 @@ from farelake.vocabulary import DIRECT_SITES
 from farelake.workspace import materialise, measured, side_by_side
 
 
+def _tiers_in_force(schedule: Schedule, level: int) -> DataFrame:
+    """The tiers of a ramp level. A level without any uses the schedule's own."""
+    of_level, own = (schedule.listed_tiers.where(F.col("level_no") == number) for number in (level, OWN_TIERS))
+    return own if of_level.isEmpty() else of_level
+
+
 def _work_lists(schedule: Schedule, levels: list[int], day: date, shard_size: int, limit: int | None) -> DataFrame:
-    """The day's dealt searches under each level. A level without tiers uses the schedule's own."""
-    tiers = schedule.listed_tiers
-    with_tiers = {level for (level,) in tiers.select("level_no").distinct().collect()}
+    """The day's dealt searches under each level."""
 
     def work_list(level: int) -> DataFrame:
-        in_force = tiers.where(F.col("level_no") == (level if level in with_tiers else OWN_TIERS))
+        in_force = _tiers_in_force(schedule, level)
         due = first_searches(due_searches(schedule, calendar(schedule.spark, day), in_force), limit)
         return with_shard_label(deal_shards(due, shard_size)).select(F.lit(level).alias("level_no"), "*")
 
@@ -100,6 +106,36 @@ def plan_next_runs(
     return finished("next runs", planned, must_wait=must_wait, **counts.asDict(), routes_rejected=rejected)
 
 
+def plan_connection_day(
+    runs: DataFrame,
+    connection_id: int,
+    schedule: Schedule,
+    now: datetime,
+    output: str,
+    limits: LoadLimits = LoadLimits(),
+    *,
+    day: date | None = None,
+    shard_size: int = SHARD_SIZE,
+    shard: tuple[int, int] | None = None,
+    limit: int | None = None,
+) -> JobResult:
+    """``plan_day`` at the ramp level that one connection has earned by ``now``, by default for that day in UTC.
+
+    A connection without runs starts at the lightest level. During a cooldown the caller ``must_wait``, and an empty
+    work list is written, so that no collector picks up an earlier one.
+    """
+    if schedule.level is not None:
+        raise InputError("a connection's level follows from its runs and can't be named as well")
+    now, own_runs = in_utc(now), runs.where(F.col("connection_id") == connection_id)
+    start = next_starts(own_runs, schedule.listed_tiers, wall_clock(now), limits).first()
+    level, until = (start.level_no, start.cooldown_until) if start else (0, None)
+    tiers = _tiers_in_force(schedule, level).withColumn("level_no", F.lit(OWN_TIERS))
+    at_level = replace(schedule, listed_tiers=tiers)
+    planned = plan_day(at_level, day or now.date(), output, shard_size, shard, 0 if until else limit)
+    report = planned.report | {"level_no": level, "cooldown_until": until}
+    return finished("plan for a connection", planned.table, must_wait=until is not None, **report)
+
+
 def close_runs(
     records: DataFrame,
     history: str,

@@ -90,6 +90,23 @@ def test_a_tracked_captcha_makes_the_next_run_wait(farelake, tmp_path):
     assert farelake("plan-configs", EXAMPLES, tmp_path / "store", tmp_path / "lists")[0] == 0
 
 
+def test_a_connection_is_planned_at_its_level_and_not_during_its_cooldown(farelake, spark, tmp_path):
+    levels = [tier(2, 7, 1, level_no=0, level_name="light"), tier(3, 21, 1, level_no=1, level_name="full")]
+    tables = write_tables(tmp_path / "tables", routes=[route(1)], tiers=[tier(1, 14, 1), *levels])
+    runs = [*(run(day, connection_id=1) for day in range(7)), run(7, connection_id=2, stopped="captcha")]
+    history = write_rows(tmp_path / "runs.parquet", runs, RUNS)
+    words = ("plan", tmp_path / "plan", "--tables", tables, "--runs", history, "--now", "2026-03-10T03:00")
+
+    def plan(connection: int) -> tuple[int, int, int]:
+        status, report = farelake(*words, "--connection", connection)
+        return status, report["level_no"], report["searches"]
+
+    earned_a_step, new, refused = 1, 9, 2
+    assert [plan(earned_a_step), plan(new), plan(refused)] == [(0, 1, 3), (0, 0, 1), (3, 0, 0)]
+    assert spark.read.parquet(str(tmp_path / "plan" / "work_list")).isEmpty()
+    assert farelake(*words)[0] == farelake(*words, "--connection", 1, "--level", "full")[0] == 2
+
+
 def test_fares_travel_from_a_capture_to_another_store(farelake, tmp_path):
     capture = write_tables(tmp_path / "capture", searches=[search(1)], responses=[response(1, 1, combo_body(80, 90))])
     published = tmp_path / "published"
