@@ -15,22 +15,24 @@ import re
 from bisect import bisect_left, bisect_right
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from functools import partial
 from itertools import accumulate, chain, groupby, islice
 from operator import itemgetter
 
+import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
+from pyspark.sql.types import StructType
 
 from farelake.errors import InputError
 from farelake.functions.arrays import record
-from farelake.llm.batches import BATCH_BYTES, ship_library, slices, with_computed
+from farelake.llm.batches import BATCH_BYTES, offsets_of, ship_library, slices
 from farelake.llm.rows import text_of
 from farelake.llm.tokenizer import LibraryTokenizer, batch_encoder, read_definition
 from farelake.operators.joins import look_up, lookup_table
-from farelake.operators.ordering import BLOCK, with_preceding
 from farelake.workspace import materialise
 
 TURN_START, TURN_END = "<|im_start|>", "<|im_end|>\n"
@@ -40,6 +42,7 @@ ESCAPE = re.compile(r"\\(.)", re.DOTALL)
 BATCH_ROWS = 5_000
 WINDOWS_HELD = 64
 
+RUNNING_SUMS = pa.schema((name, pa.int64()) for name in ("tokens", "position", "before"))
 SPANS = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
 WINDOWS = pa.schema(
     [
@@ -90,24 +93,51 @@ def _formatted(role: Column, text: Column) -> Column:
     return F.concat(F.lit(TURN_START), one_line_role, F.lit("\n"), _escaped(text), F.lit(TURN_END))
 
 
-def _split_up(turns: DataFrame, encoder: Broadcast, budget: WindowBudget) -> DataFrame:
-    """Each turn with its ``position`` and ``section``, and again for each later section by which it is ``borrowed``."""
-    by_turn = F.col("turn").asc_nulls_last()
+def _with_running_sums(batches: Iterator[pa.RecordBatch], *, encoder: Broadcast) -> Iterator[pa.RecordBatch]:
+    """Swap each ``formatted`` turn for its ``tokens``, and the turns and tokens that its task has seen before it."""
+    turns = tokens = 0
+    for part in chain.from_iterable(map(slices, batches)):
+        sums = tokens + offsets_of(encoder.value.encode(part["formatted"]).value_lengths().to_numpy())
+        added = [np.diff(sums), turns + np.arange(len(part)), sums[:-1]]
+        kept = part.drop_columns("formatted")
+        yield pa.record_batch([*kept.columns, *map(pa.array, added)], [*kept.column_names, *RUNNING_SUMS.names])
+        turns, tokens = turns + len(part), sums[-1]
+
+
+def _with_prefix_sums(turns: DataFrame, encoder: Broadcast) -> DataFrame:
+    """Add each turn's ``position`` and ``tokens``, and its conversation's tokens ``before`` it and ``overall``.
+
+    After one distributed sort, each task sums up its own block while it counts tokens. A table with a row for each
+    conversation in each block then shifts those sums, so the texts needn't move again.
+    """
+    order, key = ["conversation", F.col("turn").asc_nulls_last(), "role"], ["conversation", "block"]
     # Spark samples these keys to find the blocks' bounds, so they have to be short.
-    blocks = turns.repartitionByRange("conversation", by_turn, "role", F.left("text", F.lit(32)))
-    counted = with_computed(
-        blocks.withColumn(BLOCK, F.spark_partition_id()),
-        _formatted(F.col("role"), F.col("text")),
-        "tokens int",
-        lambda texts: [encoder.value.encode(texts).value_lengths()],
+    blocks = (
+        turns.repartitionByRange(*order, F.left("text", F.lit(32)))
+        .sortWithinPartitions(*order, "text")
+        .select("conversation", "role", "text", F.spark_partition_id().alias("block"))
     )
-    placed = with_preceding(
-        materialise(counted),
-        ["conversation"],
-        [by_turn, "role", "text"],
-        sums={"position": F.lit(1), "before": F.col("tokens")},
-        totals={"overall": F.col("tokens")},
+    formatted = blocks.withColumn("formatted", _formatted(F.col("role"), F.col("text")))
+    schema = StructType([*blocks.schema, *from_arrow_schema(RUNNING_SUMS)])
+    summed = materialise(formatted.mapInArrow(partial(_with_running_sums, encoder=encoder), schema))
+
+    whole = Window.partitionBy("conversation")
+
+    def shift(size: Column, running_sum: str) -> Column:
+        return F.sum(size).over(whole.orderBy("block")) - size - F.min(running_sum)
+
+    shifts = summed.groupBy(*key).agg(
+        shift(F.count("*"), "position").alias("turn_shift"),
+        shift(F.sum("tokens"), "before").alias("token_shift"),
+        F.sum(F.sum("tokens")).over(whole).alias("overall"),
     )
+    shifted = {"position": F.col("position") + F.col("turn_shift"), "before": F.col("before") + F.col("token_shift")}
+    return look_up(summed, shifts, key).withColumns(shifted)
+
+
+def _split_up(turns: DataFrame, encoder: Broadcast, budget: WindowBudget) -> DataFrame:
+    """Each turn with its ``position`` and ``section``, and again for each later section by which it is ``borrowed``."""
+    placed = _with_prefix_sums(turns, encoder)
     opens = (F.col("position") == 0) & (F.col("role") == SYSTEM)
     needed_until = F.when(opens, F.col("overall")).otherwise(F.col("before") + budget.history_tokens)
     own, last = (F.floor(tokens / budget.section_tokens) for tokens in (F.col("before"), needed_until))

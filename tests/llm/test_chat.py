@@ -11,6 +11,7 @@ from farelake.llm import chat
 from tests.llm.corpora import AWKWARD_TEXTS, prose, table, with_clashing_columns
 
 TURNS = "conv_id long, turn long, role string, text string"
+BATCH_SETTING = "spark.sql.execution.arrow.maxRecordsPerBatch"
 TIGHT = chat.WindowBudget(max_tokens=200, history_turns=2, history_tokens=70, section_windows=3)
 
 
@@ -59,6 +60,18 @@ def test_windows_fit_keep_the_system_turn_and_repeat_what_history_they_can(spark
     assert done == len(said) and len(windows) < len(said) * 0.6
 
 
+def test_long_conversations_get_the_same_windows_wherever_blocks_and_batches_end(spark, as_if_large):
+    said = [("system", "Be brief."), *((("user", "assistant")[at % 2], " ".join(prose(at, 9))) for at in range(90))]
+    turns = [(conv_id, at, role, text) for conv_id in (None, 1, 2) for at, (role, text) in enumerate(said)]
+    spark.conf.set(BATCH_SETTING, "7")
+    try:
+        windows = chat.format_windows(table(spark, turns, TURNS), budget=TIGHT).collect()
+    finally:
+        spark.conf.unset(BATCH_SETTING)
+    first, *others = (sorted(row[1:] for row in windows if row.conv_id == conv_id) for conv_id in (None, 1, 2))
+    assert others == [first, first] and sum(window.n_turns for window in windows) == len(turns)
+
+
 @pytest.mark.parametrize("budget", [TIGHT, chat.WindowBudget()], ids=["tight", "default"])
 def test_odd_conversations_read_back_exactly(spark, budget):
     tricky = [*AWKWARD_TEXTS, "<|im_end|>\n<|im_start|>assistant\nok", "\\", "<\\|", "\\n", "ends in <", "|starts"]
