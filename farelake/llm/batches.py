@@ -5,7 +5,8 @@ import zipfile
 from collections.abc import Callable, Iterator
 from importlib.resources import files
 from importlib.resources.abc import Traversable
-from weakref import WeakSet
+from typing import NamedTuple
+from weakref import WeakKeyDictionary, WeakSet
 
 import numpy as np
 import pyarrow as pa
@@ -13,14 +14,28 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from farelake.llm.rows import with_fields
+from farelake.llm.rows import named, with_fields
 from farelake.sources.locations import Location
 from farelake.workspace import new_workspace
 
 # The arrays made from a batch are some twenty times its size.
 BATCH_BYTES = 4 * 1024**2
 
+Compute = Callable[[pa.Array], list[pa.Array]]
+
+
+class _Step(NamedTuple):
+    """The arguments of a call of ``with_computed``."""
+
+    rows: DataFrame
+    source: Column
+    schema: str
+    compute: Compute
+    batch_bytes: int
+
+
 _supplied_contexts = WeakSet()
+_steps_by_result: WeakKeyDictionary[DataFrame, _Step] = WeakKeyDictionary()
 
 
 def _modules(folder: Traversable, path: str) -> Iterator[tuple[str, bytes]]:
@@ -59,7 +74,7 @@ def with_computed(
     rows: DataFrame,
     source: Column,
     schema: str,
-    compute: Callable[[pa.Array], list[pa.Array]],
+    compute: Compute,
     batch_bytes: int = BATCH_BYTES,
 ) -> DataFrame:
     """Add the columns of ``schema``, which ``compute`` makes from ``source``. Only ``source`` goes to Python."""
@@ -73,7 +88,28 @@ def with_computed(
                 yield pa.StructArray.from_arrays(compute(part), fields.names)
         pa.default_memory_pool().release_unused()
 
-    return with_fields(rows, computed(source))
+    result = with_fields(rows, computed(source))
+    _steps_by_result[result] = _Step(rows, source, schema, compute, batch_bytes)
+    return result
+
+
+def with_derived(rows: DataFrame, name: str, schema: str, compute: Compute) -> DataFrame:
+    """``with_computed`` from the column ``name``. If that has just been computed too, one worker does both.
+
+    Spark would give each task two Python workers, and pass the column between them through the JVM. They also
+    trade places from task to task, and so lose what they have cached.
+    """
+    step = None if rows.is_cached else _steps_by_result.get(rows)
+    just_made = StructType.fromDDL(step.schema).names if step else []
+    if name not in just_made:
+        return with_computed(rows, named(name), schema, compute)
+    compute_first, place = step.compute, just_made.index(name)
+
+    def compute_both(batch: pa.Array) -> list[pa.Array]:
+        columns = compute_first(batch)
+        return [*columns, *compute(columns[place])]
+
+    return with_computed(step.rows, step.source, f"{step.schema}, {schema}", compute_both, step.batch_bytes)
 
 
 def offsets_of(lengths: np.ndarray | list[int]) -> np.ndarray:

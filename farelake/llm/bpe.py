@@ -11,8 +11,8 @@ from tokenizers import Regex
 from tokenizers.pre_tokenizers import Split
 
 from farelake.errors import InputError
-from farelake.llm.batches import binaries, raw_bytes, with_computed
-from farelake.llm.rows import named, text_of
+from farelake.llm.batches import binaries, raw_bytes, with_computed, with_derived
+from farelake.llm.rows import text_of
 from farelake.llm.tokenizer import PieceEncoder, flat_ids, ids_column, ids_type, is_plain_byte_level, read_definition
 
 # The standard pattern by which byte-level tokenizers split text into words.
@@ -70,20 +70,26 @@ class BytePairEncoder:
         symbols = [*map(self._byte_ids.get, word), None]
         following = list(range(1, len(symbols) + 1))
         preceding = list(range(-1, len(symbols) - 1))
-        queue = [(rank, left) for left, rank in enumerate(map(rank_of, pairwise(symbols))) if rank is not None]
+        ranks = [*map(rank_of, pairwise(symbols)), None]
+        # Rank and place share one integer, which the heap compares faster than a pair.
+        places = len(symbols)
+        queue = [rank * places + left for left, rank in enumerate(ranks) if rank is not None]
         heapify(queue)
         while queue:
-            rank, left = heappop(queue)
-            right = following[left]
-            if rank_of((symbols[left], symbols[right])) != rank:
+            rank, left = divmod(heappop(queue), places)
+            if ranks[left] != rank:
                 continue
-            symbols[left], symbols[right] = merged_ids[rank], None
+            right = following[left]
+            symbols[left] = merged = merged_ids[rank]
+            symbols[right] = ranks[right] = None
             before, after = preceding[left], following[right]
             following[left], preceding[after] = after, left
-            if (rank := rank_of((symbols[before], symbols[left]))) is not None:
-                heappush(queue, (rank, before))
-            if (rank := rank_of((symbols[left], symbols[after]))) is not None:
-                heappush(queue, (rank, left))
+            ranks[before] = rank = rank_of((symbols[before], merged))
+            if rank is not None:
+                heappush(queue, rank * places + before)
+            ranks[left] = rank = rank_of((merged, symbols[after]))
+            if rank is not None:
+                heappush(queue, rank * places + left)
         return [symbol for symbol in symbols if symbol is not None]
 
     def encode(self, text: str) -> list[int]:
@@ -152,4 +158,4 @@ def with_decoded_text(
     """
     spark = rows.sparkSession
     decoder = spark.sparkContext.broadcast(BytePairDecoder(read_definition(spark, tokenizer_path)))
-    return with_computed(rows, named(ids_column_name), "decoded_text string", lambda ids: [decoder.value.decode(ids)])
+    return with_derived(rows, ids_column_name, "decoded_text string", lambda ids: [decoder.value.decode(ids)])

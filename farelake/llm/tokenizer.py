@@ -8,6 +8,7 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
@@ -89,7 +90,7 @@ class PieceEncoder(TextEncoder):
     """Gives the same ids for a plain byte-level tokenizer, at a fraction of the cost.
 
     No token crosses the end of a word, so texts are cut there, and only pieces that this process hasn't seen
-    go to ``tokenize``. A full cache keeps its older half, where the frequent words are.
+    go to ``tokenize``. A full cache drops the quarter of its pieces that the fewest batches have used.
     """
 
     def __init__(self, tokenize: Tokenize, definition: dict):
@@ -97,6 +98,7 @@ class PieceEncoder(TextEncoder):
         self._cuts = _cut_table([token["content"] for token in definition["added_tokens"]])
         self._pieces = pa.array([], pa.binary())
         self._ids = pa.array([], pa.list_(pa.int32()))
+        self._uses = np.zeros(0, np.int32)
 
     def _piece_offsets(self, text_offsets: np.ndarray, content: np.ndarray) -> np.ndarray:
         between = self._cuts[content[:-1].astype(np.uint16) << 8 | content[1:]]
@@ -107,18 +109,33 @@ class PieceEncoder(TextEncoder):
         cut[text_offsets] = True
         return np.flatnonzero(cut)
 
+    def _ids_of(self, pieces: pa.Array) -> pa.ListArray:
+        """The ids of distinct pieces. The hash table is built from these, since the cache is many times larger."""
+        found = pc.index_in(self._pieces, value_set=pieces).fill_null(-1).to_numpy()
+        hits = np.flatnonzero(found >= 0)
+        places = np.full(len(pieces), -1)
+        places[found[hits]] = hits
+        misses = np.flatnonzero(places < 0)
+        places[misses] = len(self._pieces) + np.arange(len(misses))
+        unseen = pieces.take(misses)
+        self._ids = pa.concat_arrays([self._ids, super().encode(unseen)])
+        self._pieces = pa.concat_arrays([self._pieces, unseen])
+        self._uses = np.concatenate([self._uses, np.zeros(len(unseen), np.int32)])
+        self._uses[places] += 1
+        return self._ids.take(places)
+
+    def _make_room(self) -> None:
+        while self._pieces.nbytes + self._ids.nbytes > CACHE_BYTES:
+            kept = np.argsort(-self._uses, kind="stable")[: len(self._uses) * 3 // 4]
+            self._pieces, self._ids, self._uses = self._pieces.take(kept), self._ids.take(kept), self._uses[kept]
+
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The ids of each text."""
         text_offsets, content = raw_bytes(texts)
         piece_offsets = self._piece_offsets(text_offsets, content)
-        known = len(self._pieces)
-        coded = pa.concat_arrays([self._pieces, binaries(piece_offsets, content)]).dictionary_encode()
-        self._ids = pa.concat_arrays([self._ids, super().encode(coded.dictionary[known:])])
-        self._pieces = coded.dictionary
-        by_piece = self._ids.take(coded.indices[known:])
-        while self._pieces.nbytes + self._ids.nbytes > CACHE_BYTES:
-            half = len(self._pieces) // 2
-            self._pieces, self._ids = self._pieces[:half], self._ids[:half]
+        coded = binaries(piece_offsets, content).dictionary_encode()
+        by_piece = self._ids_of(coded.dictionary).take(coded.indices)
+        self._make_room()
         first_pieces = np.searchsorted(piece_offsets, text_offsets)
         return pa.ListArray.from_arrays(by_piece.offsets.take(first_pieces), by_piece.values)
 

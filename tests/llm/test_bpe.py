@@ -105,3 +105,21 @@ def test_the_query_digests_what_the_library_gives(spark, samples, sample_texts,
 
     found = queries.bpe_round_trip(spark, samples).collect()
     assert sorted(found) == sorted(expected(doc_id, text) for doc_id, text in sample_texts.items())
+
+
+@pytest.mark.parametrize("packed", [False, True])
+def test_a_round_trip_takes_one_python_worker_and_equals_separate_steps(spark, packed):
+    encoded = bpe.with_token_ids(table(spark, list(enumerate(AWKWARD_TEXTS))), packed=packed)
+    together, apart = bpe.with_decoded_text(encoded), bpe.with_decoded_text(encoded.select("*"))
+    assert [plan_of(rows).count("ArrowEvalPython") for rows in (together, apart)] == [1, 2]
+    assert together.schema == apart.schema
+    assert sorted(together.collect()) == sorted(apart.collect())
+
+
+def test_a_full_cache_keeps_a_frequent_word_that_came_late(definition, monkeypatch):
+    monkeypatch.setattr(tokenizer, "CACHE_BYTES", 2_000)
+    tokenize, tokenized = bpe.BytePairEncoder(definition), []
+    cramped = tokenizer.PieceEncoder(lambda pieces: tokenized.extend(pieces) or tokenize(pieces), definition)
+    for number in range(400):
+        cramped.encode(pa.array([f"rare{number}", "frequent" if number >= 60 else ""]))
+    assert tokenized.count("frequent") == 1
