@@ -69,7 +69,9 @@ def with_preceding(
         name: F.coalesce(name, zero) + F.coalesce(F.sum(value).over(earlier_rows), zero)
         for name, value in sums.items()
     } | {name: F.greatest(name, F.max(value).over(earlier_rows)) for name, value in maxima.items()}
-    return blocks.join(carried, key).withColumns(running)
+    # Both sides grow with the input, yet Spark would broadcast one whose files compress well. The window needs the
+    # rows shuffled by this key anyway.
+    return blocks.join(carried.hint("merge"), key).withColumns(running)
 
 
 def with_position(rows: DataFrame, order: list[Column | str], name: str, total: str | None = None) -> DataFrame:

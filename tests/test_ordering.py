@@ -56,3 +56,13 @@ def test_quantiles_and_ranks_are_exact_at_any_magnitude(spark):
     assert list(found) == pytest.approx(statistics.quantiles(values, n=20, method="inclusive"))
     ranks = dict(with_rank(rows, "value", "rank").collect())
     assert ranks == {value: 1 + sorted(values).index(value) for value in values} | {None: 501}
+
+
+def test_rows_that_look_small_on_disk_are_not_broadcast_to_their_carry(spark, tmp_path, capsys):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "10m")
+    spark.range(1_000).selectExpr("'a' AS key", "id AS seq").write.parquet(f"{tmp_path}/rows")
+    blocks = in_sequence_blocks(spark.read.parquet(f"{tmp_path}/rows"), "seq")
+    counted = with_preceding(blocks, ["key"], ["seq"], sums={"earlier": F.lit(1)})
+    assert sorted((row.seq, row.earlier) for row in counted.collect()) == [(seq, seq) for seq in range(1_000)]
+    counted.explain()
+    assert "Broadcast" not in capsys.readouterr().out
