@@ -6,10 +6,11 @@ The worst day is the figure that matters: sites tolerate a steady load and block
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from farelake.operators.joins import fan_out
+from farelake.operators.joins import fan_out, look_up, lookup_table
 from farelake.operators.records import once_per_seq
 from farelake.operators.schedule import OWN_TIERS, SHAPE, Schedule, due_dates, due_searches, with_tier
-from farelake.schemas import ROUTE, TRAVEL_DATES, TRIP
+from farelake.schemas import ROUTE
+from farelake.workspace import materialise
 
 COST_KEY = [*ROUTE, "nonstop_only"]
 # What a search is assumed to cost on a route without records: (nonstop only, connections allowed).
@@ -21,6 +22,7 @@ DAILY_LIMIT = 400
 # So many checks could have covered every weekday; so many on a single weekday look stuck.
 OFTEN_CHECKS = 7
 STUCK_CHECKS = 3
+TRIP_COUNTS = ["trips", "checked_often", "all_weekdays", "stuck_trips"]
 
 
 def default_cost(defaults: tuple[float, float]) -> Column:
@@ -125,24 +127,42 @@ def worst_day_split(schedule: Schedule, days: DataFrame) -> DataFrame:
     )
 
 
-def _trip_checks(schedule: Schedule, dates: DataFrame) -> DataFrame:
-    """Per level and trip: how often it is searched, and on how many different weekdays."""
-    per_shape = dates.groupBy("level_no", *SHAPE, *TRAVEL_DATES).agg(
-        F.count("*").alias("checks"), F.expr("bit_or(shiftleft(1, weekday(search_date)))").alias("weekday_bits")
+def _trip_counts(schedule: Schedule, dates: DataFrame) -> DataFrame:
+    """The ``TRIP_COUNTS`` per level, route and *series*: the trips of one length that leave on one weekday.
+
+    Shifted dates let several shapes of a route reach the same series. Its counts depend only on that *mix* of
+    shapes, which the date grids keep short, so trips are laid out once per mix and never per route.
+    """
+    series = F.struct(F.weekday("depart_date").alias("day"), F.datediff("return_date", "depart_date").alias("length"))
+    shape_key, mix_key = ["level_no", "series", *SHAPE], ["level_no", "series", "mix"]
+    per_shape = lookup_table(
+        dates.withColumn("series", series)
+        .groupBy(*shape_key, "depart_date")
+        .agg(F.count("*").alias("checks"), F.expr("bit_or(shiftleft(1, weekday(search_date)))").alias("weekday_bits"))
     )
     shapes = schedule.routes.groupBy(*ROUTE, *SHAPE).agg(F.count("*").alias("listings"))
-    return (
-        fan_out(shapes, per_shape, SHAPE, spread_by=[*ROUTE, *SHAPE])
-        .groupBy("level_no", *TRIP)
+    # Neither fan-out is spread by the key that its rows were just grouped by: Spark would skip that shuffle and
+    # leave the whole expansion to one task.
+    route_series = materialise(
+        fan_out(shapes, per_shape.select(*shape_key).distinct(), SHAPE, spread_by=ROUTE)
+        .groupBy(*ROUTE, "level_no", "series")
+        .agg(F.sort_array(F.collect_list(F.struct(*SHAPE, "listings"))).alias("mix"))
+    )
+    mixes = route_series.select(*mix_key).distinct().select("*", F.inline("mix"))
+    checks, weekdays = F.col("checks"), F.col("weekdays")
+    per_mix = (
+        fan_out(mixes, per_shape, shape_key, spread_by=["mix"])
+        .groupBy(*mix_key, "depart_date")
+        .agg(F.sum(checks * F.col("listings")).alias("checks"), F.bit_count(F.bit_or("weekday_bits")).alias("weekdays"))
+        .groupBy(*mix_key)
         .agg(
-            F.sum(F.col("checks") * F.col("listings")).alias("checks"),
-            F.bit_count(F.bit_or("weekday_bits")).alias("weekdays"),
+            F.count("*").alias("trips"),
+            F.count_if(checks >= OFTEN_CHECKS).alias("checked_often"),
+            F.count_if(weekdays == 7).alias("all_weekdays"),
+            F.count_if((checks >= STUCK_CHECKS) & (weekdays == 1)).alias("stuck_trips"),
         )
     )
-
-
-def _stuck_trips() -> Column:
-    return F.count_if((F.col("checks") >= STUCK_CHECKS) & (F.col("weekdays") == 1)).alias("stuck_trips")
+    return look_up(route_series, per_mix, mix_key)
 
 
 def weekday_spread(schedule: Schedule, days: DataFrame) -> DataFrame:
@@ -150,24 +170,16 @@ def weekday_spread(schedule: Schedule, days: DataFrame) -> DataFrame:
 
     A trip that is always searched on one weekday would hide any effect of the day of searching.
     """
-    routes = (
-        _trip_checks(schedule, due_dates(schedule, days))
-        .groupBy(F.struct(*ROUTE).alias("route"))
-        .agg(
-            F.count("*").alias("trips"),
-            F.count_if(F.col("checks") >= OFTEN_CHECKS).alias("checked_often"),
-            F.count_if(F.col("weekdays") == 7).alias("all_weekdays"),
-            _stuck_trips(),
-        )
-    )
-    counts = ["trips", "checked_often", "all_weekdays", "stuck_trips"]
+    sums = [F.sum(name).alias(name) for name in TRIP_COUNTS]
+    routes = _trip_counts(schedule, due_dates(schedule, days)).groupBy(F.struct(*ROUTE).alias("route")).agg(*sums)
     also_in_total = routes.withColumn("route", F.explode(F.array("route", F.lit(None))))
-    total_of_nothing = days.sparkSession.range(1, numPartitions=1).select(*(F.lit(0).alias(name) for name in counts))
+    zeros = [F.lit(0).alias(name) for name in TRIP_COUNTS]
+    total_of_nothing = days.sparkSession.range(1, numPartitions=1).select(*zeros)
     coverage = F.try_divide("all_weekdays", "checked_often").alias("coverage")
     return (
         also_in_total.unionByName(total_of_nothing, allowMissingColumns=True)
         .groupBy("route")
-        .agg(*(F.sum(name).alias(name) for name in counts))
+        .agg(*sums)
         .select("route.*", "trips", "checked_often", "all_weekdays", coverage, "stuck_trips")
     )
 
@@ -190,5 +202,5 @@ def load_by_level(schedule: Schedule, days: DataFrame) -> DataFrame:
             F.max("searches").alias("worst_searches"),
         )
     )
-    stuck = _trip_checks(schedule, dates).groupBy("level_no").agg(_stuck_trips())
+    stuck = _trip_counts(schedule, dates).groupBy("level_no").agg(F.sum("stuck_trips").alias("stuck_trips"))
     return levels.join(load, "level_no").join(stuck, "level_no", "left").fillna({"stuck_trips": 0})
