@@ -58,3 +58,14 @@ def test_a_level_counts_its_stuck_trips_without_listing_them_per_route(schedule,
     (level,) = budget.load_by_level(schedule, days).collect()
     assert level.stuck_trips == sum(map(is_stuck, trips.values())) > 0
     assert sum(rows.count() for rows in expansions) < len(trips) / 2
+
+
+def test_the_weekday_spread_counts_trips_without_listing_them_per_route(schedule, days, trips, expansions):
+    found = budget.weekday_spread(schedule, days).collect()
+    assert {row.destination for row in found} == {*DESTINATIONS, None}
+    for row in found:
+        own = [weekdays for trip, weekdays in trips.items() if row.destination in (trip[0], None)]
+        assert (row.trips, row.stuck_trips) == (len(own), sum(map(is_stuck, own)))
+        assert row.checked_often == sum(len(weekdays) >= 7 for weekdays in own)
+        assert row.all_weekdays == sum(len(set(weekdays)) == 7 for weekdays in own)
+    assert sum(rows.count() for rows in expansions) < len(trips) / 2
