@@ -17,6 +17,11 @@ def task_count(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
+def estimated_bytes(rows: DataFrame) -> int:
+    """Spark's guess at the size of some rows, which takes no job. For files it is their size on disk."""
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
 def spread(rows: DataFrame, *key: str) -> DataFrame:
     """Deal rows over the full ``task_count`` before a step that multiplies them.
 

@@ -12,12 +12,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from farelake.operators.evaluation import spread, task_count
-from farelake.workspace import measured
+from farelake.workspace import materialise, measured
 
 BROADCAST_SETTING = "spark.farelake.broadcastBytes"
 BROADCAST_BYTES = 64 * 1024**2
 # What a value takes up in a hash table beyond its text.
 BYTES_PER_VALUE = 16
+# What 64 bits of a bitmap take up there, with their position.
+BYTES_PER_BITMAP_WORD = 64
 # A fan-out copies all its matches once per salt, so it uses no more than this many.
 FAN_OUT_SALTS = 256
 
@@ -47,13 +49,18 @@ def _every_salt(count: Column) -> Column:
     return F.explode(F.sequence(F.lit(0), count - 1))
 
 
+def _fingerprint(rows: DataFrame, key: list[str]) -> Column:
+    """A hash of the key in the types that ``rows`` give it, so that both sides of a join agree on it."""
+    return F.xxhash64(*(F.col(name).cast(rows.schema[name].dataType) for name in key))
+
+
 def _salt_hot_keys(rows: DataFrame, table: DataFrame, key: list[str]) -> tuple[DataFrame, DataFrame]:
     """Add ``salt`` to both sides, so that a key is split into as many parts as its share of the tasks.
 
     Fewer keys than there are tasks can have more than one task's share, which bounds the list of them. A
     row's salt follows from the partition it lies in, so a retried task sends it the same way.
     """
-    fingerprint = F.xxhash64(*(F.col(name).cast(rows.schema[name].dataType) for name in key))
+    fingerprint = _fingerprint(rows, key)
     counts, total = measured(rows.groupBy(fingerprint.alias("hot_key")).count(), rows=F.sum("count"))
     shares = F.ceil(F.col("count") * task_count(rows) / F.lit(total["rows"])).cast("int")
     hot = F.broadcast(counts.select("hot_key", shares.alias("salts")).where("salts > 1"))
@@ -87,6 +94,26 @@ def look_up(
     return _join(rows, *_with_size(table), key, how, nulls_match)
 
 
+def look_up_rare(rows: DataFrame, table: DataFrame, key: list[str], *, nulls_match: bool = False) -> DataFrame:
+    """A left ``look_up`` for wide rows of which few have a match.
+
+    If the table is too large to broadcast, a bitmap of its keys' hashes goes out instead. Only the rows that it
+    marks are shuffled for the exact join, and a second pass adds the others where they lie.
+    """
+    table, size = _with_size(table)
+    limit = broadcast_limit(rows)
+    if size <= limit:
+        return _join(rows, table, size, key, "left", nulls_match)
+    fingerprint = _fingerprint(rows, key)
+    word = F.pmod(F.shiftright(fingerprint, 6), F.lit(max(1, limit // BYTES_PER_BITMAP_WORD)))
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(fingerprint, F.lit(64)).cast("int"))
+    bitmap = materialise(table.groupBy(word.alias("bitmap_word")).agg(F.bit_or(bit).alias("bitmap_bits")))
+    probed = rows.join(F.broadcast(bitmap), word == F.col("bitmap_word"), "left")
+    marked = F.coalesce("bitmap_bits", F.lit(0)).bitwiseAND(bit) != 0
+    joined = _join(probed.where(marked).select(*rows.columns), table, size, key, "left", nulls_match)
+    return joined.unionByName(probed.where(~marked).select(*rows.columns), allowMissingColumns=True)
+
+
 def within(rows: DataFrame, keys: DataFrame) -> DataFrame:
     """The rows that match one of ``keys``, on its columns. A key with a null matches nothing.
 

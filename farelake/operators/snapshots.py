@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from farelake.operators.days import on_days
-from farelake.operators.joins import look_up, without
+from farelake.operators.joins import look_up_rare, without
 from farelake.operators.prices import least_price_where
 from farelake.schemas import ROUTE_DAY, conform
 from farelake.workspace import measured
@@ -30,7 +30,7 @@ def reruns(fares: DataFrame) -> DataFrame:
 def mark_newest(fares: DataFrame, rerun_days: DataFrame) -> DataFrame:
     """Add whether each fare ``is_newest``, given the ``reruns`` of these fares or of a table with more."""
     is_newest = F.coalesce(F.col("snapshot_datetime") == F.col("newest"), F.lit(True))
-    return look_up(fares, rerun_days, ROUTE_DAY, "left").withColumn("is_newest", is_newest).drop("newest")
+    return look_up_rare(fares, rerun_days, ROUTE_DAY).withColumn("is_newest", is_newest).drop("newest")
 
 
 def replace_route_days(fares: DataFrame, incoming: DataFrame) -> DataFrame:
@@ -51,7 +51,7 @@ def runs_to_pull(published: DataFrame, local: DataFrame) -> DataFrame:
     )
     exceptions = on_days(route_days, lacking["days"]).where(known | F.col("rerun"))
     return (
-        look_up(on_days(published, lacking["days"]), exceptions, ROUTE_DAY, "left", nulls_match=True)
+        look_up_rare(on_days(published, lacking["days"]), exceptions, ROUTE_DAY, nulls_match=True)
         .where(known.isNull() | (~known & (F.col("snapshot_datetime") == F.col("newest"))))
         .select(*published.columns)
     )

@@ -5,7 +5,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from farelake.operators.joins import BROADCAST_SETTING, fan_out, look_up, within
+from farelake.operators.joins import BROADCAST_SETTING, fan_out, look_up, look_up_rare, within
 from farelake.schemas import INT, TEXT, table
 from tests.builders import column, frame
 
@@ -48,6 +48,15 @@ def test_a_lookup_equals_the_plain_join(strategy, rows, labels, how, nulls_match
     assert Counter(found.collect()) == Counter(expected.collect())
 
 
+@pytest.mark.parametrize("nulls_match", [False, True])
+def test_a_lookup_of_rare_keys_equals_the_plain_left_join(strategy, rows, labels, nulls_match):
+    same_key = rows.key.eqNullSafe(labels.key) if nulls_match else rows.key == labels.key
+    expected = rows.join(labels, same_key, "left").drop(labels.key)
+    found = look_up_rare(rows, labels, ["key"], nulls_match=nulls_match)
+    assert found.columns == expected.columns
+    assert Counter(found.collect()) == Counter(expected.collect())
+
+
 def test_a_lookup_shuffles_only_beyond_the_size_limit_and_then_splits_the_hot_key(strategy, rows, labels, capsys):
     found = look_up(rows, labels, ["key"], "left")
     found.explain()
