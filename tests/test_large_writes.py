@@ -53,3 +53,9 @@ def test_compacting_shuffles_few_fares_to_meet_the_reruns(spark, tmp_path, publi
     assert column(FareStore(spark, f"{tmp_path}/store").read(), "price") == NEWEST_PRICES
     assert column(totals, "rows_superseded") == [0] * (SEARCHES - 1) + [2]
     assert max(merge_joined) < SEARCHES / 4
+
+
+def test_ingesting_shuffles_few_fares_to_meet_the_reruns(spark, tmp_path, published, merge_joined):
+    ingest_snapshots(spark, published, f"{tmp_path}/store", f"{tmp_path}/state").awaitTermination()
+    assert column(FareStore(spark, f"{tmp_path}/store").read(), "price") == NEWEST_PRICES
+    assert max(merge_joined) < SEARCHES / 4
