@@ -59,3 +59,11 @@ def test_ingesting_shuffles_few_fares_to_meet_the_reruns(spark, tmp_path, publis
     ingest_snapshots(spark, published, f"{tmp_path}/store", f"{tmp_path}/state").awaitTermination()
     assert column(FareStore(spark, f"{tmp_path}/store").read(), "price") == NEWEST_PRICES
     assert max(merge_joined) < SEARCHES / 4
+
+
+def test_pulling_shuffles_few_fares_to_meet_the_reruns_and_local_rows(spark, tmp_path, published, merge_joined):
+    own = [fare(origin="A1", price=950), fare(origin=None, price=960)]
+    local = write_rows(tmp_path / "local.parquet", own, FARES)
+    merged = maintenance.pull(spark, published, local, f"{tmp_path}/merged").table
+    assert column(merged, "price") == [*NEWEST_PRICES[2:], 950, 960]
+    assert max(merge_joined) < SEARCHES / 4
