@@ -17,6 +17,11 @@ def task_count(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
+def unbuffered_partitions(rows: DataFrame) -> int:
+    """The most partitions that a shuffle writes straight to their files. With more, tasks buffer and spill rows."""
+    return int(rows.sparkSession.sparkContext.getConf().get("spark.shuffle.sort.bypassMergeThreshold", "200"))
+
+
 def estimated_bytes(rows: DataFrame) -> int:
     """Spark's guess at the size of some rows, which takes no job. For files it is their size on disk."""
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))

@@ -94,6 +94,17 @@ def look_up(
     return _join(rows, *_with_size(table), key, how, nulls_match)
 
 
+def _split_by_bitmap(rows: DataFrame, table: DataFrame, key: list[str], seed: int = 0) -> tuple[DataFrame, DataFrame]:
+    """The rows whose key may be in the table, and those whose key is surely not, by a bitmap of its hashes."""
+    fingerprint = F.xxhash64(_fingerprint(rows, key), F.lit(seed))
+    word = F.pmod(F.shiftright(fingerprint, 6), F.lit(max(1, broadcast_limit(rows) // BYTES_PER_BITMAP_WORD)))
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(fingerprint, F.lit(64)).cast("int"))
+    bitmap = materialise(table.groupBy(word.alias("bitmap_word")).agg(F.bit_or(bit).alias("bitmap_bits")))
+    probed = rows.join(F.broadcast(bitmap), word == F.col("bitmap_word"), "left")
+    marked = F.coalesce("bitmap_bits", F.lit(0)).bitwiseAND(bit) != 0
+    return probed.where(marked).select(*rows.columns), probed.where(~marked).select(*rows.columns)
+
+
 def look_up_rare(rows: DataFrame, table: DataFrame, key: list[str], *, nulls_match: bool = False) -> DataFrame:
     """A left ``look_up`` for wide rows of which few have a match.
 
@@ -101,17 +112,27 @@ def look_up_rare(rows: DataFrame, table: DataFrame, key: list[str], *, nulls_mat
     marks are shuffled for the exact join, and a second pass adds the others where they lie.
     """
     table, size = _with_size(table)
-    limit = broadcast_limit(rows)
-    if size <= limit:
+    if size <= broadcast_limit(rows):
         return _join(rows, table, size, key, "left", nulls_match)
-    fingerprint = _fingerprint(rows, key)
-    word = F.pmod(F.shiftright(fingerprint, 6), F.lit(max(1, limit // BYTES_PER_BITMAP_WORD)))
-    bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(fingerprint, F.lit(64)).cast("int"))
-    bitmap = materialise(table.groupBy(word.alias("bitmap_word")).agg(F.bit_or(bit).alias("bitmap_bits")))
-    probed = rows.join(F.broadcast(bitmap), word == F.col("bitmap_word"), "left")
-    marked = F.coalesce("bitmap_bits", F.lit(0)).bitwiseAND(bit) != 0
-    joined = _join(probed.where(marked).select(*rows.columns), table, size, key, "left", nulls_match)
-    return joined.unionByName(probed.where(~marked).select(*rows.columns), allowMissingColumns=True)
+    marked, others = _split_by_bitmap(rows, table, key)
+    return _join(marked, table, size, key, "left", nulls_match).unionByName(others, allowMissingColumns=True)
+
+
+def without_rare(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """``without`` for wide rows of which few have a match. Here, nulls in the key match each other.
+
+    If the keys are too many to broadcast, a bitmap of their hashes goes out instead. The few keys that it marks by
+    chance are found from the key columns alone, so the rows that are dropped needn't be shuffled.
+    """
+    key, limit = keys.columns, broadcast_limit(rows)
+    keys, size = _with_size(keys)
+    if size <= limit:
+        return _join(rows, keys, size, key, "anti", nulls_match=True)
+    marked, others = _split_by_bitmap(rows, keys, key)
+    by_chance, size = _with_size(marked.select(*key).distinct().exceptAll(keys))
+    if size > limit:
+        marked, _ = _split_by_bitmap(marked, by_chance, key, seed=1)
+    return others.unionByName(_join(marked, by_chance, size, key, "semi", nulls_match=True))
 
 
 def within(rows: DataFrame, keys: DataFrame) -> DataFrame:

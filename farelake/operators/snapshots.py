@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from farelake.operators.days import on_days
 from farelake.operators.joins import look_up_rare, without
 from farelake.operators.prices import least_price_where
-from farelake.schemas import ROUTE_DAY, conform
+from farelake.schemas import ROUTE_DAY, SEARCH_RUN, conform
 from farelake.workspace import measured
 
 
@@ -33,6 +33,11 @@ def mark_newest(fares: DataFrame, rerun_days: DataFrame) -> DataFrame:
     return look_up_rare(fares, rerun_days, ROUTE_DAY).withColumn("is_newest", is_newest).drop("newest")
 
 
+def superseded_runs(runs: DataFrame, rerun_days: DataFrame) -> DataFrame:
+    """The keys of those ``runs`` that ``mark_newest`` finds to be outdated."""
+    return mark_newest(runs.select(*SEARCH_RUN), rerun_days).where(~F.col("is_newest")).drop("is_newest")
+
+
 def replace_route_days(fares: DataFrame, incoming: DataFrame) -> DataFrame:
     """A fare table after ``incoming`` has replaced the route-days it has, whatever their times."""
     return without(fares, incoming.select(*ROUTE_DAY).distinct()).unionByName(conform(incoming, fares.schema))

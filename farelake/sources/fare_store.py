@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from farelake.operators.evaluation import estimated_bytes, task_count
+from farelake.operators.evaluation import estimated_bytes, task_count, unbuffered_partitions
 from farelake.operators.snapshots import replace_route_days
 from farelake.schemas import FARES, ROUTE_DAY, SEARCH_KEY
 from farelake.sources.store import Store
@@ -21,6 +21,8 @@ class FareStore(Store):
 
     # A large day is shuffled in pieces of about so many rows. Spark packs those into tasks of its advisory size.
     rows_per_piece = 100_000
+    # So many pieces are enough to split what one task reads. Beyond that they grow, and Spark splits them further.
+    pieces_per_day = 16
     # A write of up to this size fits one task, so its days aren't counted first.
     small_write_bytes = 8 * 1024**2
 
@@ -42,23 +44,25 @@ class FareStore(Store):
         """Cut large days into pieces by search, so that every task can sort its rows in memory.
 
         Rebalancing alone never splits what one task has read of a day, which may be millions of wide rows.
+        The pieces share so few partitions that the reading tasks needn't buffer their rows and spill them.
         """
         if self.copies_days:
             return rows
         pieces = self._pieces_of_large_days(rows)
+        wanted = task_count(rows) + sum(pieces.values())
+        partitions = min(wanted, unbuffered_partitions(rows) or wanted)
         if not pieces:
-            return super()._gathered(rows)
+            return rows.hint("rebalance", partitions, self.day)
         by_day = F.create_map(*(F.lit(value) for entry in pieces.items() for value in entry))
         search = F.xxhash64(self.day, *(name for name in SEARCH_KEY if name in self.schema.names))
         piece = F.pmod(search, F.coalesce(F.try_element_at(by_day, F.col(self.day)), F.lit(1)))
-        tasks = task_count(rows) + sum(pieces.values())
-        return rows.withColumn("piece", piece).hint("rebalance", tasks, self.day, "piece").drop("piece")
+        return rows.withColumn("piece", piece).hint("rebalance", partitions, self.day, "piece").drop("piece")
 
     def _pieces_of_large_days(self, rows: DataFrame) -> dict[date, int]:
         if estimated_bytes(rows) <= self.small_write_bytes:
             return {}
         days = rows.groupBy(self.day).agg(F.ceil(F.count("*") / self.rows_per_piece).alias("pieces"))
-        return dict(days.dropna().where("pieces > 1").collect())
+        return {day: min(pieces, self.pieces_per_day) for day, pieces in days.dropna().where("pieces > 1").collect()}
 
     def _ordered(self, rows: DataFrame) -> DataFrame:
         return rows.sortWithinPartitions(*(name for name in ROUTE_DAY if name in self.schema.names))

@@ -10,11 +10,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from farelake.jobs.track import publish_searches
-from farelake.operators.joins import lookup_table, within, without
+from farelake.operators.joins import lookup_table, within, without, without_rare
 from farelake.operators.offers.diagnostics import search_records
 from farelake.operators.offers.normalise import Capture, fares_of, latest_searches, normalise, winning_searches
 from farelake.operators.prices import trip_price_board
-from farelake.operators.snapshots import mark_newest, reruns
+from farelake.operators.snapshots import reruns, superseded_runs
 from farelake.schemas import CLOCK, FARES, LONG, ROUTE_DAY, SEARCH_RUN, SEARCHES, TRIP, no_rows, table
 from farelake.sources.fare_store import FareStore
 from farelake.sources.locations import check_paths
@@ -106,7 +106,7 @@ def ingest_snapshots(spark: SparkSession, source: str, store: str, state: str, p
             again = lookup_table(stored.join(runs, SEARCH_RUN, "left_semi"))
             arrived = without(arrived, again).union(within(published.read_days_of(again), again))
             outgoing = outgoing.unionByName(again).distinct()
-        fares.exchange(outgoing, mark_newest(arrived, contested).where("is_newest"), name)
+        fares.exchange(outgoing, without_rare(arrived, superseded_runs(runs, contested)), name)
 
     return start(arriving_keys(spark, source, FARES, SEARCH_RUN, pace), save, state, pace)
 

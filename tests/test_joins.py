@@ -5,7 +5,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from farelake.operators.joins import BROADCAST_SETTING, fan_out, look_up, look_up_rare, within
+from farelake.operators.joins import BROADCAST_SETTING, fan_out, look_up, look_up_rare, within, without_rare
 from farelake.schemas import INT, TEXT, table
 from tests.builders import column, frame
 
@@ -57,6 +57,18 @@ def test_a_lookup_of_rare_keys_equals_the_plain_left_join(strategy, rows, labels
     assert Counter(found.collect()) == Counter(expected.collect())
 
 
+@pytest.mark.parametrize("limit", [1, 400, 1_000_000])
+@pytest.mark.usefixtures("as_if_large")
+def test_dropping_rare_keys_equals_the_plain_anti_join(spark, limit):
+    """The limits let nothing be broadcast, only the keys that the bitmap marks by chance, and everything."""
+    spark.conf.set(BROADCAST_SETTING, str(limit))
+    rows = spark.range(300).withColumn("key", F.nullifzero(F.col("id") % 100))
+    keys = spark.range(80).select(F.nullifzero("id").cast("int").alias("key"))
+    found = without_rare(rows, keys.union(keys))
+    assert found.columns == rows.columns
+    assert column(found, "id") == [number for number in range(300) if number % 100 >= 80]
+
+
 def test_a_lookup_shuffles_only_beyond_the_size_limit_and_then_splits_the_hot_key(strategy, rows, labels, capsys):
     found = look_up(rows, labels, ["key"], "left")
     found.explain()

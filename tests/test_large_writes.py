@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from farelake.jobs import maintenance
 from farelake.operators import joins
-from farelake.schemas import FARES
+from farelake.schemas import FARES, conform
 from farelake.sources.fare_store import FareStore
 from farelake.streaming.fares import ingest_snapshots
 from tests.builders import DAY, NEXT_DAY, NOON, column, fare, write_rows
@@ -37,6 +37,35 @@ def merge_joined(monkeypatch) -> list[int]:
     return counts
 
 
+@pytest.fixture
+def mostly_superseded(tmp_path) -> str:
+    """Ten searches with a listing each. The first had a hundred in an earlier run."""
+    earlier = [fare(origin="A0", price=900, snapshot_datetime=NOON.replace(hour=6))] * 100
+    fares = [fare(origin=f"A{number}", price=number) for number in range(10)]
+    return write_rows(tmp_path / "published" / "fares.parquet", earlier + fares, FARES)
+
+
+@pytest.fixture
+def wide_rows_joined(monkeypatch) -> list[int]:
+    """How many whole fares, as opposed to their keys, went into each lookup that couldn't be broadcast."""
+    counts, salt_hot_keys = [], joins._salt_hot_keys
+
+    def counted(rows, table, key):
+        counts.append(rows.count() if "price" in rows.columns else 0)
+        return salt_hot_keys(rows, table, key)
+
+    monkeypatch.setattr(joins, "_salt_hot_keys", counted)
+    return counts
+
+
+def test_many_large_days_are_shuffled_to_so_few_partitions_that_no_task_buffers_them(spark, tmp_path):
+    store = FareStore(spark, str(tmp_path))
+    store.rows_per_piece, store.small_write_bytes = 10, 0
+    day = F.date_add(F.lit(DAY), (F.col("id") % 20).cast("int"))
+    rows = spark.range(4_000, numPartitions=1).withColumns({"snapshot_date": day, "origin": F.hex("id")})
+    assert 20 < store._gathered(conform(rows, FARES)).rdd.getNumPartitions() <= 200
+
+
 def test_a_large_day_read_by_one_task_is_split_between_searches(spark, tmp_path):
     day = F.when(F.col("id") < 1_000, F.lit(NEXT_DAY)).otherwise(F.lit(DAY))
     rows = spark.range(350_000, numPartitions=1).withColumns({"snapshot_date": day, "origin": F.expr("hex(id % 50)")})
@@ -61,6 +90,12 @@ def test_ingesting_shuffles_few_fares_to_meet_the_reruns(spark, tmp_path, publis
     assert max(merge_joined) < SEARCHES / 4
 
 
+def test_ingesting_drops_superseded_fares_without_shuffling_them(spark, tmp_path, mostly_superseded, wide_rows_joined):
+    ingest_snapshots(spark, mostly_superseded, f"{tmp_path}/store", f"{tmp_path}/state").awaitTermination()
+    assert column(FareStore(spark, f"{tmp_path}/store").read(), "price") == list(range(10))
+    assert sum(wide_rows_joined) < 10
+
+
 def test_pulling_shuffles_few_fares_to_meet_the_reruns_and_local_rows(spark, tmp_path, published, merge_joined):
     own = [fare(origin="A1", price=950), fare(origin=None, price=960)]
     local = write_rows(tmp_path / "local.parquet", own, FARES)
