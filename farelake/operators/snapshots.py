@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from farelake.operators.days import on_days
-from farelake.operators.joins import look_up_rare, without
+from farelake.operators.joins import look_up_rare, without, without_rare
 from farelake.operators.prices import least_price_where
 from farelake.schemas import ROUTE_DAY, SEARCH_RUN, conform
 from farelake.workspace import measured
@@ -47,7 +47,7 @@ def runs_to_pull(published: DataFrame, local: DataFrame) -> DataFrame:
     """The newest published run of each route-day that the local table lacks.
 
     Of the days that the local table already has in full, only the key columns are read. On the others,
-    only the route-days that aren't wanted whole need looking up.
+    the unwanted runs are also found from the key columns, and their fares are dropped where they lie.
     """
     known = F.col("local_rows") > 0
     route_days, lacking = measured(
@@ -55,11 +55,13 @@ def runs_to_pull(published: DataFrame, local: DataFrame) -> DataFrame:
         days=F.collect_set(F.when(~known, F.col("snapshot_date"))),
     )
     exceptions = on_days(route_days, lacking["days"]).where(known | F.col("rerun"))
-    return (
-        look_up_rare(on_days(published, lacking["days"]), exceptions, ROUTE_DAY, nulls_match=True)
-        .where(known.isNull() | (~known & (F.col("snapshot_datetime") == F.col("newest"))))
-        .select(*published.columns)
+    offered = on_days(published, lacking["days"])
+    unwanted = (
+        look_up_rare(offered.select(*SEARCH_RUN), exceptions, ROUTE_DAY, nulls_match=True)
+        .where(known | (F.col("rerun") & ~F.col("snapshot_datetime").eqNullSafe(F.col("newest"))))
+        .select(*SEARCH_RUN)
     )
+    return without_rare(offered, unwanted.distinct())
 
 
 def route_day_totals(fares: DataFrame, *more: Column, by: tuple[str, ...] = ()) -> DataFrame:

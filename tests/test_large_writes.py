@@ -102,3 +102,10 @@ def test_pulling_shuffles_few_fares_to_meet_the_reruns_and_local_rows(spark, tmp
     merged = maintenance.pull(spark, published, local, f"{tmp_path}/merged").table
     assert column(merged, "price") == [*NEWEST_PRICES[2:], 950, 960]
     assert max(merge_joined) < SEARCHES / 4
+
+
+def test_pulling_drops_unwanted_fares_without_shuffling_them(spark, tmp_path, mostly_superseded, wide_rows_joined):
+    local = write_rows(tmp_path / "local.parquet", [fare(origin="A9", price=950)], FARES)
+    merged = maintenance.pull(spark, mostly_superseded, local, f"{tmp_path}/merged").table
+    assert column(merged, "price") == [*range(9), 950]
+    assert sum(wide_rows_joined) < 10
