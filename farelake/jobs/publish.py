@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from farelake.jobs.result import JobResult, finished
 from farelake.operators.days import on_days
 from farelake.operators.joins import within
-from farelake.operators.publish_queue import PART, PART_SIZE, QUEUE, assign_parts, describe_parts
+from farelake.operators.publish_queue import PART, PART_SIZE, QUEUE, assign_parts, describe_parts, records_of
 from farelake.schemas import RECORD_KEY, ROUTE_DAY, SEARCH_RUN, SHARD_RUN
 from farelake.sources.locations import check_paths
 from farelake.sources.published import fare_table, published_fares, published_records, read_fares, read_records
@@ -53,11 +53,11 @@ def drain_queue(spark: SparkSession, fares: str, records: str, published: str, p
     waiting, queued = measured(unlisted, parts=F.count("*"), days=F.collect_set("snapshot_date"))
     outgoing = assigned.join(waiting, PART, "left_semi")
     outgoing_fares = within(on_days(fare_rows, queued["days"]), outgoing.select(*ROUTE_DAY).distinct())
-    outgoing_records = on_days(queue, queued["days"]).dropDuplicates(["seq"]).join(outgoing, "seq", "left_semi")
+    outgoing_records = records_of(on_days(queue, queued["days"]), outgoing)
     fare_count, record_count = side_by_side(
         spark,
         lambda: published_fares(spark, published).add_lacking(outgoing_fares, SEARCH_RUN),
-        lambda: published_records(spark, published).add_missing(outgoing_records, RECORD_KEY),
+        lambda: published_records(spark, published, copies_days=True).add_missing(outgoing_records, RECORD_KEY),
     )
     # A late record shifts the later parts of its run, so a run's parts are always listed anew together.
     listed.upsert(safe.join(waiting.select(*QUEUE).distinct(), QUEUE, "left_semi"), QUEUE)

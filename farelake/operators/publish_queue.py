@@ -3,15 +3,19 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from farelake.operators.evaluation import spread
 from farelake.operators.joins import look_up
-from farelake.operators.ordering import in_sequence_blocks, with_preceding
+from farelake.operators.ordering import BLOCK, in_sequence_blocks, with_preceding
 from farelake.operators.records import once_per_seq
 from farelake.schemas import ROUTE_DAY
+from farelake.workspace import materialise
 
 PART_SIZE = 25
 QUEUE = ["snapshot_date", "run_id"]
 PART = ["first_seq", *QUEUE]
 UNSAFE_CHARACTER = r"[^A-Za-z0-9._-]"
+# A task sorts about so many whole records, however long the queue is.
+RECORDS_PER_TASK = 50_000
 
 
 def object_key() -> Column:
@@ -27,8 +31,11 @@ def is_unsafe(key: Column) -> Column:
 
 def assign_parts(records: DataFrame, part_size: int = PART_SIZE) -> DataFrame:
     """Each queued search with its part, known by ``first_seq``: consecutive records of one day and run."""
-    queued = in_sequence_blocks(once_per_seq(records, "run_id", *ROUTE_DAY), "seq")
-    placed = with_preceding(queued, QUEUE, ["seq"], sums={"ahead": F.lit(1)})
+    # Records compress far better if those of a run stay together. Numbering reads them twice.
+    blocks = spread(in_sequence_blocks(records, "seq"), *QUEUE, BLOCK)
+    queued = materialise(once_per_seq(blocks, "run_id", *ROUTE_DAY, BLOCK))
+    # Spark sizes tasks by compressed bytes, and by itself would give each too many of these rows to sort.
+    placed = with_preceding(spread(queued, *QUEUE, BLOCK), QUEUE, ["seq"], sums={"ahead": F.lit(1)})
     part = Window.partitionBy(*QUEUE, F.floor(F.col("ahead") / part_size))
     return placed.select("seq", "run_id", *ROUTE_DAY, F.min("seq").over(part).alias("first_seq"))
 
@@ -36,8 +43,11 @@ def assign_parts(records: DataFrame, part_size: int = PART_SIZE) -> DataFrame:
 def describe_parts(assigned: DataFrame, fares: DataFrame) -> DataFrame:
     """One row per part of ``assign_parts``, with its size, its name and whether that name is unsafe."""
     fare_rows = fares.groupBy(*ROUTE_DAY).agg(F.count("*").alias("fare_rows"))
-    searches = assigned.groupBy("first_seq", "run_id", *ROUTE_DAY).agg(
-        F.max("seq").alias("last_seq"), F.count("*").alias("records")
+    # A large lookup reads the searches twice. They too compress better if those of a part stay together.
+    searches = materialise(
+        spread(assigned, *PART)
+        .groupBy("first_seq", "run_id", *ROUTE_DAY)
+        .agg(F.max("seq").alias("last_seq"), F.count("*").alias("records"))
     )
     return (
         look_up(searches, fare_rows, ROUTE_DAY, "left")
@@ -50,3 +60,17 @@ def describe_parts(assigned: DataFrame, fares: DataFrame) -> DataFrame:
         .withColumn("object_key", object_key())
         .withColumn("unsafe", is_unsafe(F.col("object_key")))
     )
+
+
+def records_of(records: DataFrame, searches: DataFrame) -> DataFrame:
+    """One record for each ``seq`` of some queued searches, laid out so that a task holds few days.
+
+    A join on ``seq`` would scatter the days, and writing would shuffle the wide rows a second time. Instead, a
+    mark for each search is sorted in ahead of its record's copies, and the row that follows a mark is kept.
+    """
+    key, tasks = ["snapshot_date", "seq"], records.count() // RECORDS_PER_TASK + 1
+    wanted = spread(searches, "seq").groupBy("seq").agg(F.min("snapshot_date").alias("snapshot_date"))
+    marks = wanted.withColumn("mark", F.lit(True))
+    merged = records.unionByName(marks, allowMissingColumns=True).repartitionByRange(tasks, *key)
+    follows_mark = F.lag("mark").over(Window.partitionBy(*key).orderBy(F.desc_nulls_last("mark")))
+    return merged.withColumn("wanted", follows_mark).where("wanted").select(*records.columns)

@@ -16,7 +16,6 @@ class FareStore(Store):
     """Fares as Parquet, in one folder per snapshot date.
 
     Each task sorts its rows by search, so a search lies in few files and repeating it rewrites only those.
-    With ``copies_days``, the caller states that what it writes is read from day folders, and needs no shuffle.
     """
 
     # A large day is shuffled in pieces of about so many rows. Spark packs those into tasks of its advisory size.
@@ -27,8 +26,7 @@ class FareStore(Store):
     small_write_bytes = 8 * 1024**2
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType = FARES, *, copies_days: bool = False):
-        super().__init__(spark, path, schema)
-        self.copies_days = copies_days
+        super().__init__(spark, path, schema, copies_days=copies_days)
 
     def save(self, fares: DataFrame, name: str | None = None, seed: DataFrame | None = None) -> None:
         """Store fares in place of the stored rows of their route-days.

@@ -18,9 +18,9 @@ def published_fares(spark: SparkSession, folder: str, *, copies_days: bool = Fal
     return FareStore(spark, f"{folder}/{SNAPSHOTS}", copies_days=copies_days)
 
 
-def published_records(spark: SparkSession, folder: str) -> Store:
+def published_records(spark: SparkSession, folder: str, *, copies_days: bool = False) -> Store:
     """The search records of a published folder."""
-    return Store(spark, f"{folder}/{DIAGNOSTICS}", SEARCH_RECORDS)
+    return Store(spark, f"{folder}/{DIAGNOSTICS}", SEARCH_RECORDS, copies_days=copies_days)
 
 
 def _part_or_table(spark: SparkSession, path: str, part: str) -> str:

@@ -42,15 +42,23 @@ class Store:
 
     Methods that write take an optional ``name``. A named change is applied once: repeating it, as a
     retried job or a replayed micro-batch does, has no effect. They return the number of rows written.
+    With ``copies_days``, the caller states that what it writes already lies by day, and needs no shuffle.
     """
 
     # A change rewrites every file that holds a row it replaces, so files must not grow without bound.
     rows_per_file = 1_000_000
 
     def __init__(
-        self, spark: SparkSession, path: str, schema: StructType, *, day: str | None = DAY, form: str = "parquet"
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType,
+        *,
+        day: str | None = DAY,
+        form: str = "parquet",
+        copies_days: bool = False,
     ):
-        self.spark, self.schema, self.day, self.form = spark, schema, day, form
+        self.spark, self.schema, self.day, self.form, self.copies_days = spark, schema, day, form, copies_days
         self.location = Location(spark, path)
 
     def read(self, days: Iterable[date] | None = None) -> DataFrame:
@@ -180,7 +188,7 @@ class Store:
 
     def _gathered(self, rows: DataFrame) -> DataFrame:
         """Each task writes a file per day it holds. Rebalancing gathers a small day and splits a large one."""
-        return rows.hint("rebalance", self.day) if self.day else rows
+        return rows.hint("rebalance", self.day) if self.day and not self.copies_days else rows
 
     def _ordered(self, rows: DataFrame) -> DataFrame:
         return rows
