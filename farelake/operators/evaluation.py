Write the board of stream_trip_prices in few files

Symptom: Keeping the price board took 219 s of JVM CPU and 16 s of GC for each GB of fares.
Evidence: Writing the board (8 s) and reading it back (7 s, in 627 tasks) cost five times as much as computing it. A stateful stream runs without adaptive execution, so Spark ignored the store's rebalance hint and every task wrote a tiny file for every departure date.
Fix: Where Spark cannot rebalance, a store partitions its rows by ranges of the day and a row hash. That gathers a small day and still splits a large one. The stream's state is unchanged.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1637 -> 510 s, shuffle 0.13 -> 0.19 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.16 GB, longest task 13 -> 12 s, peak JVM execution memory of a task 403 -> 403 MB; at 6 GB of input CPU 2272 -> 1063 s, shuffle 0.81 -> 1.11 GB, spill 0.00 -> 0.00 GB, read 1.17 -> 0.90 GB, longest task 12 -> 14 s, peak JVM execution memory of a task 403 -> 403 MB; with hot keys, at 1 GB of input CPU 1584 -> 497 s, shuffle 0.12 -> 0.18 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.16 GB, longest task 12 -> 13 s, peak JVM execution memory of a task 403 -> 403 MB.

@@ -17,6 +17,11 @@ def task_count(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
+def can_rebalance(rows: DataFrame) -> bool:
+    """Whether Spark heeds a rebalance hint. That takes adaptive execution, which is off in a stateful stream."""
+    return rows.sparkSession.conf.get("spark.sql.adaptive.enabled").lower() == "true"
+
+
 def unbuffered_partitions(rows: DataFrame) -> int:
     """The most partitions that a shuffle writes straight to their files. With more, tasks buffer and spill rows."""
     return int(rows.sparkSession.sparkContext.getConf().get("spark.shuffle.sort.bypassMergeThreshold", "200"))

@@ -15,6 +15,7 @@ from pyspark.sql.types import StructType
 from farelake.errors import InputError
 from farelake.operators.days import days_of
 from farelake.operators.differences import Versions
+from farelake.operators.evaluation import can_rebalance
 from farelake.operators.joins import lookup_table, without
 from farelake.schemas import conform, no_rows
 from farelake.sources import swaps
@@ -188,7 +189,12 @@ class Store:
 
     def _gathered(self, rows: DataFrame) -> DataFrame:
         """Each task writes a file per day it holds. Rebalancing gathers a small day and splits a large one."""
-        return rows.hint("rebalance", self.day) if self.day and not self.copies_days else rows
+        if not self.day or self.copies_days:
+            return rows
+        if can_rebalance(rows):
+            return rows.hint("rebalance", self.day)
+        # Ranges keep a day together too, and the hash lets a large day span several of them.
+        return rows.repartitionByRange(self.day, F.xxhash64(*rows.columns))
 
     def _ordered(self, rows: DataFrame) -> DataFrame:
         return rows

@@ -2,7 +2,7 @@
 
 import random
 import shutil
-from datetime import datetime
+from datetime import datetime, timedelta
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -149,6 +149,32 @@ def test_a_batch_neither_reads_nor_rewrites_the_other_days_of_a_board(spark, tmp
     assert [path.parent.name for path in tmp_path.glob("board/_superseded/**/*.parquet")] == [f"{day}={NEXT_DAY}"]
 
 
+def prices_after(spark, folder: Path, name: str, rows: list[dict]):
+    """The price board once a file of fares has arrived."""
+    write_rows(folder / "source" / f"{name}.parquet", rows, FARES)
+    fares.watch_trip_prices(spark, f"{folder}/source", f"{folder}/board", f"{folder}/state").awaitTermination()
+    return read_prices(spark, f"{folder}/board")
+
+
+def test_the_price_board_gathers_small_departure_days_and_splits_a_large_one(spark, tmp_path):
+    departures = [DAY + timedelta(number % 20) for number in range(400)] + [DAY] * 400
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    for price in (2, 1):
+        rows = [fare(origin=f"A{number}", depart_date=day, price=price) for number, day in enumerate(departures)]
+        assert column(prices_after(spark, tmp_path, f"at-{price}", rows), "lowest_price") == [price] * 800
+        sizes = [pq.read_metadata(file).num_rows for file in tmp_path.glob("board/depart_date=*/*.parquet")]
+        assert len(sizes) < 20 + tasks
+        assert max(sizes) < 400
+
+
+def test_the_price_board_keeps_null_keys_and_ignores_repeats_and_unpriced_fares(spark, tmp_path):
+    assert prices_after(spark, tmp_path, "unpriced", [fare(price=None)]).isEmpty()
+    rows = [fare(price=1), fare(price=2, origin=None), fare(price=3, origin=""), fare(price=4, depart_date=None)]
+    assert column(prices_after(spark, tmp_path, "odd", rows * 2), "latest_price") == [1, 2, 3, 4]
+    board = prices_after(spark, tmp_path, "later", [fare(price=5, snapshot_date=NEXT_DAY)])
+    assert_same_rows(board.select("latest_price", "lowest_price"), [(5, 1), (2, 2), (3, 3), (4, 4)])
+
+
 def test_a_late_search_does_not_widen_the_responses_that_a_batch_scans(spark):
     ids = [3, *range(1_000_000, 1_000_050), *range(2_000_000, 2_100_000, 1_000)]
     ranges = fares.id_ranges(frame(spark, [search(number) for number in ids], SEARCHES))
