@@ -87,8 +87,18 @@ def compaction_totals(marked: DataFrame) -> DataFrame:
     )
 
 
-def with_rows_in(route_days: DataFrame, fares: DataFrame, name: str) -> DataFrame:
-    """Add how many rows each route-day has in another fare table. Here, nulls in the key match each other."""
+def with_rows_in(route_days: DataFrame, fares: DataFrame, name: str, *, distinct: bool = False) -> DataFrame:
+    """Add how many rows each route-day has in another fare table. Here, nulls in the key match each other.
+
+    With ``distinct``, the caller states that no route-day is listed twice. One aggregate is then enough, where a
+    join would shuffle the counts a second time.
+    """
+    if distinct:
+        listed = route_days.withColumn("listed", F.lit(True))
+        both = listed.unionByName(fares.select(*ROUTE_DAY), allowMissingColumns=True)
+        carried = (F.max(column).alias(column) for column in listed.columns if column not in ROUTE_DAY)
+        counted = both.groupBy(*ROUTE_DAY).agg(*carried, F.count_if(F.isnull("listed")).alias(name))
+        return counted.where("listed").select(*route_days.columns, name)
     key = F.struct(*ROUTE_DAY).alias("route_day")
     counts = fares.groupBy(*ROUTE_DAY).agg(F.count("*").alias(name)).select(key, name)
     return route_days.select("*", key).join(counts, "route_day", "left").drop("route_day").fillna({name: 0})

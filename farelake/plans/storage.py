@@ -10,7 +10,7 @@ from farelake.schemas import ROUTE_DAY, SEARCH_KEY
 from farelake.sources import published
 from farelake.sources.tables import read_table, table_path
 from farelake.sources.text_files import files_of_kind
-from farelake.workspace import new_workspace
+from farelake.workspace import materialise, new_workspace
 
 
 def track_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,15 +35,19 @@ def replace_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert the local fares into the fare history. Shows each route-day and the rows it replaced."""
     batch, history = table_path(data_dir, "local_fares"), table_path(data_dir, "fares")
     store = maintenance.replace_snapshots(spark, batch, new_workspace(spark, "replace"), "local", seed=history).table
-    with_batch = with_rows_in(route_day_totals(store), published.read_fares(spark, batch), "batch_rows")
-    incoming = F.col("batch_rows") > 0
-    return with_rows_in(with_batch, read_table(spark, data_dir, "fares"), "earlier_rows").select(
-        *ROUTE_DAY,
-        incoming.alias("incoming"),
-        "row_count",
-        F.when(incoming, F.col("earlier_rows")).otherwise(0).alias("rows_replaced"),
-        "cheapest",
-        "newest",
+    arrived = published.read_fares(spark, batch)
+    with_batch = with_rows_in(arrived.select(*ROUTE_DAY).distinct(), arrived, "batch_rows", distinct=True)
+    changes = materialise(with_rows_in(with_batch, read_table(spark, data_dir, "fares"), "earlier_rows", distinct=True))
+    # Each change is summed up along with the stored rows of its route-day, so the totals are shuffled only once.
+    is_change = F.col("batch_rows").isNotNull()
+    totals = route_day_totals(
+        store.unionByName(changes, allowMissingColumns=True),
+        F.bool_or(is_change).alias("incoming"),
+        F.count_if(~is_change).alias("stored_rows"),
+        F.coalesce(F.max("earlier_rows"), F.lit(0)).alias("rows_replaced"),
+    )
+    return totals.select(
+        *ROUTE_DAY, "incoming", F.col("stored_rows").alias("row_count"), "rows_replaced", "cheapest", "newest"
     )
 
 

@@ -48,6 +48,12 @@ def test_fares_are_scanned_once(plan_of, name):
     assert steps(plan_of(name), "Scan parquet") == 1
 
 
+def test_a_replaced_store_is_summed_up_in_one_shuffle_without_a_join(plan_of):
+    *_, changes, totals = plan_of("replace_snapshots").split("== Physical Plan ==")
+    assert "Join" not in changes + totals
+    assert steps(totals, "Exchange") == 1
+
+
 def test_filters_reach_the_scan(plan_of):
     assert "EqualTo(cabin_class,Economy)" in plan_of("cheapest_variants")
     assert "GreaterThanOrEqual(snapshot_date," in plan_of("site_column_drift")

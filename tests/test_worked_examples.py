@@ -6,7 +6,21 @@ from datetime import date, timedelta
 import pytest
 
 from farelake.plans.catalog import QUERIES
-from tests.builders import DAY, NOON, combo_body, fare, response, route, run, search, search_record, tier, write_tables
+from farelake.schemas import FARES
+from tests.builders import (
+    DAY,
+    NOON,
+    combo_body,
+    fare,
+    response,
+    route,
+    run,
+    search,
+    search_record,
+    tier,
+    write_rows,
+    write_tables,
+)
 from tests.comparison import assert_same_rows
 
 
@@ -37,6 +51,18 @@ def test_price_moves_skip_gaps_but_not_unpriced_days(check):
     check("price_moves", "cheapest previous_date change", expected, fares=fares)
 
 
+def test_a_batch_replaces_its_route_days_whatever_their_repeats_and_nulls(check, tmp_path):
+    stored = [fare(price=1)] * 3 + [fare(origin="CCC", price=2), fare(origin=None, price=3), fare(origin="", price=4)]
+    batch = [fare(price=5)] * 2 + [fare(origin="DDD", price=None), fare(origin=None, price=6)]
+    columns = "origin incoming row_count rows_replaced cheapest"
+    untouched = [("CCC", False, 1, 0, 2), ("", False, 1, 0, 4)]
+    changed = [("AAA", True, 2, 3, 5), ("DDD", True, 1, 0, None), (None, True, 2, 1, 3)]
+    unchanged = [("AAA", False, 3, 0, 1), (None, False, 1, 0, 3)]
+    for incoming, expected in ((batch, changed), ([], unchanged)):
+        write_rows(tmp_path / "replace_snapshots" / "local_fares.parquet", incoming, FARES)
+        check("replace_snapshots", columns, untouched + expected, fares=stored)
+
+
 def test_tied_trips_rank_by_their_dates_and_unpriced_ones_last(check):
     fares = [seen(1, 50, depart_date=day(20 - number)) for number in range(11)] + [seen(0, 1)]
     fares += [seen(1, None, origin="CCC", depart_date=day(1)), seen(1, 70, origin="CCC", depart_date=day(2))]
